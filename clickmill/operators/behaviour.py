@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.labels import CART_TYPES, PURCHASE, VIEW_TYPES, event_weight, fill_unknown
 from clickmill.functions.rules import has_session, has_valid_type
-from clickmill.operators.cleaning import filter_nonempty_session
+from clickmill.operators.cleaning import filter_nonempty_session, filter_valid_time
 from clickmill.operators.dedup import dedup_rows
 from clickmill.operators.features import interaction_rows
 from clickmill.operators.frames import union_batches
@@ -17,9 +17,9 @@ from clickmill.operators.products import latest_known, product_lookup
 _VISIT = ("user_id", "user_session", "product_id")
 
 
-def attributed_rows(events: DataFrame) -> DataFrame:
-    """The interaction rows that name a user and a product. Repeats stay."""
-    return interaction_rows(events).filter("user_id IS NOT NULL AND product_id IS NOT NULL")
+def attributed_events(events: DataFrame) -> DataFrame:
+    """The events that have a time, a user and a product. Repeats stay."""
+    return filter_valid_time(events).filter("user_id IS NOT NULL AND product_id IS NOT NULL")
 
 
 def valid_events_by_category(events: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def user_product_interactions(events: DataFrame) -> DataFrame:
     """Per user and product: the distinct interactions, their weights and their span in time."""
     weight = event_weight(F.col("event_type"))
     return (
-        dedup_rows(attributed_rows(events))
+        dedup_rows(attributed_events(interaction_rows(events)))
         .groupBy("user_id", "product_id")
         .agg(
             F.count("*").alias("event_count"),
@@ -95,7 +95,7 @@ def intent_funnel(
     A visit is one product within one session. It is purchased exactly if one of its carts lies
     between its first view and its last purchase, so no visit's events need collecting or sorting.
     """
-    steps = filter_nonempty_session(attributed_rows(events))
+    steps = filter_nonempty_session(attributed_events(interaction_rows(events)))
     kind, time = F.col("event_type"), F.col("event_time")
     visits = (
         steps.filter(kind.isin(*VIEW_TYPES, *CART_TYPES, PURCHASE))

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from clickmill.functions.labels import UNKNOWN, event_weight, normalize_event_type
@@ -26,7 +26,6 @@ from clickmill.operators.encoding import (
 )
 from clickmill.operators.frames import small_table, union_batches
 from clickmill.operators.joins import lookup
-from clickmill.operators.metering import Meter
 from clickmill.operators.products import REQUIRED_EVENT_COLUMNS, product_lookup
 from clickmill.operators.statistics import ColumnStats, column_stats, require_stats
 from clickmill.schemas import FEATURE_COLUMNS, PRODUCTS, require_columns
@@ -107,25 +106,25 @@ class FeatureRun:
         self, events: DataFrame, products: DataFrame, order_by: Sequence[str] | None = None
     ):
         self.interactions = interaction_rows(events)
+        master = product_lookup(products, order_by)
+        self._all_products = checkpoint(product_activity(events, master))
+        self.activity = self._all_products.filter("event_count > 0").drop("row_count")
+
+    @cached_property
+    def _totals(self) -> Row:
         rows, timed, unpriced = F.col("row_count"), F.col("event_count"), F.col("price").isNull()
-        meter = Meter(
-            product_activity(events, product_lookup(products, order_by)),
-            {
-                "rows_read": total(rows),
-                "unmatched_rows": total(rows, unpriced),
-                "invalid_time_rows": total(rows - timed),
-                "imputed_rows": total(timed, unpriced),
-            },
-        )
-        self.activity = checkpoint(meter.rows.filter(timed > 0).drop("row_count"))
-        self._totals = meter.read()
-        self._rows_used = self._totals["rows_read"] - self._totals["invalid_time_rows"]
+        return self._all_products.agg(
+            total(rows).alias("read"),
+            total(timed).alias("used"),
+            total(rows, unpriced).alias("unmatched"),
+            total(timed, unpriced).alias("imputed"),
+        ).first()
 
     @cached_property
     def shares(self) -> DataFrame:
         """Each category's and each brand's share of the events."""
         return union_batches(*[
-            value_shares(self.activity, name, "event_count", self._rows_used)
+            value_shares(self.activity, name, "event_count", self._totals.used)
             .select(F.lit(name).alias("column_name"), "*")
             for name in FREQUENCY_COLUMNS
         ])
@@ -156,8 +155,11 @@ class FeatureRun:
         if rows_written is None:
             rows_written = dedup_rows(self.interactions).count()
         return FeatureCounts(
-            **self._totals,
-            duplicate_rows=self._rows_used - rows_written,
+            rows_read=self._totals.read,
+            unmatched_rows=self._totals.unmatched,
+            invalid_time_rows=self._totals.read - self._totals.used,
+            imputed_rows=self._totals.imputed,
+            duplicate_rows=self._totals.used - rows_written,
             rows_written=rows_written,
             median_price=self.price.median if self.price else None,
         )

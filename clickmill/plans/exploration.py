@@ -1,5 +1,6 @@
 """The exploration job: the data behind the charts, ready for any plotting tool."""
 
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +12,24 @@ from clickmill.sources.csv_files import read_written_csv, write_csv
 from clickmill.sources.inputs import MASTER_ORDER, read_events, read_products
 
 
-def run_exploration(
-    spark: SparkSession, events: str, products: str, output: str
-) -> dict[str, DataFrame]:
+@dataclass(frozen=True)
+class Exploration:
+    """The tables that an exploration wrote, by name. It prints as its numeric summary."""
+
+    tables: dict[str, DataFrame]
+
+    def __str__(self) -> str:
+        return "\n".join(
+            f"{feature}: min {least:.4f}, max {greatest:.4f}, mean {mean:.4f}"
+            for feature, least, greatest, mean in self.tables["numeric_summary"].collect()
+        )
+
+
+def run_exploration(spark: SparkSession, events: str, products: str, output: str) -> Exploration:
     """Prepare the events and write one CSV table per chart below ``output``.
 
-    Returns the written tables by name. Among them are the density curve that goes over the price
-    histogram, and the range and mean of price and hour, raw and scaled.
+    Two more tables hold the density curve that goes over the price histogram, and the range and
+    mean of price and hour, raw and scaled.
     """
     run = FeatureRun(read_events(spark, events), read_products(spark, products), MASTER_ORDER)
     charts = chart_tables(run)
@@ -27,4 +39,4 @@ def run_exploration(
         return read_written_csv(spark, f"{output}/{name}", charts[name].schema)
 
     written = concurrently(spark, *[partial(write, name) for name in charts])
-    return dict(zip(charts, written, strict=True))
+    return Exploration(dict(zip(charts, written, strict=True)))

@@ -66,7 +66,7 @@ def run_product_upsert(spark: SparkSession, source: str, lake: str, as_of: datet
     """
     events = usable_events(read_raw_events(spark, source), as_of)
     products = VersionedTable(spark, Lake(lake).products, PRODUCT_STATE)
-    if not products.exists():
+    if products.current() is None:
         start_product_table(read_event_partitions(spark, Lake(lake).events), lake)
     before = products.read()
     products.write(merge_product_state(before, events))

@@ -122,9 +122,7 @@ def run_quarantine(
 
 def quarantine_events(stored: DataFrame, output: str, as_of: datetime) -> DataFrame:
     """Write and return the rejected events. Parquet keeps their broken values as they are."""
-    rejected = rejected_rows(stored, validation_rules(as_of))
-    write_parquet(rejected, output)
-    return stored.sparkSession.read.schema(rejected.schema).parquet(output)
+    return write_parquet(rejected_rows(stored, validation_rules(as_of)), output)
 
 
 def clean_products(products: DataFrame, order_by: Sequence[str]) -> DataFrame:

@@ -146,9 +146,9 @@ _CHART_POINTS = {
 
 def explore_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the exploration job and return the points of all five charts that it wrote."""
-    tables = run_exploration(spark, *feature_inputs(sf_dir), scratch_folder(spark, "charts"))
+    written = run_exploration(spark, *feature_inputs(sf_dir), scratch_folder(spark, "charts"))
     points = [
-        tables[chart].selectExpr(
+        written.tables[chart].selectExpr(
             f"'{chart}' AS chart", f"string({label}) AS label", f"double({value}) AS value"
         )
         for chart, (label, value) in _CHART_POINTS.items()

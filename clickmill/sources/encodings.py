@@ -26,7 +26,7 @@ def save_encodings(encodings: Encodings, folder: str) -> None:
 def load_encodings(spark: SparkSession, folder: str) -> Encodings:
     """The encodings last saved in ``folder``."""
     table = VersionedTable(spark, folder, _FITTED)
-    if not table.exists():
+    if table.current() is None:
         raise FileNotFoundError(f"No saved encodings found at {folder}")
     fitted, is_price = table.read(), F.col("column_name") == "price"
     prices = dict(fitted.filter(is_price).select("value", "encoded").collect())

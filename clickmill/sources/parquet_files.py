@@ -15,10 +15,11 @@ from clickmill.sources import files
 _STAGING = "_staging"
 
 
-def write_parquet(df: DataFrame, folder: str) -> None:
-    """Replace the earlier output in ``folder`` with ``df``."""
+def write_parquet(df: DataFrame, folder: str) -> DataFrame:
+    """Replace the earlier output in ``folder`` with ``df``, and return the written table."""
     files.require_replaceable(df.sparkSession, folder)
     df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def append_parquet(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:

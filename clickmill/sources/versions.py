@@ -1,6 +1,8 @@
-"""Tables that are updated by writing a new version beside the current one."""
+"""Tables and models that are updated by writing a new version beside the current one."""
 
 from collections import deque
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,39 +11,50 @@ from clickmill.operators.frames import small_table
 from clickmill.sources import files
 
 
-class VersionedTable:
-    """Parquet in folders ``version=N``, of which the newest complete one is the table.
+class Versions:
+    """Folders ``version=N``, of which the newest complete one counts.
 
     An update can read the current version while it writes the next, and a stop at any moment
     leaves the current one readable. A writer removes only versions that it wrote itself, once
     ``keep`` newer ones exist, so a long stream doesn't pile them up.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, keep: int = 3):
-        self._spark, self._folder, self._schema, self._keep = spark, folder, schema, keep
+    def __init__(self, spark: SparkSession, folder: str, keep: int = 3):
+        self.spark, self._folder, self._keep = spark, folder, keep
         self._written: deque[files.OwnFolder] = deque()
 
-    def exists(self) -> bool:
-        """Whether any version is complete."""
-        return bool(self._complete())
-
-    def read(self) -> DataFrame:
-        """The current version; no rows if there is none yet."""
-        versions = self._complete()
-        if not versions:
-            return small_table(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(versions[-1])
+    def current(self) -> str | None:
+        """The folder of the current version, if there is one."""
+        return max(files.complete_folders(self.spark, f"{self._folder}/version=*"), default=None)
 
-    def write(self, df: DataFrame) -> None:
-        """Make ``df`` the current version."""
-        started = files.glob(self._spark, f"{self._folder}/version=*")
+    @contextmanager
+    def next(self) -> Iterator[str]:
+        """A new, empty folder that becomes the current version if the block succeeds."""
+        started = files.glob(self.spark, f"{self._folder}/version=*")
         number = int(started[-1].rpartition("=")[2]) + 1 if started else 0
-        version = files.OwnFolder(self._spark, f"{self._folder}/version={number:010d}")
-        df.select(*self._schema.names).write.mode("append").parquet(version.path)
-        files.mark_complete(self._spark, version.path)
+        version = files.OwnFolder(self.spark, f"{self._folder}/version={number:010d}")
+        yield version.path
+        files.mark_complete(self.spark, version.path)
         self._written.append(version)
         if len(self._written) > self._keep:
             self._written.popleft().remove()
 
-    def _complete(self) -> list[str]:
-        return files.complete_folders(self._spark, f"{self._folder}/version=*")
+
+class VersionedTable(Versions):
+    """A Parquet table kept in ``Versions``."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, keep: int = 3):
+        super().__init__(spark, folder, keep)
+        self._schema = schema
+
+    def read(self) -> DataFrame:
+        """The current version; no rows if there is none yet."""
+        version = self.current()
+        if version is None:
+            return small_table(self.spark, [], self._schema)
+        return self.spark.read.schema(self._schema).parquet(version)
+
+    def write(self, df: DataFrame) -> None:
+        """Make ``df`` the current version."""
+        with self.next() as folder:
+            df.select(*self._schema.names).write.mode("append").parquet(folder)
