@@ -8,6 +8,8 @@ zone of the session or the machine.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clickmill.functions.nested import text_array
+
 # The spellings that spreadsheets and data tools give to a missing value.
 MISSING_MARKERS = (
     "", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan", "<NA>",
@@ -24,12 +26,12 @@ _INTEGER = r"^ *+[+-]?\d++ *+\z"
 
 def is_missing_cell(cell: Column) -> Column:
     """Whether a cell is null, empty or a marker such as ``NA``."""
-    return cell.isNull() | cell.isin(*MISSING_MARKERS)
+    return cell.isNull() | F.array_contains(text_array(MISSING_MARKERS), cell)
 
 
 def parse_text(cell: Column) -> Column:
     """The cell as it is, or null if it is missing. Case and white space are kept."""
-    return F.when(~cell.isin(*MISSING_MARKERS), cell)
+    return F.when(~F.array_contains(text_array(MISSING_MARKERS), cell), cell)
 
 
 def parse_event_time(cell: Column, strict: bool = False) -> Column:

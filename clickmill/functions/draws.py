@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clickmill.functions.nested import sql_name, sql_text
+from clickmill.functions.nested import sql_array, sql_name, sql_text
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ class Draws:
     def choice(self, name: str, options: Sequence[str]) -> Column:
         """One of ``options``."""
         index = self._integer(name, 0, len(options) - 1)
-        return F.expr(f"array({', '.join(map(sql_text, options))})[int({index})]")
+        return F.expr(f"{sql_array(options)}[int({index})]")
 
     def number_groups(self, name: str, separator: str, *ranges: tuple[int, int]) -> Column:
         """One number from each range, joined by ``separator``."""

@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clickmill.functions.rules import VALID_EVENT_TYPES
+
 UNKNOWN = "unknown"
 
 # The event types of each step towards a purchase, once normalised.
@@ -24,7 +26,9 @@ WHITE_SPACE = (
 
 def normalize_event_type(event_type: Column) -> Column:
     """The type without outer Unicode white space, in lower case. Null stays null."""
-    return F.lower(F.btrim(event_type, F.lit(WHITE_SPACE)))
+    # Most types are in normal form already, and checking that is much cheaper than trimming.
+    normal = F.lower(F.btrim(event_type, F.lit(WHITE_SPACE)))
+    return F.when(event_type.isin(*VALID_EVENT_TYPES), event_type).otherwise(normal)
 
 
 def event_weight(

@@ -3,7 +3,7 @@
 A profile has some sixty fields, so these are assembled as SQL text and parsed in one call.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +22,16 @@ def sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def sql_array(values: Iterable[str]) -> str:
+    """Strings as a SQL array literal."""
+    return f"array({', '.join(map(sql_text, values))})"
+
+
+def text_array(values: Iterable[str]) -> Column:
+    """Strings as an array column, made in one call to the JVM instead of several per value."""
+    return F.expr(sql_array(values))
+
+
 def is_floating(kind: DataType) -> bool:
     """Whether values of this type can be NaN or infinite."""
     return isinstance(kind, DoubleType | FloatType)

@@ -5,6 +5,8 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clickmill.functions.nested import text_array
+
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 
@@ -62,7 +64,7 @@ def hour_start(time: Column) -> Column:
 
 def weekday_name(time: Column) -> Column:
     """The full English name of the weekday."""
-    return F.get(F.lit(list(WEEKDAYS)), F.weekday(time))
+    return F.get(text_array(WEEKDAYS), F.weekday(time))
 
 
 def time_features(time: Column) -> dict[str, Column]:

@@ -1,5 +1,7 @@
 """The charts of a feature run. They describe the prepared events before equal rows collapse."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,21 +50,8 @@ def feature_correlations(run: FeatureRun) -> DataFrame:
     The scaled price stands in for the price: it correlates the same and its square can't overflow.
     """
     rows = run.features(distinct=False).withColumn("price", F.col("price_normalized"))
-    return explore.correlation_matrix(rows, CORRELATED_FEATURES)
-
-
-def chart_tables(run: FeatureRun) -> dict[str, DataFrame]:
-    """The table behind each chart, in the order in which its points are drawn."""
-    types = explore.event_type_counts(run.interactions)
-    return {
-        "price_distribution": _one_file(price_histogram(run), "bin"),
-        "price_density": _one_file(price_density(run), "grid_index"),
-        "hourly_activity": _one_file(explore.hourly_activity(run.interactions), "hour_of_day"),
-        "event_type_counts": types.orderBy(F.desc("event_count"), "event_type"),
-        "top_categories": top_categories(run),
-        "correlation_heatmap": feature_correlations(run),
-        "numeric_summary": _one_file(feature_summary(run), "feature"),
-    }
+    # No feature is ever null. Saying so lets all pairs share one deviation per feature.
+    return explore.correlation_matrix(rows.fillna(0, CORRELATED_FEATURES), CORRELATED_FEATURES)
 
 
 def _filled_prices(run: FeatureRun) -> DataFrame:
@@ -72,3 +61,19 @@ def _filled_prices(run: FeatureRun) -> DataFrame:
 def _one_file(points: DataFrame, order_by: str) -> DataFrame:
     """Gather and sort a chart that has a fixed number of points."""
     return points.repartition(1).sortWithinPartitions(order_by)
+
+
+# How to make the table behind each chart, in the order in which its points are drawn.
+CHARTS: dict[str, Callable[[FeatureRun], DataFrame]] = {
+    "price_distribution": lambda run: _one_file(price_histogram(run), "bin"),
+    "price_density": lambda run: _one_file(price_density(run), "grid_index"),
+    "hourly_activity": lambda run: _one_file(
+        explore.hourly_activity(run.interactions), "hour_of_day"
+    ),
+    "event_type_counts": lambda run: explore.event_type_counts(run.interactions).orderBy(
+        F.desc("event_count"), "event_type"
+    ),
+    "top_categories": top_categories,
+    "correlation_heatmap": feature_correlations,
+    "numeric_summary": lambda run: _one_file(feature_summary(run), "feature"),
+}

@@ -1,14 +1,21 @@
-"""Turning fetched JSON documents, each an array of user profiles, into rows."""
+"""Turning fetched JSON documents, each an array of user profiles, into rows.
+
+Asked for a string, Spark's JSON parser also accepts numbers, arrays and objects, and returns their
+text. To tell those from real strings, every string in a document, keys included, gets a mark as its
+first character before parsing.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from clickmill.functions.nested import finite_leaf, rewrite_leaves
-from clickmill.operators.frames import with_columns_once
-from clickmill.schemas import TEXT, USERS, record
+from clickmill.operators.frames import spread, with_columns_once
+from clickmill.schemas import LONG, TEXT, USERS, record
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRING = r'"((?:[^"\\]++|\\.)*+")'
+_MARK = "~"
 
 
 def parse_profiles(documents: DataFrame, *extra: str) -> DataFrame:
@@ -17,46 +24,50 @@ def parse_profiles(documents: DataFrame, *extra: str) -> DataFrame:
     A body that isn't a valid JSON array gives no rows. An absent key, or a value of the wrong
     type, makes only that one value null.
     """
-    elements = _without_strings(_array_elements(F.col("body")), F.col("body"))
-    listed = documents.select(*extra, F.posexplode(elements).alias("position", "element"))
-    objects = listed.filter(F.col("element").startswith("{"))
-    profile = F.from_json("element", _text_as_variant(USERS), _STANDARD_JSON)
-    return with_columns_once(objects, {"profile": profile}).selectExpr(
-        *rewrite_leaves(USERS, _fitting_value, "profile"), "position", *extra
+    marked = F.regexp_replace("body", _STRING, f'"{_MARK}$1')
+    items = F.array_compact(_objects(marked, _with_marked_keys(USERS))).cast(ArrayType(USERS))
+    # As a projection, the sixty checks would compile to a method too long for the JVM to optimise.
+    fields = ", ".join(rewrite_leaves(USERS, _fitting_value, "item"))
+    profiles = F.expr(f"transform(items, item -> struct({fields}))")
+    return (
+        with_columns_once(spread(documents), {"items": items})
+        .select(*extra, F.posexplode(profiles).alias("position", "profile"))
+        .select("profile.*", "position", *extra)
     )
 
 
 def unreadable_documents(documents: DataFrame) -> DataFrame:
     """The documents whose ``body`` is null, cut off or anything else but one JSON array."""
-    return documents.filter(_array_elements(F.col("body")).isNull())
+    return documents.filter(_objects(F.col("body"), record(id=LONG)).isNull())
+
+
+def _objects(body: Column, schema: StructType) -> Column:
+    """The elements of the array ``body``, null where they are no object; null if it is no array.
+
+    One stray element fails the parse of the whole array, which is then taken apart one by one.
+    """
 
+    def if_object(text: Column) -> Column:
+        return F.when(text.startswith("{"), F.from_json(text, schema, _STANDARD_JSON))
 
-def _array_elements(body: Column) -> Column:
-    """The JSON text of each element of the array ``body``, or null if it is no such array."""
+    return F.coalesce(_array_of(body, schema), F.transform(_array_of(body, TEXT), if_object))
+
+
+def _array_of(body: Column, kind: DataType) -> Column:
     # The parser ignores whatever follows the first value. Nesting the body in an outer array,
     # ahead of one more item, makes trailing text an error.
     nested = F.concat(F.lit("["), body, F.lit(",[]]"))
-    outer = F.from_json(nested, "array<array<string>>", _STANDARD_JSON)
+    outer = F.from_json(nested, ArrayType(ArrayType(kind)), _STANDARD_JSON)
     return F.get(F.filter(F.array(outer), lambda items: F.size(items) == 2), 0)[0]
 
 
-def _without_strings(elements: Column, body: Column) -> Column:
-    """Blank out string elements. They come unquoted, so one could pass for an object."""
-    values = F.from_json(body, "array<variant>")
-    blanked = F.zip_with(
-        elements, values, lambda text, value: F.when(F.schema_of_variant(value) != "STRING", text)
-    )
-    return F.coalesce(F.when(body.contains('"{'), blanked), elements)
-
-
-def _text_as_variant(kind: DataType) -> DataType:
-    """Asked for a string, the parser would also take numbers and objects. A variant tells which."""
-    if isinstance(kind, StructType):
-        return record(**{field.name: _text_as_variant(field.dataType) for field in kind})
-    return VariantType() if kind == TEXT else kind
+def _with_marked_keys(kind: DataType) -> DataType:
+    if not isinstance(kind, StructType):
+        return kind
+    return record(**{_MARK + field.name: _with_marked_keys(field.dataType) for field in kind})
 
 
 def _fitting_value(source: str, kind: DataType) -> str:
     if kind == TEXT:
-        return f"IF(schema_of_variant({source}) = 'STRING', string({source}), NULL)"
+        return f"IF(startswith({source}, '{_MARK}'), substring({source}, 2), NULL)"
     return finite_leaf(source, kind)

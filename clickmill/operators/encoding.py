@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.cells import coerce_numeric, finite
-from clickmill.operators.joins import lookup
+from clickmill.operators.joins import dimension, lookup
 from clickmill.operators.statistics import ColumnStats, column_stats, require_stats, row_weight
 from clickmill.scratch import checkpoint
 
@@ -37,7 +37,7 @@ def value_shares(
 def frequency_encode(df: DataFrame, column: str, shares: DataFrame | None = None) -> DataFrame:
     """Add ``<column>_encoded``, the value's share of the rows; 0 for null and unseen values."""
     if shares is None:
-        shares = value_shares(df, column)
+        shares = dimension(value_shares(df, column))
     name = f"{column}_encoded"
     table = shares.select(F.col("value").alias(column), F.col("encoded").alias(name))
     return lookup(df, table, column).fillna({name: 0.0})

@@ -6,7 +6,7 @@ its number of events, and give what they would give for the single events.
 
 import math
 from collections.abc import Sequence
-from itertools import combinations, product
+from itertools import combinations, product, starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -149,13 +149,11 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     places = range(len(columns))
     values = [f"double({sql_name(name)})" for name in columns]
     varies = [f"min({value}) < max({value}) AS varies_{n}" for n, value in enumerate(values)]
-    pearson = [
-        "try_divide(regr_sxy({0}), sqrt(regr_sxx({0})) * sqrt(regr_syy({0})))".format(
-            f"{values[a]}, {values[b]}"
-        )
-        + f" AS r_{a}_{b}"
-        for a, b in combinations(places, 2)
-    ]
+
+    def pearson(a: int, b: int) -> str:
+        x, y = values[a], values[b]
+        spreads = [f"stddev_pop(IF({v} IS NULL, NULL, {u}))" for u, v in ((x, y), (y, x))]
+        return f"try_divide(covar_pop({x}, {y}), {' * '.join(spreads)}) AS r_{a}_{b}"
 
     def cell(a: int, b: int) -> str:
         value = "1D" if a == b else f"r_{min(a, b)}_{max(a, b)}"
@@ -163,7 +161,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         return f"{names}, IF(varies_{a} AND varies_{b}, {value}, NULL)"
 
     cells = [cell(a, b) for a, b in product(places, places)]
-    return df.selectExpr(*varies, *pearson).selectExpr(
+    return df.selectExpr(*varies, *starmap(pearson, combinations(places, 2))).selectExpr(
         f"stack({len(cells)}, {', '.join(cells)}) AS (feature_a, feature_b, correlation)"
     )
 

@@ -25,11 +25,12 @@ from clickmill.operators.encoding import (
     value_shares,
 )
 from clickmill.operators.frames import small_table, union_batches
-from clickmill.operators.joins import lookup
+from clickmill.operators.joins import broadcast_if_small, dimension, lookup, size_in_memory
 from clickmill.operators.products import REQUIRED_EVENT_COLUMNS, product_lookup
 from clickmill.operators.statistics import ColumnStats, column_stats, require_stats
 from clickmill.schemas import FEATURE_COLUMNS, PRODUCTS, require_columns
 from clickmill.scratch import checkpoint
+from clickmill.session import concurrently
 
 FREQUENCY_COLUMNS = ("category_code", "brand")
 
@@ -118,6 +119,7 @@ class FeatureRun:
             total(timed).alias("used"),
             total(rows, unpriced).alias("unmatched"),
             total(timed, unpriced).alias("imputed"),
+            size_in_memory(self._all_products).alias("bytes"),
         ).first()
 
     @cached_property
@@ -137,7 +139,9 @@ class FeatureRun:
     @cached_property
     def encodings(self) -> Encodings:
         """All fitted statistics. Fails if no event has a price."""
-        return Encodings(self.shares, require_stats(self.price, "price"))
+        spark = self.activity.sparkSession
+        shares, price = concurrently(spark, lambda: self.shares, lambda: self.price)
+        return Encodings(self._sized(shares), require_stats(price, "price"))
 
     @cached_property
     def products(self) -> DataFrame:
@@ -148,7 +152,7 @@ class FeatureRun:
         self, distinct: bool = True, weekdays: Sequence[str] | None = WEEKDAYS
     ) -> DataFrame:
         """The feature table. With ``distinct``, equal rows collapse; the statistics count all."""
-        return _feature_rows(self.interactions, self.products, distinct, weekdays)
+        return _feature_rows(self.interactions, self._sized(self.products), distinct, weekdays)
 
     def counts(self, rows_written: int | None = None) -> FeatureCounts:
         """Account for all rows. Passing the size of the feature table saves counting it."""
@@ -164,6 +168,10 @@ class FeatureRun:
             median_price=self.price.median if self.price else None,
         )
 
+    def _sized(self, table: DataFrame) -> DataFrame:
+        """Let a table with at most one row per product be broadcast, if the products are few."""
+        return broadcast_if_small(table, self._totals.bytes)
+
 
 class FeatureEncoder:
     """Makes feature rows of new events with statistics fitted earlier, and never changes these."""
@@ -171,7 +179,7 @@ class FeatureEncoder:
     def __init__(
         self, encodings: Encodings, products: DataFrame, order_by: Sequence[str] | None = None
     ):
-        self._products = checkpoint(encodings.encode(product_lookup(products, order_by)))
+        self._products = dimension(encodings.encode(product_lookup(products, order_by)))
         no_match = small_table(products.sparkSession, [[None] * len(PRODUCTS)], PRODUCTS)
         self._no_match = encodings.encode(no_match).drop("product_id").first().asDict()
 

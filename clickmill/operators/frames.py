@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from clickmill.functions.nested import sql_name
+
+_SMALL_TABLE_BYTES = 8 * 2**20
+_LEAST_TASK_BYTES = 64 * 2**10
+
 
 def union_batches(*batches: DataFrame) -> DataFrame:
     """All rows of all ``batches``, aligned by column name. A column that one lacks is null."""
@@ -28,10 +33,28 @@ def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame
     doesn't do so across a generator, and this generator yields exactly one row.
     """
     values = F.struct(*[value.alias(name) for name, value in columns.items()])
-    others = [name for name in df.columns if name not in columns]
+    others = [sql_name(name) for name in df.columns if name not in columns]
     return df.select(*others, F.inline(F.array(values)))
 
 
+def fan_out(df: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle ``df`` to the session's full number of partitions, ahead of work that multiplies it.
+
+    Left to itself, Spark sizes tasks by the bytes they read and would give a few tasks all of it.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a small table out to all cores ahead of costly parsing. A larger one stays as it is.
+
+    Spark reads a few megabytes in one or two tasks, however much work each byte takes.
+    """
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    tasks = min(size // _LEAST_TASK_BYTES, df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(tasks) if tasks > 1 and size < _SMALL_TABLE_BYTES else df
+
+
 def expand_rows(df: DataFrame, times: Column, index: str, block: int = 10_000) -> DataFrame:
     """Repeat each row ``times`` times, numbering the copies from 0 in the column ``index``.
 
@@ -39,11 +62,6 @@ def expand_rows(df: DataFrame, times: Column, index: str, block: int = 10_000) -
     """
     starts = F.sequence(F.lit(0).cast("bigint"), F.col("_times") - 1, F.lit(block))
     end = F.least(F.col("_start") + block, F.col("_times")) - 1
-    return (
-        df.withColumn("_times", times.cast("bigint"))
-        .filter(F.col("_times") > 0)
-        .withColumn("_start", F.explode(starts))
-        .repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        .withColumn(index, F.explode(F.sequence("_start", end)))
-        .drop("_times", "_start")
-    )
+    wanted = df.withColumn("_times", times.cast("bigint")).filter(F.col("_times") > 0)
+    blocks = fan_out(wanted.withColumn("_start", F.explode(starts)), *df.columns, "_start")
+    return blocks.withColumn(index, F.explode(F.sequence("_start", end))).drop("_times", "_start")

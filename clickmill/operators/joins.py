@@ -1,8 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Products and users grow with the data, so nothing here forces a broadcast: Spark broadcasts a side
-only while its size is below ``spark.sql.autoBroadcastJoinThreshold``. Beyond that it shuffles
-both sides, and adaptive execution splits a hot key's rows over many tasks.
+Products and users grow with the data, so a side is broadcast only after a check of its size, by
+Spark or by ``broadcast_if_small``. Beyond that both sides are shuffled, and adaptive execution
+splits a hot key's rows over many tasks.
 
 That split needs a shuffle directly below each side of the join. A side that was just aggregated
 on the join key has none, and the hot key would silently stay in one task. Null-safe keys hash
@@ -11,10 +11,43 @@ differently from plain ones, so joining on them gives each side its own shuffle.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.nested import sql_name
+from clickmill.schemas import TEXT
+from clickmill.scratch import checkpoint
+
+# The setting that limits what ``broadcast_if_small`` sends to every executor, and its default.
+BROADCAST_LIMIT = "spark.clickmill.maxBroadcastBytes"
+_DEFAULT_LIMIT = 64 * 2**20
+
+
+def size_in_memory(df: DataFrame) -> Column:
+    """An aggregate: about how many bytes the flat table ``df`` takes as a hash table."""
+    texts = [sql_name(field.name) for field in df.schema if field.dataType == TEXT]
+    parts = [str(32 + 12 * len(df.columns)), *[f"nvl(octet_length({name}), 0)" for name in texts]]
+    return F.expr(f"nvl(sum({' + '.join(parts)}), 0)")
+
+
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether ``size`` bytes may be sent to every executor."""
+    return size <= int(spark.conf.get(BROADCAST_LIMIT, str(_DEFAULT_LIMIT)))
+
+
+def broadcast_if_small(table: DataFrame, size: int) -> DataFrame:
+    """Mark ``table`` for broadcast if its measured ``size`` is within the limit."""
+    return F.broadcast(table) if fits_broadcast(table.sparkSession, size) else table
+
+
+def dimension(table: DataFrame) -> DataFrame:
+    """Compute and measure a table that events are about to be looked up in.
+
+    Spark guesses an aggregate's size from its input. It would shuffle all events before it found
+    that the table is small enough to broadcast.
+    """
+    table = checkpoint(table)
+    return broadcast_if_small(table, table.agg(size_in_memory(table)).first()[0])
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

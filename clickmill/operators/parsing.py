@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StructType, TimestampType
 
 from clickmill.functions.cells import coerce_numeric, parse_event_time, parse_integer, parse_text
-from clickmill.functions.nested import sql_name
 from clickmill.functions.times import without_zone
 from clickmill.operators.frames import with_columns_once
 from clickmill.schemas import DOUBLE, EVENTS, TEXT, TIME
@@ -33,23 +32,22 @@ def conform(df: DataFrame, schema: StructType, *extra: str, markers: bool = Fals
     ``markers``, text columns also turn empty cells and markers such as ``NA`` into null.
     """
     found = {field.name: field.dataType for field in df.schema}
-    plain, parsed = [], {}
+    cheap, parsed = {}, {}
     for field in schema:
         name, kind = field.name, field.dataType
-        value = F.col(sql_name(name))
         if name not in found:
-            value = F.lit(None).cast(kind)
-        elif found[name] == TEXT and kind != TEXT:
-            parsed[name] = parse_cell(value, kind)
-        elif found[name] == TEXT and markers:
-            value = parse_text(value)
+            cheap[name] = F.lit(None).cast(kind)
+        elif found[name] == kind:
+            if markers and kind == TEXT:
+                cheap[name] = parse_text(F.col(name))
+        elif found[name] == TEXT:
+            parsed[name] = parse_cell(F.col(name), kind)
         elif found[name] == TimestampType() and kind == TIME:
-            value = without_zone(value)
-        elif found[name] != kind:
-            value = value.try_cast(kind)
-        plain.append(value.alias(name))
-    df = df.select(*plain, *extra)
-    return with_columns_once(df, parsed).select(*schema.names, *extra) if parsed else df
+            cheap[name] = without_zone(F.col(name))
+        else:
+            cheap[name] = F.col(name).try_cast(kind)
+    df = df.withColumns(cheap)
+    return (with_columns_once(df, parsed) if parsed else df).select(*schema.names, *extra)
 
 
 def type_events(raw: DataFrame, *extra: str) -> DataFrame:

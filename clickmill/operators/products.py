@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickmill.functions.cells import finite
 from clickmill.operators.cleaning import nan_to_null
 from clickmill.operators.dedup import dedup_keep_last
-from clickmill.operators.joins import lookup
+from clickmill.operators.joins import dimension, lookup
 from clickmill.operators.parsing import conform
 from clickmill.schemas import PRODUCT_ATTRIBUTES, PRODUCTS, require_columns
 
@@ -80,7 +80,7 @@ def enrich_events(
     The event's own values are no fallback: without a match all three are null.
     """
     require_columns(events, REQUIRED_EVENT_COLUMNS, "events")
-    master = product_lookup(products, order_by)
+    master = dimension(product_lookup(products, order_by))
     enriched = lookup(events.drop(*PRODUCT_ATTRIBUTES), master, "product_id")
     return enriched.select(*dict.fromkeys([*events.columns, *PRODUCT_ATTRIBUTES]))
 

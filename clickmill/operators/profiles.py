@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.draws import Draws
 from clickmill.operators import vocabulary as words
+from clickmill.operators.frames import fan_out
 from clickmill.operators.parsing import conform
 from clickmill.schemas import LONG, USER_COLUMNS, record, require_columns
 
@@ -34,7 +35,7 @@ def build_user_profiles(events: DataFrame, seed: int, today: date) -> DataFrame:
 def invent_profiles(ids: DataFrame, seed: int, today: date) -> DataFrame:
     """The full nested profile of each ``id``."""
     draw = Draws("id", seed)
-    people = ids.withColumns({
+    people = fan_out(ids, "id").withColumns({
         "first_name": draw.choice("first_name", words.FIRST_NAMES),
         "last_name": draw.choice("last_name", words.LAST_NAMES),
         "days_old": draw.integer("days_old", YOUNGEST * DAYS_PER_YEAR, OLDEST * DAYS_PER_YEAR),
@@ -61,7 +62,7 @@ def invent_profiles(ids: DataFrame, seed: int, today: date) -> DataFrame:
         ),
         "ip": draw.number_groups("ip", ".", *[(1, 255)] * 4),
         "address": _address(draw.within("home")),
-        "mac_address": F.regexp_replace(draw.hex_digits("mac_address", 12), "..(?!$)", "$0:"),
+        "mac_address": _mac_address(draw),
         "university": draw.choice("university", words.UNIVERSITIES),
         "bank": _bank(draw.within("bank")),
         "company": _company(draw.within("company")),
@@ -78,6 +79,16 @@ def invent_profiles(ids: DataFrame, seed: int, today: date) -> DataFrame:
     return people.withColumn("username", F.lower(handle)).withColumns(details).select(*USER_COLUMNS)
 
 
+def _mac_address(draw: Draws) -> Column:
+    # The lambda also keeps the profile out of whole-stage code generation, where its draws would
+    # compile to one method that is too long for the JVM to optimise.
+    bits = draw.integer("mac_address", 0, 2**48 - 1)
+    digits = F.array(F.lower(F.lpad(F.hex(bits), 12, "0")))
+    return F.transform(
+        digits, lambda text: F.concat_ws(":", *[F.substring(text, at, 2) for at in range(1, 12, 2)])
+    )[0]
+
+
 def _address(draw: Draws) -> Column:
     house = draw.number_groups("house", "", (100, 9999))
     return _struct(

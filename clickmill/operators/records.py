@@ -10,27 +10,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.operators.frames import with_columns_once
-from clickmill.operators.joins import lookup
+from clickmill.functions.nested import text_array
+from clickmill.operators.frames import spread, with_columns_once
+from clickmill.operators.joins import dimension, lookup
 from clickmill.schemas import EVENT_COLUMNS
 
 # A cell is quoted, with inner quotes doubled, or free of quotes and commas. The quantifiers are
 # possessive, so matching takes linear time and no stack, however long the line.
 _CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"^{_CELL}(?:,{_CELL})*+\z"
+_CONTENT = r',"?((?<=")(?:[^"]++|"")*+|[^",]*+)"?'
 
 
 def split_cells(line: Column) -> Column:
-    """The unquoted cells of a line, or null if its quoting is broken."""
-
-    def unquote(cell: Column) -> Column:
-        inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
-        return F.when(cell.startswith('"'), inner).otherwise(cell)
-
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_RECORD), F.transform(quoted, unquote)
-    )
+    """The cells of a line without their wrapping quotes, or null if its quoting is broken."""
+    contents = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CONTENT))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), contents)
 
 
 def file_headers(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -39,7 +34,7 @@ def file_headers(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     headers = lines.groupBy("file_name").agg(first.alias("header"))
     names = F.coalesce(split_cells(F.col("header")), F.split("header", ","))
     places = F.transform(
-        F.lit(list(columns)), lambda name: (F.array_position("names", name) - 1).cast("int")
+        text_array(columns), lambda name: (F.array_position("names", name) - 1).cast("int")
     )
     return headers.withColumn("names", names).select(
         "file_name", "header", F.size("names").alias("width"), places.alias("places")
@@ -54,12 +49,14 @@ def parse_records(lines: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> D
     malformed, and all its cells are null.
     """
     line = F.col("line")
-    records = lookup(lines, file_headers(lines, columns), "file_name")
-    records = records.filter((line != "") & (line != F.col("header")))
+    records = lookup(spread(lines), dimension(file_headers(lines, columns)), "file_name")
+    records = records.filter((line != "") & ~line.eqNullSafe(F.col("header")))
     records = with_columns_once(records, {"cells": split_cells(line)})
     malformed = F.col("cells").isNull() | (F.size("cells") > F.col("width"))
-    cells = [
-        F.when(~malformed, F.get("cells", F.col("places")[index])).alias(name)
-        for index, name in enumerate(columns)
-    ]
+
+    def cell(index: int) -> Column:
+        content = F.when(~malformed, F.get("cells", F.col("places")[index]))
+        return F.replace(content, F.lit('""'), F.lit('"'))
+
+    cells = [cell(index).alias(name) for index, name in enumerate(columns)]
     return records.select("file_name", "line_no", malformed.alias("malformed"), *cells)

@@ -1,8 +1,11 @@
 """The data-quality report: the quality results, worded for people."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickmill.functions.nested import text_array
 from clickmill.operators.quality import DUPLICATES, MISSING, RANGES, ROWS, SCHEMA
 
 # The report's headings, in the order in which it shows them.
@@ -94,8 +97,8 @@ def full_report(results: DataFrame) -> DataFrame:
             'Drop percentage', string(drop_percent)) AS (item, value)""",
     )
 
-    def place(column: str, order) -> Column:
-        return F.nullif(F.array_position(F.lit(list(order)), F.col(column)), F.lit(0))
+    def place(column: str, order: Iterable[str]) -> Column:
+        return F.nullif(F.array_position(text_array(order), F.col(column)), F.lit(0))
 
     return quality_report(results).unionByName(summary).orderBy(
         place("dataset", _CHAPTERS),
@@ -106,4 +109,4 @@ def full_report(results: DataFrame) -> DataFrame:
 
 
 def _translate(key: Column, words: dict[str, str]) -> Column:
-    return F.try_element_at(F.map_from_arrays(F.lit(list(words)), F.lit(list(words.values()))), key)
+    return F.try_element_at(F.map_from_arrays(text_array(words), text_array(words.values())), key)

@@ -16,12 +16,18 @@ from clickmill.plans.validation import Validated, run_quality_report, run_valida
 from clickmill.session import concurrently
 from clickmill.sources import files
 from clickmill.sources.inputs import read_features
+from clickmill.sources.outputs import Format
 
 log = logging.getLogger(__name__)
 
 
 def run_end_to_end(
-    spark: SparkSession, source: str, work: str, as_of: datetime, seed: int
+    spark: SparkSession,
+    source: str,
+    work: str,
+    as_of: datetime,
+    seed: int,
+    file_format: Format = "parquet",
 ) -> DataFrame:
     """Ingest, build users, store, validate, report and prepare features, all below ``work``.
 
@@ -29,39 +35,48 @@ def run_end_to_end(
     the run skips the stages that finished and repeats the one that didn't.
     """
     as_of = as_utc(as_of)
+    today = as_of.date()
     files.require_input(spark, source, "raw events")
-    progress = _progress_folder(spark, work, settings=(source, as_of.isoformat(), seed))
+    progress = _progress_folder(spark, work, (source, as_of.isoformat(), seed, file_format))
     events, users, lake, report, features = (
         f"{work}/{name}" for name in ("clean_events", "users", "lake", "report", "features")
     )
     validated = Validated(f"{work}/validated")
 
-    def stage(name: str, job: Callable, *arguments) -> None:
-        if files.complete_folders(spark, f"{progress}/{name}"):
-            log.info("Stage %s finished earlier", name)
-            return
-        outcome = job(spark, *arguments)
-        files.mark_complete(spark, f"{progress}/{name}")
-        log.info("Stage %s finished %s", name, "" if isinstance(outcome, DataFrame) else outcome)
-
-    concurrently(
-        spark,
-        partial(stage, "ingestion", run_ingestion, source, events, as_of),
-        partial(stage, "profiles", run_user_profiles, source, users, seed, as_of.date()),
-    )
-    stage("storage", run_storage, events, users, lake, as_of.date())
-    stage("validation", run_validation, lake, validated.root, as_of)
-    concurrently(
-        spark,
-        partial(stage, "report", run_quality_report, validated.results, report),
-        partial(stage, "features", run_features, validated.events, validated.products, features),
-    )
+    # The stages of one step don't depend on each other.
+    steps = [
+        {
+            "ingestion": partial(run_ingestion, spark, source, events, as_of, file_format),
+            "profiles": partial(run_user_profiles, spark, source, users, seed, today, file_format),
+        },
+        {"storage": partial(run_storage, spark, events, users, lake, today)},
+        {"validation": partial(
+            run_validation, spark, lake, validated.root, as_of, file_format=file_format
+        )},
+        {
+            "report": partial(run_quality_report, spark, validated.results, report),
+            "features": partial(
+                run_features, spark, validated.events, validated.products, features, file_format
+            ),
+        },
+    ]
+    for stages in steps:
+        concurrently(spark, *[partial(_run_once, spark, progress, *item) for item in stages.items()])
     return read_features(spark, features)
 
 
+def _run_once(spark: SparkSession, progress: str, name: str, stage: Callable) -> None:
+    if files.complete_folders(spark, f"{progress}/{name}"):
+        log.info("Stage %s finished earlier", name)
+        return
+    outcome = stage()
+    files.mark_complete(spark, f"{progress}/{name}")
+    log.info("Stage %s finished %s", name, "" if isinstance(outcome, DataFrame) else outcome)
+
+
 def _progress_folder(spark: SparkSession, work: str, settings: tuple) -> str:
     """Where finished stages are recorded. Mixing stages made with other settings is refused."""
     name = hashlib.sha256(repr(settings).encode()).hexdigest()[:16]
     if any(not path.endswith(name) for path in files.glob(spark, f"{work}/_progress/*")):
-        raise ValueError(f"{work} holds a run with another input, cut-off time or seed")
+        raise ValueError(f"{work} holds a run with another input, cut-off time, seed or format")
     return f"{work}/_progress/{name}"

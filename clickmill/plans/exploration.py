@@ -1,15 +1,17 @@
 """The exploration job: the data behind the charts, ready for any plotting tool."""
 
+import logging
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmill.operators.charts import chart_tables
-from clickmill.operators.features import FeatureRun
+from clickmill.operators.charts import CHARTS
+from clickmill.plans.features import open_feature_run
 from clickmill.session import concurrently
 from clickmill.sources.csv_files import read_written_csv, write_csv
-from clickmill.sources.inputs import MASTER_ORDER, read_events, read_products
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -31,12 +33,13 @@ def run_exploration(spark: SparkSession, events: str, products: str, output: str
     Two more tables hold the density curve that goes over the price histogram, and the range and
     mean of price and hour, raw and scaled.
     """
-    run = FeatureRun(read_events(spark, events), read_products(spark, products), MASTER_ORDER)
-    charts = chart_tables(run)
+    run = open_feature_run(spark, events, products)
+    log.info("Fitted prices: %s", run.encodings.price)
 
     def write(name: str) -> DataFrame:
-        write_csv(charts[name], f"{output}/{name}")
-        return read_written_csv(spark, f"{output}/{name}", charts[name].schema)
+        table = CHARTS[name](run)
+        write_csv(table, f"{output}/{name}")
+        return read_written_csv(spark, f"{output}/{name}", table.schema)
 
-    written = concurrently(spark, *[partial(write, name) for name in charts])
-    return Exploration(dict(zip(charts, written, strict=True)))
+    written = concurrently(spark, *[partial(write, name) for name in CHARTS])
+    return Exploration(dict(zip(CHARTS, written, strict=True)))

@@ -8,25 +8,42 @@ from pyspark.sql import functions as F
 from clickmill.functions.times import instant
 from clickmill.operators.cleaning import validate_events
 from clickmill.operators.features import FeatureCounts, FeatureEncoder, FeatureRun, interaction_rows
-from clickmill.operators.metering import Meter
 from clickmill.operators.statistics import ColumnStats
+from clickmill.schemas import PRODUCT_ATTRIBUTES
 from clickmill.scratch import checkpoint
+from clickmill.session import concurrently
 from clickmill.sources import files
-from clickmill.sources.csv_files import write_csv
 from clickmill.sources.days import read_event_partitions
 from clickmill.sources.encodings import load_encodings, save_encodings
-from clickmill.sources.inputs import MASTER_ORDER, read_events, read_products
+from clickmill.sources.inputs import MASTER_ORDER, is_parquet, read_events, read_products
 from clickmill.sources.lake import Lake
+from clickmill.sources.outputs import Format, write_and_count
 
 
-def run_features(spark: SparkSession, events: str, products: str, output: str) -> FeatureCounts:
+def run_features(
+    spark: SparkSession, events: str, products: str, output: str, file_format: Format = "text"
+) -> FeatureCounts:
     """Join events to the product master, encode, impute and scale, and write the table as CSV.
 
     Fails if an input or a required column is absent, or if no event has a readable price.
     """
     files.require_apart(spark, output, events, products)
-    run = FeatureRun(read_events(spark, events), read_products(spark, products), MASTER_ORDER)
-    return run.counts(_write_features(run.features(), output))
+    run = open_feature_run(spark, events, products)
+    return run.counts(write_and_count(run.features(), output, file_format))
+
+
+def open_feature_run(spark: SparkSession, events: str, products: str) -> FeatureRun:
+    """Start a feature run on stored inputs.
+
+    A run reads a few columns of the events several times. That is cheap in Parquet, but text has
+    to be parsed in full, so it is parsed only once.
+    """
+    rows, master = concurrently(
+        spark, lambda: read_events(spark, events), lambda: read_products(spark, products)
+    )
+    if not is_parquet(spark, events):
+        rows = checkpoint(rows.drop("category_id", *PRODUCT_ATTRIBUTES))
+    return FeatureRun(rows, master, MASTER_ORDER)
 
 
 def run_range_features(
@@ -37,6 +54,7 @@ def run_range_features(
     first_day: date,
     last_day: date,
     as_of: datetime,
+    file_format: Format = "text",
 ) -> FeatureCounts:
     """Validate a range of the lake's days and prepare their features. No other day is read."""
     files.require_input(spark, Lake(lake).events, "stored events")
@@ -45,7 +63,7 @@ def run_range_features(
     stored = read_event_partitions(spark, Lake(lake).events, first_day, last_day)
     events = checkpoint(interaction_rows(validate_events(stored, as_of)))
     run = FeatureRun(events, master, MASTER_ORDER)
-    return run.counts(_write_features(run.features(), output))
+    return run.counts(write_and_count(run.features(), output, file_format))
 
 
 def run_encoding_fit(
@@ -67,13 +85,15 @@ def run_encoding(
     encodings: str,
     output: str,
     since: datetime | None = None,
+    file_format: Format = "text",
 ) -> int:
     """Encode the events from ``since`` on with saved encodings, and write them as CSV.
 
     Returns the number of rows, one per event with a time.
     """
     files.require_apart(spark, output, events, products)
-    return _write_features(encode_with_saved(spark, events, products, encodings, since), output)
+    features = encode_with_saved(spark, events, products, encodings, since)
+    return write_and_count(features, output, file_format)
 
 
 def encode_with_saved(
@@ -86,9 +106,3 @@ def encode_with_saved(
     fitted = load_encodings(spark, encodings)
     encoder = FeatureEncoder(fitted, read_products(spark, products), MASTER_ORDER)
     return encoder.features(rows, distinct=False)
-
-
-def _write_features(features: DataFrame, output: str) -> int:
-    meter = Meter(features, {"rows": F.count("*")})
-    write_csv(meter.rows, output)
-    return meter.read()["rows"]

@@ -13,9 +13,9 @@ from clickmill.operators.parsing import type_events
 from clickmill.operators.profiles import build_user_profiles
 from clickmill.schemas import EVENT_COLUMNS
 from clickmill.sources import files
-from clickmill.sources.csv_files import write_csv
 from clickmill.sources.inputs import read_raw_events
 from clickmill.sources.json_files import write_users_json
+from clickmill.sources.outputs import Format, write_and_count, write_table
 
 
 @dataclass(frozen=True)
@@ -29,7 +29,9 @@ class IngestCounts:
     kept: int
 
 
-def run_ingestion(spark: SparkSession, source: str, output: str, as_of: datetime) -> IngestCounts:
+def run_ingestion(
+    spark: SparkSession, source: str, output: str, as_of: datetime, file_format: Format = "text"
+) -> IngestCounts:
     """Clean the raw events in ``source`` and write them to ``output`` as CSV.
 
     An event needs a positive price and a time of at most ``as_of``, and is kept once across all
@@ -39,7 +41,8 @@ def run_ingestion(spark: SparkSession, source: str, output: str, as_of: datetime
     records = type_events(read_raw_events(spark, source), "malformed")
     rules = {"malformed": ~F.col("malformed"), **ingestion_rules(as_of)}
     meter = Meter(tally(records, rules), outcome_counts(rules))
-    write_csv(meter.rows.filter(F.col("reason").isNull()).select(*EVENT_COLUMNS), output)
+    kept = meter.rows.filter(F.col("reason").isNull()).select(*EVENT_COLUMNS)
+    write_table(kept, output, file_format)
     counts = meter.read()
     return IngestCounts(
         malformed=counts["malformed"],
@@ -50,13 +53,18 @@ def run_ingestion(spark: SparkSession, source: str, output: str, as_of: datetime
     )
 
 
-def run_user_profiles(spark: SparkSession, source: str, output: str, seed: int, today: date) -> int:
+def run_user_profiles(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    seed: int,
+    today: date,
+    file_format: Format = "text",
+) -> int:
     """Invent a profile for every user in the raw events and write them to ``output`` as JSON.
 
     Returns the number of users. Ages are counted from ``today``.
     """
     files.require_apart(spark, output, source)
     profiles = build_user_profiles(read_raw_events(spark, source), seed, today)
-    meter = Meter(profiles, {"users": F.count("*")})
-    write_users_json(meter.rows, output)
-    return meter.read()["users"]
+    return write_and_count(profiles, output, file_format, write_users_json)

@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 from clickmill.operators.cleaning import usable_events
 from clickmill.operators.dedup import dedup_rows
 from clickmill.operators.documents import parse_profiles
-from clickmill.operators.frames import small_table
 from clickmill.operators.products import merge_product_state, product_changes, product_state
 from clickmill.operators.users import merge_profiles, newest_profiles
 from clickmill.plans.storage import report_unreadable
-from clickmill.schemas import DAY, LONG, PRODUCT_STATE, record
+from clickmill.schemas import DAY_COLUMNS, PRODUCT_STATE
 from clickmill.scratch import checkpoint
 from clickmill.session import concurrently
 from clickmill.sources.days import (
     Day,
     Load,
     append_days,
+    compare_days,
     read_event_partitions,
     replace_day,
     unstored_rows,
@@ -47,15 +47,16 @@ def run_day_repair(spark: SparkSession, source: str, lake: str, day: date, as_of
 def run_late_merge(spark: SparkSession, source: str, lake: str, as_of: datetime) -> DataFrame:
     """Merge late and resent raw events into the lake, so that each day gains what it lacks.
 
-    Returns ``rows_added`` for each day that gained any. Stored rows are never changed.
+    Returns what every day folder held, gained and holds now. Stored rows are never changed.
     """
     table = Lake(lake).events
-    load = Load(usable_events(read_raw_events(spark, source), as_of))
-    new = Load(unstored_rows(load, table))
-    if new.days:
-        append_days(new.rows, table)
-    added = [(*day, rows) for day, rows in sorted(new.days.items())]
-    return small_table(spark, added, record(DAY, rows_added=LONG))
+    new = unstored_rows(Load(usable_events(read_raw_events(spark, source), as_of)), table)
+    # A DataFrame keeps the list of files that it was opened with.
+    before = read_event_partitions(spark, table)
+    append_days(new, table)
+    return compare_days(before, read_event_partitions(spark, table)).selectExpr(
+        *DAY_COLUMNS, "rows_before", "rows_after - rows_before AS rows_added", "rows_after"
+    )
 
 
 def run_product_upsert(spark: SparkSession, source: str, lake: str, as_of: datetime) -> DataFrame:

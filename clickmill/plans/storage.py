@@ -16,8 +16,7 @@ from clickmill.schemas import EVENTS, USER_COLUMNS
 from clickmill.session import concurrently
 from clickmill.sources import files
 from clickmill.sources.days import write_event_partitions
-from clickmill.sources.inputs import read_events, read_user_documents
-from clickmill.sources.json_files import read_users_json
+from clickmill.sources.inputs import read_events, read_user_documents, read_users
 from clickmill.sources.lake import Lake
 from clickmill.sources.parquet_files import write_parquet
 from clickmill.sources.snapshots import snapshot_folder, write_snapshot
@@ -47,8 +46,7 @@ def run_storage(
     stop completes the lake. With ``json_arrays``, each user file is one array of profiles.
     """
     clean_events = conform(read_events(spark, events, required=["event_time"]), EVENTS)
-    profiles = read_users_json(spark, users, json_arrays)
-    return store_datasets(clean_events, profiles, lake, snapshot_date)
+    return store_datasets(clean_events, read_users(spark, users, json_arrays), lake, snapshot_date)
 
 
 def store_datasets(

@@ -25,6 +25,7 @@ from clickmill.sources.csv_files import read_written_csv, write_csv
 from clickmill.sources.days import read_event_partitions
 from clickmill.sources.json_files import read_quality_results, write_quality_results
 from clickmill.sources.lake import Lake
+from clickmill.sources.outputs import Format, write_table
 from clickmill.sources.parquet_files import write_parquet
 from clickmill.sources.snapshots import read_latest_snapshot
 
@@ -39,17 +40,17 @@ class Validated:
 
     @property
     def events(self) -> str:
-        """The validated clickstream, as CSV."""
+        """The validated clickstream."""
         return f"{self.root}/events"
 
     @property
     def users(self) -> str:
-        """The validated users, as CSV."""
+        """The validated users."""
         return f"{self.root}/users"
 
     @property
     def products(self) -> str:
-        """The derived products, as CSV."""
+        """The derived products."""
         return f"{self.root}/products"
 
     @property
@@ -64,11 +65,12 @@ def run_validation(
     output: str,
     as_of: datetime,
     allowed: Collection[str] = VALID_EVENT_TYPES,
+    file_format: Format = "text",
 ) -> DataFrame:
     """Validate all stored events and the latest user snapshot, and derive the products.
 
-    Writes the three tables and then the quality results, which it also returns. Products come from
-    all stored events, so an event that validation rejects can still set a product's price.
+    Writes the three tables as CSV and then the quality results, which it also returns. Products
+    come from all stored events, so one that validation rejects can still set a product's price.
     """
     files.require_input(spark, Lake(lake).events, "stored events")
     snapshot = read_latest_snapshot(spark, Lake(lake).users, schema=None)
@@ -79,17 +81,17 @@ def run_validation(
         audit = audit_events(stored, as_of, allowed)
         meter = Meter(audit.rows, audit.figures)
         clean = drop_partition_columns(meter.rows.filter("valid").drop("valid", "copies"))
-        write_csv(clean, validated.events)
+        write_table(clean, validated.events, file_format)
         return [(part, audit.dataset, name, value) for (part, name), value in meter.read().items()]
 
     def write_users() -> list[Sequence]:
         audit = audit_users(snapshot)
-        write_csv(clean_users(audit.rows), validated.users)
+        write_table(clean_users(audit.rows), validated.users, file_format)
         return audit.results().collect()
 
     def write_products() -> list[Sequence]:
         audit = audit_products(checkpoint(build_products(as_declared(stored, EVENTS))))
-        write_csv(audit.rows, validated.products)
+        write_table(audit.rows, validated.products, file_format)
         return audit.results().collect()
 
     figures = concurrently(spark, write_events, write_users, write_products)

@@ -10,7 +10,7 @@ from clickmill.queries.tables import CUTOFF, current_users, load
 from clickmill.queries.validation import VALIDATE_DATASETS_SQL
 from clickmill.schemas import DOUBLE, EVENT_COLUMNS, USERS
 
-_EVENTS = "(SELECT * REPLACE (if(isnan(price), NULL, price) AS price) FROM stored_events)"
+_EVENTS = f"(SELECT * REPLACE ({sql.not_nan('price')} AS price) FROM stored_events)"
 
 
 def invalid_event_types(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def missing_user_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 _FIELDS = {".".join(path): kind for path, kind in field_paths(USERS)}
 _PRESENT = {
-    name: f"if(isnan(u.{name}), NULL, u.{name})" if kind == DOUBLE else f"u.{name}"
+    name: sql.not_nan(f"u.{name}") if kind == DOUBLE else f"u.{name}"
     for name, kind in _FIELDS.items()
 } | {"city_from_address": "nullif(u.address.city, '')"}
 MISSING_USER_FIELDS_SQL = " UNION ALL ".join(

@@ -12,7 +12,7 @@ WEEK_START = "TIMESTAMP '2025-01-25 00:00:00'"
 GOOD_TYPE = """coalesce(event_type IN
     ('page_view', 'click', 'purchase', 'add_to_cart', 'search', 'login', 'logout', 'signup'),
     false)"""
-GOOD_PRICE = "coalesce(price > 0 AND NOT isnan(price), false)"
+GOOD_PRICE = "coalesce(price > 0 AND price::VARCHAR NOT LIKE '%nan', false)"
 GOOD_TIME = f"coalesce(event_time <= {NOW}, false)"
 GOOD_SESSION = "coalesce(user_session <> '', false)"
 GOOD_USER = "coalesce(id IS NOT NULL AND age BETWEEN 0 AND 100, false)"
@@ -31,6 +31,19 @@ OWN_FOLDER = """year(event_time)::INT AS year, month(event_time)::INT AS month,
     day(event_time)::INT AS day"""
 
 
+def not_nan(number: str) -> str:
+    """The number, or null if it is NaN.
+
+    DuckDB may answer ``isnan`` from Parquet statistics, which leave NaN out, so the text is tested.
+    """
+    return f"if({number}::VARCHAR LIKE '%nan', NULL, {number})"
+
+
+def finite(number: str) -> str:
+    """The number, or null if it is NaN or infinite."""
+    return f"if(isinf({number}), NULL, {not_nan(number)})"
+
+
 def text_cell(cell: str) -> str:
     """The cell, or null if it is missing."""
     return f"""CASE WHEN {cell} NOT IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN',
@@ -89,7 +102,7 @@ def products_of(events: str) -> str:
         for name in ("category_code", "brand", "price")
     )
     return f"""SELECT product_id, {latest}
-        FROM (SELECT * REPLACE (if(isnan(price), NULL, price) AS price) FROM {events})
+        FROM (SELECT * REPLACE ({not_nan("price")} AS price) FROM {events})
         WHERE product_id IS NOT NULL GROUP BY product_id"""
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickmill.operators.cleaning import ingest_events
 from clickmill.operators.documents import parse_profiles
+from clickmill.operators.frames import spread
 from clickmill.plans import maintenance, storage
 from clickmill.queries import shared_sql as sql
 from clickmill.queries.tables import CUTOFF, TODAY, current_users, load, path, restore_lake
@@ -108,7 +109,7 @@ READ_LATEST_SNAPSHOT_SQL = f"WITH {sql.LATEST_USERS} SELECT * FROM latest_users"
 def export_events_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all stored events as CSV and return what the next stage reads from those files."""
     folder = scratch_folder(spark, "events-csv")
-    write_csv(load(spark, sf_dir, "stored_events").select(*EVENT_COLUMNS), folder)
+    write_csv(spread(load(spark, sf_dir, "stored_events").select(*EVENT_COLUMNS)), folder)
     return read_csv(spark, folder, EVENTS)
 
 
@@ -119,7 +120,7 @@ _TEXT_READ_BACK = ", ".join(
 )
 EXPORT_EVENTS_CSV_SQL = f"""
 SELECT * EXCLUDE (year, month, day)
-    REPLACE ({_TEXT_READ_BACK}, if(isfinite(price), price, NULL) AS price)
+    REPLACE ({_TEXT_READ_BACK}, {sql.finite("price")} AS price)
 FROM stored_events
 """
 
@@ -131,17 +132,19 @@ def export_users_json(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_users_json(spark, folder)
 
 
-_FINITE_ADDRESS = """CASE WHEN {0}.coordinates IS NULL THEN {0} ELSE struct_update({0},
-    coordinates := struct_pack(
-        lat := if(isfinite({0}.coordinates.lat), {0}.coordinates.lat, NULL),
-        lng := if(isfinite({0}.coordinates.lng), {0}.coordinates.lng, NULL))) END"""
+def _finite_address(address: str) -> str:
+    lat, lng = (sql.finite(f"{address}.coordinates.{axis}") for axis in ("lat", "lng"))
+    return f"""if({address}.coordinates IS NULL, {address},
+        struct_update({address}, coordinates := struct_pack(lat := {lat}, lng := {lng})))"""
+
+
 EXPORT_USERS_JSON_SQL = f"""
 WITH {sql.LATEST_USERS}
 SELECT * REPLACE (
-    if(isfinite(height), height, NULL) AS height, if(isfinite(weight), weight, NULL) AS weight,
-    {_FINITE_ADDRESS.format("address")} AS address,
+    {sql.finite("height")} AS height, {sql.finite("weight")} AS weight,
+    {_finite_address("address")} AS address,
     CASE WHEN company IS NOT NULL
-        THEN struct_update(company, address := {_FINITE_ADDRESS.format("company.address")})
+        THEN struct_update(company, address := {_finite_address("company.address")})
     END AS company)
 FROM latest_users
 """
@@ -177,11 +180,7 @@ FROM folders FULL JOIN repaired USING (year, month, day)
 def merge_late_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the feed into the lake, and show what every folder held, gained and holds now."""
     lake = restore_lake(spark, sf_dir, "stored_events")
-    added = maintenance.run_late_merge(spark, path(sf_dir, "raw_events"), lake.root, CUTOFF)
-    after = _folder_sizes(read_event_partitions(spark, lake.events), "rows_after")
-    return after.join(added, _FOLDER, "left").fillna(0).selectExpr(
-        *DAY_COLUMNS, "rows_after - rows_added AS rows_before", "rows_added", "rows_after"
-    )
+    return maintenance.run_late_merge(spark, path(sf_dir, "raw_events"), lake.root, CUTOFF)
 
 
 MERGE_LATE_EVENTS_SQL = f"""

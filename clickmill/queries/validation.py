@@ -111,13 +111,10 @@ def validate_datasets(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 _MISSING_FIGURES = [
-    (
-        "missing_values", dataset, field.name,
-        f"count(*) FILTER ({field.name} IS NULL"
-        + (f" OR isnan({field.name}))" if field.dataType == DOUBLE else ")"),
-    )
+    ("missing_values", dataset, field.name, f"count(*) - count({value})")
     for dataset, schema in dict(events=record(EVENTS, DAY), users=USERS, products=PRODUCTS).items()
     for field in schema
+    for value in [sql.not_nan(field.name) if field.dataType == DOUBLE else field.name]
 ]
 _OTHER_FIGURES = [
     ("missing_values", "users", "city_from_address", "count(*) - count(nullif(address.city, ''))"),
@@ -144,7 +141,7 @@ _FIGURES = " UNION ALL ".join(
 )
 VALIDATE_DATASETS_SQL = f"""
 WITH {sql.VALIDATED}, {sql.LATEST_USERS},
-audited_events AS (SELECT * REPLACE (if(isnan(price), NULL, price) AS price) FROM stored_events),
+audited_events AS (SELECT * REPLACE ({sql.not_nan("price")} AS price) FROM stored_events),
 audited_users AS (SELECT * FROM latest_users),
 audited_products AS ({BUILD_PRODUCTS_SQL})
 {_FIGURES}

@@ -8,13 +8,14 @@ from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickmill.functions.times import date_parts, zero_padded
 from clickmill.operators.cleaning import filter_valid_time
-from clickmill.operators.frames import small_table
+from clickmill.operators.frames import small_table, union_batches
+from clickmill.operators.joins import fits_broadcast
 from clickmill.schemas import DAY, DAY_COLUMNS, EVENTS, LONG, TEXT, record
 from clickmill.scratch import checkpoint
 from clickmill.sources import files
@@ -22,9 +23,7 @@ from clickmill.sources.parquet_files import append_parquet, finish_appends
 
 DAY_WRITES = record(DAY, folder=TEXT, status=TEXT, incoming_rows=LONG)
 
-# Up to this many 8-byte row hashes are broadcast to sift stored days before a merge.
-MAX_BROADCAST_HASHES = 4_000_000
-
+_BYTES_PER_HASH = 56
 _ALL_DAYS = "year=*/month=*/day=*"
 
 
@@ -61,6 +60,16 @@ class Load:
         counts = self.rows.groupBy(*DAY_COLUMNS).count().collect()
         self.days = {Day(*key): count for *key, count in counts}
 
+    def rows_of(self, days: Collection[Day]) -> DataFrame:
+        """The rows that belong to ``days``."""
+        return self.rows.filter(falls_on("event_time", days))
+
+
+def falls_on(time: str, days: Collection[Day]) -> Column:
+    """Whether the column ``time`` lies on one of ``days``."""
+    dates = ", ".join(f"make_date{tuple(day)}" for day in days)
+    return F.expr(f"date({time}) IN ({dates})" if days else "false")
+
 
 def stored_folders(spark: SparkSession, table: str, wanted: Callable[[Day], bool]) -> list[str]:
     """The folders of the ``wanted`` days that hold data. No other day's files are listed."""
@@ -95,6 +104,16 @@ def read_event_partitions(
     return _read_folders(spark, table, folders, schema)
 
 
+def compare_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The ``rows_before`` and ``rows_after`` of each day folder in two states of a table."""
+    tagged = [
+        state.select(*DAY_COLUMNS, F.lit(state is after).alias("after")) for state in (before, after)
+    ]
+    return union_batches(*tagged).groupBy(*DAY_COLUMNS).agg(
+        F.count_if(~F.col("after")).alias("rows_before"), F.count_if("after").alias("rows_after")
+    )
+
+
 def exclude_stored_partitions(df: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``df`` outside the ``stored`` partitions, a list of one row per folder."""
     return df.join(F.broadcast(stored), list(keys), "left_anti").select(*df.columns)
@@ -134,8 +153,7 @@ def write_event_partitions(events: DataFrame, table: str) -> DataFrame:
     filled = set(map(Day.in_path, stored_folders(spark, table, load.days.__contains__)))
 
     for day in unfinished & load.days.keys():
-        own_rows = load.rows.join(small_table(spark, [day], DAY), list(DAY_COLUMNS), "left_semi")
-        replace_day(own_rows, table, day)
+        replace_day(load.rows_of([day]), table, day)
     if load.days.keys() - filled - unfinished:
         present = small_table(spark, filled | unfinished, DAY)
         append_days(exclude_stored_partitions(load.rows, present, DAY_COLUMNS), table)
@@ -158,9 +176,10 @@ def unstored_rows(load: Load, table: str) -> DataFrame:
     finish_appends(spark, table, DAY_COLUMNS)
     folders = stored_folders(spark, table, load.days.__contains__)
     stored = _read_folders(spark, table, folders, load.schema).select(*columns)
-    if sum(load.days.values()) <= MAX_BROADCAST_HASHES:
-        # A small load shouldn't cost a shuffle of every large day that it touches.
-        hashes = load.rows.select(F.xxhash64(*columns).alias("_hash"))
+    overlap = set(map(Day.in_path, folders))
+    if overlap and fits_broadcast(spark, _BYTES_PER_HASH * sum(map(load.days.get, overlap))):
+        # A few late rows shouldn't cost a shuffle of every large day that they belong to.
+        hashes = load.rows_of(overlap).select(F.xxhash64(*columns).alias("_hash"))
         stored = stored.join(F.broadcast(hashes), F.xxhash64(*columns) == F.col("_hash"), "semi")
     return (
         load.rows.withColumn("_stored", F.lit(False))

@@ -1,4 +1,4 @@
-"""Opening a job's input, whether it comes as CSV or as Parquet."""
+"""Opening a job's input, whether it comes as text or as Parquet."""
 
 from collections.abc import Iterable
 
@@ -9,11 +9,20 @@ from pyspark.sql.types import StructType
 from clickmill.operators.parsing import conform
 from clickmill.operators.products import REQUIRED_EVENT_COLUMNS
 from clickmill.operators.records import parse_records
-from clickmill.schemas import EVENTS, FEATURES, LONG, PRODUCTS, record, require_columns
+from clickmill.schemas import (
+    EVENTS,
+    FEATURE_COLUMNS,
+    FEATURES,
+    LONG,
+    PRODUCTS,
+    USERS,
+    record,
+    require_columns,
+)
 from clickmill.sources import files
 from clickmill.sources.csv_files import read_cells, read_lines, read_written_csv
 from clickmill.sources.feed import is_feed, read_feed
-from clickmill.sources.json_files import read_documents
+from clickmill.sources.json_files import read_documents, read_users_json
 
 # The column that orders the rows of a product master.
 MASTER_ORDER = ("row_no",)
@@ -59,6 +68,14 @@ def read_events(
     return conform(table, _present(EVENTS, table), markers=is_text)
 
 
+def read_users(spark: SparkSession, path: str, json_arrays: bool = False) -> DataFrame:
+    """User profiles: Parquet, JSON lines or, with ``json_arrays``, one JSON array per file."""
+    files.require_input(spark, path, "user profiles")
+    if is_parquet(spark, path):
+        return spark.read.schema(USERS).parquet(path)
+    return read_users_json(spark, path, json_arrays)
+
+
 def read_products(spark: SparkSession, path: str) -> DataFrame:
     """A product master, ordered by ``row_no``: its own column of that name, or the file order."""
     table, is_text = _open_table(spark, path, PRODUCTS.names, "products")
@@ -71,7 +88,8 @@ def read_products(spark: SparkSession, path: str) -> DataFrame:
 
 def read_features(spark: SparkSession, folder: str) -> DataFrame:
     """The feature table that a feature job wrote."""
-    return read_written_csv(spark, folder, _present(FEATURES, read_cells(spark, folder)))
+    table, is_text = _open_table(spark, folder, FEATURE_COLUMNS, "features")
+    return read_written_csv(spark, folder, _present(FEATURES, table)) if is_text else table
 
 
 def _open_table(

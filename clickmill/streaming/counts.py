@@ -1,6 +1,6 @@
 """Streams that keep running counts: of quality issues per load, and of clean events per hour."""
 
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from clickmill.functions.times import hour_start
 from clickmill.operators.cleaning import usable_events
 from clickmill.operators.profiling import load_quality_counts
 from clickmill.schemas import LONG, TEXT, TIME, record
-from clickmill.sources.days import Load, append_days, read_days, unstored_rows
+from clickmill.sources.days import Load, append_days, falls_on, read_days, unstored_rows
 from clickmill.sources.feed import stream_feed
 from clickmill.sources.versions import VersionedTable
 from clickmill.streaming.runner import ONCE, Pace, start_stream
@@ -77,7 +77,7 @@ def stream_hourly_events(
         hour = hour_start(F.col("event_time")).alias("hour_start")
         kind = normalize_event_type(F.col("event_type")).alias("event_type")
         recounted = read_days(spark, seen, load.days).groupBy(hour, kind).count()
-        touched = F.col("hour_start").cast("date").isin([date(*day) for day in load.days])
+        touched = falls_on("hour_start", load.days)
         counts.write(counts.read().filter(~touched).union(recounted).hint("rebalance"))
 
     return start_stream(stream_feed(spark, source, pace.files_per_batch), store, checkpoint, pace)
