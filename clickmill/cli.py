@@ -89,6 +89,7 @@ OPTIONS = {
     "seed": {"type": int, "help": "the same seed gives the same result"},
     "k": {"type": int, "help": "how many to find"},
     "allowed": {"nargs": "+", "metavar": "TYPE", "help": "the event types to accept"},
+    "file_format": {"choices": ["text", "parquet"], "help": "text is CSV, or JSON for profiles"},
     "json_arrays": {"action": "store_true", "help": "each user file is one JSON array"},
 }
 

@@ -59,7 +59,7 @@ def histogram(
     def edge(index: Column) -> Column:
         return stats.low + index * (stats.high - stats.low) / bins
 
-    return _count_slots(df.dropna(subset=column), place, bins, weight).select(
+    return _count_slots(_finite_rows(df, column), place, bins, weight).select(
         F.col("slot").cast("int").alias("bin"),
         edge(F.col("slot")).alias("bin_start"),
         edge(F.col("slot") + 1).alias("bin_end"),
@@ -86,7 +86,7 @@ def density_curve(
 
     # Working on the unit scale keeps squares finite, and centring on the median keeps them exact.
     x, rows, last = F.col("x"), F.col("rows"), points - 1
-    values = df.dropna(subset=column).select(
+    values = _finite_rows(df, column).select(
         stats.scale(F.col(column)).alias("x"), row_weight(weight).alias("rows")
     )
     shifted = x - stats.scale(F.lit(stats.median))
@@ -166,6 +166,10 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _finite_rows(df: DataFrame, column: str) -> DataFrame:
+    return df.filter(F.abs(column) < math.inf)
+
+
 def _count_slots(df: DataFrame, slot: Column, slots: int, weight: str | None = None) -> DataFrame:
     """The ``event_count`` of each ``slot`` from 0 to ``slots`` - 1, zeros included."""
     zeros = df.sparkSession.range(slots, numPartitions=1).select("id", F.lit(0))

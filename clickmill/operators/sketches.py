@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.labels import fill_unknown
 from clickmill.functions.nested import sql_name, sql_text
+from clickmill.operators.accounting import total
 from clickmill.operators.cleaning import filter_not_future, nan_to_null
 
 _SHARDS = 512
@@ -51,18 +52,16 @@ def approx_active_users(events: DataFrame, as_of: datetime, days: int = 7) -> Da
 
 def approx_column_cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, the exact number of values present and an estimate of the distinct ones."""
-    # Hashing gives every type one sketchable form, and keeps the empty string from being skipped.
-    hashes = [F.when(F.col(name).isNotNull(), F.xxhash64(name)).alias(name) for name in columns]
-    return (
-        _sharded(nan_to_null(df).select(*hashes))
-        .unpivot("_shard", list(columns), "column_name", "value")
-        .groupBy("column_name", "_shard")
-        .agg(F.count("value").alias("rows"), F.hll_sketch_agg("value", _HLL_BITS).alias("sketch"))
-        .groupBy("column_name")
-        .agg(
-            F.sum("rows").alias("present_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
-        )
+    partial, merged, lines = [], [], []
+    for n, name in enumerate(columns):
+        # Hashing gives every type one sketchable form, and keeps "" from being skipped.
+        hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
+        partial += [F.count(name).alias(f"n{n}"), F.hll_sketch_agg(hashed, _HLL_BITS).alias(f"s{n}")]
+        merged += [total(F.col(f"n{n}")).alias(f"n{n}"), F.hll_union_agg(f"s{n}").alias(f"s{n}")]
+        lines.append(f"{sql_text(name)}, n{n}, hll_sketch_estimate(s{n})")
+    sketches = _sharded(nan_to_null(df.select(*columns))).groupBy("_shard").agg(*partial)
+    return sketches.agg(*merged).selectExpr(
+        f"stack({len(lines)}, {', '.join(lines)}) AS (column_name, present_count, distinct_estimate)"
     )
 
 

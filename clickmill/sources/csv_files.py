@@ -17,8 +17,15 @@ WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
-# Quoted cells may hold line breaks, and a file whose header doesn't fit fails the read.
-READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
+# Quoted cells may hold line breaks, and a file whose header doesn't fit fails the read. Unless
+# the quote also escapes the escape, the parser gives that role to NUL and drops it from the text.
+READ_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "multiLine": True,
+    "enforceSchema": False,
+}
 
 # A Unicode non-character. As the null marker, it keeps "" apart from a cell without text.
 _NO_TEXT = chr(0xFFFF)

@@ -131,6 +131,7 @@ def append_days(rows: DataFrame, table: str) -> None:
 
 def replace_day(rows: DataFrame, table: str, day: Day) -> None:
     """Make ``rows`` the whole content of one day's folder. Running it again does the same."""
+    finish_appends(rows.sparkSession, table, DAY_COLUMNS)
     folders = files.glob(rows.sparkSession, f"{table}/{_ALL_DAYS}")
     spellings = [path for path in folders if Day.in_path(path) == day]
     first, *others = spellings or [f"{table}/{day.folder}"]

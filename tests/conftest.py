@@ -17,7 +17,8 @@ def spark() -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
     }
-    session = build_session("clickmill tests", "local[*]", settings)
+    # Each task gets a second attempt, as on a cluster.
+    session = build_session("clickmill tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
