@@ -104,7 +104,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, job in COMMANDS.items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         _add_options(command, job)
     return parser

@@ -77,12 +77,15 @@ def train_embeddings(interactions: DataFrame, training: Training) -> DataFrame:
     for key, partner in _PARTNER.items():
         hot = vectors[key].filter("shards > 1").select(key)
         if size > training.partners_per_shard and not hot.isEmpty():
-            solved = _solve(join_on(pairs, hot, [key], "left_semi"), vectors[partner], key, training)
+            hot_pairs = join_on(pairs, hot, [key], "left_semi")
+            solved = _solve(hot_pairs, vectors[partner], key, training)
             vectors[key] = checkpoint(union_batches(vectors[key].filter("shards = 1"), solved))
-    return union_batches(*[
-        table.selectExpr(f"'{key.removesuffix('_id')}' kind", f"string({key}) entity_id", "embedding")
-        for key, table in vectors.items()
-    ])
+    return union_batches(*[_labelled(table, key) for key, table in vectors.items()])
+
+
+def _labelled(vectors: DataFrame, key: str) -> DataFrame:
+    kind = F.lit(key.removesuffix("_id")).alias("kind")
+    return vectors.select(kind, F.col(key).cast("string").alias("entity_id"), "embedding")
 
 
 def _shards(pairs: DataFrame, key: str, training: Training) -> DataFrame:

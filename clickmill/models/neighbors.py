@@ -11,7 +11,6 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from clickmill.models import kd_tree
 from clickmill.models.points import AXES

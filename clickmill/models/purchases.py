@@ -35,10 +35,13 @@ def session_table(features: DataFrame) -> DataFrame:
         filter_nonempty_session(features)
         .dropna(subset="user_id")
         .groupBy("user_id", "user_session")
-        .agg(start.alias("start"), F.bool_or(purchase).alias("bought"), F.array(*signals).alias("x"))
+        .agg(
+            start.alias("start"),
+            F.bool_or(purchase).alias("bought"),
+            F.array(*signals).alias("features"),
+        )
         .dropna(subset="start")
-        .withColumn("features", array_to_vector("x"))
-        .drop("x")
+        .withColumn("features", array_to_vector("features"))
     )
 
 

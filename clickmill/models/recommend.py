@@ -68,7 +68,7 @@ class Recommender:
         return self._best(unmet.withColumnRenamed("share", "score"))
 
     def hit_rates(self, recommendations: DataFrame, later: DataFrame) -> HitRates:
-        """Judge ``recommendations`` and the yardstick on ``later`` events."""
+        """Measure ``recommendations`` and the yardstick on ``later`` events."""
         new = absent_from(attributed_events(later).select(*_PAIR).distinct(), self._met, *_PAIR)
         new = join_on(new, self._shelf.select("product_id"), ["product_id"], "left_semi")
         new = join_on(new, self._met.select("user_id").distinct(), ["user_id"], "left_semi")

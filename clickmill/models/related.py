@@ -76,7 +76,7 @@ def _count_directly(members: DataFrame) -> DataFrame:
 
 
 def _add_long_sessions(counts: DataFrame, members: DataFrame, k: int, block: int) -> DataFrame:
-    """Complete the ``counts`` of short sessions, for every pair that can be among the best ``k``."""
+    """Complete the ``counts`` of short sessions, for every pair that can rank."""
     floors = _best(counts, "product_id", k).filter(F.col("rank") == k)
     # 128 bits that depend on the set of sessions but not on their order.
     digest = [F.hex(F.bit_xor(F.xxhash64("session", F.lit(half)))) for half in range(2)]

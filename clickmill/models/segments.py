@@ -10,39 +10,68 @@ from pyspark.sql import functions as F
 from clickmill.models.points import AXES
 from clickmill.scratch import checkpoint
 
-_POINTS_PER_TASK = 250_000
-_STARTS = 5
+Centers = list[list[float]]
+
+_POINTS_PER_TASK = 50_000
+_MOST_TASKS = 10_000
+
+# Centres are settled once none lies farther than this from the mean of its products.
+_SETTLED = 0.002
 
 
 def cluster_products(points: DataFrame, seed: int, k: int = 8) -> DataFrame:
     """Each product's ``cluster``, from 0 to ``k`` - 1, with that cluster's ``center``.
 
-    Clusters are numbered by their centres, cheapest first.
+    Clusters are numbered by their centres, cheapest first. Each distinct point is fitted once,
+    weighted by its products.
     """
     points = checkpoint(points)
-    centers = _fit_centers(points, k, seed)
+    spots = checkpoint(points.groupBy(*AXES).count())
+    size = spots.count()
+    if size > k:
+        centers = settle_centers(spots, _fit_centers(spots, size, k, seed))
+    else:
+        centers = sorted(map(list, spots.select(*AXES).collect())) or [[0.0] * len(AXES)]
+    assigned = points.withColumn("own", _nearest_center(centers))
+    return assigned.select("product_id", "own.cluster", "own.center")
 
-    def option(number: int, center: list[float]) -> Column:
-        squares = sum((F.col(axis) - value) ** 2 for axis, value in zip(AXES, center, strict=True))
-        return F.struct(squares, F.lit(number).alias("cluster"), F.lit(center).alias("center"))
 
-    nearest = F.array_min(F.array(*[option(*numbered) for numbered in enumerate(centers)]))
-    return points.withColumn("own", nearest).select("product_id", "own.cluster", "own.center")
+def settle_centers(spots: DataFrame, centers: Centers) -> Centers:
+    """Improve ``centers`` until each has products and lies at their mean.
 
+    MLlib stops when the centres barely move, which promises neither. One pass usually confirms
+    both. Every further pass lowers the sum of squared distances, so the loop ends.
+    """
+    mean = F.array(*[F.sum(F.col(axis) * F.col("count")) / F.sum("count") for axis in AXES])
+    while True:
+        centers = sorted(centers)
+        assigned = spots.withColumn("own", _nearest_center(centers))
+        means = dict(assigned.groupBy("own.cluster").agg(mean).collect())
+        if len(means) < len(centers):
+            stray = assigned.orderBy(F.desc("own.squares"), *AXES).select(*AXES).first()
+            centers[min(set(range(len(centers))) - means.keys())] = list(stray)
+        elif all(math.dist(centers[number], means[number]) <= _SETTLED for number in means):
+            return centers
+        else:
+            centers = list(means.values())
 
-def _fit_centers(points: DataFrame, k: int, seed: int) -> list[list[float]]:
-    """Fit on each distinct point once, weighted by its products."""
-    spots = checkpoint(points.groupBy(*AXES).count())
-    size = spots.count()
-    if size <= k:
-        return sorted(list(row) for row in spots.select(*AXES).collect()) or [[0.0] * len(AXES)]
 
+def _fit_centers(spots: DataFrame, size: int, k: int, seed: int) -> Centers:
     # k-means samples its start per partition, so the layout must follow from the data alone.
-    layout = spots.repartition(math.ceil(size / _POINTS_PER_TASK), *AXES).sortWithinPartitions(*AXES)
+    tasks = min(math.ceil(size / _POINTS_PER_TASK), _MOST_TASKS)
+    layout = spots.repartition(tasks, *AXES, "count").sortWithinPartitions(*AXES)
     training = checkpoint(layout.select(array_to_vector(F.array(*AXES)).alias("features"), "count"))
-    for start in range(_STARTS):
-        kmeans = KMeans(k=k, seed=seed + start, weightCol="count", tol=5e-4, maxIter=500)
-        model = kmeans.fit(training)
-        if all(model.summary.clusterSizes):
-            break
-    return sorted(center.tolist() for center in model.clusterCenters())
+    model = KMeans(k=k, seed=seed, weightCol="count", tol=_SETTLED / 2, maxIter=100).fit(training)
+    centers = [center.tolist() for center in model.clusterCenters()]
+    return centers + centers[:1] * (k - len(centers))
+
+
+def _nearest_center(centers: Centers) -> Column:
+    """The ``cluster`` and ``center`` nearest to a point, and the ``squares`` of its distance."""
+    options = []
+    for number, center in enumerate(centers):
+        values = [f"double('{value!r}')" for value in center]
+        squares = " + ".join(f"pow({axis} - {value}, 2)" for axis, value in zip(AXES, values))
+        place = f"array({', '.join(values)})"
+        options.append(f"struct({squares} AS squares, {number} AS cluster, {place} AS center)")
+    return F.expr(f"array_min(array({', '.join(options)}))")

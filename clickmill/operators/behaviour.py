@@ -13,6 +13,7 @@ from clickmill.operators.features import interaction_rows
 from clickmill.operators.frames import union_batches
 from clickmill.operators.joins import join_on, lookup
 from clickmill.operators.products import latest_known, product_lookup
+from clickmill.scratch import checkpoint
 
 _VISIT = ("user_id", "user_session", "product_id")
 
@@ -107,17 +108,22 @@ def intent_funnel(
         )
         .dropna(subset="first_view")
     )
-    reached = visits.groupBy("product_id").agg(
-        F.count("*").alias("viewed"), F.count_if(F.expr("last_cart >= first_view")).alias("carted")
+    # Only visits with a purchase need a second look. All others are summed up per product.
+    details = F.struct("user_id", "user_session", "first_view", "last_purchase")
+    undecided = F.when(F.expr("last_purchase >= first_view"), details).alias("visit")
+    reached = checkpoint(
+        visits.groupBy("product_id", undecided).agg(
+            F.count("*").alias("viewed"), F.expr("count_if(last_cart >= first_view) AS carted")
+        )
     )
-    buying = visits.filter("last_purchase >= first_view")
+    buying = reached.dropna(subset="visit").select("product_id", "visit.*")
     bought = (
         join_on(steps.filter(kind.isin(*CART_TYPES)), buying, _VISIT, "inner")
         .filter(time.between(F.col("first_view"), F.col("last_purchase")))
         .groupBy("product_id")
         .agg(F.count_distinct("user_id", "user_session").alias("purchased"))
     )
-    stages = union_batches(reached, bought).fillna(0)
+    stages = union_batches(reached.drop("visit"), bought).fillna(0)
     return (
         lookup(stages, product_lookup(products, order_by), "product_id")
         .groupBy(fill_unknown(F.col("category_code")).alias("category_code"))

@@ -37,12 +37,12 @@ def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame
     return df.select(*others, F.inline(F.array(values)))
 
 
-def fan_out(df: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle ``df`` to the session's full number of partitions, ahead of work that multiplies it.
+def fan_out(df: DataFrame) -> DataFrame:
+    """Deal ``df`` out to the session's full number of partitions, ahead of work that multiplies it.
 
     Left to itself, Spark sizes tasks by the bytes they read and would give a few tasks all of it.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -63,5 +63,5 @@ def expand_rows(df: DataFrame, times: Column, index: str, block: int = 10_000) -
     starts = F.sequence(F.lit(0).cast("bigint"), F.col("_times") - 1, F.lit(block))
     end = F.least(F.col("_start") + block, F.col("_times")) - 1
     wanted = df.withColumn("_times", times.cast("bigint")).filter(F.col("_times") > 0)
-    blocks = fan_out(wanted.withColumn("_start", F.explode(starts)), *df.columns, "_start")
+    blocks = fan_out(wanted.withColumn("_start", F.explode(starts)))
     return blocks.withColumn(index, F.explode(F.sequence("_start", end))).drop("_times", "_start")

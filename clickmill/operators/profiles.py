@@ -35,7 +35,7 @@ def build_user_profiles(events: DataFrame, seed: int, today: date) -> DataFrame:
 def invent_profiles(ids: DataFrame, seed: int, today: date) -> DataFrame:
     """The full nested profile of each ``id``."""
     draw = Draws("id", seed)
-    people = fan_out(ids, "id").withColumns({
+    people = fan_out(ids).withColumns({
         "first_name": draw.choice("first_name", words.FIRST_NAMES),
         "last_name": draw.choice("last_name", words.LAST_NAMES),
         "days_old": draw.integer("days_old", YOUNGEST * DAYS_PER_YEAR, OLDEST * DAYS_PER_YEAR),

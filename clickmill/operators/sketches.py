@@ -55,14 +55,13 @@ def approx_column_cardinality(df: DataFrame, columns: Sequence[str]) -> DataFram
     partial, merged, lines = [], [], []
     for n, name in enumerate(columns):
         # Hashing gives every type one sketchable form, and keeps "" from being skipped.
-        hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-        partial += [F.count(name).alias(f"n{n}"), F.hll_sketch_agg(hashed, _HLL_BITS).alias(f"s{n}")]
+        sketch = F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), _HLL_BITS)
+        partial += [F.count(name).alias(f"n{n}"), sketch.alias(f"s{n}")]
         merged += [total(F.col(f"n{n}")).alias(f"n{n}"), F.hll_union_agg(f"s{n}").alias(f"s{n}")]
         lines.append(f"{sql_text(name)}, n{n}, hll_sketch_estimate(s{n})")
     sketches = _sharded(nan_to_null(df.select(*columns))).groupBy("_shard").agg(*partial)
-    return sketches.agg(*merged).selectExpr(
-        f"stack({len(lines)}, {', '.join(lines)}) AS (column_name, present_count, distinct_estimate)"
-    )
+    estimates = sketches.agg(*merged).selectExpr(f"stack({len(lines)}, {', '.join(lines)})")
+    return estimates.toDF("column_name", "present_count", "distinct_estimate")
 
 
 def approx_price_quantiles(

@@ -16,7 +16,7 @@ from clickmill.schemas import USER_COLUMNS, USERS
 
 
 def newest_profiles(profiles: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """Per id, the whole profile that comes last by ``order_by``. Those without an id are dropped."""
+    """Per id, the whole profile that comes last by ``order_by``. Null ids are dropped."""
     return dedup_keep_last(filter_user_id_present(profiles), ["id"], order_by).select(*USER_COLUMNS)
 
 

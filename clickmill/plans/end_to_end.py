@@ -61,7 +61,8 @@ def run_end_to_end(
         },
     ]
     for stages in steps:
-        concurrently(spark, *[partial(_run_once, spark, progress, *item) for item in stages.items()])
+        runs = [partial(_run_once, spark, progress, name, stage) for name, stage in stages.items()]
+        concurrently(spark, *runs)
     return read_features(spark, features)
 
 

@@ -48,7 +48,7 @@ def open_feature_run(spark: SparkSession, events: str, products: str) -> Feature
 
 def run_range_features(
     spark: SparkSession,
-    lake: str,
+    lake: str | Lake,
     products: str,
     output: str,
     first_day: date,
@@ -57,10 +57,11 @@ def run_range_features(
     file_format: Format = "text",
 ) -> FeatureCounts:
     """Validate a range of the lake's days and prepare their features. No other day is read."""
-    files.require_input(spark, Lake(lake).events, "stored events")
+    lake = Lake.at(lake)
+    files.require_input(spark, lake.events, "stored events")
     files.require_apart(spark, output, products)
     master = read_products(spark, products)
-    stored = read_event_partitions(spark, Lake(lake).events, first_day, last_day)
+    stored = read_event_partitions(spark, lake.events, first_day, last_day)
     events = checkpoint(interaction_rows(validate_events(stored, as_of)))
     run = FeatureRun(events, master, MASTER_ORDER)
     return run.counts(write_and_count(run.features(), output, file_format))

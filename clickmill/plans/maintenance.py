@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from clickmill.operators.cleaning import usable_events
 from clickmill.operators.dedup import dedup_rows
 from clickmill.operators.documents import parse_profiles
+from clickmill.operators.metering import Meter
 from clickmill.operators.products import merge_product_state, product_changes, product_state
 from clickmill.operators.users import merge_profiles, newest_profiles
 from clickmill.plans.storage import report_unreadable
@@ -35,13 +36,14 @@ log = logging.getLogger(__name__)
 def run_day_repair(spark: SparkSession, source: str, lake: str, day: date, as_of: datetime) -> int:
     """Rebuild one day of the lake from the raw events, leaving all other days alone.
 
-    Returns the day's new number of rows. They are computed in full before the folder is touched,
+    Returns the day's new number of rows. They are written in full before the folder is touched,
     so a feed that can't be read doesn't cost the stored day.
     """
     events = usable_events(read_raw_events(spark, source), as_of)
-    load = Load(dedup_rows(events.filter(F.col("event_time").cast("date") == day)))
-    replace_day(load.rows, Lake(lake).events, Day.of(day))
-    return sum(load.days.values())
+    rebuilt = dedup_rows(events.filter(F.col("event_time").cast("date") == day))
+    meter = Meter(rebuilt, {"rows": F.count("*")})
+    replace_day(meter.rows, Lake(lake).events, Day.of(day))
+    return meter.read()["rows"]
 
 
 def run_late_merge(spark: SparkSession, source: str, lake: str, as_of: datetime) -> DataFrame:

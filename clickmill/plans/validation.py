@@ -61,7 +61,7 @@ class Validated:
 
 def run_validation(
     spark: SparkSession,
-    lake: str,
+    lake: str | Lake,
     output: str,
     as_of: datetime,
     allowed: Collection[str] = VALID_EVENT_TYPES,
@@ -72,9 +72,10 @@ def run_validation(
     Writes the three tables as CSV and then the quality results, which it also returns. Products
     come from all stored events, so one that validation rejects can still set a product's price.
     """
-    files.require_input(spark, Lake(lake).events, "stored events")
-    snapshot = read_latest_snapshot(spark, Lake(lake).users, schema=None)
-    stored = read_event_partitions(spark, Lake(lake).events, schema=None)
+    lake = Lake.at(lake)
+    files.require_input(spark, lake.events, "stored events")
+    snapshot = read_latest_snapshot(spark, lake.users, schema=None)
+    stored = read_event_partitions(spark, lake.events, schema=None)
     validated = Validated(output)
 
     def write_events() -> list[Sequence]:
@@ -110,20 +111,19 @@ def run_quality_report(spark: SparkSession, results: str, output: str) -> DataFr
 
 def run_quarantine(
     spark: SparkSession,
-    lake: str,
+    lake: str | Lake,
     output: str,
     as_of: datetime,
     first_day: date | None = None,
     last_day: date | None = None,
 ) -> DataFrame:
-    """Copy the stored events that validation removes to ``output``, each with its reason."""
-    files.require_input(spark, Lake(lake).events, "stored events")
-    stored = read_event_partitions(spark, Lake(lake).events, first_day, last_day)
-    return quarantine_events(stored, output, as_of)
+    """Copy the stored events that validation removes to ``output``, each with its reason.
 
-
-def quarantine_events(stored: DataFrame, output: str, as_of: datetime) -> DataFrame:
-    """Write and return the rejected events. Parquet keeps their broken values as they are."""
+    They are written as Parquet, which keeps their broken values exactly as they are.
+    """
+    lake = Lake.at(lake)
+    files.require_input(spark, lake.events, "stored events")
+    stored = read_event_partitions(spark, lake.events, first_day, last_day)
     return write_parquet(rejected_rows(stored, validation_rules(as_of)), output)
 
 

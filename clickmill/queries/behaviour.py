@@ -138,7 +138,7 @@ def train_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def recommend_products(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Ten new products for each user, learned without the last week and judged on it."""
+    """Ten new products for each user, learned without the last week and measured on it."""
     output = scratch_folder(spark, "recommendations")
     hits = modelling.run_recommendations(spark, path(sf_dir, "event_extract"), output, LAST_WEEK)
     log.info("Recommendations: %s", hits)

@@ -18,11 +18,11 @@ from clickmill.queries.tables import (
     CUTOFF,
     LAST_WEEK,
     SEED,
+    archived_lake,
     feature_inputs,
     feature_run,
     load,
     path,
-    restore_lake,
 )
 from clickmill.schemas import DOUBLE, LONG, record
 from clickmill.scratch import scratch_folder
@@ -59,9 +59,9 @@ def features_last_week(
     last_day: date = date(2025, 1, 10),
 ) -> DataFrame:
     """Validate the lake's last week and return its feature table, fitted on that week alone."""
-    lake, output = restore_lake(spark, sf_dir, "stored_events"), scratch_folder(spark, "features")
+    lake, output = archived_lake(sf_dir), scratch_folder(spark, "features")
     master = path(sf_dir, "product_master")
-    features.run_range_features(spark, lake.root, master, output, first_day, last_day, CUTOFF)
+    features.run_range_features(spark, lake, master, output, first_day, last_day, CUTOFF)
     return read_features(spark, output)
 
 

@@ -10,7 +10,15 @@ from clickmill.operators.documents import parse_profiles
 from clickmill.operators.frames import spread
 from clickmill.plans import maintenance, storage
 from clickmill.queries import shared_sql as sql
-from clickmill.queries.tables import CUTOFF, TODAY, current_users, load, path, restore_lake
+from clickmill.queries.tables import (
+    CUTOFF,
+    TODAY,
+    archived_lake,
+    current_users,
+    load,
+    path,
+    restore_lake,
+)
 from clickmill.schemas import DAY_COLUMNS, EVENT_COLUMNS, EVENTS, USER_COLUMNS
 from clickmill.scratch import scratch_folder
 from clickmill.sources import snapshots
@@ -87,8 +95,7 @@ def read_event_range(
     last_day: date = date(2025, 1, 3),
 ) -> DataFrame:
     """The stored events of a range of day folders, by default the week around New Year."""
-    lake = restore_lake(spark, sf_dir, "stored_events")
-    return read_event_partitions(spark, lake.events, first_day, last_day)
+    return read_event_partitions(spark, archived_lake(sf_dir).events, first_day, last_day)
 
 
 READ_EVENT_RANGE_SQL = """
@@ -98,9 +105,8 @@ WHERE (year = 2024 AND [month, day] >= [12, 28]) OR (year = 2025 AND [month, day
 
 
 def read_latest_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The current user table: the whole of the lake's newest snapshot folder."""
-    lake = restore_lake(spark, sf_dir, "user_snapshots")
-    return snapshots.read_latest_snapshot(spark, lake.users)
+    """The current user table: the whole of the lake's newest snapshot."""
+    return snapshots.read_latest_snapshot(spark, archived_lake(sf_dir).users)
 
 
 READ_LATEST_SNAPSHOT_SQL = f"WITH {sql.LATEST_USERS} SELECT * FROM latest_users"

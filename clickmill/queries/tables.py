@@ -48,6 +48,11 @@ def load(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path(sf_dir, name))
 
 
+def archived_lake(sf_dir: str) -> Lake:
+    """The stored events and user snapshots where they lie, for jobs that only read the lake."""
+    return Lake(sf_dir, events_name="stored_events.parquet", users_name="user_snapshots.parquet")
+
+
 def current_users(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The newest user snapshot."""
     return latest_snapshot(load(spark, sf_dir, "user_snapshots"))

@@ -10,7 +10,7 @@ from clickmill.operators.dedup import dedup_keep_last
 from clickmill.operators.quality import ROWS, quality_results
 from clickmill.plans import validation
 from clickmill.queries import shared_sql as sql
-from clickmill.queries.tables import CUTOFF, current_users, load, restore_lake
+from clickmill.queries.tables import CUTOFF, archived_lake, current_users, load
 from clickmill.schemas import DAY, DOUBLE, EVENTS, PRODUCTS, USERS, record
 from clickmill.scratch import scratch_folder
 from clickmill.sources.inputs import MASTER_ORDER
@@ -28,7 +28,7 @@ VALIDATE_EVENTS_SQL = f"WITH {sql.VALIDATED} SELECT {sql.EVENT_LIST} FROM valida
 def rejected_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quarantine the stored events that validation removes, each with the first rule it breaks."""
     folder = scratch_folder(spark, "quarantine")
-    return validation.quarantine_events(load(spark, sf_dir, "stored_events"), folder, CUTOFF)
+    return validation.run_quarantine(spark, archived_lake(sf_dir), folder, CUTOFF)
 
 
 REJECTED_EVENTS_SQL = f"""
@@ -104,9 +104,8 @@ LEFT JOIN fates USING (dataset, reason) GROUP BY ALL
 
 def validate_datasets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the validation job on the lake and return the quality results that it wrote."""
-    lake = restore_lake(spark, sf_dir, "stored_events", "user_snapshots")
     output = validation.Validated(scratch_folder(spark, "validated"))
-    validation.run_validation(spark, lake.root, output.root, CUTOFF)
+    validation.run_validation(spark, archived_lake(sf_dir), output.root, CUTOFF)
     return read_quality_results(spark, output.results)
 
 

@@ -8,13 +8,15 @@ from clickmill.functions.nested import finite_leaf, rewrite_leaves
 from clickmill.operators.parsing import conform
 from clickmill.sources import files
 
-# By default Spark would trim cells, escape with backslashes and cut times to milliseconds.
+# By default Spark would trim cells, escape with backslashes and cut times to milliseconds. A file
+# whose cells may hold line breaks is read by a single task, so no file may grow large.
 WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "maxRecordsPerFile": 250_000,
 }
 
 # Quoted cells may hold line breaks, and a file whose header doesn't fit fails the read. Unless
@@ -36,12 +38,12 @@ def write_csv(df: DataFrame, folder: str) -> None:
 
     Nested columns are written as JSON text, and NaN and infinite numbers as empty cells.
     """
-    files.require_replaceable(df.sparkSession, folder)
     nested = [field.name for field in df.schema if not isinstance(field.dataType, AtomicType)]
     flat = df.selectExpr(*rewrite_leaves(df.schema, finite_leaf)).withColumns(
         {name: F.to_json(name, {"ignoreNullFields": "false"}) for name in nested}
     )
-    flat.write.mode("overwrite").options(**WRITE_OPTIONS).csv(folder)
+    with files.replacing_output(df.sparkSession, folder) as target:
+        flat.write.mode("append").options(**WRITE_OPTIONS).csv(target)
 
 
 def read_cells(spark: SparkSession, path: str) -> DataFrame:

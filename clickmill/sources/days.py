@@ -96,21 +96,27 @@ def read_event_partitions(
     The folder decides, not ``event_time``. Days align by column name, and a column that a day
     lacks is null. A day without a folder gives no rows. With ``schema=None`` the columns keep the
     types in which they are stored.
+
+    ``table`` may also be an archive that holds year, month and day as columns. Other days are then
+    skipped by the files' statistics.
     """
+    everything = [table] if files.has_data(spark, table) else []
     if start is None and end is None:
-        return _read_folders(spark, table, [table] if files.has_data(spark, table) else [], schema)
+        return _read_folders(spark, table, everything, schema)
     first, last = Day.of(start or date.min), Day.of(end or date.max)
-    folders = stored_folders(spark, table, lambda day: first <= day <= last)
-    return _read_folders(spark, table, folders, schema)
+    if files.exists(spark, f"{table}/year=*"):
+        folders = stored_folders(spark, table, lambda day: first <= day <= last)
+        return _read_folders(spark, table, folders, schema)
+    bound = "(year {0} {1} OR year = {1} AND (month {0} {2} OR month = {2} AND day {0}= {3}))"
+    in_range = f"{bound.format('>', *first)} AND {bound.format('<', *last)}"
+    return _read_folders(spark, table, everything, schema).filter(in_range)
 
 
 def compare_days(before: DataFrame, after: DataFrame) -> DataFrame:
     """The ``rows_before`` and ``rows_after`` of each day folder in two states of a table."""
-    tagged = [
-        state.select(*DAY_COLUMNS, F.lit(state is after).alias("after")) for state in (before, after)
-    ]
-    return union_batches(*tagged).groupBy(*DAY_COLUMNS).agg(
-        F.count_if(~F.col("after")).alias("rows_before"), F.count_if("after").alias("rows_after")
+    both = union_batches(before.withColumn("old", F.lit(1)), after.withColumn("new", F.lit(1)))
+    return both.groupBy(*DAY_COLUMNS).agg(
+        F.count("old").alias("rows_before"), F.count("new").alias("rows_after")
     )
 
 
@@ -131,14 +137,14 @@ def append_days(rows: DataFrame, table: str) -> None:
 
 def replace_day(rows: DataFrame, table: str, day: Day) -> None:
     """Make ``rows`` the whole content of one day's folder. Running it again does the same."""
-    finish_appends(rows.sparkSession, table, DAY_COLUMNS)
-    folders = files.glob(rows.sparkSession, f"{table}/{_ALL_DAYS}")
-    spellings = [path for path in folders if Day.in_path(path) == day]
-    first, *others = spellings or [f"{table}/{day.folder}"]
-    rows = rows.drop(*DAY_COLUMNS)
-    rows.write.mode("overwrite").parquet(first)
-    for folder in others:
-        rows.limit(0).write.mode("overwrite").parquet(folder)
+    spark = rows.sparkSession
+    finish_appends(spark, table, DAY_COLUMNS)
+    with files.replacing(spark, f"{table}/{day.folder}") as target:
+        rows.drop(*DAY_COLUMNS).write.mode("append").parquet(target)
+    # Another tool may have written the same day without zero-padding its name.
+    for folder in stored_folders(spark, table, day.__eq__):
+        if not folder.endswith(day.folder):
+            files.set_aside(spark, folder)
 
 
 def write_event_partitions(events: DataFrame, table: str) -> DataFrame:
@@ -197,7 +203,7 @@ def _read_folders(
 ) -> DataFrame:
     if not folders:
         return small_table(spark, [], record(schema or EVENTS, DAY))
-    reader = spark.read.option("basePath", table)
+    reader = spark.read if folders == [table] else spark.read.option("basePath", table)
     if schema is None:
         return reader.parquet(*folders, mergeSchema=True)
     return reader.schema(record(schema, DAY)).parquet(*folders)

@@ -14,8 +14,8 @@ def is_feed(spark: SparkSession, folder: str) -> bool:
 
 
 def write_feed(raw: DataFrame, folder: str) -> int:
-    """Add a table of raw events to the feed in ``folder``, to replay it. Counts the feed's files."""
-    loads = raw.select(*EVENT_COLUMNS, "load_date").hint("rebalance", "load_date")
+    """Add raw events to the feed in ``folder``, to replay them. Returns its number of files."""
+    loads = raw.select(*EVENT_COLUMNS, "load_date")
     loads.write.mode("append").partitionBy("load_date").options(**WRITE_OPTIONS).csv(folder)
     return files.count(raw.sparkSession, f"{folder}/load_date=*/{files.DATA_FILES}")
 

@@ -1,8 +1,14 @@
 """The few file-system calls that Spark's readers and writers don't offer.
 
 They go through Hadoop, so paths mean here what they mean to Spark: local, HDFS or object store.
+Nothing here removes a path that a caller names; only an ``OwnFolder`` can be removed.
 """
 
+import uuid
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+from datetime import UTC, datetime
+
 from pyspark.sql import SparkSession
 
 # Spark reads every file whose name starts with neither of these characters.
@@ -17,6 +23,15 @@ def _open(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _qualified(spark: SparkSession, path: str) -> str:
+    system, location = _open(spark, path)
+    return system.makeQualified(location).toString().rstrip("/")
+
+
+def _split(spark: SparkSession, path: str) -> list[str]:
+    return _qualified(spark, path).rsplit("/", 1)
+
+
 def _matches(spark: SparkSession, pattern: str):
     system, location = _open(spark, pattern)
     return system.globStatus(location) or ()
@@ -38,38 +53,25 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return count(spark, pattern) > 0
 
 
-def has_data(spark: SparkSession, folder: str) -> bool:
-    """Whether ``folder`` holds anything that Spark would read."""
-    return exists(spark, f"{folder}/{DATA_FILES}")
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file, or a folder that holds anything that Spark would read."""
+    system, location = _open(spark, path)
+    return exists(spark, f"{path}/{DATA_FILES}" if system.isDirectory(location) else path)
 
 
 def require_input(spark: SparkSession, path: str, what: str) -> None:
     """Raise ``FileNotFoundError`` if ``path`` is absent or is a folder without data."""
-    system, location = _open(spark, path)
-    if not (has_data(spark, path) if system.isDirectory(location) else exists(spark, path)):
+    if not has_data(spark, path):
         raise FileNotFoundError(f"No {what} found at {path}")
 
 
 def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
-    """Raise ``ValueError`` if replacing ``output`` would destroy one of the ``inputs``."""
-
-    def qualified(path: str) -> str:
-        system, location = _open(spark, path)
-        return system.makeQualified(location).toString().rstrip("/") + "/"
-
+    """Raise ``ValueError`` if replacing ``output`` would displace one of the ``inputs``."""
     for path in inputs:
-        if qualified(path).startswith(qualified(output)):
+        if f"{_qualified(spark, path)}/".startswith(f"{_qualified(spark, output)}/"):
             raise ValueError(f"The output folder {output} holds the input {path}")
 
 
-def require_replaceable(spark: SparkSession, output: str) -> None:
-    """Raise ``FileExistsError`` unless ``output`` is new or holds only an earlier run's files."""
-    system, location = _open(spark, output)
-    foreign = count(spark, f"{output}/*") - count(spark, f"{output}/{_WRITER_FILES}")
-    if foreign or system.isFile(location):
-        raise FileExistsError(f"{output} holds something other than earlier output")
-
-
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that ``folder`` is fully written, whether or not the cluster's committer does."""
     system, location = _open(spark, f"{folder}/{_COMPLETE}")
@@ -85,13 +87,44 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a ``target`` that doesn't exist yet."""
     system, origin = _open(spark, source)
     destination = _open(spark, target)[1]
-    system.mkdirs(destination.getParent())
+    if not system.exists(destination.getParent()):
+        system.mkdirs(destination.getParent())
     if not system.rename(origin, destination):
         raise OSError(f"Could not move {source} to {target}")
 
 
+def set_aside(spark: SparkSession, folder: str) -> None:
+    """Move ``folder`` into ``_replaced`` beside it, where readers don't see it."""
+    parent, name = _split(spark, folder)
+    move(spark, folder, f"{parent}/_replaced/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """An empty folder to write into, which has become ``folder`` once the block succeeds.
+
+    Earlier content stays readable until then, survives a failure, and is finally set aside.
+    """
+    if not exists(spark, f"{folder}/*"):
+        yield folder
+        return
+    with OwnFolder(spark, f"{_split(spark, folder)[0]}/_new-{uuid.uuid4().hex}") as fresh:
+        yield fresh.path
+    set_aside(spark, folder)
+    move(spark, fresh.path, folder)
+
+
+def replacing_output(spark: SparkSession, folder: str) -> AbstractContextManager[str]:
+    """``replacing`` for a job's output. Refuses a folder that holds more than earlier output."""
+    system, location = _open(spark, folder)
+    foreign = count(spark, f"{folder}/*") - count(spark, f"{folder}/{_WRITER_FILES}")
+    if foreign or system.isFile(location):
+        raise FileExistsError(f"{folder} holds something other than earlier output")
+    return replacing(spark, folder)
+
+
 class OwnFolder:
-    """A folder made by this run. Only such a folder can be removed again."""
+    """A folder made by this run. As a context manager, it is removed if the block fails."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
@@ -100,6 +133,13 @@ class OwnFolder:
             raise FileExistsError(f"{path} exists already")
         self._system.mkdirs(self._location)
 
+    def __enter__(self) -> "OwnFolder":
+        return self
+
+    def __exit__(self, failure: type[BaseException] | None, *_) -> None:
+        if failure:
+            self.remove()
+
     def remove(self) -> None:
         """Remove the folder and what was written into it."""
         self._system.delete(self._location, True)

@@ -15,9 +15,9 @@ def write_json(df: DataFrame, folder: str) -> None:
 
     Null fields are spelled out. NaN and infinite numbers, which JSON lacks, become null.
     """
-    files.require_replaceable(df.sparkSession, folder)
     valid = df.selectExpr(*rewrite_leaves(df.schema, finite_leaf))
-    valid.write.mode("overwrite").json(folder, ignoreNullFields=False)
+    with files.replacing_output(df.sparkSession, folder) as target:
+        valid.write.mode("append").json(target, ignoreNullFields=False)
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType, what: str) -> DataFrame:

@@ -8,16 +8,23 @@ class Lake:
     """The tables below a lake's root folder."""
 
     root: str
+    events_name: str = "events"
+    users_name: str = "users"
+
+    @classmethod
+    def at(cls, lake: "str | Lake") -> "Lake":
+        """The lake below a root folder, or ``lake`` itself."""
+        return lake if isinstance(lake, Lake) else cls(lake)
 
     @property
     def events(self) -> str:
         """Events, in day folders."""
-        return f"{self.root}/events"
+        return f"{self.root}/{self.events_name}"
 
     @property
     def users(self) -> str:
         """User profiles, in dated snapshots."""
-        return f"{self.root}/users"
+        return f"{self.root}/{self.users_name}"
 
     @property
     def products(self) -> str:

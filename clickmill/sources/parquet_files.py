@@ -17,20 +17,16 @@ _STAGING = "_staging"
 
 def write_parquet(df: DataFrame, folder: str) -> DataFrame:
     """Replace the earlier output in ``folder`` with ``df``, and return the written table."""
-    files.require_replaceable(df.sparkSession, folder)
-    df.write.mode("overwrite").parquet(folder)
+    with files.replacing_output(df.sparkSession, folder) as target:
+        df.write.mode("append").parquet(target)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def append_parquet(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
     """Add the rows of ``df`` to ``table``. A new partition appears whole, by one rename."""
     spark = df.sparkSession
-    staging = files.OwnFolder(spark, f"{table}/{_STAGING}/{uuid.uuid4().hex}")
-    try:
+    with files.OwnFolder(spark, f"{table}/{_STAGING}/{uuid.uuid4().hex}") as staging:
         df.write.mode("append").partitionBy(*partition_by).parquet(staging.path)
-    except Exception:
-        staging.remove()
-        raise
     files.mark_complete(spark, staging.path)
     _move_in(spark, staging.path, table, len(partition_by))
     staging.remove()

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from clickmill.operators.frames import small_table
 from clickmill.operators.metering import Meter
@@ -56,12 +56,19 @@ def read_latest_snapshot(
 ) -> DataFrame:
     """The whole of the newest snapshot, and nothing of older ones. Fails if there is none.
 
-    With ``schema=None`` the columns keep the types in which they are stored.
+    With ``schema=None`` the columns keep the types in which they are stored. ``table`` may also be
+    an archive that holds ``snapshot_date`` as a column.
     """
-    for folder in reversed(files.glob(spark, f"{table}/snapshot_date=????-??-??")):
+    dated = schema and record(schema, snapshot_date=DateType())
+    reader = spark.read.schema(dated) if dated else spark.read
+    folders = files.glob(spark, f"{table}/snapshot_date=????-??-??")
+    for folder in reversed(folders):
         if files.has_data(spark, folder):
-            reader = spark.read if schema is None else spark.read.schema(schema)
-            return reader.parquet(folder)
+            return reader.parquet(folder).drop(*_PARTITION)
+    if not folders and files.has_data(spark, table):
+        newest = latest_snapshot(reader.parquet(table))
+        if not newest.isEmpty():
+            return newest
     raise FileNotFoundError(f"No user snapshot found at {table}")
 
 
@@ -71,4 +78,4 @@ def latest_snapshot(snapshots: DataFrame) -> DataFrame:
     The date is fetched first, because only a literal reaches the scan as a filter.
     """
     newest = snapshots.agg(F.max("snapshot_date")).first()[0]
-    return snapshots.filter(F.col("snapshot_date") == F.lit(newest)).drop("snapshot_date")
+    return snapshots.filter(F.col("snapshot_date") == F.lit(newest)).drop(*_PARTITION)

@@ -32,8 +32,8 @@ class Versions:
         """A new, empty folder that becomes the current version if the block succeeds."""
         started = files.glob(self.spark, f"{self._folder}/version=*")
         number = int(started[-1].rpartition("=")[2]) + 1 if started else 0
-        version = files.OwnFolder(self.spark, f"{self._folder}/version={number:010d}")
-        yield version.path
+        with files.OwnFolder(self.spark, f"{self._folder}/version={number:010d}") as version:
+            yield version.path
         files.mark_complete(self.spark, version.path)
         self._written.append(version)
         if len(self._written) > self._keep:

@@ -139,7 +139,8 @@ def _value(dice: random.Random, kind: DataType, misfits: list):
         fields = [] if dice.random() < 0.1 else kind
         return {field.name: _value(dice, field.dataType, misfits) for field in fields}
     if kind == DOUBLE:
-        return dice.choice([170.25, 0.1 + 0.2, 80, -1e-9] + ([] if misfits else [math.nan, math.inf]))
+        beyond_json = [] if misfits else [math.nan, math.inf]
+        return dice.choice([170.25, 0.1 + 0.2, 80, -1e-9, *beyond_json])
     if kind == LONG:
         return dice.choice([-1, 0, 30, 30, 30, 100, 101])
     return dice.choice(["Reno", "female", "", " ", "007", "~x", '{"a": "b\\"}', "\U0001f600", "NA"])

@@ -30,7 +30,8 @@ def january(day: int, hour: int = 12, minute: int = 0) -> datetime:
 
 
 def table(spark: SparkSession, schema: str | StructType, *rows: tuple) -> DataFrame:
-    return small_table(spark, rows, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return small_table(spark, rows, declared)
 
 
 def events(spark: SparkSession, *changes: dict) -> DataFrame:

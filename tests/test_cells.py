@@ -106,12 +106,15 @@ def test_conform_converts_zoned_times_and_fills_absent_columns(spark):
     found = spark.sql("SELECT TIMESTAMP '2024-11-03 04:15:00Z' AS event_time, 3 AS price, 1 AS x")
     typed = conform(found, EVENTS)
     assert typed.dtypes == [(field.name, field.dataType.simpleString()) for field in EVENTS]
-    assert rows(typed, "event_time", "price", "brand") == [(datetime(2024, 11, 3, 4, 15), 3.0, None)]
+    assert rows(typed, "event_time", "price", "brand") == [
+        (datetime(2024, 11, 3, 4, 15), 3.0, None)
+    ]
 
 
 def records(spark, *lines):
     numbered = [("f.csv", number, text) for number, text in enumerate(lines)]
-    parsed = parse_records(table(spark, "file_name string, line_no int, line string", *numbered), "ab")
+    delivery = table(spark, "file_name string, line_no int, line string", *numbered)
+    parsed = parse_records(delivery, ["a", "b"])
     return [tuple(row)[2:] for row in sorted(parsed.collect())]
 
 

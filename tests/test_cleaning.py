@@ -81,7 +81,9 @@ def test_cleaning_again_changes_nothing(spark, awkward_tables):
 
 
 def test_dedup_keeps_whole_rows_and_groups_null_keys(spark):
-    listed = table(spark, "n int, id string, v int", (1, "a", 1), (2, "a", None), (3, None, 3), (4, None, 4))
+    listed = table(
+        spark, "n int, id string, v int", (1, "a", 1), (2, "a", None), (3, None, 3), (4, None, 4)
+    )
     assert rows(dedup_keep_first(listed, ["id"], ["n"])) == [(1, "a", 1), (3, None, 3)]
     assert rows(dedup_keep_last(listed, ["id"], ["n"])) == [(2, "a", None), (4, None, 4)]
 

@@ -1,6 +1,7 @@
 """The sketches stay within their stated error of the exact answers."""
 
 from datetime import timedelta
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -72,7 +73,7 @@ def test_price_quantiles(spark, tables, stored):
     priced = stored[(stored.price > 0) & np.isfinite(stored.price)]
     groups = dict(list(priced.price.groupby(priced.category_code.fillna("unknown"))))
     found = rows(exploration.approx_price_quantiles(spark, tables))
-    assert [row[:2] for row in found] == [(c, p) for c in sorted(groups) for p in (1, 25, 50, 75, 99)]
+    assert [row[:2] for row in found] == list(product(sorted(groups), (1, 25, 50, 75, 99)))
     assert found == sorted(found, key=lambda row: (row[0], row[3]))
     for category, percentile, size, price in found:
         prices = groups[category]
@@ -86,5 +87,6 @@ def test_frequent_values(spark, tables, stored):
     for column in ("product_id", "category_code", "brand"):
         shares = stored[column].value_counts(normalize=True)
         reported = {value: share for name, value, share in found if name == column}
-        assert set(shares.index[shares >= 0.005]) <= set(reported) <= set(shares.index[shares >= 0.004])
+        required, allowed = (set(shares.index[shares >= least]) for least in (0.005, 0.004))
+        assert required <= set(reported) <= allowed
         assert all(abs(share - shares[value]) <= 0.001 for value, share in reported.items())

@@ -69,8 +69,8 @@ def test_nested_columns_survive_csv_as_json(spark, folder):
 
 def test_split_and_compressed_deliveries_keep_their_headers(spark, configure, folder):
     configure({"spark.sql.files.maxPartitionBytes": 2000})
-    marked_header = chr(0xFEFF) + HEADER
-    write_file(f"{folder}/big.csv", marked_header, *[line(user_id=n) for n in range(300)], end="\r\n")
+    marked_header, records = chr(0xFEFF) + HEADER, [line(user_id=n) for n in range(300)]
+    write_file(f"{folder}/big.csv", marked_header, *records, end="\r\n")
     Path(folder, "small.csv.gz").write_bytes(gzip.compress(b"user_id,event_time\n300,2025-01-01\n"))
     lines = read_lines(spark, folder)
     assert lines.rdd.getNumPartitions() > 5
@@ -111,6 +111,8 @@ def test_only_earlier_output_is_replaced(spark, folder):
     write_csv(events(spark, {"user_id": 1}), f"{folder}/out")
     write_csv(events(spark, {"user_id": 2}), f"{folder}/out")
     assert values(read_csv(spark, f"{folder}/out", EVENTS), "user_id") == [2]
+    (earlier,) = Path(folder, "_replaced").iterdir()
+    assert values(read_csv(spark, str(earlier), EVENTS), "user_id") == [1]
 
     notes = write_file(f"{folder}/mine/notes.txt", "keep me")
     for target in (folder, f"{folder}/mine", notes):
@@ -119,6 +121,15 @@ def test_only_earlier_output_is_replaced(spark, folder):
     assert Path(notes).exists()
 
 
+def test_a_failed_rerun_leaves_the_earlier_output(spark, folder):
+    write_csv(events(spark, {}), f"{folder}/out")
+    earlier = data_files(folder)
+    with pytest.raises(Exception, match="stopped"):
+        write_csv(spark.range(2).filter(F.raise_error("stopped").isNull()), f"{folder}/out")
+    assert data_files(folder) == earlier
+    assert [path.name for path in Path(folder).iterdir()] == ["out"]
+
+
 def test_a_failed_update_leaves_the_current_version(spark, folder):
     schema = spark.range(1).schema
     versions = VersionedTable(spark, folder, schema)

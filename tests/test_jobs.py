@@ -143,7 +143,8 @@ def test_features_from_csv_need_no_session_and_take_the_last_product_row(
     assert counts == FeatureCounts(5, 2, 1, 1, duplicate_rows=1, rows_written=3, median_price=10)
     features = read_features(spark, f"{folder}/out")
     assert "user_session" not in features.columns
-    assert rows(features, "product_id", "brand", "event_weight", "hour_of_day", "day_of_week_sunday") == [
+    columns = "product_id", "brand", "event_weight", "hour_of_day", "day_of_week_sunday"
+    assert rows(features, *columns) == [
         ("p1", "A", 2, 23, 1), ("p2", "unknown", 1, 0, 0), ("p9", "unknown", 1, 0, 0),
     ]
 
@@ -212,4 +213,4 @@ def test_commands_chain_from_deliveries_to_models(spark, configure, deliveries,
     assert "rows_written=2" in capsys.readouterr().out
     assert values(spark.read.parquet(f"{folder}/nearest"), "neighbor_id") == ["p1", "p2"]
     assert values(spark.read.parquet(f"{folder}/streamed"), "product_id") == ["p1", "p2"]
-    assert cli.main(["report", "--results", f"{folder}/absent", "--output", f"{folder}/report"]) == 1
+    assert cli.main(f"report --results {folder}/absent --output {folder}/report".split()) == 1

@@ -8,9 +8,12 @@ import pytest
 
 from clickmill.operators.joins import BROADCAST_LIMIT
 from clickmill.plans import maintenance
+from clickmill.plans.features import run_range_features
 from clickmill.plans.storage import SnapshotCounts, run_user_snapshot, store_datasets
+from clickmill.queries.tables import archived_lake, path, restore_lake
 from clickmill.sources import files
 from clickmill.sources.days import read_event_partitions, write_event_partitions
+from clickmill.sources.inputs import read_features
 from clickmill.sources.lake import Lake
 from clickmill.sources.snapshots import read_latest_snapshot, write_snapshot
 from tests.builders import (
@@ -25,6 +28,7 @@ from tests.builders import (
     values,
     write_file,
 )
+from tests.compare import assert_same_table
 from tests.faults import stopped_at
 
 TODAY = NOW.date()
@@ -52,9 +56,9 @@ def test_a_stored_day_is_never_touched_again(spark, lake):
 
 def test_a_second_storage_run_writes_nothing(spark, lake):
     inputs = on_days(spark, 5, 6, 6), users(spark, {"id": 1}), lake.root, TODAY
-    assert rows(store_datasets(*inputs)) == [("events", 2, 3, 0), ("total", 3, 4, 0), ("users", 1, 1, 0)]
-    written = data_files(lake.root)
-    assert rows(store_datasets(*inputs)) == [("events", 0, 0, 3), ("total", 0, 0, 4), ("users", 0, 0, 1)]
+    first, written, second = store_datasets(*inputs), data_files(lake.root), store_datasets(*inputs)
+    assert rows(first) == [("events", 2, 3, 0), ("total", 3, 4, 0), ("users", 1, 1, 0)]
+    assert rows(second) == [("events", 0, 0, 3), ("total", 0, 0, 4), ("users", 0, 0, 1)]
     assert data_files(lake.root) == written
 
 
@@ -88,7 +92,8 @@ def test_a_half_written_day_does_not_count_as_stored(spark, lake):
 def test_a_range_reads_no_other_day_and_aligns_columns_by_name(spark, lake):
     new_year = events(spark, {"event_time": datetime(2024, 12, 31)}, {"event_time": january(3)})
     write_event_partitions(new_year, lake.events)
-    on_days(spark, 9).select("price", "user_id").write.parquet(f"{lake.events}/year=2025/month=1/day=1")
+    from_another_tool = on_days(spark, 9).select("price", "user_id")
+    from_another_tool.write.parquet(f"{lake.events}/year=2025/month=1/day=1")
     # Made-up damage: reading this day would fail.
     write_file(f"{lake.events}/year=2025/month=01/day=04/part-0.parquet", "not Parquet")
 
@@ -100,6 +105,17 @@ def test_a_range_reads_no_other_day_and_aligns_columns_by_name(spark, lake):
     assert read(date(2025, 1, 5), None) == []
 
 
+def test_folders_and_their_archive_read_the_same(spark, awkward_tables, folder):
+    in_folders = restore_lake(spark, awkward_tables, "stored_events", "user_snapshots")
+    lakes = in_folders, archived_lake(awkward_tables)
+    week, master = (date(2024, 12, 28), date(2025, 1, 4)), path(awkward_tables, "product_master")
+    assert_same_table(*[read_event_partitions(spark, lake.events, *week) for lake in lakes])
+    assert_same_table(*[read_latest_snapshot(spark, lake.users) for lake in lakes])
+    for number, lake in enumerate(lakes):
+        run_range_features(spark, lake, master, f"{folder}/{number}", *week, NOW)
+    assert_same_table(read_features(spark, f"{folder}/0"), read_features(spark, f"{folder}/1"))
+
+
 def test_the_latest_snapshot_is_one_whole_snapshot(spark, lake):
     write_snapshot(users(spark, {"id": 2}), lake.users, date(2025, 1, 10))
     write_snapshot(users(spark, {"id": 1}, {"id": 2}), lake.users, date(2024, 12, 31))
@@ -121,7 +137,7 @@ def test_fetched_documents_are_stored_once_and_bad_ones_listed(spark, folder, la
 def test_a_user_upsert_can_be_rerun_and_leaves_older_snapshots(spark, folder, lake):
     write_snapshot(users(spark, {"id": 1}, {"id": 1}, {"id": None}), lake.users, date(2025, 1, 1))
     older = data_files(lake.users)
-    fetched = write_file(f"{folder}/new.json", json.dumps([{"id": 1, "age": 9}, {"id": 1}, {"id": 2}]))
+    fetched = write_file(f"{folder}/new.json", '[{"id": 1, "age": 9}, {"id": 1}, {"id": 2}]')
     merged = maintenance.run_user_upsert(spark, fetched, lake.root, TODAY)
     assert rows(merged, "id", "action") == [(None, "kept"), (1, "updated"), (2, "inserted")]
     written = data_files(lake.users)

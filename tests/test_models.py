@@ -15,7 +15,7 @@ from clickmill.models.neighbors import nearest_products
 from clickmill.models.points import AXES
 from clickmill.models.recommend import Recommender
 from clickmill.models.related import related_products
-from clickmill.models.segments import cluster_products
+from clickmill.models.segments import cluster_products, settle_centers
 from clickmill.plans import modelling
 from clickmill.queries import behaviour
 from clickmill.queries.features import PREPARE_FEATURES_SQL
@@ -26,7 +26,7 @@ from tests.compare import assert_same_table, run_sql
 POINTS = "product_id string, " + ", ".join(f"{axis} double" for axis in AXES)
 
 
-@pytest.fixture(params=["medium_tables", "awkward_tables"])
+@pytest.fixture(params=["small_tables", "medium_tables", "awkward_tables"])
 def tables(request) -> str:
     return request.getfixturevalue(request.param)
 
@@ -97,7 +97,9 @@ def test_nearest_products_of_the_shop(spark, tables):
 def test_nearest_products_across_cells_with_a_third_on_one_point(spark, size):
     dice = np.random.default_rng(size)
     coordinates = np.c_[
-        dice.lognormal(-6, 2, size), dice.choice([0.01, 0.0101, 0.3], size), dice.zipf(2, size) / 1e4
+        dice.lognormal(-6, 2, size),
+        dice.choice([0.01, 0.0101, 0.3], size),
+        dice.zipf(2, size) / 1e4,
     ]
     coordinates[: size // 3] = coordinates[0]
     points = pd.DataFrame(coordinates, [f"p{number}" for number in range(size)])
@@ -121,7 +123,8 @@ def test_the_tree_search_is_exact_on_a_grid_full_of_ties():
 
 def test_segments_are_settled(spark, tables):
     points = true_points(tables)
-    found = behaviour.cluster_products(spark, tables).toPandas().set_index("product_id").sort_index()
+    found = behaviour.cluster_products(spark, tables).toPandas()
+    found = found.set_index("product_id").sort_index()
     assert list(found.index) == list(points.index) and set(found.cluster) == set(range(8))
     coordinates, centers = points.to_numpy(), np.stack(found.groupby("cluster").center.first())
     own_gap = np.linalg.norm(coordinates - np.stack(found.center), axis=1)
@@ -137,17 +140,27 @@ def test_segments_do_not_depend_on_partitioning(spark):
     assert rows(first, "product_id", "cluster") == rows(second, "product_id", "cluster")
 
 
+def test_an_unused_center_is_put_to_work(spark):
+    spots = table(spark, POINTS, *[("", x, 0.0, 0.0) for x in (0.0, 0.1, 0.5, 0.9, 1.0)])
+    poor_start = [[0.0, 0.0, 0.0], [0.0, 0.0, 0.0], [9.0, 9.0, 9.0]]
+    centers = settle_centers(spots.withColumn("count", F.lit(1)), poor_start)
+    np.testing.assert_allclose(centers, [[0.05, 0, 0], [0.5, 0, 0], [0.95, 0, 0]])
+
+
 def test_fewer_points_than_segments(spark):
     points = table(spark, POINTS, ("a", 1.0, 0.0, 0.0), ("b", 0.0, 0.0, 0.0), ("c", 1.0, 0.0, 0.0))
-    assert rows(cluster_products(points, 0), "product_id", "cluster") == [("a", 1), ("b", 0), ("c", 1)]
+    found = cluster_products(points, 0)
+    assert rows(found, "product_id", "cluster") == [("a", 1), ("b", 0), ("c", 1)]
     assert cluster_products(points.limit(0), 0).isEmpty()
 
 
 def assert_embeddings_rank_met_products_first(embeddings, tables: str) -> None:
     pairs = run_sql(tables, behaviour.USER_PRODUCT_INTERACTIONS_SQL).to_pandas()
     met = pd.crosstab(pairs.user_id.astype(str), pairs.product_id) > 0
-    vectors = embeddings.toPandas().set_index(["kind", "entity_id"], verify_integrity=True).embedding
-    users, products = np.stack(vectors["user"][met.index]), np.stack(vectors["product"][met.columns])
+    vectors = embeddings.toPandas().set_index(["kind", "entity_id"]).embedding
+    assert vectors.index.is_unique
+    users = np.stack(vectors["user"][met.index])
+    products = np.stack(vectors["product"][met.columns])
     assert len(vectors) == sum(met.shape) and users.shape[1] == products.shape[1] == 16
     scores, popularity = users @ products.T, met.sum().to_numpy()
     assert np.isfinite(scores).all()
@@ -235,6 +248,13 @@ def test_the_purchase_model_is_accurate_and_can_be_used_again(spark, medium_tabl
     np.testing.assert_allclose(again.probability_x, again.probability_y)
 
 
+def test_a_history_without_purchases_predicts_none(spark, small_tables, folder):
+    browsing = feature_run(spark, small_tables).features().filter("event_type <> 'purchase'")
+    quality = modelling.train_and_score(browsing, f"{folder}/model", f"{folder}/week", LAST_WEEK)
+    assert quality.area_under_roc is None
+    assert set(pd.read_parquet(f"{folder}/week").probability) == {0}
+
+
 def test_purchases_leave_no_trace_in_a_sessions_features(spark, small_tables):
     features = feature_run(spark, small_tables).features()
     browsing = features.filter(~F.col("event_type").eqNullSafe("purchase"))

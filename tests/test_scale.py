@@ -15,11 +15,11 @@ from clickmill.operators.frames import expand_rows
 from clickmill.operators.joins import BROADCAST_LIMIT, lookup
 from clickmill.operators.metering import Meter
 from clickmill.operators.products import enrich_events
-from clickmill.operators.profiles import invent_profiles
+from clickmill.operators.profiles import build_user_profiles, invent_profiles
 from clickmill.operators.ranking import number_rows
 from clickmill.operators.records import parse_records
 from clickmill.queries.tables import feature_run, load
-from tests.builders import HEADER, NOW, events, line, rows
+from tests.builders import HEADER, NOW, data_files, events, line, rows
 from tests.catalogue import QUERIES
 
 # Above this many bytes of bytecode, the JVM leaves a method to its interpreter.
@@ -107,6 +107,7 @@ def test_feature_preparation_reads_the_events_once_and_narrowly(spark, configure
     "name, shuffles, expected",
     [
         ("validate_events", 1, r"PushedFilters: .*In\(event_type.*GreaterThan\(price,0.0\)"),
+        ("read_event_range", 0, r"PushedFilters: .*GreaterThan\(year,2024\).*LessThan\(year,2025"),
         ("build_products", 1, r"partial_max"),
         ("hourly_activity", 1, r"ReadSchema: struct<event_time:timestamp_ntz>"),
         ("distinct_user_ids", 1, r"ReadSchema: struct<user_id:string>"),
@@ -131,8 +132,11 @@ def test_a_much_repeated_row_is_listed_by_many_tasks(spark):
     assert sum(sizes) == 300_000 and max(sizes) <= 100_000
 
 
-def test_profiles_are_invented_by_many_tasks(spark):
-    assert len(rows_per_task(invent_profiles(spark.range(800).distinct(), 0, NOW.date()))) == 8
+def test_profiles_are_invented_by_many_tasks(hot_events, folder):
+    build_user_profiles(hot_events.selectExpr("product_id AS user_id"), 0, NOW.date()).write.json(
+        f"{folder}/users"
+    )
+    assert len(data_files(folder)) == 8
 
 
 def test_wide_projections_stay_optimisable(spark, configure, small_tables, capsys):

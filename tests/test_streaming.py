@@ -111,8 +111,8 @@ def test_stops_and_replays_neither_lose_nor_repeat(spark, awkward_tables, folder
 def test_a_running_stream_picks_up_new_files(spark, folder):
     source, table = f"{folder}/feed", f"{folder}/table"
     write_file(f"{source}/a.csv", HEADER, line(user_id=1))
-    pace = Pace(every="200 milliseconds")
-    query = dimensions.stream_refresh_users(spark, source, table, f"{folder}/progress", 0, pace=pace)
+    progress, pace = f"{folder}/progress", Pace(every="200 milliseconds")
+    query = dimensions.stream_refresh_users(spark, source, table, progress, seed=0, pace=pace)
     try:
         query.processAllAvailable()
         arriving = write_file(f"{folder}/b.csv", HEADER, line(user_id="01"), line(user_id=2))
