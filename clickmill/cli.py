@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from typing import get_args
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +22,8 @@ from clickmill.plans import (
     validation,
 )
 from clickmill.session import build_session
+from clickmill.sources.json_files import JsonLayout
+from clickmill.sources.outputs import Format
 from clickmill.streaming import counts, dimensions, events
 from clickmill.streaming.runner import Pace
 
@@ -89,8 +92,8 @@ OPTIONS = {
     "seed": {"type": int, "help": "the same seed gives the same result"},
     "k": {"type": int, "help": "how many to find"},
     "allowed": {"nargs": "+", "metavar": "TYPE", "help": "the event types to accept"},
-    "file_format": {"choices": ["text", "parquet"], "help": "text is CSV, or JSON for profiles"},
-    "json_arrays": {"action": "store_true", "help": "each user file is one JSON array"},
+    "file_format": {"choices": get_args(Format), "help": "text is CSV, or JSON for profiles"},
+    "json_layout": {"choices": get_args(JsonLayout), "help": "how the user files are laid out"},
 }
 
 

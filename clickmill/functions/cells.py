@@ -8,7 +8,7 @@ zone of the session or the machine.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clickmill.functions.nested import text_array
+from clickmill.functions.quoting import text_array
 
 # The spellings that spreadsheets and data tools give to a missing value.
 MISSING_MARKERS = (

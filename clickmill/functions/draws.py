@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clickmill.functions.nested import sql_array, sql_name, sql_text
+from clickmill.functions.quoting import sql_array, sql_name, sql_text
 
 
 @dataclass(frozen=True)

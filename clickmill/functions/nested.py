@@ -3,33 +3,15 @@
 A profile has some sixty fields, so these are assembled as SQL text and parsed in one call.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, StructType
 
-Rewrite = Callable[[str, DataType], str]
-
-
-def sql_name(*path: str) -> str:
-    """A column, or a field nested in it, as a quoted SQL name."""
-    return ".".join("`" + part.replace("`", "``") + "`" for part in path)
-
-
-def sql_text(value: str) -> str:
-    """A string as a SQL literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+from clickmill.functions.quoting import sql_name
 
-
-def sql_array(values: Iterable[str]) -> str:
-    """Strings as a SQL array literal."""
-    return f"array({', '.join(map(sql_text, values))})"
-
-
-def text_array(values: Iterable[str]) -> Column:
-    """Strings as an array column, made in one call to the JVM instead of several per value."""
-    return F.expr(sql_array(values))
+Rewrite = Callable[[str, DataType], str]
 
 
 def is_floating(kind: DataType) -> bool:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clickmill.models.related import related_products
 from clickmill.operators.behaviour import attributed_events, user_product_interactions
 from clickmill.operators.frames import expand_rows, union_batches
-from clickmill.operators.joins import absent_from, join_on, lookup
+from clickmill.operators.joins import absent_from, join_on, lookup, measured
 from clickmill.operators.ranking import number_rows, top_per_group
 from clickmill.scratch import checkpoint
 from clickmill.session import concurrently
@@ -53,7 +53,7 @@ class Recommender:
         # Grouping the met products in with the candidates rules them out without another shuffle.
         met = self._met.select(*_PAIR, F.lit(True).alias("met"))
         candidates = (
-            union_batches(votes, self._popular_candidates().select(*_PAIR), met)
+            union_batches(votes, self._popular.select(*_PAIR), met)
             .groupBy(*_PAIR)
             .agg(F.sum("vote").alias("votes"), F.max("met").alias("met"))
             .filter(F.col("met").isNull())
@@ -64,7 +64,7 @@ class Recommender:
 
     def most_popular(self) -> DataFrame:
         """The yardstick: each user's unmet products with the most users."""
-        unmet = absent_from(self._popular_candidates(), self._met, *_PAIR)
+        unmet = absent_from(self._popular, self._met, *_PAIR)
         return self._best(unmet.withColumnRenamed("share", "score"))
 
     def hit_rates(self, recommendations: DataFrame, later: DataFrame) -> HitRates:
@@ -82,13 +82,11 @@ class Recommender:
         self._met = checkpoint(user_product_interactions(history).select(*_PAIR, "total_weight"))
         share = F.count("*") / max(self._met.count(), 1)
         products = self._met.groupBy("product_id").agg(share.alias("share"))
-        self._shelf = checkpoint(number_rows(products, [F.desc("share"), "product_id"], "position"))
-
-    def _popular_candidates(self) -> DataFrame:
-        """Per user, enough of the most popular products to leave k after removing the met ones."""
+        self._shelf = measured(number_rows(products, [F.desc("share"), "product_id"], "position"))
+        # Per user, enough of the most popular products to leave k after removing the met ones.
         users = self._met.groupBy("user_id").count()
         slots = expand_rows(users, F.col("count") + self._k, "position")
-        return join_on(slots, self._shelf, ["position"], "inner")
+        self._popular = join_on(slots, self._shelf, ["position"], "inner")
 
     def _best(self, scores: DataFrame) -> DataFrame:
         ranked = top_per_group(scores, ["user_id"], [F.desc("score"), "product_id"], self._k)

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickmill.functions.aggregates import total
 from clickmill.functions.rules import Rules, first_broken_rule, ingestion_rules
 from clickmill.operators.cleaning import usable_events
 from clickmill.operators.dedup import count_copies
@@ -13,11 +14,6 @@ from clickmill.operators.parsing import type_events
 from clickmill.schemas import EVENT_COLUMNS
 
 
-def total(amount: Column, where: Column | None = None) -> Column:
-    """The sum of ``amount`` over the rows ``where`` holds; 0 if there are none."""
-    return F.coalesce(F.sum(amount if where is None else F.when(where, amount)), F.lit(0))
-
-
 def tally(df: DataFrame, rules: Rules) -> DataFrame:
     """The distinct rows that meet ``rules``, plus one empty row for each ``reason`` of rejection.
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickmill.functions.aggregates import latest_known
 from clickmill.functions.labels import CART_TYPES, PURCHASE, VIEW_TYPES, event_weight, fill_unknown
 from clickmill.functions.rules import has_session, has_valid_type
 from clickmill.operators.cleaning import filter_nonempty_session, filter_valid_time
@@ -12,7 +13,7 @@ from clickmill.operators.dedup import dedup_rows
 from clickmill.operators.features import interaction_rows
 from clickmill.operators.frames import union_batches
 from clickmill.operators.joins import join_on, lookup
-from clickmill.operators.products import latest_known, product_lookup
+from clickmill.operators.products import product_lookup
 from clickmill.scratch import checkpoint
 
 _VISIT = ("user_id", "user_session", "product_id")

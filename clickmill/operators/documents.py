@@ -18,14 +18,14 @@ _STRING = r'"((?:[^"\\]++|\\.)*+")'
 _MARK = "~"
 
 
-def parse_profiles(documents: DataFrame, *extra: str) -> DataFrame:
+def parse_profiles(documents: DataFrame, *extra: str, camel_case: bool = False) -> DataFrame:
     """One row per object in each ``body``: the profile, its ``position`` and the ``extra`` columns.
 
     A body that isn't a valid JSON array gives no rows. An absent key, or a value of the wrong
-    type, makes only that one value null.
+    type, makes only that one value null. With ``camel_case``, keys are spelled like ``firstName``.
     """
     marked = F.regexp_replace("body", _STRING, f'"{_MARK}$1')
-    items = F.array_compact(_objects(marked, _with_marked_keys(USERS))).cast(ArrayType(USERS))
+    items = F.array_compact(_objects(marked, _as_keyed(USERS, camel_case))).cast(ArrayType(USERS))
     # As a projection, the sixty checks would compile to a method too long for the JVM to optimise.
     fields = ", ".join(rewrite_leaves(USERS, _fitting_value, "item"))
     profiles = F.expr(f"transform(items, item -> struct({fields}))")
@@ -61,10 +61,16 @@ def _array_of(body: Column, kind: DataType) -> Column:
     return F.get(F.filter(F.array(outer), lambda items: F.size(items) == 2), 0)[0]
 
 
-def _with_marked_keys(kind: DataType) -> DataType:
+def _as_keyed(kind: DataType, camel_case: bool) -> DataType:
+    """``kind`` with its fields named as in a marked document."""
+
+    def key(name: str) -> str:
+        first, *others = name.split("_")
+        return _MARK + (first + "".join(map(str.title, others)) if camel_case else name)
+
     if not isinstance(kind, StructType):
         return kind
-    return record(**{_MARK + field.name: _with_marked_keys(field.dataType) for field in kind})
+    return record(**{key(field.name): _as_keyed(field.dataType, camel_case) for field in kind})
 
 
 def _fitting_value(source: str, kind: DataType) -> str:

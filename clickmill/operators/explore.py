@@ -11,7 +11,7 @@ from itertools import combinations, product, starmap
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.functions.nested import sql_name, sql_text
+from clickmill.functions.quoting import sql_name, sql_text
 from clickmill.functions.times import hour_of_day
 from clickmill.operators.frames import small_table
 from clickmill.operators.profiling import profile_missing

@@ -12,9 +12,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from clickmill.functions.aggregates import total
 from clickmill.functions.labels import UNKNOWN, event_weight, normalize_event_type
 from clickmill.functions.times import WEEKDAYS, time_features
-from clickmill.operators.accounting import total
 from clickmill.operators.cleaning import filter_valid_time
 from clickmill.operators.dedup import dedup_rows
 from clickmill.operators.encoding import (
@@ -25,7 +25,7 @@ from clickmill.operators.encoding import (
     value_shares,
 )
 from clickmill.operators.frames import small_table, union_batches
-from clickmill.operators.joins import broadcast_if_small, dimension, lookup, size_in_memory
+from clickmill.operators.joins import broadcast_if_small, lookup, measured, size_in_memory
 from clickmill.operators.products import REQUIRED_EVENT_COLUMNS, product_lookup
 from clickmill.operators.statistics import ColumnStats, column_stats, require_stats
 from clickmill.schemas import FEATURE_COLUMNS, PRODUCTS, require_columns
@@ -179,7 +179,7 @@ class FeatureEncoder:
     def __init__(
         self, encodings: Encodings, products: DataFrame, order_by: Sequence[str] | None = None
     ):
-        self._products = dimension(encodings.encode(product_lookup(products, order_by)))
+        self._products = measured(encodings.encode(product_lookup(products, order_by)))
         no_match = small_table(products.sparkSession, [[None] * len(PRODUCTS)], PRODUCTS)
         self._no_match = encodings.encode(no_match).drop("product_id").first().asDict()
 

@@ -1,5 +1,6 @@
 """Small reshaping helpers that the other operators share."""
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from clickmill.functions.nested import sql_name
+from clickmill.functions.quoting import sql_name
+from clickmill.scratch import checkpoint
 
-_SMALL_TABLE_BYTES = 8 * 2**20
+SMALL_TABLE_BYTES = 8 * 2**20
 _LEAST_TASK_BYTES = 64 * 2**10
 
 
@@ -37,12 +39,21 @@ def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame
     return df.select(*others, F.inline(F.array(values)))
 
 
-def fan_out(df: DataFrame) -> DataFrame:
-    """Deal ``df`` out to the session's full number of partitions, ahead of work that multiplies it.
+def estimated_size(df: DataFrame) -> int:
+    """The bytes that Spark's planner expects ``df`` to have. It starts no job."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fan_out(df: DataFrame, work: Column, per_task: int) -> DataFrame:
+    """Deal out rows that are about to grow, so that no task gets more ``work`` than ``per_task``.
 
     Left to itself, Spark sizes tasks by the bytes they read and would give a few tasks all of it.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    df = checkpoint(df)
+    full_tasks = (df.agg(F.sum(work)).first()[0] or 1) / per_task
+    # While cores would idle, a task may be as small as a hundredth of a full one.
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(math.ceil(max(full_tasks, min(full_tasks * 100, cores))))
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -50,9 +61,9 @@ def spread(df: DataFrame) -> DataFrame:
 
     Spark reads a few megabytes in one or two tasks, however much work each byte takes.
     """
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    size = estimated_size(df)
     tasks = min(size // _LEAST_TASK_BYTES, df.sparkSession.sparkContext.defaultParallelism)
-    return df.repartition(tasks) if tasks > 1 and size < _SMALL_TABLE_BYTES else df
+    return df.repartition(tasks) if tasks > 1 and size < SMALL_TABLE_BYTES else df
 
 
 def expand_rows(df: DataFrame, times: Column, index: str, block: int = 10_000) -> DataFrame:
@@ -63,5 +74,6 @@ def expand_rows(df: DataFrame, times: Column, index: str, block: int = 10_000) -
     starts = F.sequence(F.lit(0).cast("bigint"), F.col("_times") - 1, F.lit(block))
     end = F.least(F.col("_start") + block, F.col("_times")) - 1
     wanted = df.withColumn("_times", times.cast("bigint")).filter(F.col("_times") > 0)
-    blocks = fan_out(wanted.withColumn("_start", F.explode(starts)))
+    blocks = wanted.withColumn("_start", F.explode(starts))
+    blocks = fan_out(blocks, end - F.col("_start") + 1, per_task=100 * block)
     return blocks.withColumn(index, F.explode(F.sequence("_start", end))).drop("_times", "_start")

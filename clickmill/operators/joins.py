@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.functions.nested import sql_name
+from clickmill.functions.quoting import sql_name
+from clickmill.operators.frames import SMALL_TABLE_BYTES, estimated_size
 from clickmill.schemas import TEXT
 from clickmill.scratch import checkpoint
 
@@ -41,11 +42,18 @@ def broadcast_if_small(table: DataFrame, size: int) -> DataFrame:
 
 
 def dimension(table: DataFrame) -> DataFrame:
-    """Compute and measure a table that events are about to be looked up in.
+    """Prepare a table that events are about to be looked up in.
 
     Spark guesses an aggregate's size from its input. It would shuffle all events before it found
-    that the table is small enough to broadcast.
+    that the table is small enough to broadcast. A table that it expects to be small needs no help.
     """
+    if estimated_size(table) < SMALL_TABLE_BYTES:
+        return table
+    return measured(table)
+
+
+def measured(table: DataFrame) -> DataFrame:
+    """Compute ``table`` once, and mark it for broadcast if it turns out small enough."""
     table = checkpoint(table)
     return broadcast_if_small(table, table.agg(size_in_memory(table)).first()[0])
 

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickmill.functions.aggregates import latest_known
 from clickmill.functions.cells import finite
 from clickmill.operators.cleaning import nan_to_null
 from clickmill.operators.dedup import dedup_keep_last
@@ -15,17 +16,6 @@ from clickmill.schemas import PRODUCT_ATTRIBUTES, PRODUCTS, require_columns
 REQUIRED_EVENT_COLUMNS = ("user_id", "product_id", "event_time", "event_type")
 
 
-def latest_known(column: str, time: str) -> Column:
-    """An aggregate: the latest non-null ``value`` of ``column``, and when it was ``seen``.
-
-    A null time counts as the latest and a tie goes to the greater value, so neither the order of
-    the rows nor their repeats matter.
-    """
-    seen, value = F.col(time), F.col(column)
-    ranked = F.struct(seen.isNull().alias("undated"), seen.alias("seen"), value.alias("value"))
-    return F.max(F.when(value.isNotNull(), ranked))
-
-
 def build_products(events: DataFrame) -> DataFrame:
     """Per product, its latest known category, brand and price, each chosen separately."""
     return product_state(events).select(*PRODUCTS.names)

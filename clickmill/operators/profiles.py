@@ -18,6 +18,7 @@ from clickmill.schemas import LONG, USER_COLUMNS, record, require_columns
 DAYS_PER_YEAR = 365
 YOUNGEST, OLDEST = 18, 80
 
+_PROFILES_PER_TASK = 50_000
 _THREE_DIGITS = (100, 999)
 
 
@@ -35,7 +36,7 @@ def build_user_profiles(events: DataFrame, seed: int, today: date) -> DataFrame:
 def invent_profiles(ids: DataFrame, seed: int, today: date) -> DataFrame:
     """The full nested profile of each ``id``."""
     draw = Draws("id", seed)
-    people = fan_out(ids).withColumns({
+    people = fan_out(ids, F.lit(1), _PROFILES_PER_TASK).withColumns({
         "first_name": draw.choice("first_name", words.FIRST_NAMES),
         "last_name": draw.choice("last_name", words.LAST_NAMES),
         "days_old": draw.integer("days_old", YOUNGEST * DAYS_PER_YEAR, OLDEST * DAYS_PER_YEAR),

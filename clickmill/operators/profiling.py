@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StructType
 
 from clickmill.functions import rules
+from clickmill.functions.aggregates import surplus_keys, total
 from clickmill.functions.cells import is_missing_cell
-from clickmill.functions.nested import field_paths, is_floating, sql_name, sql_text
+from clickmill.functions.nested import field_paths, is_floating
+from clickmill.functions.quoting import sql_name, sql_text
 from clickmill.functions.rules import VALID_EVENT_TYPES
 from clickmill.functions.times import date_parts
-from clickmill.operators.accounting import total
 from clickmill.operators.cleaning import nan_to_null
 from clickmill.operators.dedup import count_copies
 from clickmill.operators.frames import small_table
@@ -63,11 +64,6 @@ def is_numeric(schema: StructType, column: str) -> bool:
     return column in schema.names and isinstance(schema[column].dataType, NumericType)
 
 
-def surplus_keys(key: str) -> Column:
-    """An aggregate: rows minus distinct values of ``key``. The struct makes null one value."""
-    return F.count("*") - F.count_distinct(F.struct(key))
-
-
 def count_checks(df: DataFrame, checks: Mapping[str, Column], *keys: str) -> DataFrame:
     """Run all ``checks`` in one pass: per ``keys`` and ``metric``, ``row_count`` and ``hits``."""
     counts = [F.count_if(check).alias(f"_{n}") for n, check in enumerate(checks.values())]

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickmill.functions.nested import sql_text
+from clickmill.functions.aggregates import surplus_keys, total
+from clickmill.functions.quoting import sql_text
 from clickmill.functions.rules import (
     VALID_EVENT_TYPES,
     first_broken_rule,
@@ -19,7 +20,6 @@ from clickmill.functions.rules import (
     validation_rules,
 )
 from clickmill.operators import profiling
-from clickmill.operators.accounting import total
 from clickmill.operators.cleaning import nan_to_null
 from clickmill.operators.dedup import count_copies
 from clickmill.operators.frames import union_batches
@@ -87,7 +87,7 @@ def audit_users(snapshot: DataFrame) -> Audit:
         ROWS: {"users_cleaned": first_broken_rule(user_rules()).isNull()},
     }
     figures = {key: F.count_if(check) for key, check in _by_metric(checks).items()} | {
-        (DUPLICATES, "users_duplicate_ids"): profiling.surplus_keys("id"),
+        (DUPLICATES, "users_duplicate_ids"): surplus_keys("id"),
         (SCHEMA, "age_not_numeric"): _not_numeric(snapshot, "age"),
         (ROWS, "users_original"): F.count("*"),
     }
@@ -98,7 +98,7 @@ def audit_products(products: DataFrame) -> Audit:
     """Audit the product table."""
     checks = {MISSING: profiling.missing_checks(products.schema)}
     figures = {key: F.count_if(check) for key, check in _by_metric(checks).items()} | {
-        (DUPLICATES, "products_duplicate_ids"): profiling.surplus_keys("product_id"),
+        (DUPLICATES, "products_duplicate_ids"): surplus_keys("product_id"),
         (ROWS, "products"): F.count("*"),
     }
     return Audit("products", products, figures)

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.functions.nested import text_array
+from clickmill.functions.quoting import text_array
 from clickmill.operators.frames import spread, with_columns_once
 from clickmill.operators.joins import dimension, lookup
 from clickmill.schemas import EVENT_COLUMNS

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.functions.nested import text_array
+from clickmill.functions.quoting import text_array
 from clickmill.operators.quality import DUPLICATES, MISSING, RANGES, ROWS, SCHEMA
 
 # The report's headings, in the order in which it shows them.

@@ -11,9 +11,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickmill.functions.aggregates import total
 from clickmill.functions.labels import fill_unknown
-from clickmill.functions.nested import sql_name, sql_text
-from clickmill.operators.accounting import total
+from clickmill.functions.quoting import sql_name, sql_text
 from clickmill.operators.cleaning import filter_not_future, nan_to_null
 
 _SHARDS = 512

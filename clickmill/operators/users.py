@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickmill.functions.aggregates import total
 from clickmill.functions.labels import PURCHASE, fill_unknown
 from clickmill.functions.nested import fingerprint
 from clickmill.functions.rules import has_plausible_age
-from clickmill.operators.accounting import total
 from clickmill.operators.cleaning import clean_users, filter_user_id_present
 from clickmill.operators.dedup import count_copies, dedup_keep_last
 from clickmill.operators.joins import absent_from, lookup

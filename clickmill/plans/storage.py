@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.operators.accounting import total
+from clickmill.functions.aggregates import total
 from clickmill.operators.documents import parse_profiles, unreadable_documents
 from clickmill.operators.frames import union_batches
 from clickmill.operators.metering import Meter
@@ -17,6 +17,7 @@ from clickmill.session import concurrently
 from clickmill.sources import files
 from clickmill.sources.days import write_event_partitions
 from clickmill.sources.inputs import read_events, read_user_documents, read_users
+from clickmill.sources.json_files import JsonLayout
 from clickmill.sources.lake import Lake
 from clickmill.sources.parquet_files import write_parquet
 from clickmill.sources.snapshots import snapshot_folder, write_snapshot
@@ -38,15 +39,15 @@ def run_storage(
     users: str,
     lake: str,
     snapshot_date: date,
-    json_arrays: bool = False,
+    json_layout: JsonLayout = "lines",
 ) -> DataFrame:
     """Add clean events to the lake's day folders and user profiles to a dated snapshot.
 
     Days and snapshots that exist stay untouched, so a second run writes nothing and a run after a
-    stop completes the lake. With ``json_arrays``, each user file is one array of profiles.
+    stop completes the lake.
     """
     clean_events = conform(read_events(spark, events, required=["event_time"]), EVENTS)
-    return store_datasets(clean_events, read_users(spark, users, json_arrays), lake, snapshot_date)
+    return store_datasets(clean_events, read_users(spark, users, json_layout), lake, snapshot_date)
 
 
 def store_datasets(

@@ -22,7 +22,7 @@ from clickmill.schemas import (
 from clickmill.sources import files
 from clickmill.sources.csv_files import read_cells, read_lines, read_written_csv
 from clickmill.sources.feed import is_feed, read_feed
-from clickmill.sources.json_files import read_documents, read_users_json
+from clickmill.sources.json_files import JsonLayout, read_documents, read_users_json
 
 # The column that orders the rows of a product master.
 MASTER_ORDER = ("row_no",)
@@ -68,12 +68,12 @@ def read_events(
     return conform(table, _present(EVENTS, table), markers=is_text)
 
 
-def read_users(spark: SparkSession, path: str, json_arrays: bool = False) -> DataFrame:
-    """User profiles: Parquet, JSON lines or, with ``json_arrays``, one JSON array per file."""
+def read_users(spark: SparkSession, path: str, json_layout: JsonLayout = "lines") -> DataFrame:
+    """User profiles, as JSON or Parquet."""
     files.require_input(spark, path, "user profiles")
     if is_parquet(spark, path):
         return spark.read.schema(USERS).parquet(path)
-    return read_users_json(spark, path, json_arrays)
+    return read_users_json(spark, path, json_layout)
 
 
 def read_products(spark: SparkSession, path: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """JSON files: one object per line, which Spark can split, or one array of profiles per file."""
 
+from typing import Literal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,6 +11,9 @@ from clickmill.operators.documents import parse_profiles
 from clickmill.schemas import QUALITY_RESULTS, USER_COLUMNS, USERS
 from clickmill.sources import files
 
+# One profile per line, or one array per file whose keys are like first_name or like firstName.
+JsonLayout = Literal["lines", "arrays", "camel-case-arrays"]
+
 
 def write_json(df: DataFrame, folder: str) -> None:
     """Replace the earlier output in ``folder`` with one object per row.
@@ -41,11 +46,12 @@ def write_users_json(users: DataFrame, folder: str) -> None:
     write_json(users.select(*USER_COLUMNS), folder)
 
 
-def read_users_json(spark: SparkSession, path: str, arrays: bool = False) -> DataFrame:
-    """Read nested profiles: one per line or, with ``arrays``, one JSON array per file."""
-    if arrays:
-        return parse_profiles(read_documents(spark, path)).select(*USER_COLUMNS)
-    return read_json(spark, path, USERS, "user profiles")
+def read_users_json(spark: SparkSession, path: str, layout: JsonLayout = "lines") -> DataFrame:
+    """Read nested profiles."""
+    if layout == "lines":
+        return read_json(spark, path, USERS, "user profiles")
+    profiles = parse_profiles(read_documents(spark, path), camel_case=layout == "camel-case-arrays")
+    return profiles.select(*USER_COLUMNS)
 
 
 def write_quality_results(results: DataFrame, folder: str) -> None:

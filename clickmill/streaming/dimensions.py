@@ -9,6 +9,7 @@ from clickmill import scratch
 from clickmill.functions.times import utc_now
 from clickmill.operators.cleaning import usable_events
 from clickmill.operators.frames import small_table
+from clickmill.operators.joins import absent_from
 from clickmill.operators.products import merge_product_state
 from clickmill.operators.profiles import distinct_user_ids, invent_profiles
 from clickmill.schemas import PRODUCT_STATE, PRODUCTS, USERS
@@ -36,7 +37,7 @@ def stream_refresh_users(
     def store(raw: DataFrame) -> None:
         finish_appends(spark, table)
         known = read_streamed_users(raw.sparkSession, table)
-        new = scratch.checkpoint(distinct_user_ids(raw).join(known, "id", "left_anti"))
+        new = scratch.checkpoint(absent_from(distinct_user_ids(raw), known, "id"))
         if not new.isEmpty():
             append_parquet(invent_profiles(new, seed, today or utc_now().date()), table)
 

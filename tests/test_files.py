@@ -102,11 +102,18 @@ def test_written_json_is_standard_and_keeps_null_fields(spark, folder):
 
 def test_json_arrays_are_read_only_when_asked_for(spark, folder):
     write_file(f"{folder}/users.json", json.dumps([{"id": 1}, {"id": 2}], indent=2))
-    assert values(read_users_json(spark, folder, arrays=True), "id") == [1, 2]
+    assert values(read_users_json(spark, folder, "arrays"), "id") == [1, 2]
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
         read_users_json(spark, folder).collect()
 
 
+def test_keys_in_camel_case(spark, folder):
+    write_file(f"{folder}/users.json", '[{"firstName": "Ada", "address": {"stateCode": "UT"}}]')
+    for layout, expected in {"camel-case-arrays": ("Ada", "UT"), "arrays": (None, None)}.items():
+        people = read_users_json(spark, folder, layout)
+        assert rows(people, "first_name", "address.state_code") == [expected]
+
+
 def test_only_earlier_output_is_replaced(spark, folder):
     write_csv(events(spark, {"user_id": 1}), f"{folder}/out")
     write_csv(events(spark, {"user_id": 2}), f"{folder}/out")

@@ -91,9 +91,11 @@ def test_a_hot_file_is_split(spark, as_if_huge):
     assert "skew=true" in final_plan(parse_records(lines))
 
 
-def test_a_small_master_spares_the_events_a_shuffle(configure, hot_events, catalogue):
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
-    assert "Exchange hashpartitioning" not in final_plan(enrich_events(hot_events, catalogue))
+def test_a_small_master_spares_the_events_a_shuffle(spark, hot_events, catalogue):
+    listings = spark.range(2_000_000).selectExpr("string(id % 5000)", "'a'", "'A'", "1D")
+    expected_to_be_large = listings.toDF(*catalogue.columns).distinct()
+    for master in (catalogue, expected_to_be_large):
+        assert "Exchange hashpartitioning" not in final_plan(enrich_events(hot_events, master))
 
 
 def test_feature_preparation_reads_the_events_once_and_narrowly(spark, configure, small_tables):
