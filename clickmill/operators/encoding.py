@@ -8,9 +8,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickmill.functions.aggregates import row_weight
 from clickmill.functions.cells import coerce_numeric, finite
-from clickmill.operators.joins import dimension, lookup
-from clickmill.operators.statistics import ColumnStats, column_stats, require_stats, row_weight
+from clickmill.operators.joins import Dimension
+from clickmill.operators.statistics import ColumnStats, column_stats, require_stats
 from clickmill.scratch import checkpoint
 
 MAX_ONE_HOT_COLUMNS = 1000
@@ -34,13 +35,19 @@ def value_shares(
     return counts.withColumn("encoded", F.col("event_count") / F.lit(rows or 1))
 
 
-def frequency_encode(df: DataFrame, column: str, shares: DataFrame | None = None) -> DataFrame:
-    """Add ``<column>_encoded``, the value's share of the rows; 0 for null and unseen values."""
+def frequency_encode(
+    df: DataFrame, column: str, shares: DataFrame | None = None, size: int | None = None
+) -> DataFrame:
+    """Add ``<column>_encoded``, the value's share of the rows; 0 for null and unseen values.
+
+    Passing a bound on the ``size`` of fitted ``shares``, in bytes, saves measuring them.
+    """
     if shares is None:
-        shares = dimension(value_shares(df, column))
+        shares = value_shares(df, column)
     name = f"{column}_encoded"
     table = shares.select(F.col("value").alias(column), F.col("encoded").alias(name))
-    return lookup(df, table, column).fillna({name: 0.0})
+    values = Dimension.of(table, column) if size is None else Dimension(table, column, size)
+    return values.add_to(df).fillna({name: 0.0})
 
 
 def one_hot(df: DataFrame, column: str, values: Iterable[str] | None = None) -> DataFrame:

@@ -11,12 +11,13 @@ from itertools import combinations, product, starmap
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickmill.functions.aggregates import row_weight
 from clickmill.functions.quoting import sql_name, sql_text
 from clickmill.functions.times import hour_of_day
 from clickmill.operators.frames import small_table
 from clickmill.operators.profiling import profile_missing
 from clickmill.operators.ranking import top_rows
-from clickmill.operators.statistics import ColumnStats, column_stats, require_stats, row_weight
+from clickmill.operators.statistics import ColumnStats, column_stats, require_stats
 from clickmill.schemas import DOUBLE, INT, record
 
 # Beyond this many bandwidths the Gaussian kernel is exactly 0 in double precision.

@@ -25,7 +25,7 @@ from clickmill.operators.encoding import (
     value_shares,
 )
 from clickmill.operators.frames import small_table, union_batches
-from clickmill.operators.joins import broadcast_if_small, lookup, measured, size_in_memory
+from clickmill.operators.joins import Dimension, lookup, size_in_memory
 from clickmill.operators.products import REQUIRED_EVENT_COLUMNS, product_lookup
 from clickmill.operators.statistics import ColumnStats, column_stats, require_stats
 from clickmill.schemas import FEATURE_COLUMNS, PRODUCTS, require_columns
@@ -41,13 +41,14 @@ class Encodings:
 
     shares: DataFrame
     price: ColumnStats
+    shares_size: int | None = None
 
     def encode(self, products: DataFrame) -> DataFrame:
         """Fill, encode and scale the category, brand and price of ``products``."""
         products = products.fillna(UNKNOWN, FREQUENCY_COLUMNS)
         for name in FREQUENCY_COLUMNS:
             shares = self.shares.filter(F.col("column_name") == name)
-            products = frequency_encode(products, name, shares)
+            products = frequency_encode(products, name, shares, self.shares_size)
         return minmax_scale(impute_median(products, "price", self.price), "price", self.price)
 
 
@@ -141,7 +142,8 @@ class FeatureRun:
         """All fitted statistics. Fails if no event has a price."""
         spark = self.activity.sparkSession
         shares, price = concurrently(spark, lambda: self.shares, lambda: self.price)
-        return Encodings(self._sized(shares), require_stats(price, "price"))
+        # There are no more categories or brands than products.
+        return Encodings(shares, require_stats(price, "price"), shares_size=self._totals.bytes)
 
     @cached_property
     def products(self) -> DataFrame:
@@ -152,7 +154,9 @@ class FeatureRun:
         self, distinct: bool = True, weekdays: Sequence[str] | None = WEEKDAYS
     ) -> DataFrame:
         """The feature table. With ``distinct``, equal rows collapse; the statistics count all."""
-        return _feature_rows(self.interactions, self._sized(self.products), distinct, weekdays)
+        rows = dedup_rows(self.interactions) if distinct else self.interactions
+        products = Dimension(self.products, "product_id", self._totals.bytes)
+        return _finish_features(products.add_to(rows, self.activity, "event_count"), weekdays)
 
     def counts(self, rows_written: int | None = None) -> FeatureCounts:
         """Account for all rows. Passing the size of the feature table saves counting it."""
@@ -168,10 +172,6 @@ class FeatureRun:
             median_price=self.price.median if self.price else None,
         )
 
-    def _sized(self, table: DataFrame) -> DataFrame:
-        """Let a table with at most one row per product be broadcast, if the products are few."""
-        return broadcast_if_small(table, self._totals.bytes)
-
 
 class FeatureEncoder:
     """Makes feature rows of new events with statistics fitted earlier, and never changes these."""
@@ -179,14 +179,15 @@ class FeatureEncoder:
     def __init__(
         self, encodings: Encodings, products: DataFrame, order_by: Sequence[str] | None = None
     ):
-        self._products = measured(encodings.encode(product_lookup(products, order_by)))
+        encoded = encodings.encode(product_lookup(products, order_by))
+        self._products = Dimension.measured(encoded, "product_id")
         no_match = small_table(products.sparkSession, [[None] * len(PRODUCTS)], PRODUCTS)
         self._no_match = encodings.encode(no_match).drop("product_id").first().asDict()
 
     def features(self, events: DataFrame, distinct: bool = True) -> DataFrame:
         """The feature rows of ``events``. No row influences another."""
-        rows = _feature_rows(interaction_rows(events), self._products, distinct, WEEKDAYS)
-        return rows.fillna(self._no_match)
+        rows = dedup_rows(interaction_rows(events)) if distinct else interaction_rows(events)
+        return _finish_features(self._products.add_to(rows, events).fillna(self._no_match))
 
 
 def prepare_features(
@@ -199,10 +200,8 @@ def prepare_features(
     return FeatureRun(events, products, order_by).features(distinct)
 
 
-def _feature_rows(
-    interactions: DataFrame, products: DataFrame, distinct: bool, weekdays: Sequence[str] | None
-) -> DataFrame:
-    rows = lookup(dedup_rows(interactions) if distinct else interactions, products, "product_id")
+def _finish_features(rows: DataFrame, weekdays: Sequence[str] | None = WEEKDAYS) -> DataFrame:
+    """Add the features that follow from the event alone to those of its product."""
     rows = rows.withColumn("event_weight", event_weight(F.col("event_type")))
     return select_features(add_time_features(rows, weekdays))
 

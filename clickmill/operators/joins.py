@@ -1,65 +1,37 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Products and users grow with the data, so a side is broadcast only after a check of its size, by
-Spark or by ``broadcast_if_small``. Beyond that both sides are shuffled, and adaptive execution
-splits a hot key's rows over many tasks.
-
-That split needs a shuffle directly below each side of the join. A side that was just aggregated
-on the join key has none, and the hot key would silently stay in one task. Null-safe keys hash
-differently from plain ones, so joining on them gives each side its own shuffle.
+Products and users grow with the data, so a side is broadcast only after a check of its size.
+Beyond that, both sides are shuffled and a hot key is split in one of two ways:
+
+* Adaptive execution splits an oversized partition, but only if a shuffle lies directly below each
+  side. A side that was just aggregated on the join key has none. Null-safe keys hash differently
+  from plain ones, so joining on them, as ``join_on`` does, gives each side its own shuffle.
+* Adaptive execution goes by compressed bytes, and the rows of one key can compress to almost
+  nothing. So a ``Dimension``, through which whole event tables pass, salts keys by their rows.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmill.functions.aggregates import row_weight, total
 from clickmill.functions.quoting import sql_name
-from clickmill.operators.frames import SMALL_TABLE_BYTES, estimated_size
+from clickmill.operators.frames import estimated_size
 from clickmill.schemas import TEXT
 from clickmill.scratch import checkpoint
 
-# The setting that limits what ``broadcast_if_small`` sends to every executor, and its default.
+# The setting that limits the bytes of a broadcast table, and its default.
 BROADCAST_LIMIT = "spark.clickmill.maxBroadcastBytes"
 _DEFAULT_LIMIT = 64 * 2**20
 
-
-def size_in_memory(df: DataFrame) -> Column:
-    """An aggregate: about how many bytes the flat table ``df`` takes as a hash table."""
-    texts = [sql_name(field.name) for field in df.schema if field.dataType == TEXT]
-    parts = [str(32 + 12 * len(df.columns)), *[f"nvl(octet_length({name}), 0)" for name in texts]]
-    return F.expr(f"nvl(sum({' + '.join(parts)}), 0)")
-
-
-def fits_broadcast(spark: SparkSession, size: int) -> bool:
-    """Whether ``size`` bytes may be sent to every executor."""
-    return size <= int(spark.conf.get(BROADCAST_LIMIT, str(_DEFAULT_LIMIT)))
-
-
-def broadcast_if_small(table: DataFrame, size: int) -> DataFrame:
-    """Mark ``table`` for broadcast if its measured ``size`` is within the limit."""
-    return F.broadcast(table) if fits_broadcast(table.sparkSession, size) else table
-
-
-def dimension(table: DataFrame) -> DataFrame:
-    """Prepare a table that events are about to be looked up in.
-
-    Spark guesses an aggregate's size from its input. It would shuffle all events before it found
-    that the table is small enough to broadcast. A table that it expects to be small needs no help.
-    """
-    if estimated_size(table) < SMALL_TABLE_BYTES:
-        return table
-    return measured(table)
-
-
-def measured(table: DataFrame) -> DataFrame:
-    """Compute ``table`` once, and mark it for broadcast if it turns out small enough."""
-    table = checkpoint(table)
-    return broadcast_if_small(table, table.agg(size_in_memory(table)).first()[0])
+# Spark's estimates rest on compressed files. One this far below the limit needs no measuring.
+_ESTIMATE_MARGIN = 32
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on equal ``keys``, where null matches null. Hot keys of ``left`` are split."""
+    """Join on equal ``keys``, where null matches null. Hot keys of ``left`` can be split."""
     aliases = {key: f"_right_{key}" for key in keys}
     equal = " AND ".join(f"{sql_name(key)} <=> {sql_name(alias)}" for key, alias in aliases.items())
     return left.join(right.withColumnsRenamed(aliases), F.expr(equal), how).drop(*aliases.values())
@@ -73,3 +45,77 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
 def absent_from(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     """The ``rows`` whose keys don't occur in ``table``."""
     return join_on(rows, table.select(*keys), keys, "left_anti")
+
+
+def size_in_memory(df: DataFrame) -> Column:
+    """An aggregate: about how many bytes the flat table ``df`` takes as a hash table."""
+    texts = [sql_name(field.name) for field in df.schema if field.dataType == TEXT]
+    parts = [str(32 + 12 * len(df.columns)), *[f"nvl(octet_length({name}), 0)" for name in texts]]
+    return F.expr(f"nvl(sum({' + '.join(parts)}), 0)")
+
+
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether ``size`` bytes may be sent to every executor. Never, if broadcasts are off."""
+    enabled = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return enabled and size <= int(spark.conf.get(BROADCAST_LIMIT, str(_DEFAULT_LIMIT)))
+
+
+@dataclass(frozen=True)
+class Dimension:
+    """A ``table`` with one row per ``key`` and at most ``size`` bytes, to look many rows up in."""
+
+    table: DataFrame
+    key: str
+    size: int
+
+    @classmethod
+    def measured(cls, table: DataFrame, key: str) -> "Dimension":
+        """Compute ``table`` once and measure it."""
+        table = checkpoint(table)
+        return cls(table, key, table.agg(size_in_memory(table)).first()[0])
+
+    @classmethod
+    def of(cls, table: DataFrame, key: str) -> "Dimension":
+        """Measure ``table`` unless it is plainly small.
+
+        Spark guesses an aggregate's size from its input. It would shuffle all events before it
+        found that the table is small enough to broadcast.
+        """
+        size = estimated_size(table) * _ESTIMATE_MARGIN
+        plainly_small = fits_broadcast(table.sparkSession, size)
+        return cls(table, key, size) if plainly_small else cls.measured(table, key)
+
+    def add_to(
+        self, rows: DataFrame, keys: DataFrame | None = None, weight: str | None = None
+    ) -> DataFrame:
+        """``lookup`` by broadcast if the table is small enough, else by a salted shuffle.
+
+        Salting counts the rows of each key. ``keys``, with an optional ``weight``, may stand in
+        for ``rows`` in that count if it is cheaper to read.
+        """
+        if fits_broadcast(rows.sparkSession, self.size):
+            return lookup(rows, F.broadcast(self.table), self.key)
+        hot = F.broadcast(_hot_keys(rows if keys is None else keys, self.key, weight))
+        parts = F.coalesce("_parts", F.lit(1))
+
+        def salted(df: DataFrame, salt: Column) -> DataFrame:
+            marked = df.withColumn("_digest", F.xxhash64(self.key)).join(hot, "_digest", "left")
+            return marked.withColumn("_salt", salt).drop("_digest", "_parts")
+
+        # Salting by task parts even identical rows, and gives a retried task the same salt again.
+        dealt = salted(rows, F.pmod(F.spark_partition_id(), parts))
+        copies = salted(self.table, F.explode(F.sequence(F.lit(0), parts - 1)))
+        return lookup(dealt, copies, self.key, "_salt").drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, key: str, weight: str | None) -> DataFrame:
+    """The hash of each key that would fill over half a partition, and the parts to split it into.
+
+    There can be at most two such keys per shuffle partition.
+    """
+    digests = rows.groupBy(F.xxhash64(key).alias("_digest"))
+    counts = checkpoint(digests.agg(F.sum(row_weight(weight)).alias("rows")))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fair = max(counts.agg(total(F.col("rows"))).first()[0] / (2 * partitions), 1)
+    parts = F.ceil(F.col("rows") / fair).cast("int")
+    return counts.filter(parts > 1).select("_digest", parts.alias("_parts"))

@@ -9,7 +9,7 @@ from clickmill.functions.aggregates import latest_known
 from clickmill.functions.cells import finite
 from clickmill.operators.cleaning import nan_to_null
 from clickmill.operators.dedup import dedup_keep_last
-from clickmill.operators.joins import dimension, lookup
+from clickmill.operators.joins import Dimension, lookup
 from clickmill.operators.parsing import conform
 from clickmill.schemas import PRODUCT_ATTRIBUTES, PRODUCTS, require_columns
 
@@ -70,8 +70,8 @@ def enrich_events(
     The event's own values are no fallback: without a match all three are null.
     """
     require_columns(events, REQUIRED_EVENT_COLUMNS, "events")
-    master = dimension(product_lookup(products, order_by))
-    enriched = lookup(events.drop(*PRODUCT_ATTRIBUTES), master, "product_id")
+    master = Dimension.of(product_lookup(products, order_by), "product_id")
+    enriched = master.add_to(events.drop(*PRODUCT_ATTRIBUTES))
     return enriched.select(*dict.fromkeys([*events.columns, *PRODUCT_ATTRIBUTES]))
 
 

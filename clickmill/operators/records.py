@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.quoting import text_array
 from clickmill.operators.frames import spread, with_columns_once
-from clickmill.operators.joins import dimension, lookup
+from clickmill.operators.joins import Dimension
 from clickmill.schemas import EVENT_COLUMNS
 
 # A cell is quoted, with inner quotes doubled, or free of quotes and commas. The quantifiers are
@@ -29,15 +29,18 @@ def split_cells(line: Column) -> Column:
 
 
 def file_headers(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per file: its first line, that line's ``width`` and the ``places`` of ``columns`` in it."""
+    """Per file: its number of ``lines``, its ``header``, and that header's ``width``.
+
+    ``places`` holds the position of each of ``columns`` in the header, or -1 if it is absent.
+    """
     first = F.min(F.struct("line_no", "line"))["line"]
-    headers = lines.groupBy("file_name").agg(first.alias("header"))
+    headers = lines.groupBy("file_name").agg(first.alias("header"), F.count("*").alias("lines"))
     names = F.coalesce(split_cells(F.col("header")), F.split("header", ","))
     places = F.transform(
         text_array(columns), lambda name: (F.array_position("names", name) - 1).cast("int")
     )
     return headers.withColumn("names", names).select(
-        "file_name", "header", F.size("names").alias("width"), places.alias("places")
+        "file_name", "lines", "header", F.size("names").alias("width"), places.alias("places")
     )
 
 
@@ -49,7 +52,8 @@ def parse_records(lines: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> D
     malformed, and all its cells are null.
     """
     line = F.col("line")
-    records = lookup(spread(lines), dimension(file_headers(lines, columns)), "file_name")
+    headers = Dimension.of(file_headers(lines, columns), "file_name")
+    records = headers.add_to(spread(lines), keys=headers.table, weight="lines")
     records = records.filter((line != "") & ~line.eqNullSafe(F.col("header")))
     records = with_columns_once(records, {"cells": split_cells(line)})
     malformed = F.col("cells").isNull() | (F.size("cells") > F.col("width"))

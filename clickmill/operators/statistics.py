@@ -13,6 +13,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from clickmill.functions.aggregates import row_weight
+
 _BUCKETS_PER_DOUBLING = 16
 _FINE_BUCKETS = 8192
 
@@ -34,11 +36,6 @@ class ColumnStats:
         return (value - self.low) / (self.high - self.low)
 
 
-def row_weight(weight: str | None) -> Column:
-    """How many rows each row stands for: the column ``weight``, or 1."""
-    return F.col(weight) if weight else F.lit(1)
-
-
 def require_stats(stats: ColumnStats | None, column: str) -> ColumnStats:
     """Return ``stats``, or raise ``ValueError`` because ``column`` had no value to fit them on."""
     if stats is None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickmill import scratch
 from clickmill.functions.times import date_parts
 from clickmill.operators.cleaning import filter_event_types, filter_nonempty_session, usable_events
 from clickmill.operators.features import FeatureEncoder, interaction_rows
@@ -49,7 +50,7 @@ def stream_event_features(
 
     def store(raw: DataFrame) -> None:
         valid = filter_nonempty_session(filter_event_types(usable_events(raw, as_of)))
-        new = unstored_rows(Load(interaction_rows(valid)), table)
+        new = scratch.checkpoint(unstored_rows(Load(interaction_rows(valid)), table))
         features = encoder.features(new, distinct=False)
         append_days(features.withColumns(date_parts(F.col("event_time"))), table)
 

@@ -1,6 +1,7 @@
 """The properties that let the jobs scale: pruned scans, split hot keys and safe retries."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark import TaskContext
@@ -12,7 +13,7 @@ from clickmill.operators.dedup import dedup_keep_last
 from clickmill.operators.documents import parse_profiles
 from clickmill.operators.features import prepare_features
 from clickmill.operators.frames import expand_rows
-from clickmill.operators.joins import BROADCAST_LIMIT, lookup
+from clickmill.operators.joins import lookup
 from clickmill.operators.metering import Meter
 from clickmill.operators.products import enrich_events
 from clickmill.operators.profiles import build_user_profiles, invent_profiles
@@ -20,11 +21,18 @@ from clickmill.operators.ranking import number_rows
 from clickmill.operators.records import parse_records
 from clickmill.queries.tables import feature_run, load
 from tests.builders import HEADER, NOW, data_files, events, line, rows
-from tests.catalogue import QUERIES
+from tests.catalogue import QUERIES, SQL
+from tests.compare import assert_same_table, run_sql
 
 # Above this many bytes of bytecode, the JVM leaves a method to its interpreter.
 LONGEST_OPTIMISED_METHOD = 8000
 
+NO_HELP_FROM_SPARK = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.shuffle.partitions": 32,
+}
+
 
 def final_plan(df) -> str:
     """The physical plan that Spark ended up running."""
@@ -34,14 +42,20 @@ def final_plan(df) -> str:
 
 
 def rows_per_task(df) -> list[int]:
-    return [size for _, size in rows(df.groupBy(F.spark_partition_id()).count())]
+    tasks = df.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return list(Counter(tasks.to_pylist()).values())
+
+
+def assert_balanced(df) -> None:
+    """No task comes near the third of all rows that the hot key has."""
+    sizes = rows_per_task(df)
+    assert max(sizes) < sum(sizes) / 6
 
 
 @pytest.fixture
 def as_if_huge(configure):
     """Nothing is small enough to broadcast, and a few hundred kilobytes make a hot partition."""
     configure({
-        BROADCAST_LIMIT: 0,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.shuffle.partitions": 32,
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -71,10 +85,14 @@ def catalogue(spark):
 
 @pytest.mark.parametrize("join", [enrich_events, prepare_features])
 def test_a_hot_product_is_split_when_the_master_is_too_large_to_broadcast(
-    as_if_huge, hot_events, catalogue, join
+    configure, hot_events, catalogue, join
 ):
-    plan = final_plan(join(hot_events, catalogue))
-    assert "skew=true" in plan and "Broadcast" not in plan
+    by_broadcast = join(hot_events, catalogue).toArrow()
+    configure(NO_HELP_FROM_SPARK)
+    by_shuffle = join(hot_events, catalogue)
+    assert "SortMergeJoin" in final_plan(by_shuffle)
+    assert_balanced(by_shuffle)
+    assert_same_table(by_shuffle, by_broadcast)
 
 
 def test_a_hot_key_is_split_even_against_a_fresh_aggregate(as_if_huge, hot_events):
@@ -82,13 +100,30 @@ def test_a_hot_key_is_split_even_against_a_fresh_aggregate(as_if_huge, hot_event
     assert "skew=true" in final_plan(lookup(hot_events, counts, "product_id"))
 
 
-def test_a_hot_file_is_split(spark, as_if_huge):
+def test_a_hot_file_is_split(spark, configure):
+    configure(NO_HELP_FROM_SPARK)
     lines = spark.range(60_000, numPartitions=8).select(
         F.expr("string(IF(id % 3 = 0, 0, id % 500))").alias("file_name"),
         F.col("id").alias("line_no"),
         F.when(F.col("id") < 500, HEADER).otherwise(line()).alias("line"),
     )
-    assert "skew=true" in final_plan(parse_records(lines))
+    assert "SortMergeJoin" in final_plan(parse_records(lines))
+    assert_balanced(parse_records(lines))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "ingest_events",
+        "enrich_events",
+        "frequency_encode",
+        "prepare_features",
+        "stream_event_features",
+    ],
+)
+def test_results_are_the_same_without_broadcasts(spark, configure, awkward_tables, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    assert_same_table(QUERIES[name](spark, awkward_tables), run_sql(awkward_tables, SQL[name]))
 
 
 def test_a_small_master_spares_the_events_a_shuffle(spark, hot_events, catalogue):
