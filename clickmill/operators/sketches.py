@@ -21,8 +21,8 @@ _SHARDS = 512
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _HLL_BITS = 14
 
-# A KLL sketch of this size errs by less than 0.02% in rank.
-_KLL_SIZE = 20_000
+# A KLL sketch of this size errs by less than 0.04% in rank, 99 times out of 100.
+_KLL_SIZE = 8000
 
 # A frequent-items sketch of this size misses a value's share by less than 0.0005.
 _TRACKED_VALUES = 6000

@@ -52,10 +52,11 @@ def run_late_merge(spark: SparkSession, source: str, lake: str, as_of: datetime)
     Returns what every day folder held, gained and holds now. Stored rows are never changed.
     """
     table = Lake(lake).events
-    new = unstored_rows(Load(usable_events(read_raw_events(spark, source), as_of)), table)
+    load = Load(usable_events(read_raw_events(spark, source), as_of))
+    new = unstored_rows(load, table)
     # A DataFrame keeps the list of files that it was opened with.
     before = read_event_partitions(spark, table)
-    append_days(new, table)
+    append_days(new, table, load.days)
     return compare_days(before, read_event_partitions(spark, table)).selectExpr(
         *DAY_COLUMNS, "rows_before", "rows_after - rows_before AS rows_added", "rows_after"
     )

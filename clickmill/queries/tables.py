@@ -1,6 +1,7 @@
 """The shop's tables, each a Parquet table ``<name>.parquet`` in one folder, and their dates."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType
@@ -9,7 +10,7 @@ from clickmill.operators.features import FeatureRun
 from clickmill.schemas import DAY, EVENTS, LONG, RAW_EVENTS, TEXT, TIME, USERS, record
 from clickmill.scratch import scratch_folder
 from clickmill.session import concurrently
-from clickmill.sources.days import append_days
+from clickmill.sources.days import append_days, day_sizes
 from clickmill.sources.inputs import MASTER_ORDER
 from clickmill.sources.lake import Lake
 from clickmill.sources.snapshots import append_snapshots, latest_snapshot
@@ -73,10 +74,8 @@ def restore_lake(spark: SparkSession, sf_dir: str, *names: str) -> Lake:
     """Lay "stored_events", "user_snapshots" or both out as a lake that a job may change."""
     lake = Lake(scratch_folder(spark, "lake"))
     writers = {
-        "stored_events": lambda: append_days(load(spark, sf_dir, "stored_events"), lake.events),
-        "user_snapshots": lambda: append_snapshots(
-            load(spark, sf_dir, "user_snapshots"), lake.users
-        ),
+        "stored_events": lambda events: append_days(events, lake.events, day_sizes(events)),
+        "user_snapshots": lambda snapshots: append_snapshots(snapshots, lake.users),
     }
-    concurrently(spark, *[writers[name] for name in names])
+    concurrently(spark, *[partial(writers[name], load(spark, sf_dir, name)) for name in names])
     return lake

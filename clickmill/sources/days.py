@@ -3,8 +3,9 @@
 Lists of days and counts per day are handled in Python: the calendar bounds them, not the data.
 """
 
+import math
 import re
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -24,6 +25,7 @@ from clickmill.sources.parquet_files import append_parquet, finish_appends
 DAY_WRITES = record(DAY, folder=TEXT, status=TEXT, incoming_rows=LONG)
 
 _BYTES_PER_HASH = 56
+_LEAST_FILE_ROWS, _MOST_FILE_ROWS = 50_000, 2_000_000
 _ALL_DAYS = "year=*/month=*/day=*"
 
 
@@ -57,14 +59,18 @@ class Load:
         self.schema = rows.drop(*DAY_COLUMNS).schema
         dated = filter_valid_time(rows).withColumns(date_parts(F.col("event_time")))
         self.rows = checkpoint(dated)
-        counts = self.rows.groupBy(*DAY_COLUMNS).count().collect()
-        self.days = {Day(*key): count for *key, count in counts}
+        self.days = day_sizes(self.rows)
 
     def rows_of(self, days: Collection[Day]) -> DataFrame:
         """The rows that belong to ``days``."""
         return self.rows.filter(falls_on("event_time", days))
 
 
+def day_sizes(rows: DataFrame) -> dict[Day, int]:
+    """The number of rows of each year, month and day."""
+    return {Day(*key): size for *key, size in rows.groupBy(*DAY_COLUMNS).count().collect()}
+
+
 def falls_on(time: str, days: Collection[Day]) -> Column:
     """Whether the column ``time`` lies on one of ``days``."""
     dates = ", ".join(f"make_date{tuple(day)}" for day in days)
@@ -125,14 +131,11 @@ def exclude_stored_partitions(df: DataFrame, stored: DataFrame, keys: Sequence[s
     return df.join(F.broadcast(stored), list(keys), "left_anti").select(*df.columns)
 
 
-def append_days(rows: DataFrame, table: str) -> None:
-    """Add rows to the folders named by their year, month and day.
-
-    Rebalancing gives a small day one file and splits a large day over many tasks.
-    """
+def append_days(rows: DataFrame, table: str, sizes: Mapping[Day, int]) -> None:
+    """Add rows to the folders of their year, month and day. ``sizes`` bounds each day's rows."""
     widths = {"year": 4, "month": 2, "day": 2}
     names = {name: zero_padded(F.col(name), width) for name, width in widths.items()}
-    append_parquet(rows.hint("rebalance", *DAY_COLUMNS).withColumns(names), table, DAY_COLUMNS)
+    append_parquet(_by_file(rows, sizes).withColumns(names), table, DAY_COLUMNS)
 
 
 def replace_day(rows: DataFrame, table: str, day: Day) -> None:
@@ -163,7 +166,7 @@ def write_event_partitions(events: DataFrame, table: str) -> DataFrame:
         replace_day(load.rows_of([day]), table, day)
     if load.days.keys() - filled - unfinished:
         present = small_table(spark, filled | unfinished, DAY)
-        append_days(exclude_stored_partitions(load.rows, present, DAY_COLUMNS), table)
+        append_days(exclude_stored_partitions(load.rows, present, DAY_COLUMNS), table, load.days)
 
     skipped = filled - unfinished
     writes = [
@@ -198,6 +201,23 @@ def unstored_rows(load: Load, table: str) -> DataFrame:
     )
 
 
+def _by_file(rows: DataFrame, sizes: Mapping[Day, int]) -> DataFrame:
+    """Shuffle rows so that a small day gets one file and a large day is shared by many tasks.
+
+    Going by bytes instead would leave hundreds of small days, and their files, to a single task.
+    """
+    slots, total = 2 * rows.sparkSession.sparkContext.defaultParallelism, sum(sizes.values())
+    per_file = min(max(total // slots, _LEAST_FILE_ROWS), _MOST_FILE_ROWS)
+    tasks = max(min(len(sizes), slots) + total // per_file, 1)
+    large = [(*day, math.ceil(size / per_file)) for day, size in sizes.items() if size > per_file]
+    if not large:
+        return rows.repartition(tasks, *DAY_COLUMNS)
+    parts = F.broadcast(small_table(rows.sparkSession, large, record(DAY, _parts=LONG)))
+    part = F.pmod(F.xxhash64("event_time", F.spark_partition_id()), "_parts")
+    dealt = rows.join(parts, list(DAY_COLUMNS), "left").withColumn("_part", part)
+    return dealt.repartition(tasks, *DAY_COLUMNS, "_part").select(*rows.columns)
+
+
 def _read_folders(
     spark: SparkSession, table: str, folders: Sequence[str], schema: StructType | None
 ) -> DataFrame:

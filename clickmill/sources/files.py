@@ -6,7 +6,7 @@ Nothing here removes a path that a caller names; only an ``OwnFolder`` can be re
 
 import uuid
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -105,22 +105,20 @@ def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
 
     Earlier content stays readable until then, survives a failure, and is finally set aside.
     """
-    if not exists(spark, f"{folder}/*"):
-        yield folder
-        return
     with OwnFolder(spark, f"{_split(spark, folder)[0]}/_new-{uuid.uuid4().hex}") as fresh:
         yield fresh.path
-    set_aside(spark, folder)
+    if exists(spark, folder):
+        set_aside(spark, folder)
     move(spark, fresh.path, folder)
 
 
 def replacing_output(spark: SparkSession, folder: str) -> AbstractContextManager[str]:
     """``replacing`` for a job's output. Refuses a folder that holds more than earlier output."""
     system, location = _open(spark, folder)
-    foreign = count(spark, f"{folder}/*") - count(spark, f"{folder}/{_WRITER_FILES}")
-    if foreign or system.isFile(location):
+    entries = count(spark, f"{folder}/*")
+    if entries > count(spark, f"{folder}/{_WRITER_FILES}") or system.isFile(location):
         raise FileExistsError(f"{folder} holds something other than earlier output")
-    return replacing(spark, folder)
+    return replacing(spark, folder) if entries else nullcontext(folder)
 
 
 class OwnFolder:

@@ -73,7 +73,7 @@ def stream_hourly_events(
 
     def store(raw: DataFrame) -> None:
         load = Load(usable_events(raw, as_of))
-        append_days(unstored_rows(load, seen), seen)
+        append_days(unstored_rows(load, seen), seen, load.days)
         hour = hour_start(F.col("event_time")).alias("hour_start")
         kind = normalize_event_type(F.col("event_type")).alias("event_type")
         recounted = read_days(spark, seen, load.days).groupBy(hour, kind).count()

@@ -29,7 +29,7 @@ def stream_ingest_events(
 
     def store(raw: DataFrame) -> None:
         load = Load(usable_events(raw, as_of))
-        append_days(unstored_rows(load, table), table)
+        append_days(unstored_rows(load, table), table, load.days)
 
     return start_stream(stream_feed(spark, source, pace.files_per_batch), store, checkpoint, pace)
 
@@ -50,8 +50,8 @@ def stream_event_features(
 
     def store(raw: DataFrame) -> None:
         valid = filter_nonempty_session(filter_event_types(usable_events(raw, as_of)))
-        new = scratch.checkpoint(unstored_rows(Load(interaction_rows(valid)), table))
-        features = encoder.features(new, distinct=False)
-        append_days(features.withColumns(date_parts(F.col("event_time"))), table)
+        load = Load(interaction_rows(valid))
+        features = encoder.features(scratch.checkpoint(unstored_rows(load, table)), distinct=False)
+        append_days(features.withColumns(date_parts(F.col("event_time"))), table, load.days)
 
     return start_stream(stream_feed(spark, source, pace.files_per_batch), store, checkpoint, pace)

@@ -20,6 +20,7 @@ from clickmill.operators.profiles import build_user_profiles, invent_profiles
 from clickmill.operators.ranking import number_rows
 from clickmill.operators.records import parse_records
 from clickmill.queries.tables import feature_run, load
+from clickmill.sources.days import write_event_partitions
 from tests.builders import HEADER, NOW, data_files, events, line, rows
 from tests.catalogue import QUERIES, SQL
 from tests.compare import assert_same_table, run_sql
@@ -169,6 +170,15 @@ def test_a_much_repeated_row_is_listed_by_many_tasks(spark):
     assert sum(sizes) == 300_000 and max(sizes) <= 100_000
 
 
+def test_a_large_day_gets_several_files_and_a_small_day_one(spark, folder):
+    days = spark.range(200_000, numPartitions=8).selectExpr(
+        "timestampadd(DAY, IF(id < 20, id, 20), TIMESTAMP_NTZ '2025-01-01') AS event_time"
+    )
+    write_event_partitions(days, folder)
+    files_per_day = Counter(name.split("/")[2] for name in data_files(folder))
+    assert files_per_day.pop("day=21") > 1 and list(files_per_day.values()) == [1] * 20
+
+
 def test_profiles_are_invented_by_many_tasks(hot_events, folder):
     build_user_profiles(hot_events.selectExpr("product_id AS user_id"), 0, NOW.date()).write.json(
         f"{folder}/users"
