@@ -56,14 +56,14 @@ def fan_out(df: DataFrame, work: Column, per_task: int) -> DataFrame:
     return df.repartition(math.ceil(max(full_tasks, min(full_tasks * 100, cores))))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal a small table out to all cores ahead of costly parsing. A larger one stays as it is.
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal a small table out to all cores ahead of costly work. A larger one stays as it is.
 
     Spark reads a few megabytes in one or two tasks, however much work each byte takes.
     """
     size = estimated_size(df)
     tasks = min(size // _LEAST_TASK_BYTES, df.sparkSession.sparkContext.defaultParallelism)
-    return df.repartition(tasks) if tasks > 1 and size < _SMALL_TABLE_BYTES else df
+    return df.repartition(tasks, *keys) if tasks > 1 and size < _SMALL_TABLE_BYTES else df
 
 
 def expand_rows(df: DataFrame, times: Column, index: str, block: int = 10_000) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmill.operators.frames import spread
 from clickmill.schemas import EVENT_COLUMNS, RAW_EVENTS
 from clickmill.sources import files
 from clickmill.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS
@@ -15,7 +16,7 @@ def is_feed(spark: SparkSession, folder: str) -> bool:
 
 def write_feed(raw: DataFrame, folder: str) -> int:
     """Add raw events to the feed in ``folder``, to replay them. Returns its number of files."""
-    loads = raw.select(*EVENT_COLUMNS, "load_date")
+    loads = spread(raw.select(*EVENT_COLUMNS, "load_date"), "load_date")
     loads.write.mode("append").partitionBy("load_date").options(**WRITE_OPTIONS).csv(folder)
     return files.count(raw.sparkSession, f"{folder}/load_date=*/{files.DATA_FILES}")
 

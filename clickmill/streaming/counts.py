@@ -12,6 +12,7 @@ from clickmill.functions.times import hour_start
 from clickmill.operators.cleaning import usable_events
 from clickmill.operators.profiling import load_quality_counts
 from clickmill.schemas import LONG, TEXT, TIME, record
+from clickmill.session import with_setting
 from clickmill.sources.days import Load, append_days, falls_on, read_days, unstored_rows
 from clickmill.sources.feed import stream_feed
 from clickmill.sources.versions import VersionedTable
@@ -48,7 +49,9 @@ def stream_quality_counts(
     def store(loads: DataFrame) -> None:
         stored.write(loads.repartition(1))
 
-    return start_stream(counts, store, checkpoint, pace, output_mode="complete")
+    # A stream keeps one state store per shuffle partition that its session had when it started.
+    with with_setting(spark, "spark.sql.shuffle.partitions", "2"):
+        return start_stream(counts, store, checkpoint, pace, output_mode="complete")
 
 
 def read_quality_counts(spark: SparkSession, table: str) -> DataFrame:
