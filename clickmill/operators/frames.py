@@ -25,7 +25,8 @@ def union_batches(*batches: DataFrame) -> DataFrame:
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few literal rows, such as a job's summary, as a table that needs no Python worker."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    table = pa.Table.from_pylist(records, to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema).coalesce(1)
 
 
 def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

@@ -19,7 +19,7 @@ def save_encodings(encodings: Encodings, folder: str) -> None:
     """Save fitted encodings as the current version in ``folder``."""
     spark = encodings.shares.sparkSession
     prices = [("price", name, number) for name, number in asdict(encodings.price).items()]
-    fitted = union_batches(encodings.shares, small_table(spark, prices, _FITTED).coalesce(1))
+    fitted = union_batches(encodings.shares, small_table(spark, prices, _FITTED))
     VersionedTable(spark, folder, _FITTED).write(fitted)
 
 

@@ -60,5 +60,5 @@ def write_quality_results(results: DataFrame, folder: str) -> None:
 
 
 def read_quality_results(spark: SparkSession, path: str) -> DataFrame:
-    """Read the quality results that a validation run saved."""
-    return read_json(spark, path, QUALITY_RESULTS, "validation results")
+    """Read saved quality results. In one partition they need no shuffle."""
+    return read_json(spark, path, QUALITY_RESULTS, "validation results").coalesce(1)

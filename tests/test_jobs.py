@@ -12,10 +12,16 @@ from clickmill.plans import end_to_end
 from clickmill.plans.exploration import run_exploration
 from clickmill.plans.features import run_encoding, run_encoding_fit, run_features
 from clickmill.plans.ingestion import IngestCounts, run_ingestion, run_user_profiles
-from clickmill.plans.validation import Validated, run_quality_report, run_quarantine, run_validation
+from clickmill.plans.validation import (
+    Validated,
+    clean_products,
+    run_quality_report,
+    run_quarantine,
+    run_validation,
+)
 from clickmill.queries import validation
 from clickmill.queries.features import RAW_TO_FEATURES_SQL
-from clickmill.queries.tables import path, restore_lake
+from clickmill.queries.tables import load, path, restore_lake
 from clickmill.schemas import EVENTS, PRODUCTS
 from clickmill.sources.csv_files import read_cells, read_csv, read_written_csv
 from clickmill.sources.days import write_event_partitions
@@ -136,6 +142,13 @@ def test_validation_writes_the_three_tables_and_a_rerun_replaces_them(spark, sma
     assert list(summary.value.astype(float)) == list(total.to_pylist()[0].values())[1:]
 
 
+def test_cleaning_products_reports_the_rows_it_removes(spark, awkward_tables, caplog):
+    master = load(spark, awkward_tables, "product_master")
+    with caplog.at_level("INFO", "clickmill"):
+        kept = clean_products(master, ["row_no"])
+    assert f"Removed {master.count() - kept.count()} rows" in caplog.text
+
+
 def test_features_from_csv_need_no_session_and_take_the_last_product_row(
     spark, feature_files, folder
 ):
