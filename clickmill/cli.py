@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from typing import get_args
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickmill.functions.times import utc_now
 from clickmill.plans import (
+    analysis,
     end_to_end,
     exploration,
     features,
@@ -38,11 +40,15 @@ COMMANDS: dict[str, Callable] = {
     "validate": validation.run_validation,
     "report": validation.run_quality_report,
     "quarantine": validation.run_quarantine,
+    "profile-feed": analysis.run_feed_profile,
+    "profile-events": analysis.run_event_profile,
+    "profile-users": analysis.run_snapshot_profile,
     "features": features.run_features,
     "range-features": features.run_range_features,
     "fit-encodings": features.run_encoding_fit,
     "encode": features.run_encoding,
     "explore": exploration.run_exploration,
+    "behaviour": analysis.run_behaviour,
     "repair-day": maintenance.run_day_repair,
     "merge-late": maintenance.run_late_merge,
     "upsert-products": maintenance.run_product_upsert,
@@ -106,7 +112,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, job in COMMANDS.items():
-        description = inspect.getdoc(job).replace("``", "")
+        description = re.sub(r"``(\w+)``", lambda found: _flag(found[1]), inspect.getdoc(job))
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
@@ -133,12 +139,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if isinstance(outcome, StreamingQuery):
         outcome.awaitTermination()
     elif isinstance(outcome, DataFrame):
-        outcome.show(100, truncate=40)
+        # Summaries are narrow and short. Of a wide table of data, a glimpse is enough.
+        outcome.show(100 if len(outcome.columns) <= 6 else 5, truncate=40)
     else:
         print(outcome)
     return 0
 
 
+def _flag(parameter: str) -> str:
+    return "--" + parameter.replace("_", "-")
+
+
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     now = utc_now()
     defaults = {"as_of": now, "today": now.date(), "snapshot_date": now.date(), "seed": 0}
@@ -153,7 +164,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             continue
         optional = parameter.default is not parameter.empty
         command.add_argument(
-            f"--{name.replace('_', '-')}",
+            _flag(name),
             required=not optional and name not in defaults,
             default=parameter.default if optional else defaults.get(name),
             **OPTIONS[name],

@@ -77,11 +77,14 @@ def _count_directly(members: DataFrame) -> DataFrame:
 
 def _add_long_sessions(counts: DataFrame, members: DataFrame, k: int, block: int) -> DataFrame:
     """Complete the ``counts`` of short sessions, for every pair that can rank."""
-    floors = _best(counts, "product_id", k).filter(F.col("rank") == k)
+    best_in_short = checkpoint(_best(counts, "product_id", k))
+    floors = best_in_short.filter(F.col("rank") == k)
     # 128 bits that depend on the set of sessions but not on their order.
     digest = [F.hex(F.bit_xor(F.xxhash64("session", F.lit(half)))) for half in range(2)]
     products = members.groupBy("product_id").agg(
-        F.concat_ws(":", *digest).alias("cohort"), F.sum("size").alias("total_size")
+        F.concat_ws(":", *digest).alias("cohort"),
+        F.count("*").alias("sessions"),
+        F.sum("size").alias("total_size"),
     )
     products = lookup(products, floors.selectExpr("product_id", "shared AS floor"), "product_id")
     products = checkpoint(products.fillna({"floor": 0}))
@@ -94,11 +97,14 @@ def _add_long_sessions(counts: DataFrame, members: DataFrame, k: int, block: int
 
     own = products.select("product_id", "cohort")
     other = own.toDF("related_id", "partner")
-    counts = lookup(lookup(counts, own, "product_id"), other, "related_id")
-    wanted = counts.select("cohort", "partner").dropna()
-    overlaps = checkpoint(_cohort_overlaps(visits, wanted, k, block))
+    # A count can only grow if both products are in long sessions, and by no more than these.
+    within_reach = join_on(counts, products, ["product_id"], "inner").filter(
+        "shared + sessions >= floor"
+    )
+    growing = checkpoint(join_on(within_reach, other, ["related_id"], "inner"))
+    overlaps = checkpoint(_cohort_overlaps(visits, growing.select("cohort", "partner"), k, block))
 
-    met_in_short = lookup(counts, overlaps, "cohort", "partner").selectExpr(
+    met_in_both = lookup(growing, overlaps, "cohort", "partner").selectExpr(
         *_PAIR, "shared + coalesce(overlap, 0) AS shared"
     )
     # One more than k, since a product finds itself among its cohort's best.
@@ -106,7 +112,8 @@ def _add_long_sessions(counts: DataFrame, members: DataFrame, k: int, block: int
     offers = join_on(overlaps.withColumnRenamed("overlap", "shared"), leaders, ["partner"], "inner")
     met_in_long = join_on(own, _best(offers, "cohort", k + 1), ["cohort"], "inner")
     return (
-        met_in_short.union(met_in_long.filter("product_id <> related_id").select(*_PAIR, "shared"))
+        union_batches(best_in_short, met_in_both, met_in_long)
+        .filter("product_id <> related_id")
         .groupBy(*_PAIR)
         .agg(F.max("shared").alias("shared"))
     )

@@ -1,12 +1,14 @@
 """Writing a job's tables in the format that its caller chose."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.operators.metering import Meter
+from clickmill.session import concurrently
 from clickmill.sources.csv_files import write_csv
 from clickmill.sources.parquet_files import write_parquet
 
@@ -24,6 +26,14 @@ def write_table(
     {"text": write_text, "parquet": write_parquet}[file_format](df, folder)
 
 
+def write_tables(tables: Mapping[str, DataFrame], root: str, file_format: Format) -> list[str]:
+    """Write each table into the folder of its name below ``root``, and return those folders."""
+    folders = {f"{root}/{name}": df for name, df in tables.items()}
+    writes = [partial(write_table, df, folder, file_format) for folder, df in folders.items()]
+    concurrently(next(iter(tables.values())).sparkSession, *writes)
+    return list(folders)
+
+
 def write_and_count(
     df: DataFrame,
     folder: str,

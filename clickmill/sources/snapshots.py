@@ -51,6 +51,12 @@ def read_snapshot(spark: SparkSession, table: str, snapshot_date: date) -> DataF
     return spark.read.schema(USERS).parquet(folder)
 
 
+def read_snapshots(spark: SparkSession, table: str) -> DataFrame:
+    """The profiles of all dates, with their ``snapshot_date``."""
+    files.require_input(spark, table, "user snapshot")
+    return spark.read.schema(record(USERS, snapshot_date=DateType())).parquet(table)
+
+
 def read_latest_snapshot(
     spark: SparkSession, table: str, schema: StructType | None = USERS
 ) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 
 from clickmill import cli
 from clickmill.operators.features import FeatureCounts
-from clickmill.plans import end_to_end
+from clickmill.plans import analysis, end_to_end
 from clickmill.plans.exploration import run_exploration
 from clickmill.plans.features import run_encoding, run_encoding_fit, run_features
 from clickmill.plans.ingestion import IngestCounts, run_ingestion, run_user_profiles
@@ -21,14 +21,16 @@ from clickmill.plans.validation import (
 )
 from clickmill.queries import validation
 from clickmill.queries.features import RAW_TO_FEATURES_SQL
-from clickmill.queries.tables import load, path, restore_lake
+from clickmill.queries.tables import feature_inputs, load, path, restore_lake
 from clickmill.schemas import EVENTS, PRODUCTS
 from clickmill.sources.csv_files import read_cells, read_csv, read_written_csv
 from clickmill.sources.days import write_event_partitions
+from clickmill.sources.feed import write_feed
 from clickmill.sources.inputs import read_features
 from clickmill.sources.lake import Lake
 from clickmill.sources.snapshots import write_snapshot
 from tests.builders import HEADER, NOW, data_files, events, line, rows, users, values, write_file
+from tests.catalogue import SQL
 from tests.compare import assert_same_table, run_sql
 from tests.faults import stopped_at
 
@@ -184,6 +186,34 @@ def test_exploration_writes_a_table_per_chart(spark, feature_files, folder):
     assert "price: min 10.0000, max 30.0000, mean 15.0000" in str(written)
 
 
+def test_the_analysis_jobs_write_what_the_single_analyses_give(spark, awkward_tables, folder):
+    lake = restore_lake(spark, awkward_tables, "stored_events", "user_snapshots").root
+    write_feed(load(spark, awkward_tables, "raw_events"), f"{folder}/raw")
+    run_features(spark, *feature_inputs(awkward_tables), f"{folder}/features")
+    written = [
+        *analysis.run_feed_profile(spark, f"{folder}/raw", f"{folder}/feed", NOW, "parquet"),
+        *analysis.run_event_profile(spark, lake, f"{folder}/events", NOW, file_format="parquet"),
+        *analysis.run_snapshot_profile(spark, lake, f"{folder}/users", NOW, "parquet"),
+        *analysis.run_behaviour(spark, f"{folder}/features", f"{folder}/behaviour", "parquet"),
+    ]
+    assert all(data_files(table) for table in written)
+    for table, query in {
+        "feed/cell_types": "profile_cell_types",
+        "feed/drop_reasons": "ingest_drop_reasons",
+        "feed/lateness": "event_lateness",
+        "events/daily_quality": "daily_quality_metrics",
+        "events/duplicates": "duplicate_events",
+        "users/changes": "snapshot_changes",
+        "users/without_profile": "users_without_profile",
+        "users/demographics": "activity_by_demographic",
+        "behaviour/users": "user_features",
+        "behaviour/interactions": "user_product_interactions",
+        "behaviour/funnel": "intent_funnel",
+    }.items():
+        expected = run_sql(awkward_tables, SQL[query])
+        assert_same_table(spark.read.parquet(f"{folder}/{table}"), expected)
+
+
 def test_a_run_of_all_stages_resumes_after_each_stop(spark, awkward_tables, folder):
     def run(seed: int = 1):
         source = path(awkward_tables, "raw_events")
