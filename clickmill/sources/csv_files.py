@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType
 
 from clickmill.functions.nested import finite_leaf, rewrite_leaves
+from clickmill.operators.frames import estimated_size
 from clickmill.operators.parsing import conform
 from clickmill.sources import files
 
@@ -32,6 +33,8 @@ READ_OPTIONS = {
 # A Unicode non-character. As the null marker, it keeps "" apart from a cell without text.
 _NO_TEXT = chr(0xFFFF)
 
+LARGE_FILE_BYTES = 512 * 2**20
+
 
 def write_csv(df: DataFrame, folder: str) -> None:
     """Replace the earlier output in ``folder`` with ``df``.
@@ -49,7 +52,7 @@ def write_csv(df: DataFrame, folder: str) -> None:
 def read_cells(spark: SparkSession, path: str) -> DataFrame:
     """The cells of CSV files that share one header, as text columns named by it."""
     files.require_input(spark, path, "CSV files")
-    return spark.read.options(**READ_OPTIONS).csv(path)
+    return spark.read.options(**READ_OPTIONS).csv(path, multiLine=not _should_split(spark, path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -75,3 +78,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         position.alias("line_no"),
         F.col("value").alias("line"),
     )
+
+
+def _should_split(spark: SparkSession, path: str) -> bool:
+    """Whether a file is too large for one task, and no cell holds a line break to prevent it."""
+    lines = spark.read.text(path)
+    if estimated_size(lines) <= LARGE_FILE_BYTES:
+        return False
+    sizes = spark.read.format("binaryFile").load(path).select("length")
+    if sizes.filter(F.col("length") > LARGE_FILE_BYTES).isEmpty():
+        return False
+    # A line that ends inside a quoted cell has an odd number of quotes.
+    return lines.filter(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()

@@ -15,6 +15,7 @@ from clickmill import scratch
 from clickmill.operators.records import parse_records
 from clickmill.queries.tables import load
 from clickmill.schemas import EVENTS, USERS
+from clickmill.sources import csv_files
 from clickmill.sources.csv_files import read_csv, read_lines, read_written_csv, write_csv
 from clickmill.sources.feed import read_feed, write_feed
 from clickmill.sources.json_files import read_users_json, write_users_json
@@ -61,6 +62,19 @@ def test_a_file_with_another_header_fails_instead_of_being_misread(spark, folder
         read_csv(spark, folder, EVENTS).collect()
 
 
+@pytest.mark.parametrize("brand, split", [('"A ""B"", C"', True), ('"two\nlines"', False)])
+def test_a_large_csv_is_split_unless_cells_hold_line_breaks(
+    spark, configure, monkeypatch, folder, brand, split
+):
+    configure({"spark.sql.files.maxPartitionBytes": 2000})
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 5000)
+    write_file(f"{folder}/a.csv", HEADER, *[line(user_id=n, brand=brand) for n in range(300)])
+    read = read_csv(spark, folder, EVENTS)
+    assert (read.rdd.getNumPartitions() > 1) == split
+    unquoted = brand[1:-1].replace('""', '"')
+    assert rows(read, "user_id", "brand") == [(n, unquoted) for n in range(300)]
+
+
 def test_nested_columns_survive_csv_as_json(spark, folder):
     people = users(spark, {"id": 1, "company": {"address": {"city": 'A "B", C'}}, "hair": {}})
     write_csv(people, folder)
