@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from clickmill.operators.behaviour import attributed_events
 from clickmill.operators.cleaning import filter_nonempty_session
-from clickmill.operators.frames import union_batches
-from clickmill.operators.joins import absent_from, join_on, lookup
+from clickmill.operators.frames import tasks_for, union_batches
+from clickmill.operators.joins import Dimension, absent_from, join_on, lookup
 from clickmill.operators.ranking import top_per_group
 from clickmill.scratch import checkpoint
 
@@ -27,6 +27,8 @@ _PAIR = ("product_id", "related_id")
 # The number of a cohort's longest sessions that may be skipped. The others are searched in full.
 _SKIPPABLE = 16
 
+_PARTNERS_PER_TASK = 20_000_000
+
 
 def related_products(events: DataFrame, k: int = 10, short_session: int = 200) -> DataFrame:
     """Per product, the ``k`` others that share the most sessions with it; ties to the smaller id.
@@ -78,21 +80,8 @@ def _count_directly(members: DataFrame) -> DataFrame:
 def _add_long_sessions(counts: DataFrame, members: DataFrame, k: int, block: int) -> DataFrame:
     """Complete the ``counts`` of short sessions, for every pair that can rank."""
     best_in_short = checkpoint(_best(counts, "product_id", k))
-    floors = best_in_short.filter(F.col("rank") == k)
-    # 128 bits that depend on the set of sessions but not on their order.
-    digest = [F.hex(F.bit_xor(F.xxhash64("session", F.lit(half)))) for half in range(2)]
-    products = members.groupBy("product_id").agg(
-        F.concat_ws(":", *digest).alias("cohort"),
-        F.count("*").alias("sessions"),
-        F.sum("size").alias("total_size"),
-    )
-    products = lookup(products, floors.selectExpr("product_id", "shared AS floor"), "product_id")
-    products = checkpoint(products.fillna({"floor": 0}))
-
-    # A cohort's least product stands in for it.
-    cohorts = products.groupBy("cohort", "total_size").agg(
-        F.min("product_id").alias("product_id"), F.min("floor").alias("floor")
-    )
+    floors = best_in_short.filter(F.col("rank") == k).selectExpr("product_id", "shared AS floor")
+    products, cohorts = _form_cohorts(members, floors)
     visits = checkpoint(join_on(members, cohorts, ["product_id"], "inner"))
 
     own = products.select("product_id", "cohort")
@@ -119,26 +108,38 @@ def _add_long_sessions(counts: DataFrame, members: DataFrame, k: int, block: int
     )
 
 
+def _form_cohorts(members: DataFrame, floors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The products of long sessions with their ``cohort``, and each cohort's least product."""
+    # 128 bits that depend on the set of sessions but not on their order.
+    halves = [F.hex(F.bit_xor(F.xxhash64("session", F.lit(half)))) for half in range(2)]
+    products = members.groupBy("product_id").agg(
+        F.concat_ws(":", *halves).alias("digest"),
+        F.count("*").alias("sessions"),
+        F.sum("size").alias("total_size"),
+    )
+    products = checkpoint(lookup(products, floors, "product_id").fillna({"floor": 0}))
+    cohorts = checkpoint(
+        products.groupBy("digest", "total_size")
+        .agg(F.min("product_id").alias("product_id"), F.min("floor").alias("floor"))
+        .withColumn("cohort", F.monotonically_increasing_id())
+    )
+    products = lookup(products, cohorts.select("digest", "cohort"), "digest")
+    return checkpoint(products.drop("digest")), cohorts.drop("digest")
+
+
 def _cohort_overlaps(visits: DataFrame, wanted: DataFrame, k: int, block: int) -> DataFrame:
     """The long sessions in common, for the ``wanted`` pairs of cohorts and all that could rank."""
     skipped = checkpoint(_sessions_to_skip(visits, k))
     present = visits.selectExpr("session", "size", "product_id", "cohort AS partner")
-
-    # A session is searched in blocks, so that its work spreads over many tasks.
-    blocks = F.ceil(F.col("size") / block)
-    searched = absent_from(visits, skipped, "cohort", "session").select(
-        "cohort", "session", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
-    )
-    dealt = present.select("session", "partner", F.pmod(F.hash("partner"), blocks).alias("block"))
-    found = join_on(searched, dealt, ["session", "block"], "inner").withColumn("hit", F.lit(1))
-
+    found = _search(absent_from(visits, skipped, "cohort", "session"), present, block)
     least = top_per_group(present, ["session"], ["product_id"], k + 1).select("session", "partner")
     tied = join_on(skipped.filter("rank = 1"), least, ["session"], "inner")
-    pairs = checkpoint(
-        union_batches(found, tied, wanted)
+    candidates = (
+        union_batches(found, tied, wanted.withColumn("wanted", F.lit(True)))
         .groupBy("cohort", "partner")
-        .agg(F.count("hit").alias("overlap"))
+        .agg(F.count("hit").alias("overlap"), F.max("wanted").alias("wanted"))
     )
+    pairs = _contenders(checkpoint(candidates), skipped, k)
 
     questions = join_on(pairs, skipped, ["cohort"], "inner")
     confirmed = join_on(questions, present, ["session", "partner"], "left_semi")
@@ -150,6 +151,32 @@ def _cohort_overlaps(visits: DataFrame, wanted: DataFrame, k: int, block: int) -
     )
 
 
+def _search(visits: DataFrame, present: DataFrame, block: int) -> DataFrame:
+    """One ``hit`` for each partner that is present in the session of one of ``visits``.
+
+    A session is searched in blocks of partners, so that its work spreads over many tasks.
+    """
+    keys, blocks = ["session", "block"], F.ceil(F.col("size") / block)
+    tasks = tasks_for(visits, F.col("size"), _PARTNERS_PER_TASK)
+    askers = visits.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    partners = present.withColumn("block", F.pmod(F.hash("partner"), blocks))
+    left, right = (side.repartition(tasks, *keys) for side in (askers, partners))
+    return left.join(right.hint("merge"), keys).select("cohort", "partner", F.lit(1).alias("hit"))
+
+
+def _contenders(candidates: DataFrame, skipped: DataFrame, k: int) -> DataFrame:
+    """The pairs that are wanted, or that the skipped sessions could still lift among the best."""
+    best = top_per_group(candidates, ["cohort"], [F.desc("overlap")], k + 1)
+    bars = lookup(best.filter(F.col("rank") == k + 1), skipped.groupBy("cohort").count(), "cohort")
+    needed = bars.selectExpr("cohort", "overlap - coalesce(count, 0) AS needed")
+    return checkpoint(
+        Dimension.measured(needed, "cohort")
+        .add_to(candidates)
+        .filter("wanted OR overlap >= coalesce(needed, 0)")
+        .select("cohort", "partner", "overlap")
+    )
+
+
 def _sessions_to_skip(visits: DataFrame, k: int) -> DataFrame:
     """Per cohort, as many of its longest sessions as its floor allows and as save work.
 

@@ -45,16 +45,21 @@ def estimated_size(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fan_out(df: DataFrame, work: Column, per_task: int) -> DataFrame:
-    """Deal out rows that are about to grow, so that no task gets more ``work`` than ``per_task``.
+def tasks_for(df: DataFrame, work: Column, per_task: int) -> int:
+    """How many tasks the ``work`` of all rows needs, at about ``per_task`` each.
 
-    Left to itself, Spark sizes tasks by the bytes they read and would give a few tasks all of it.
+    Left to itself, Spark sizes tasks by the bytes they read, which says nothing about rows that are
+    about to grow. While cores would idle, a task may be as small as a hundredth of a full one.
     """
-    df = checkpoint(df)
     full_tasks = (df.agg(F.sum(work)).first()[0] or 1) / per_task
-    # While cores would idle, a task may be as small as a hundredth of a full one.
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(math.ceil(max(full_tasks, min(full_tasks * 100, cores))))
+    return math.ceil(max(full_tasks, min(full_tasks * 100, cores)))
+
+
+def fan_out(df: DataFrame, work: Column, per_task: int) -> DataFrame:
+    """Deal rows out evenly to as many tasks as their ``work`` needs."""
+    df = checkpoint(df)
+    return df.repartition(tasks_for(df, work, per_task))
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
