@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from clickmill.functions.aggregates import row_weight, total
 from clickmill.functions.quoting import sql_name
 from clickmill.operators.frames import estimated_size
-from clickmill.schemas import TEXT
 from clickmill.scratch import checkpoint
 
 # The setting that limits the bytes of a broadcast table, and its default.
@@ -49,7 +48,7 @@ def absent_from(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
 
 def size_in_memory(df: DataFrame) -> Column:
     """An aggregate: about how many bytes the flat table ``df`` takes as a hash table."""
-    texts = [sql_name(field.name) for field in df.schema if field.dataType == TEXT]
+    texts = [sql_name(name) for name, kind in df.dtypes if kind in ("string", "binary")]
     parts = [str(32 + 12 * len(df.columns)), *[f"nvl(octet_length({name}), 0)" for name in texts]]
     return F.expr(f"nvl(sum({' + '.join(parts)}), 0)")
 
