@@ -5,8 +5,8 @@ toxic texts, the loss on harmless ones can still be estimated: it is the loss on
 less what their toxic part accounts for. A model can overfit by driving that estimate below zero, so
 it is held at zero (Kiryo, Niu, du Plessis and Sugiyama, 2017).
 
-The model is linear in the presence of words and word stems. No weight is negative, so padding an
-insult with harmless text doesn't hide it.
+The model is linear in the rates of words and of their beginnings, which cover inflected forms. No
+weight is negative, so no word can make up for an insult.
 """
 
 import math
@@ -21,11 +21,15 @@ from pyspark.sql import functions as F
 
 from clickmill.llm import arrays
 from clickmill.llm.frames import unwrap, wrap
-from clickmill.llm.texts import ALPHANUMERIC, Texts, Words, hash_substrings, in_pieces
+from clickmill.llm.texts import ALPHANUMERIC, Texts, Words, in_pieces, octets
 from clickmill.operators.frames import with_columns_once
 from clickmill.scratch import checkpoint
 
-_STEM_BYTES = 5
+_STEM_BYTES = (4, 5, 6, 7, 8)
+
+# A rate is the occurrences in 200 words, up to 3. Every text counts as 100 words longer than it is,
+# so that a single word doesn't decide about a very short one.
+_PER_WORDS, _GREATEST_RATE, _ADDED_WORDS = 200, 3, 100
 
 
 @dataclass(frozen=True)
@@ -40,9 +44,9 @@ class Training:
     max_toxic: int = 10_000
     max_unlabelled: int = 40_000
     max_features: int = 512
-    sparsity: float = 0.3
+    sparsity: float = 0.1
     steps: int = 400
-    learning_rate: float = 0.2
+    learning_rate: float = 0.3
     seed: int = 0
 
 
@@ -59,8 +63,8 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def score(texts: pa.Array) -> pa.Array:
-            offsets, found = arrays.unpack_lists(_present(texts, self.features))
-            evidence = np.bincount(arrays.owners(offsets), self.weights[found], len(texts))
+            rows, found, rates = _entries(_known_rates(texts, self.features))
+            evidence = np.bincount(rows, self.weights[found] * rates, len(texts))
             return pa.array(_sigmoid(evidence + self.bias))
 
         return score(text.cast("string"))
@@ -93,11 +97,11 @@ def train_toxicity(
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), math.log(prior / (1 - prior)))
     features = _telling_features(sample, n_toxic, n_unlabelled, prior, training.max_features)
 
-    @F.arrow_udf("array<int>")
-    def present(texts: pa.Array) -> pa.Array:
-        return _present(texts, features)
+    @F.arrow_udf("array<struct<feature: bigint, rate: double>>")
+    def rates(texts: pa.Array) -> pa.Array:
+        return _known_rates(texts, features)
 
-    examples = sample.select("doc_id", "toxic", "unlabelled", present("text").alias("found"))
+    examples = sample.select("doc_id", "toxic", "unlabelled", rates("text").alias("rates"))
     weights = _minimise_risk(examples.toArrow().sort_by("doc_id"), len(features), prior, training)
     used = weights[:-1] > 0
     return ToxicityModel(features[used], weights[:-1][used], float(weights[-1]))
@@ -122,39 +126,54 @@ def _draw(docs: DataFrame, toxic_ids: DataFrame, training: Training) -> DataFram
     )
 
 
-def _features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The text's number and the hash of each word, and of the stem of each longer word."""
+def _rates(texts: Texts, known: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """The hashed features, all or the ``known`` ones, and their rates as (text, feature, rate)."""
     words = Words(texts, ALPHANUMERIC)
-    rows = arrays.owners(words.offsets)
-    longer = np.flatnonzero(words.ends - words.starts > _STEM_BYTES)
-    stems = ~hash_substrings(words.data, words.starts[longer], np.full(len(longer), _STEM_BYTES))
-    return np.append(rows, rows[longer]), np.append(words.hashes(), stems).view(np.int64)
-
-
-def _present(texts: pa.Array, features: np.ndarray) -> pa.ListArray:
-    """For each text, the positions of the ``features`` that it has."""
+    owners, beginnings = arrays.owners(words.offsets), octets(words.data)[words.starts]
+    rows, hashes = [owners], [words.hashes()]
+    for size in _STEM_BYTES:
+        longer = np.flatnonzero(words.ends - words.starts > size)
+        rows.append(owners[longer])
+        hashes.append(~arrays.mix(beginnings[longer] << np.uint64(64 - 8 * size)))
+    rows, hashes = np.concatenate(rows), np.concatenate(hashes).view(np.int64)
+
+    features = arrays.distinct(hashes) if known is None else known
+    found = pc.index_in(hashes, pa.array(features)).fill_null(-1).to_numpy()
+    pairs, counts = np.unique(rows[found >= 0] << 32 | found[found >= 0], return_counts=True)
+    rows, found = np.divmod(pairs, 2**32)
+    rates = counts * _PER_WORDS / (np.diff(words.offsets)[rows] + _ADDED_WORDS)
+    return features, rows, found, np.minimum(rates, _GREATEST_RATE)
+
+
+def _known_rates(texts: pa.Array, features: np.ndarray) -> pa.ListArray:
+    """For each text, the position and rate of each of the ``features`` that it has."""
     lists = []
     for piece in in_pieces(texts):
-        rows, hashes = _features(piece)
-        found = pc.index_in(hashes, pa.array(features)).fill_null(-1).to_numpy()
-        rows, found = np.divmod(arrays.distinct(rows[found >= 0] << 32 | found[found >= 0]), 2**32)
-        lists.append(arrays.lists_by_row(rows, found.astype(np.int32), piece.count))
+        _, rows, found, rates = _rates(piece, features)
+        entries = pa.record_batch({"feature": found, "rate": rates}).to_struct_array()
+        lists.append(arrays.lists_by_row(rows, entries, piece.count))
     return pa.concat_arrays(lists)
 
 
-def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and unlabelled texts of a piece each feature occurs."""
+def _entries(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``_known_rates`` as the rows, columns and values of a sparse matrix."""
+    found, rates = (field.to_numpy() for field in lists.flatten().flatten())
+    return np.repeat(np.arange(len(lists)), lists.value_lengths()), found, rates
+
+
+def _sum_rates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each feature's rates, summed over the toxic and over the unlabelled texts of a piece."""
     for batch in batches:
         for piece in in_pieces(batch["text"], 4 * 2**20):
-            rows, hashes = _features(piece)
-            encoded = pa.array(hashes).dictionary_encode()
-            rows, found = np.divmod(arrays.distinct(rows << 32 | encoded.indices.to_numpy()), 2**32)
-            counts = {
-                kind: np.bincount(found, batch[kind].to_numpy(zero_copy_only=False)[rows])
+            features, rows, found, rates = _rates(piece)
+            # Multiples of a power of two add up to the same sum in any order.
+            rates = np.round(rates * 1024) / 1024
+            sums = {
+                kind: np.bincount(found, rates * batch[kind].to_numpy(zero_copy_only=False)[rows])
                 for kind in ("toxic", "unlabelled")
             }
-            if len(found):
-                yield pa.record_batch({"feature": encoded.dictionary, **counts})
+            if len(features):
+                yield pa.record_batch({"feature": features, **sums})
             batch = batch[piece.count :]
 
 
@@ -162,7 +181,7 @@ def _telling_features(
     sample: DataFrame, n_toxic: int, n_unlabelled: int, prior: float, count: int
 ) -> np.ndarray:
     """The features whose texts are most surely toxic more often than others."""
-    partial = sample.mapInArrow(_count_features, "feature bigint, toxic double, unlabelled double")
+    partial = sample.mapInArrow(_sum_rates, "feature bigint, toxic double, unlabelled double")
     counts = partial.groupBy("feature").sum("toxic", "unlabelled").toDF("feature", "toxic", "other")
     toxic, other = F.col("toxic"), F.col("other")
     toxic_share = prior * (toxic / n_toxic) / ((other + 1) / n_unlabelled)
@@ -178,9 +197,8 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def _minimise_risk(examples: pa.Table, width: int, prior: float, training: Training) -> np.ndarray:
-    """Weights, with the bias last, that minimise the non-negative logistic risk, found by Adam."""
-    offsets, found = arrays.unpack_lists(examples["found"].combine_chunks())
-    rows = arrays.owners(offsets)
+    """Weights, with the bias last, that minimise the non-negative sigmoid risk, found by Adam."""
+    rows, found, rates = _entries(examples["rates"].combine_chunks())
     toxic, unlabelled = examples["toxic"].to_numpy(), examples["unlabelled"].to_numpy()
     as_toxic = prior * toxic / toxic.sum()
     as_harmless = unlabelled / unlabelled.sum() - as_toxic
@@ -189,13 +207,11 @@ def _minimise_risk(examples: pa.Table, width: int, prior: float, training: Train
     weights = np.append(np.zeros(width), math.log(prior / (1 - prior)))
     mean, square = np.zeros(width + 1), np.zeros(width + 1)
     for step in range(1, training.steps + 1):
-        margins = np.bincount(rows, weights[found], len(toxic)) + weights[-1]
-        scores = _sigmoid(margins)
-        if as_harmless @ np.logaddexp(0, margins) >= 0:
-            slopes = as_toxic * (scores - 1) + as_harmless * scores
-        else:
-            slopes = -as_harmless * scores
-        gradient = np.append(np.bincount(found, slopes[rows], width) + penalty, slopes.sum())
+        scores = _sigmoid(np.bincount(rows, weights[found] * rates, len(toxic)) + weights[-1])
+        # The risk is as_toxic @ (1 - scores) + max(0, as_harmless @ scores).
+        counts_harmless = as_harmless @ scores >= 0
+        slopes = (counts_harmless * as_harmless - as_toxic) * scores * (1 - scores)
+        gradient = np.append(np.bincount(found, slopes[rows] * rates, width) + penalty, slopes.sum())
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         change = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-12)
         weights -= training.learning_rate * (1 - (step - 1) / training.steps) * change
