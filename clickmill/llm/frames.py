@@ -23,7 +23,9 @@ def unwrap(wrapped: DataFrame, **columns: Column) -> DataFrame:
     """Undo ``wrap`` and add ``columns``, which replace any of the same names."""
     names = [name for name in wrapped.schema["_row"].dataType.names if name.lower() not in columns]
     own = [F.col("_row")[name].alias(name) for name in names]
-    return wrapped.select(*own, *[column.alias(name) for name, column in columns.items()])
+    added = [column.alias(name) for name, column in columns.items()]
+    # In one step, Spark would let a restored name hide the column that an expression means.
+    return wrapped.select("_row", *added).select(*own, *columns)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
