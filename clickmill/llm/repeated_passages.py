@@ -43,9 +43,9 @@ _SHARED = "pack bigint, anchors array<bigint>, parts array<int>"
 _PASSAGES = "anchor bigint, parts int, pack bigint, doc_id bigint, start int, data binary"
 _RESULT = f"doc_id bigint, n_bytes bigint, n_removed bigint, spans {SPANS}, kept binary"
 
-# Either ``_MARK`` records for the pack ``key``, or one of the sorted runs that are merged under it.
+# Either ``_MARK`` records, or one of the sorted runs that are merged under ``key``.
 _FINDINGS = "is_run boolean, key bigint, records binary"
-_MARK = np.dtype([("start", "<i4"), ("end", "<i4")])
+_MARK = np.dtype([("pack", "<i8"), ("start", "<i4"), ("end", "<i4")])
 _PLACE = [("doc_id", "<i8"), ("pack", "<i8"), ("start", "<i4")]
 
 
@@ -125,8 +125,12 @@ def _findings(is_run: bool, keys: np.ndarray, records: np.ndarray) -> pa.RecordB
     )
 
 
-def _marks(packs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
-    return _findings(False, packs, np.rec.fromarrays([starts, ends], _MARK))
+def _marks(packs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return np.rec.fromarrays([packs, starts, ends], _MARK)
+
+
+def _read_marks(findings: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(findings["records"].to_pylist()), _MARK)
 
 
 class _Steps:
@@ -217,7 +221,8 @@ class _Steps:
 
         later, at = rows[~is_earliest], steps[~is_earliest]
         later, begins, ends = arrays.merge_spans_by_row(later, at, at + self.window)
-        yield _marks(pack[later], start[later] + begins, start[later] + ends)
+        marks = _marks(pack[later], start[later] + begins, start[later] + ends)
+        yield _findings(False, np.full(len(marks), doc_id[0] ^ anchor[0]), marks)
 
         undecided = is_earliest & (parts[rows] > 1)
         if undecided.any():
@@ -230,15 +235,17 @@ class _Steps:
             yield _findings(True, keys, np.rec.fromarrays(columns, self.run_record))
 
     def merge_runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pass the marks on, which come first, and turn the runs of each key into more marks."""
+        """Key the marks, which come first, by pack. Then merge each key's runs into more marks."""
         for batch in batches:
             is_run = batch["is_run"].to_numpy(zero_copy_only=False)
-            yield batch.filter(~is_run)
+            marks = _read_marks(batch.filter(~is_run))
+            yield _findings(False, marks["pack"], marks)
             if is_run.any():
                 runs = self._runs(batch.filter(is_run), batches)
                 for _, keyed in groupby(runs, itemgetter(0)):
                     for later in _merge_all(run for _, run in keyed):
-                        yield _marks(later["pack"], later["start"], later["start"] + self.window)
+                        marks = _marks(later["pack"], later["start"], later["start"] + self.window)
+                        yield _findings(False, marks["pack"], marks)
 
     def _runs(
         self, batch: pa.RecordBatch | None, rest: Iterator[pa.RecordBatch]
@@ -295,7 +302,7 @@ def _merge(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 def _apply_marks(pack: pa.Table, findings: pa.Table) -> pa.Table:
     """The result for the documents of one pack."""
     ids, texts = _unpack(pack)
-    marks = np.frombuffer(b"".join(findings["records"].to_pylist()), _MARK)
+    marks = _read_marks(findings)
     rows = np.searchsorted(texts.offsets, marks["start"], "right") - 1
     rows, starts, ends = arrays.merge_spans_by_row(rows, marks["start"], marks["end"])
     bounds = np.column_stack([starts, ends]).ravel()
