@@ -1,6 +1,7 @@
 """Turns texts into token ids with a tokenizer of the ``tokenizers`` library."""
 
 import json
+import os
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -10,13 +11,14 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from clickmill.llm import arrays
 from clickmill.llm.texts import Texts, in_pieces
 
 # The text within which a word is encoded only once, and the text handed to the tokenizer at a time.
-_MEMO_BYTES = 12 * 2**20
-_CALL_BYTES = 2**16
+_MEMO_BYTES = 24 * 2**20
+_CALL_BYTES = 2**12
 
 
 def token_ids(spark: SparkSession, text: Column, tokenizer_file: str, end_id: int) -> Column:
@@ -25,36 +27,45 @@ def token_ids(spark: SparkSession, text: Column, tokenizer_file: str, end_id: in
     ``tokenizer_file`` is read where the application runs, and broadcast.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    by_word = _encodes_words_apart(json.loads(definition))
-    shared = spark.sparkContext.broadcast(definition)
+    shared = spark.sparkContext.broadcast((definition, _token_sizes(json.loads(definition))))
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = Tokenizer.from_str(shared.value)
+        # Spark gives each core a task already. More threads would only take more memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        tokenizer, sizes = Tokenizer.from_str(shared.value[0]), shared.value[1]
         tokenizer.no_truncation()
         tokenizer.no_padding()
         for batch in batches:
-            pieces = in_pieces(batch, _MEMO_BYTES)
-            yield pa.concat_arrays([_encode(tokenizer, texts, by_word, end_id) for texts in pieces])
+            if sizes is None:
+                lists = [_encode_each(tokenizer, batch.fill_null(""))]
+            else:
+                pieces = in_pieces(batch, _MEMO_BYTES)
+                lists = (some for texts in pieces for some in _by_word(tokenizer, sizes, texts))
+            yield pa.concat_arrays([_ended(some, end_id) for some in lists])
 
     return encode(F.make_valid_utf8(text.cast("string")))
 
 
-def _encodes_words_apart(definition: dict) -> bool:
-    """Whether this is a plain byte-level tokenizer, whose tokens never span a ``_word_cuts`` cut."""
-    splitter = definition["pre_tokenizer"] or {}
-    return (
-        splitter.get("type") == "ByteLevel"
+def _token_sizes(definition: dict) -> np.ndarray | None:
+    """The bytes of each token, if this is plain byte-level BPE, for which ``_word_cuts`` holds."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    added = definition["added_tokens"]
+    is_plain = (
+        (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition["normalizer"]
-        and not definition["model"].get("dropout")
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"]
-            or set(token["content"]) & set(" \n.,")
-            for token in definition["added_tokens"]
-        )
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and not any(token[rule] for token in added for rule in ("lstrip", "rstrip", "single_word"))
+        and not any(set(token["content"]) & set(" \n.,") for token in added)
     )
+    if not is_plain:
+        return None
+    by_id = {number: len(token) for token, number in model["vocab"].items()}
+    by_id |= {token["id"]: len(token["content"].encode()) for token in added}
+    return np.array([by_id.get(number, 0) for number in range(max(by_id) + 1)])
 
 
 def _word_cuts(texts: Texts) -> np.ndarray:
@@ -73,17 +84,44 @@ def _word_cuts(texts: Texts) -> np.ndarray:
     return np.flatnonzero(cuts)
 
 
-def _encode(tokenizer: Tokenizer, texts: Texts, by_word: bool, end_id: int) -> pa.ListArray:
-    """Encode each distinct word once, or else each distinct text, and put the ids together."""
-    cuts = _word_cuts(texts) if by_word else arrays.distinct(texts.offsets)
-    words = Texts(texts.data, cuts).to_arrow().dictionary_encode()
-    encoded = [pa.array([], pa.list_(pa.int32()))]
-    for some in in_pieces(words.dictionary, _CALL_BYTES):
+def _by_word(tokenizer: Tokenizer, sizes: np.ndarray, texts: Texts) -> Iterator[pa.ListArray]:
+    """The ids of the ``texts``, some at a time, with each distinct word encoded only once."""
+    words, bounds = [], []
+    for piece in in_pieces(texts.to_arrow()):
+        cuts = _word_cuts(piece)
+        words.append(Texts(piece.data, cuts).to_arrow())
+        bounds.append(np.searchsorted(cuts, piece.offsets))
+    words = pa.concat_arrays(words).dictionary_encode()
+    known = pa.concat_arrays([
+        pa.array([], pa.list_(pa.int32())),
+        *[_encode_words(tokenizer, sizes, some) for some in in_pieces(words.dictionary)],
+    ])
+    numbers = words.indices
+    for own in bounds:
+        lists, numbers = known.take(numbers[: own[-1]]), numbers[own[-1] :]
+        yield arrays.list_array(lists.offsets.to_numpy()[own], lists.values)
+
+
+def _encode_words(tokenizer: Tokenizer, sizes: np.ndarray, words: Texts) -> pa.ListArray:
+    """The ids of each word. To save calls, words are strung together wherever they stay apart."""
+    whole = Texts(words.data, words.offsets[[0, -1]])
+    stays_apart = np.isin(words.offsets, _word_cuts(whole)[1:-1], kind="table")
+    ends_call = ~stays_apart | arrays.run_starts(words.offsets // _CALL_BYTES)
+    strings = Texts(words.data, words.offsets[ends_call]).to_arrow()
+    ids = _encode_each(tokenizer, strings).values.to_numpy()
+    return arrays.list_array(np.searchsorted(arrays.offsets_of(sizes[ids]), words.offsets), ids)
+
+
+def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    lists = []
+    for some in in_pieces(texts, 16 * _CALL_BYTES):
         strings = some.to_arrow().cast(pa.string()).to_pylist()
         ids = [one.ids for one in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
         offsets = arrays.offsets_of(np.fromiter(map(len, ids), np.int64))
-        encoded.append(arrays.list_array(offsets, np.fromiter(chain.from_iterable(ids), np.int32)))
-    lists = pa.concat_arrays(encoded).take(words.indices)
-    bounds = lists.offsets.to_numpy()[np.searchsorted(cuts, texts.offsets)]
-    ended = np.insert(lists.values.to_numpy(), bounds[1:], end_id)
-    return arrays.list_array(bounds + np.arange(len(bounds)), ended)
+        lists.append(arrays.list_array(offsets, np.fromiter(chain.from_iterable(ids), np.int32)))
+    return pa.concat_arrays(lists)
+
+
+def _ended(lists: pa.ListArray, end_id: int) -> pa.ListArray:
+    offsets, ids = arrays.unpack_lists(lists)
+    return arrays.list_array(offsets + np.arange(len(offsets)), np.insert(ids, offsets[1:], end_id))
