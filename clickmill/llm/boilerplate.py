@@ -26,12 +26,12 @@ def remove_boilerplate(
     """Remove from ``docs`` (doc_id, text) every line that occurs on ``min_sites`` different sites.
 
     Lines end at line feeds and are compared without their outer ASCII white space. ``text`` is
-    replaced by what remains, and ``n_lines`` and ``n_removed`` are added, replacing columns of those
-    names. Sketches have 2^``precision`` registers.
+    replaced by what remains, and ``n_lines`` and ``n_removed`` are added, replacing columns of
+    those names. Sketches have 2^``precision`` registers.
 
     Every row is returned, even if no line is left. Blank lines always stay. A null text stays null
-    and, like an empty one, has no lines. A null ``site`` adds to no line's spread, but its documents
-    are cleaned too. Repeated rows add no site, and ids may be null or repeat.
+    and, like an empty one, has no lines. A null ``site`` adds to no line's spread, but its
+    documents are cleaned too. Repeated rows add no site, and ids may be null or repeat.
     """
     text = F.col("text").cast("string")
     site = F.col(site) if isinstance(site, str) else site

@@ -46,8 +46,8 @@ def format_chats(
     ``n_copies`` of it in the log, the ``text``, and the ``trained_spans``: the half-open ranges of
     characters that the trained role wrote, with its end markers.
 
-    A conversation is one row, with ``part`` 0, unless its turn numbers reach ``turns_per_row``. Then
-    each such range of numbers gives a row, so that no endless conversation fills a task.
+    A conversation is one row, with ``part`` 0, unless its turn numbers reach ``turns_per_row``.
+    Then each such range of numbers gives a row, so that no endless conversation fills a task.
 
     A null role is "unknown" and a null text is empty. Repeated rows count once. Turns that share a
     number are ordered by role and then by a hash of the text, and those without a number end the

@@ -17,7 +17,7 @@ _LINKS_AT_ONCE = 1_000_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For each ``node`` of ``links``, two columns of ids, the least id that it reaches: its ``root``.
+    """For each ``node`` of ``links``, two columns of ids, the least id it reaches: its ``root``.
 
     Roots themselves aren't listed. Each pass brings the links of a node together, contracts what
     each task sees into stars, and lets every node jump to the root of its root. Links are dealt by

@@ -38,11 +38,11 @@ class PrefixLists:
         # Shingles that no other set has come first in the order, and use up part of the prefix.
         needed = F.expr(f"(size * {self._part} + {self._whole - 1}) div {self._whole}")
         length = (F.size("shared") - needed + 1).cast("int")
-        prefix, count = F.slice("shared", 1, length).alias("prefix"), F.size("shared").alias("shared")
-        self._prefixes = checkpoint(shared.filter(length > 0).select("doc_id", "size", prefix, count))
+        prefix = {"prefix": F.slice("shared", 1, length), "shared": F.size("shared")}
+        self._prefixes = checkpoint(shared.filter(length > 0).withColumns(prefix))
 
     def leader_pairs(self) -> DataFrame:
-        """Pairs (left, right) of each list's leader with the members that could be similar to it."""
+        """Pairs (left, right) of each list's leader and the members that could be similar."""
         member = F.col("member")
         lists = _lists(_postings(self._prefixes), F.lit(True), leader=F.min(member))
         leader = F.col("leader")
@@ -64,7 +64,8 @@ class PrefixLists:
             blocks=F.ceil(F.count("*") / _BLOCK),
         )
         hopeful = F.filter("members", lambda member: self._may_link(member, F.col("best")))
-        entries = checkpoint(lists.select("shingle", "main", "blocks", F.explode(hopeful).alias("one")))
+        entry = F.explode(hopeful).alias("one")
+        entries = checkpoint(lists.select("shingle", "main", "blocks", entry))
 
         one, other = F.col("one"), F.col("other")
         own_block = F.pmod(F.xxhash64(one["doc_id"]), F.col("blocks")).alias("block")
@@ -77,7 +78,7 @@ class PrefixLists:
         return _pairs(apart.select(one["doc_id"], other["doc_id"]))
 
     def _may_link(self, one: Column, other: Column) -> Column:
-        """Whether two members can be similar if this list's shingle is the first that they share."""
+        """Whether two members can be similar if this list's shingle is the first they share."""
         overlap = F.least(one["rest"], other["rest"])
         return overlap * self._whole >= (one["size"] + other["size"] - overlap) * self._part
 
@@ -92,7 +93,7 @@ def _postings(prefixes: DataFrame, *more: Column) -> DataFrame:
 
 
 def _lists(postings: DataFrame, wanted: Column, **facts: Column) -> DataFrame:
-    """The ``wanted`` lists in salted parts of ``members``, each with ``facts`` of the whole list."""
+    """The ``wanted`` lists in salted parts of ``members``, with ``facts`` of the whole list."""
     salted = postings.withColumn("salt", salt(postings, "member.doc_id"))
     parts = salted.groupBy("shingle", "salt").agg(F.collect_list("member").alias("members"))
     named = [fact.alias(name) for name, fact in facts.items()]

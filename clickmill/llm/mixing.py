@@ -1,8 +1,8 @@
 """Mixes the sources of a corpus to target shares of words, repeating some and thinning others.
 
-A source first gives as many complete epochs as fit its target. The rest is a weighted sample without
-replacement (Efraimidis and Spirakis, 2006): each document draws an exponential key, divided by its
-quality, and documents are taken in the order of their keys until the target is reached.
+A source first gives as many complete epochs as fit its target. The rest is a weighted sample
+without replacement (Efraimidis and Spirakis, 2006): each document draws an exponential key, divided
+by its quality, and documents are taken in the order of their keys until the target is reached.
 
 No source is sorted in one piece. Its keys fall into narrow bands whose sizes are summed first, and
 only the band in which the target is reached gets sorted. All of this is plain Spark SQL.
@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickmill.functions.aggregates import total
 from clickmill.llm.frames import sum_before, unwrap, with_sum_before, wrap
 from clickmill.operators.joins import Dimension, lookup
 from clickmill.scratch import checkpoint
@@ -27,14 +28,14 @@ def word_count(text: Column) -> Column:
 
 
 def prose_quality(text: Column) -> Column:
-    """A weight from 1 for plain prose down to 0.1 for text in which every tenth byte is a symbol."""
+    """A weight from 1 for plain prose down to 0.1 where every tenth byte is a symbol."""
     plain = F.octet_length(F.regexp_replace(text, r"[#$%&*|<>{}~^=]+", ""))
     symbols = 1 - F.try_divide(plain, F.octet_length(text))
     return F.greatest(1 - 9 * symbols, F.lit(0.1))
 
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """A ``weight`` for each ``source``: those of ``cycle`` in turn, by code point with null last."""
+    """A ``weight`` for each ``source``: those of ``cycle`` in turn, by code point, null last."""
     sources = checkpoint(docs.select("source").distinct())
     ranked = with_sum_before(sources, "place", F.lit(1), [F.col("source").asc_nulls_last()])
     weight = F.get(F.lit([float(one) for one in cycle]), (F.col("place") % len(cycle)).cast("int"))
@@ -69,7 +70,8 @@ def plan_mixture(
     rows = wrap(docs, source=F.col("source"), size=word_count(text), key=key)
     keys = checkpoint(rows.drop("_row"))
 
-    sources = keys.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
+    totals = F.sum("size").alias("source_size"), F.count("*").alias("n")
+    sources = keys.groupBy("source").agg(*totals)
     given = weights.groupBy("source").agg(F.max(F.nanvl("weight", F.lit(0.0))).alias("weight"))
     weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
     sources = checkpoint(lookup(sources, given, "source").withColumn("weight", weight))
@@ -114,8 +116,8 @@ def _targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
     level = 0.0
     while True:
         is_full = limit <= weight * level
-        used, free = sources.agg(F.sum(F.when(is_full, limit)), F.sum(F.when(~is_full, weight))).first()
-        if not free or (raised := (budget - (used or 0)) / free) <= level:
+        used, free = sources.agg(total(limit, is_full), total(weight, ~is_full)).first()
+        if not free or (raised := (budget - used) / free) <= level:
             break
         level = raised
     target = F.least(limit, weight * level)
@@ -126,11 +128,12 @@ def _targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
 
 def _cutoffs(keys: DataFrame, targets: DataFrame) -> DataFrame:
     """``targets`` with the ``last_band`` that the remainder reaches, and the ``last_key`` in it."""
-    size, before, remainder = F.col("size"), F.col("before"), F.col("remainder")
+    size, before = F.col("size"), F.col("before")
     bands = keys.groupBy("source", "band").agg(F.sum(size).alias("size"))
     bands = bands.withColumn("before", sum_before("size", ["source"], ["band"]))
-    last = lookup(bands, targets, "source").filter((before < remainder) & (remainder <= before + size))
-    last = last.select("source", F.col("band").alias("last_band"), (remainder - before).alias("room"))
+    bands = lookup(bands, targets, "source").withColumn("room", F.col("remainder") - before)
+    reached = bands.filter((F.col("room") > 0) & (F.col("room") <= size))
+    last = reached.select("source", F.col("band").alias("last_band"), "room")
     last = Dimension.measured(last, "source")
 
     inside = last.add_to(keys).filter(F.col("band") == F.col("last_band"))

@@ -40,7 +40,7 @@ class Similarity:
     short_list: int = 8
 
     def least_agreement(self) -> int:
-        """How many of a union's ``sketch_size`` least values two similar sets all but surely share."""
+        """How many of a union's ``sketch_size`` least values similar sets all but surely share."""
         size, similar, chance = self.sketch_size, float(self.threshold), 0.0
         for shared in range(size + 1):
             chance += math.comb(size, shared) * similar**shared * (1 - similar) ** (size - shared)

@@ -163,7 +163,7 @@ class _Steps:
                 yield pa.record_batch(columns)
 
     def shared(self, tallies: pa.Table) -> pa.Table:
-        """Tell each pack which of its anchors in one bucket repeat, and how many shards they fill."""
+        """Tell each pack which of its anchors in a bucket repeat, and the shards they fill."""
         offsets, tags = arrays.unpack_lists(tallies["tags"].combine_chunks())
         _, counts = arrays.unpack_lists(tallies["counts"].combine_chunks())
         _, same = np.unique(tags, return_inverse=True)

@@ -24,7 +24,7 @@ def shingle_set(text: Column | str, width: int) -> Column:
 
 
 def bottom_sketch(text: Column | str, width: int, size: int) -> Column:
-    """Of ``shingle_set``: its ``n_shingles``, a 128-bit ``digest``, and the ``size`` least values."""
+    """Of ``shingle_set``: its ``n_shingles``, 128-bit ``digest`` and ``size`` least values."""
 
     def summarise(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
         counts, unsigned = np.diff(offsets), values.view(np.uint64)

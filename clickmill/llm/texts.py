@@ -41,7 +41,7 @@ class Texts(NamedTuple):
 
 
 def in_pieces(column: pa.Array, size: int = PIECE_BYTES) -> Iterator[Texts]:
-    """A string or binary column in pieces of about ``size`` bytes. No text is cut; null is empty."""
+    """A text or binary column in pieces of about ``size`` bytes. No text is cut; null is empty."""
     if not len(column):
         return
     column = column.cast(pa.large_binary()).fill_null(b"")

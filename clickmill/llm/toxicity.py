@@ -211,7 +211,8 @@ def _minimise_risk(examples: pa.Table, width: int, prior: float, training: Train
         # The risk is as_toxic @ (1 - scores) + max(0, as_harmless @ scores).
         counts_harmless = as_harmless @ scores >= 0
         slopes = (counts_harmless * as_harmless - as_toxic) * scores * (1 - scores)
-        gradient = np.append(np.bincount(found, slopes[rows] * rates, width) + penalty, slopes.sum())
+        by_feature = np.bincount(found, slopes[rows] * rates, width) + penalty
+        gradient = np.append(by_feature, slopes.sum())
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         change = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-12)
         weights -= training.learning_rate * (1 - (step - 1) / training.steps) * change

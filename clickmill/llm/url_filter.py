@@ -127,7 +127,7 @@ def _totals(rows: DataFrame, *keys: str | Column, **more: Column) -> DataFrame:
 
 
 def _templates(rows: DataFrame, settings: TreeSettings) -> DataFrame:
-    """For each ``host`` and ``shape``: its ``template``, ``purity`` and whether it's ``rejected``."""
+    """Per ``host`` and ``shape``: its ``template``, ``purity`` and whether it's ``rejected``."""
     counts = F.count("*"), F.count("is_bad"), F.count_if("is_bad")
     shapes = rows.groupBy("host", "shape").agg(*counts).toDF("host", "shape", *_COUNTS)
     shapes = checkpoint(shapes.withColumn("template", F.lit("")))

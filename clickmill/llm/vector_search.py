@@ -38,7 +38,8 @@ _TASK = ("group", "part", "block")
 def quantize(vector: Column, scale: int) -> Column:
     """Each component x as floor(``scale`` * x). Null if one is null, not finite or too large."""
     scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    return F.when(F.forall(scaled, lambda x: F.abs(x) < 2.0**62), F.transform(scaled, lambda x: F.floor(x)))
+    fits = F.forall(scaled, lambda x: F.abs(x) < 2.0**62)
+    return F.when(fits, F.transform(scaled, lambda x: F.floor(x)))
 
 
 def top_inner_products(
@@ -200,7 +201,8 @@ def _plan(
 
 
 def _table(**columns: np.ndarray | float) -> pa.Table:
-    return pa.table([column.copy() for column in np.broadcast_arrays(*columns.values())], list(columns))
+    filled = np.broadcast_arrays(*columns.values())
+    return pa.table([column.copy() for column in filled], list(columns))
 
 
 def _nearby_cells(apart: np.ndarray, counts: np.ndarray, room: int) -> Iterator[np.ndarray]:

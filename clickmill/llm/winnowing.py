@@ -1,7 +1,7 @@
 """Cuts texts into passages in such a way that equal windows lie in passages with equal anchors.
 
-This is winnowing (Schleimer, Wilkerson and Aiken, 2003). The anchor of a window is the least hash of
-the short strings inside it, so it depends on nothing but the window's own bytes. Neighbouring
+This is winnowing (Schleimer, Wilkerson and Aiken, 2003). The anchor of a window is the least hash
+of the short strings inside it, so it depends on nothing but the window's own bytes. Neighbouring
 windows mostly share their anchor, and together they form a passage.
 """
 

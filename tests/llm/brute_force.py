@@ -32,7 +32,8 @@ def near_duplicate_groups(docs: dict[int, str | None]) -> dict[int, tuple]:
         shared = len(one & other)
         return shared > 0 and 100 * shared >= 75 * (len(one) + len(other) - shared)
 
-    roots = components(sets, [(a, b) for a, b in combinations(sets, 2) if similar(sets[a], sets[b])])
+    links = [(a, b) for a, b in combinations(sets, 2) if similar(sets[a], sets[b])]
+    roots = components(sets, links)
     return {doc_id: (len(sets[doc_id]), root, doc_id == root) for doc_id, root in roots.items()}
 
 

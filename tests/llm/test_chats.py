@@ -41,10 +41,10 @@ def joined_parts(formatted) -> dict[int, tuple]:
 
 @pytest.mark.parametrize("turns_per_row", [4096, 3])
 def test_snapshots_and_copies_collapse_but_branches_stay(spark, turns_per_row):
-    dice, log = random.Random(0), []
+    dice, roles, log = random.Random(0), ("user", "assistant"), []
     for conv_id in range(300):
         numbers = sorted(dice.sample(range(12), dice.randint(1, 5)))
-        log += [(conv_id, n, dice.choice(["user", "assistant"]), dice.choice("ab")) for n in numbers]
+        log += [(conv_id, n, dice.choice(roles), dice.choice("ab")) for n in numbers]
     found = format_chats(table(spark, TURNS, *log).repartition(3), turns_per_row=turns_per_row)
     assert joined_parts(found) == maximal_chats(log)
 

@@ -26,7 +26,8 @@ def test_hits_are_exact_however_the_benchmark_is_cut(spark, block_bytes):
         texts += [f"{prose(dice, dice.randrange(500))} {quoted} {items[2][1]}", quoted[:70]]
         texts.append(edited(dice, item or "x", 1))
     docs = numbered(dice, texts)
-    found = find_contamination(documents(spark, docs), table(spark, ITEMS, *items), 13, 5, block_bytes)
+    benchmark = table(spark, ITEMS, *items)
+    found = find_contamination(documents(spark, docs), benchmark, block_bytes=block_bytes)
     expected = brute_force.contamination(docs, items, 13)
     assert by_id(found, "n_words", "n_hit", "item_ids", "contaminated") == expected
 

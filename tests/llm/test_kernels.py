@@ -15,7 +15,8 @@ from clickmill.llm.texts import NON_SPACE, Words, in_pieces
 from clickmill.llm.winnowing import passages_of
 
 generated = settings(deadline=None, database=None, derandomize=True)
-SYMBOLS = st.lists(st.lists(st.sampled_from([1, 1, 2, 70_000]), max_size=60), min_size=1, max_size=5)
+TEXT = st.lists(st.sampled_from([1, 1, 2, 70_000]), max_size=60)
+SYMBOLS = st.lists(TEXT, min_size=1, max_size=5)
 
 
 def shard_of(texts: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:

@@ -25,7 +25,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_tables, monkey
 
         return name, run
 
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*one) for one in corpus_pipeline.STAGES])
+    stages = [watched(*one) for one in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
     tokens = corpus_pipeline.run(spark, small_tables)
 
     harmless = queries.toxicity(spark, small_tables).filter("predicted = 0")

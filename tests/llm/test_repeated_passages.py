@@ -53,7 +53,7 @@ def test_an_empty_table(spark):
 def test_the_query_on_the_stored_documents(spark, small_tables):
     docs = dict(stored(small_tables, "documents", "doc_id", "text"))
     expected = {
-        doc_id: (sum(end - start for start, end in spans), len(spans), hashlib.sha256(kept).hexdigest())
+        doc_id: (sum(b - a for a, b in spans), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, (spans, kept) in brute_force.without_repeats(docs, 100).items()
     }
     found = queries.suffix_array_dedup(spark, small_tables)
