@@ -16,14 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.operators.frames import union_batches
-from clickmill.operators.joins import join_on, lookup
+from clickmill.operators.joins import Dimension
 from clickmill.operators.ranking import number_rows
 from clickmill.scratch import checkpoint
 from clickmill.session import concurrently
 
 _PARTNER = {"user_id": "product_id", "product_id": "user_id"}
 _PAIRS_PER_BLOCK = 500_000
-_MOST_BLOCKS = 2000
 
 
 @dataclass(frozen=True)
@@ -54,8 +53,10 @@ def train_embeddings(interactions: DataFrame, training: Training) -> DataFrame:
         lambda: _shards(pairs, "user_id", training),
         lambda: _shards(pairs, "product_id", training),
     )
-    ratings = _with_index(_with_index(pairs, users, "user_id"), products, "product_id")
-    blocks = min(max(math.ceil(size / _PAIRS_PER_BLOCK), 4), _MOST_BLOCKS)
+    ratings = pairs
+    for key, shards in (("user_id", users), ("product_id", products)):
+        ratings = _with_index(ratings, shards, key, pairs)
+    blocks = max(math.ceil(size / _PAIRS_PER_BLOCK), 4)
     model = ALS(
         userCol="user_id_index",
         itemCol="product_id_index",
@@ -75,10 +76,10 @@ def train_embeddings(interactions: DataFrame, training: Training) -> DataFrame:
         "product_id": _merge_shards(products, model.itemFactors, "product_id", training),
     }
     for key, partner in _PARTNER.items():
-        hot = vectors[key].filter("shards > 1").select(key)
+        hot = vectors[key].filter("shards > 1").select(key, "shards")
         if size > training.partners_per_shard and not hot.isEmpty():
-            hot_pairs = join_on(pairs, hot, [key], "left_semi")
-            solved = _solve(hot_pairs, vectors[partner], key, training)
+            hot_pairs = Dimension.measured(hot, key).add_to(pairs).dropna().drop("shards")
+            solved = _solve(checkpoint(hot_pairs), vectors[partner], key, training)
             vectors[key] = checkpoint(union_batches(vectors[key].filter("shards = 1"), solved))
     return union_batches(*[_labelled(table, key) for key, table in vectors.items()])
 
@@ -97,11 +98,11 @@ def _shards(pairs: DataFrame, key: str, training: Training) -> DataFrame:
     return checkpoint(numbered.withColumn("id", F.col("id").cast("int")))
 
 
-def _with_index(pairs: DataFrame, shards: DataFrame, key: str) -> DataFrame:
-    """Add the index of the shard of ``key`` that each pair belongs to."""
-    first = shards.filter("shard = 0").drop("shard")
+def _with_index(ratings: DataFrame, shards: DataFrame, key: str, pairs: DataFrame) -> DataFrame:
+    """Add to the ``ratings`` of ``pairs`` the index of each one's shard of ``key``."""
+    first = Dimension.measured(shards.filter("shard = 0").drop("shard"), key)
     index = F.col("id") + F.pmod(F.xxhash64(_PARTNER[key]), "shards").cast("int")
-    return lookup(pairs, first, key).withColumn(f"{key}_index", index).drop("id", "shards")
+    return first.add_to(ratings, pairs).withColumn(f"{key}_index", index).drop("id", "shards")
 
 
 def _merge_shards(shards: DataFrame, factors: DataFrame, key: str, training: Training) -> DataFrame:
@@ -133,7 +134,7 @@ def _solve(pairs: DataFrame, partners: DataFrame, key: str, training: Training)
 
     extra_confidence = training.alpha * F.col("strength")
     return (
-        by_component(lookup(pairs, partners, _PARTNER[key]))
+        by_component(Dimension.measured(partners, _PARTNER[key]).add_to(pairs))
         .groupBy(key, "i")
         .agg(
             outer_row(extra_confidence),

@@ -20,6 +20,18 @@ class KdTree:
                 groups += [group[below], group[~below]]
         self._axis, self._cut, self._lower = map(np.array, zip(*nodes, strict=True))
 
+    def to_bytes(self) -> bytes:
+        """The tree in a form that fits a column."""
+        return np.stack([self._axis, self._cut, self._lower]).astype("<f8").tobytes()
+
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> "KdTree":
+        """The tree that ``to_bytes`` stored."""
+        tree = cls.__new__(cls)
+        axis, tree._cut, lower = np.frombuffer(stored, "<f8").reshape(3, -1)
+        tree._axis, tree._lower = axis.astype(np.int64), lower.astype(np.int64)
+        return tree
+
     def cells_near(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a point's index and a cell that may reach within its ``radius``."""
         index, node = np.arange(len(points)), np.zeros(len(points), dtype=np.int64)

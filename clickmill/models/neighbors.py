@@ -1,51 +1,35 @@
 """Each product's nearest products in the space of the scaled features, found exactly.
 
-A sample of bounded size cuts the space into cells of similar population, however the products
-cluster. Each point is first searched in its own cell. That gives it a radius, and it is then sent
-only to the other cells within that radius.
+The space is cut into cells of similar population, however the products cluster. Each point is first
+searched in its own cell. That gives it a radius, and it is then sent only to the other cells within
+that radius.
 """
 
-import math
-from collections.abc import Iterator
-
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clickmill.models import kd_tree
+from clickmill.models.cells import Cells
 from clickmill.models.points import AXES
-from clickmill.operators.joins import join_on
+from clickmill.operators.joins import Dimension
 from clickmill.operators.ranking import top_per_group
 from clickmill.scratch import checkpoint
 
-# Tasks receive the tree's code along with the tree, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(kd_tree)
-
-_MOST_CELLS = 20_000
-_SAMPLE_PER_CELL = 48
-
 _POINT = ", ".join(f"{axis} double" for axis in AXES)
-_MATCHES = f"{_POINT}, cell bigint, neighbor_id string, distance double, is_farthest boolean"
+_MATCHES = f"{_POINT}, cell string, neighbor_id string, distance double, is_farthest boolean"
 
 
-def nearest_products(points: DataFrame, k: int = 5, cell_size: int = 2000) -> DataFrame:
+def nearest_products(
+    points: DataFrame, k: int = 5, cell_size: int = 2000, cells_per_tree: int = 10_000
+) -> DataFrame:
     """Per ``product_id`` of ``points``, the ``k`` nearest others by Euclidean distance, ranked."""
     axes, wanted = list(AXES), k + 1
 
     # Any number of products can share a point. It is searched for once, and k + 1 of its products
     # are enough to give everyone k neighbours there.
     spots = checkpoint(top_per_group(points, axes, ["product_id"], wanted))
-    tree = _divide_space(spots, wanted, cell_size)
-
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.assign(cell=tree.cell_of(batch[axes].to_numpy()))
-
-    def send_across_borders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            row, cell = tree.cells_near(batch[axes].to_numpy(), batch["distance"].to_numpy())
-            foreign = cell != batch["cell"].to_numpy()[row]
-            yield batch[axes].iloc[row[foreign]].assign(cell=cell[foreign])
+    cells = Cells(spots, wanted, cell_size, cells_per_tree)
 
     def search(queries: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
         if queries.empty:
@@ -62,21 +46,19 @@ def nearest_products(points: DataFrame, k: int = 5, cell_size: int = 2000) -> Da
     def search_own_cell(residents: pd.DataFrame) -> pd.DataFrame:
         return search(residents[residents["rank"] == 1], residents)
 
-    placed = spots.mapInPandas(place, f"product_id string, {_POINT}, rank int, cell bigint")
-    near = checkpoint(placed.groupBy("cell").applyInPandas(search_own_cell, _MATCHES))
-    guests = near.filter("is_farthest").mapInPandas(send_across_borders, f"{_POINT}, cell bigint")
-    across = guests.groupBy("cell").cogroup(placed.groupBy("cell")).applyInPandas(search, _MATCHES)
-
-    order = ["distance", "neighbor_id"]
-    best = top_per_group(near.union(across), axes, order, wanted).select(*axes, *order)
-    others = join_on(points, best, axes, "inner").filter("product_id <> neighbor_id")
-    ranked = top_per_group(others, ["product_id"], order, k)
-    return ranked.select("product_id", "rank", "neighbor_id", "distance")
-
-
-def _divide_space(spots: DataFrame, least: int, cell_size: int) -> kd_tree.KdTree:
-    """Cut the space on a sample of at most about a million points."""
-    size = max(spots.count(), 1)
-    cells = min(math.ceil(size / cell_size), _MOST_CELLS)
-    sample = spots.select(*AXES).sample(min(1.0, cells * _SAMPLE_PER_CELL / size), seed=0)
-    return kd_tree.KdTree(sample.toArrow().to_pandas().to_numpy(), least, _SAMPLE_PER_CELL)
+    homes = cells.placed.groupBy("cell")
+    near = checkpoint(homes.applyInPandas(search_own_cell, _MATCHES))
+    balls = near.filter("is_farthest").selectExpr(*axes, "distance", "cell AS home")
+    guests = cells.near(balls).filter("cell <> home")
+    across = guests.groupBy("cell").cogroup(homes).applyInPandas(search, _MATCHES)
+
+    order, spot = ["distance", "neighbor_id"], F.struct(*axes).alias("spot")
+    best = top_per_group(near.union(across), axes, order, wanted)
+    best = best.groupBy(spot).agg(F.sort_array(F.collect_list(F.struct(*order))).alias("best"))
+    others = F.filter("best", lambda found: found["neighbor_id"] != F.col("product_id"))
+    return (
+        Dimension.measured(best, "spot")
+        .add_to(points.select("product_id", spot))
+        .select("product_id", F.posexplode(F.slice(others, 1, k)))
+        .selectExpr("product_id", "pos + 1 AS rank", "col.neighbor_id", "col.distance")
+    )

@@ -1,20 +1,22 @@
 """Item-to-item recommendations, with popularity to break ties and fill gaps.
 
-A product's score for a user is the sum of its similarities to the products that the user has met,
-plus a bonus for its popularity. The best scores can only belong to products related to a met one,
-or to the most popular unmet ones. So those are the only candidates, and the work grows with the
-history instead of with users times products.
+Two products are similar if people often look at one shortly after the other. A product's score for
+a user is the sum of its similarities to the products that the user has met, plus a bonus for its
+popularity. The best scores can only belong to products similar to a met one, or to the most popular
+unmet ones. So those are the only candidates, and all work grows in step with the history.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmill.models.related import related_products
+from clickmill.functions.labels import EVENT_WEIGHTS
+from clickmill.functions.times import hour_start
 from clickmill.operators.behaviour import attributed_events, user_product_interactions
 from clickmill.operators.frames import expand_rows, union_batches
-from clickmill.operators.joins import absent_from, join_on, lookup
+from clickmill.operators.joins import Dimension, absent_from, lookup
 from clickmill.operators.ranking import number_rows, top_per_group
 from clickmill.scratch import checkpoint
 from clickmill.session import concurrently
@@ -22,6 +24,9 @@ from clickmill.session import concurrently
 # A product that held all interactions would gain as much as from this many perfect similarities.
 POPULARITY_BONUS = 20.0
 
+# How many products ahead a pair still counts, and how many similar products each one keeps.
+_STEPS_AHEAD, _SIMILAR = 4, 10
+
 _PAIR = ("user_id", "product_id")
 
 
@@ -37,30 +42,32 @@ class HitRates:
 class Recommender:
     """Recommends to the users of ``history`` the ``k`` products of it that they haven't met."""
 
-    def __init__(self, history: DataFrame, k: int = 10):
+    def __init__(self, history: DataFrame, k: int = 10, weights: Mapping[str, int] = EVENT_WEIGHTS):
+        met = user_product_interactions(history, weights).select(*_PAIR, "total_weight")
         self._k = k
-        self._related, _ = concurrently(
+        self._neighbours, _ = concurrently(
             history.sparkSession,
-            lambda: checkpoint(related_products(history)),
-            lambda: self._rank_by_popularity(history),
+            lambda: checkpoint(_neighbours(history)),
+            lambda: self._rank_by_popularity(met),
         )
 
     def recommend(self) -> DataFrame:
         """Each user's ranked products with their ``score``; fewer than k only if fewer exist."""
-        votes = join_on(self._met, self._related, ["product_id"], "inner").selectExpr(
-            "user_id", "related_id AS product_id", "similarity * log1p(total_weight) AS vote"
-        )
+        similar = self._similar().add_to(self._met).select("*", F.inline("similar"))
+        vote = "similarity * log1p(total_weight) AS vote"
+        votes = similar.selectExpr("user_id", "related_id AS product_id", "share", vote)
         # Grouping the met products in with the candidates rules them out without another shuffle.
         met = self._met.select(*_PAIR, F.lit(True).alias("met"))
         candidates = (
-            union_batches(votes, self._popular.select(*_PAIR), met)
+            union_batches(votes, self._popular, met)
             .groupBy(*_PAIR)
-            .agg(F.sum("vote").alias("votes"), F.max("met").alias("met"))
+            .agg(F.sum("vote"), F.max("share"), F.max("met"))
+            .toDF(*_PAIR, "votes", "share", "met")
             .filter(F.col("met").isNull())
         )
         # Cutting off the last digits keeps the order of summation from deciding a tie.
         score = F.round(F.coalesce("votes", F.lit(0)) + POPULARITY_BONUS * F.col("share"), 12)
-        return self._best(lookup(candidates, self._shelf, "product_id").withColumn("score", score))
+        return self._best(candidates.withColumn("score", score))
 
     def most_popular(self) -> DataFrame:
         """The yardstick: each user's unmet products with the most users."""
@@ -69,25 +76,54 @@ class Recommender:
 
     def hit_rates(self, recommendations: DataFrame, later: DataFrame) -> HitRates:
         """Measure ``recommendations`` and the yardstick on ``later`` events."""
-        new = absent_from(attributed_events(later).select(*_PAIR).distinct(), self._met, *_PAIR)
-        new = join_on(new, self._shelf.select("product_id"), ["product_id"], "left_semi")
-        new = join_on(new, self._met.select("user_id").distinct(), ["user_id"], "left_semi")
+        later = attributed_events(later).select(*_PAIR)
+        new = absent_from(later.distinct(), self._met, *_PAIR)
+        new = self._shelf.add_to(new, later).dropna(subset="share").select(*_PAIR)
         picks = {"recommended": recommendations, "most_popular": self.most_popular()}
         for name, products in picks.items():
             new = lookup(new, products.select(*_PAIR, F.lit(1).alias(name)), *_PAIR)
         users = new.fillna(0).groupBy("user_id").agg(*[F.max(name).alias(name) for name in picks])
+        users = users.join(self._met.select("user_id").distinct(), "user_id", "left_semi")
         return HitRates(*users.agg(F.count("*"), *map(F.avg, picks)).first())
 
-    def _rank_by_popularity(self, history: DataFrame) -> None:
-        self._met = checkpoint(user_product_interactions(history).select(*_PAIR, "total_weight"))
-        share = F.count("*") / max(self._met.count(), 1)
-        products = self._met.groupBy("product_id").agg(share.alias("share"))
-        self._shelf = checkpoint(number_rows(products, [F.desc("share"), "product_id"], "position"))
+    def _rank_by_popularity(self, met: DataFrame) -> None:
+        self._met = checkpoint(met)
+        users = F.count("*").alias("users")
+        share = (F.count("*") / max(self._met.count(), 1)).alias("share")
+        products = self._met.groupBy("product_id").agg(users, share)
+        self._shelf = Dimension.measured(products, "product_id")
+        ranking = number_rows(self._shelf.table, [F.desc("users"), "product_id"], "position")
         # Per user, enough of the most popular products to leave k after removing the met ones.
-        users = self._met.groupBy("user_id").count()
-        slots = expand_rows(users, F.col("count") + self._k, "position")
-        self._popular = join_on(slots, self._shelf, ["position"], "inner")
+        counts = self._met.groupBy("user_id").count()
+        slots = expand_rows(counts, F.col("count") + self._k, "position")
+        filled = Dimension.measured(ranking, "position").add_to(slots)
+        self._popular = filled.select(*_PAIR, "share").dropna()
+
+    def _similar(self) -> Dimension:
+        """Per product, the list of its ``similar`` ones, each with its ``share`` of all users."""
+        other = self._shelf.renamed(product_id="related_id", users="others")
+        own = self._shelf.add_to(self._neighbours).drop("share")
+        similarity = F.expr("shared / sqrt(double(users) * others) AS similarity")
+        similar = F.collect_list(F.struct("related_id", similarity, "share")).alias("similar")
+        lists = other.add_to(own, self._neighbours).groupBy("product_id").agg(similar)
+        return Dimension.measured(lists, "product_id")
 
     def _best(self, scores: DataFrame) -> DataFrame:
         ranked = top_per_group(scores, ["user_id"], [F.desc("score"), "product_id"], self._k)
         return ranked.select("user_id", "rank", "product_id", "score")
+
+
+def _neighbours(history: DataFrame) -> DataFrame:
+    """Per product, those that users most often met just before or after it, within a clock hour.
+
+    Each meeting gives a fixed number of pairs, and a task sorts at most one hour of any user.
+    """
+    hour = hour_start(F.col("event_time")).alias("hour")
+    meetings = attributed_events(history).groupBy(*_PAIR, hour).agg(F.min("event_time").alias("at"))
+    in_order = Window.partitionBy("user_id", "hour").orderBy("at", "product_id")
+    ahead = [F.lead("product_id", step).over(in_order) for step in range(1, _STEPS_AHEAD + 1)]
+    pairs = meetings.select("product_id", F.array_compact(F.array(*ahead)).alias("ahead"))
+    pairs = pairs.select("product_id", F.explode("ahead").alias("next"))
+    both_ways = pairs.selectExpr("stack(2, product_id, next, next, product_id)")
+    counts = both_ways.groupBy("col0", "col1").count().toDF("product_id", "related_id", "shared")
+    return top_per_group(counts, ["product_id"], [F.desc("shared"), "related_id"], _SIMILAR)

@@ -1,57 +1,63 @@
 """The products most often met in the same sessions, counted exactly for sessions of any length.
 
 An ordinary session holds a handful of products, so counting its partners directly costs a bounded
-amount per row. A crawler's session can hold the whole catalogue. Such long sessions are counted
-without pairing up their products:
-
-* Products that occur in exactly the same long sessions form a *cohort* and are handled as one.
-* A product's k-th best count in short sessions is its *floor*; no partner below it can rank. A
-  partner met only in ``floor - 1`` sessions is below it, so that many of the longest sessions need
-  no search. They are *skipped*: partners found elsewhere are merely looked up in them.
-* One session can always be skipped. Partners met only there all tie, so its least ids suffice.
+amount per row. A crawler's session can hold the whole catalogue. Such long sessions are never
+paired up. Each product carries the set of its long sessions, and a partner can rank in two ways:
+
+* It was met in short sessions too. Then the overlap of the two sets is added to that count.
+* It is among the best by long sessions alone. Products with equal sets form a *cohort*, of which
+  only the first few can rank. Those are compared block by block inside tasks, which keep the best.
+
+The comparisons grow with the square of the cohorts, but the rows that are shuffled or stored don't.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+from functools import partial
+
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickmill.models import overlaps
 from clickmill.operators.behaviour import attributed_events
 from clickmill.operators.cleaning import filter_nonempty_session
-from clickmill.operators.frames import tasks_for, union_batches
-from clickmill.operators.joins import Dimension, absent_from, join_on, lookup
-from clickmill.operators.ranking import top_per_group
+from clickmill.operators.frames import union_batches
+from clickmill.operators.joins import Dimension, lookup
+from clickmill.operators.ranking import number_rows, top_per_group
 from clickmill.scratch import checkpoint
 
-_SESSION = ("user_id", "user_session")
-_PAIR = ("product_id", "related_id")
-
-# The number of a cohort's longest sessions that may be skipped. The others are searched in full.
-_SKIPPABLE = 16
+# Tasks receive this code along with their work, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(overlaps)
 
-_PARTNERS_PER_TASK = 20_000_000
+_PAIR = ("product_id", "related_id")
 
 
-def related_products(events: DataFrame, k: int = 10, short_session: int = 200) -> DataFrame:
+def related_products(
+    events: DataFrame, k: int = 10, short_session: int = 200, block: int = 2048
+) -> DataFrame:
     """Per product, the ``k`` others that share the most sessions with it; ties to the smaller id.
 
     ``similarity`` is the cosine of the two products' sets of sessions. ``short_session`` is the
-    size up to which a session is counted directly. It changes the cost, never the result.
+    size up to which a session is counted directly, and ``block`` the number of products that a task
+    compares at once. Both change the cost, never the result.
     """
     rows = filter_nonempty_session(attributed_events(events))
-    members = checkpoint(rows.select(*_SESSION, "product_id").distinct())
-    long_sessions = checkpoint(
-        members.groupBy(*_SESSION)
-        .agg(F.count("*").alias("size"))
-        .filter(F.col("size") > short_session)
-        .withColumn("session", F.monotonically_increasing_id())
-    )
-    counts = _count_directly(absent_from(members, long_sessions, *_SESSION))
-    if not long_sessions.isEmpty():
-        long_members = join_on(members, long_sessions, _SESSION, "inner").drop(*_SESSION)
-        counts = _add_long_sessions(checkpoint(counts), long_members, k, short_session)
-
-    sessions = members.groupBy("product_id").count()
-    best = lookup(_best(counts, "product_id", k), sessions.toDF("product_id", "own"), "product_id")
-    return lookup(best, sessions.toDF("related_id", "other"), "related_id").selectExpr(
+    session = F.struct("user_id", "user_session").alias("session")
+    members = checkpoint(rows.select(session, "product_id").distinct())
+    long_ones = members.groupBy("session").count().filter(F.col("count") > short_session)
+    long_ones = long_ones.select("session", F.monotonically_increasing_id().alias("long"))
+    long_sessions = Dimension.measured(long_ones, "session")
+    if long_sessions.size:
+        marked = checkpoint(long_sessions.add_to(members))
+        counts = checkpoint(_count_directly(marked.filter(F.col("long").isNull())))
+        counts = _add_long_sessions(counts, marked.dropna(subset="long"), k, block)
+    else:
+        counts = _count_directly(members)
+
+    sessions = Dimension.measured(members.groupBy("product_id").count(), "product_id")
+    best = checkpoint(_best(counts, k))
+    sized = sessions.renamed(count="own").add_to(best)
+    return sessions.renamed(product_id="related_id", count="other").add_to(sized, best).selectExpr(
         "product_id",
         "rank",
         "related_id",
@@ -60,14 +66,14 @@ def related_products(events: DataFrame, k: int = 10, short_session: int = 200) -
     )
 
 
-def _best(counts: DataFrame, key: str, k: int) -> DataFrame:
-    return top_per_group(counts, [key], [F.desc("shared"), "related_id"], k)
+def _best(counts: DataFrame, k: int) -> DataFrame:
+    return top_per_group(counts, ["product_id"], [F.desc("shared"), "related_id"], k)
 
 
 def _count_directly(members: DataFrame) -> DataFrame:
     """The sessions ``shared`` by each two products, among sessions of bounded size."""
     return (
-        members.groupBy(*_SESSION)
+        members.groupBy("session")
         .agg(F.collect_list("product_id").alias("products"))
         .select(F.explode("products").alias("product_id"), "products")
         .select("product_id", F.explode("products").alias("related_id"))
@@ -79,117 +85,45 @@ def _count_directly(members: DataFrame) -> DataFrame:
 
 def _add_long_sessions(counts: DataFrame, members: DataFrame, k: int, block: int) -> DataFrame:
     """Complete the ``counts`` of short sessions, for every pair that can rank."""
-    best_in_short = checkpoint(_best(counts, "product_id", k))
+    best_in_short = checkpoint(_best(counts, k))
     floors = best_in_short.filter(F.col("rank") == k).selectExpr("product_id", "shared AS floor")
-    products, cohorts = _form_cohorts(members, floors)
-    visits = checkpoint(join_on(members, cohorts, ["product_id"], "inner"))
-
-    own = products.select("product_id", "cohort")
-    other = own.toDF("related_id", "partner")
-    # A count can only grow if both products are in long sessions, and by no more than these.
-    within_reach = join_on(counts, products, ["product_id"], "inner").filter(
-        "shared + sessions >= floor"
-    )
-    growing = checkpoint(join_on(within_reach, other, ["related_id"], "inner"))
-    overlaps = checkpoint(_cohort_overlaps(visits, growing.select("cohort", "partner"), k, block))
-
-    met_in_both = lookup(growing, overlaps, "cohort", "partner").selectExpr(
-        *_PAIR, "shared + coalesce(overlap, 0) AS shared"
+    sets = members.groupBy("product_id").agg(F.sort_array(F.collect_list("long")).alias("members"))
+    own = Dimension.measured(lookup(sets, floors, "product_id").fillna({"floor": 0}), "product_id")
+    other = own.renamed(product_id="related_id", members="others", floor="other_floor")
+
+    # No partner can rank below the k-th best count in short sessions, the product's floor.
+    growing = own.add_to(counts).filter("shared + array_size(members) >= floor")
+    met_in_both = other.add_to(growing, counts).dropna(subset="others").selectExpr(
+        *_PAIR, "shared + size(array_intersect(members, others)) AS shared"
     )
-    # One more than k, since a product finds itself among its cohort's best.
-    leaders = top_per_group(other, ["partner"], ["related_id"], k + 1).drop("rank")
-    offers = join_on(overlaps.withColumnRenamed("overlap", "shared"), leaders, ["partner"], "inner")
-    met_in_long = join_on(own, _best(offers, "cohort", k + 1), ["cohort"], "inner")
     return (
-        union_batches(best_in_short, met_in_both, met_in_long)
+        union_batches(best_in_short, met_in_both, _best_in_long(own.table, k, block))
         .filter("product_id <> related_id")
         .groupBy(*_PAIR)
         .agg(F.max("shared").alias("shared"))
     )
 
 
-def _form_cohorts(members: DataFrame, floors: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The products of long sessions with their ``cohort``, and each cohort's least product."""
-    # 128 bits that depend on the set of sessions but not on their order.
-    halves = [F.hex(F.bit_xor(F.xxhash64("session", F.lit(half)))) for half in range(2)]
-    products = members.groupBy("product_id").agg(
-        F.concat_ws(":", *halves).alias("digest"),
-        F.count("*").alias("sessions"),
-        F.sum("size").alias("total_size"),
-    )
-    products = checkpoint(lookup(products, floors, "product_id").fillna({"floor": 0}))
-    cohorts = checkpoint(
-        products.groupBy("digest", "total_size")
-        .agg(F.min("product_id").alias("product_id"), F.min("floor").alias("floor"))
-        .withColumn("cohort", F.monotonically_increasing_id())
-    )
-    products = lookup(products, cohorts.select("digest", "cohort"), "digest")
-    return checkpoint(products.drop("digest")), cohorts.drop("digest")
-
-
-def _cohort_overlaps(visits: DataFrame, wanted: DataFrame, k: int, block: int) -> DataFrame:
-    """The long sessions in common, for the ``wanted`` pairs of cohorts and all that could rank."""
-    skipped = checkpoint(_sessions_to_skip(visits, k))
-    present = visits.selectExpr("session", "size", "product_id", "cohort AS partner")
-    found = _search(absent_from(visits, skipped, "cohort", "session"), present, block)
-    least = top_per_group(present, ["session"], ["product_id"], k + 1).select("session", "partner")
-    tied = join_on(skipped.filter("rank = 1"), least, ["session"], "inner")
-    candidates = (
-        union_batches(found, tied, wanted.withColumn("wanted", F.lit(True)))
-        .groupBy("cohort", "partner")
-        .agg(F.count("hit").alias("overlap"), F.max("wanted").alias("wanted"))
-    )
-    pairs = _contenders(checkpoint(candidates), skipped, k)
+def _best_in_long(sets: DataFrame, k: int, block: int) -> DataFrame:
+    """Each product's best partners by long sessions alone; k + 1, since it may find itself."""
+    sets = sets.withColumn("cohort", F.md5(F.col("members").cast("string")))
+    leaders = top_per_group(sets, ["cohort"], ["product_id"], k + 1)
+    leaders = checkpoint(number_rows(leaders, ["product_id"], "place"))
+    count = math.ceil(leaders.count() / block)
 
-    questions = join_on(pairs, skipped, ["cohort"], "inner")
-    confirmed = join_on(questions, present, ["session", "partner"], "left_semi")
-    return (
-        pairs.union(confirmed.select("cohort", "partner", F.lit(1)))
-        .groupBy("cohort", "partner")
-        .agg(F.sum("overlap").alias("overlap"))
-        .filter("overlap > 0")
-    )
-
-
-def _search(visits: DataFrame, present: DataFrame, block: int) -> DataFrame:
-    """One ``hit`` for each partner that is present in the session of one of ``visits``.
-
-    A session is searched in blocks of partners, so that its work spreads over many tasks.
-    """
-    keys, blocks = ["session", "block"], F.ceil(F.col("size") / block)
-    tasks = tasks_for(visits, F.col("size"), _PARTNERS_PER_TASK)
-    askers = visits.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    partners = present.withColumn("block", F.pmod(F.hash("partner"), blocks))
-    left, right = (side.repartition(tasks, *keys) for side in (askers, partners))
-    return left.join(right.hint("merge"), keys).select("cohort", "partner", F.lit(1).alias("hit"))
-
-
-def _contenders(candidates: DataFrame, skipped: DataFrame, k: int) -> DataFrame:
-    """The pairs that are wanted, or that the skipped sessions could still lift among the best."""
-    best = top_per_group(candidates, ["cohort"], [F.desc("overlap")], k + 1)
-    bars = lookup(best.filter(F.col("rank") == k + 1), skipped.groupBy("cohort").count(), "cohort")
-    needed = bars.selectExpr("cohort", "overlap - coalesce(count, 0) AS needed")
-    return checkpoint(
-        Dimension.measured(needed, "cohort")
-        .add_to(candidates)
-        .filter("wanted OR overlap >= coalesce(needed, 0)")
-        .select("cohort", "partner", "overlap")
+    blocks = leaders.groupBy(F.expr(f"place DIV {block}").alias("origin")).agg(
+        F.collect_list(F.struct("place", "members")).alias("sets")
     )
-
-
-def _sessions_to_skip(visits: DataFrame, k: int) -> DataFrame:
-    """Per cohort, as many of its longest sessions as its floor allows and as save work.
-
-    Each partner found in the other sessions costs one look-up in every skipped one.
-    """
-    longest = top_per_group(visits, ["cohort"], [F.desc("size"), "session"], _SKIPPABLE)
-    cohort = Window.partitionBy("cohort")
-    searched = F.col("total_size") - F.sum("size").over(cohort.orderBy("rank"))
-    cheapest = F.min(F.struct("work", "rank")).over(cohort)
-    return (
-        longest.filter("rank = 1 OR rank < floor")
-        .withColumn("work", searched + F.col("rank") * (searched + k))
-        .withColumn("cheapest", cheapest)
-        .filter("rank <= cheapest.rank AND cheapest.work < total_size")
-        .select("cohort", "session", "rank")
+    found = checkpoint(
+        blocks.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+        .repartition(count, "block")
+        .sortWithinPartitions("block", F.col("origin") != F.col("block"))
+        .mapInArrow(partial(overlaps.best_overlaps, count=k + 1), overlaps.BEST_OVERLAPS)
     )
+    partners = leaders.selectExpr("place AS other", "product_id AS related_id")
+    names = Dimension.measured(partners, "other")
+    best = F.collect_list(F.struct("related_id", "shared")).alias("best")
+    firsts = leaders.filter("rank = 1").select("place", "cohort")
+    offers = names.add_to(found).join(firsts, "place").groupBy("cohort").agg(best)
+    offered = Dimension.measured(offers, "cohort").add_to(sets.select("product_id", "cohort"))
+    return offered.select("product_id", F.inline("best"))

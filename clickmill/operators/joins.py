@@ -12,9 +12,11 @@ Beyond that, both sides are shuffled and a hot key is split in one of two ways:
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from clickmill.functions.aggregates import row_weight, total
 from clickmill.functions.quoting import sql_name
@@ -28,6 +30,9 @@ _DEFAULT_LIMIT = 64 * 2**20
 # Spark's estimates rest on compressed files. One this far below the limit needs no measuring.
 _ESTIMATE_MARGIN = 32
 
+# What one 64-bit word of a Bloom filter takes in a broadcast table.
+_BYTES_PER_WORD = 56
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on equal ``keys``, where null matches null. Hot keys of ``left`` can be split."""
@@ -47,10 +52,19 @@ def absent_from(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
 
 
 def size_in_memory(df: DataFrame) -> Column:
-    """An aggregate: about how many bytes the flat table ``df`` takes as a hash table."""
-    texts = [sql_name(name) for name, kind in df.dtypes if kind in ("string", "binary")]
-    parts = [str(32 + 12 * len(df.columns)), *[f"nvl(octet_length({name}), 0)" for name in texts]]
-    return F.expr(f"nvl(sum({' + '.join(parts)}), 0)")
+    """An aggregate: about how many bytes ``df`` takes as a hash table."""
+
+    def size(value: str, kind: DataType) -> str:
+        if isinstance(kind, StructType):
+            return " + ".join(size(f"{value}.{sql_name(one.name)}", one.dataType) for one in kind)
+        if isinstance(kind, ArrayType):
+            each = size("item", kind.elementType)
+            return f"nvl(aggregate({value}, 24L, (total, item) -> total + {each}), 12)"
+        is_text = isinstance(kind, StringType | BinaryType)
+        return f"12 + nvl(octet_length({value}), 0)" if is_text else "12"
+
+    parts = [size(sql_name(field.name), field.dataType) for field in df.schema]
+    return F.expr(f"nvl(sum(32 + {' + '.join(parts)}), 0)")
 
 
 def fits_broadcast(spark: SparkSession, size: int) -> bool:
@@ -59,6 +73,23 @@ def fits_broadcast(spark: SparkSession, size: int) -> bool:
     return enabled and size <= int(spark.conf.get(BROADCAST_LIMIT, str(_DEFAULT_LIMIT)))
 
 
+def possibly_among(rows: DataFrame, wanted: DataFrame, count: int) -> DataFrame:
+    """The ``rows`` that agree with one of ``count`` rows ``wanted``, and a few others.
+
+    This thins a large table ahead of a shuffle. It broadcasts a Bloom filter that stays within the
+    broadcast limit however many rows are wanted; past some millions it merely lets more through.
+    """
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_LIMIT)))
+    digest = F.xxhash64(*wanted.columns)
+    word = F.pmod(digest, F.lit(max(min(count, limit // _BYTES_PER_WORD), 1)))
+    places = [F.shiftrightunsigned(digest, shift).cast("int") for shift in (40, 46, 52, 58)]
+    ones = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
+    bits = reduce(lambda some, more: some.bitwiseOR(more), ones)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
 @dataclass(frozen=True)
 class Dimension:
     """A ``table`` with one row per ``key`` and at most ``size`` bytes, to look many rows up in."""
@@ -84,6 +115,11 @@ class Dimension:
         plainly_small = fits_broadcast(table.sparkSession, size)
         return cls(table, key, size) if plainly_small else cls.measured(table, key)
 
+    def renamed(self, **names: str) -> "Dimension":
+        """The same table with other ``names`` for some columns, to look up a second key in it."""
+        key = names.get(self.key, self.key)
+        return Dimension(self.table.withColumnsRenamed(names), key, self.size)
+
     def add_to(
         self, rows: DataFrame, keys: DataFrame | None = None, weight: str | None = None
     ) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickmill.models import kd_tree, purchases
+from clickmill.models.cells import Cells
 from clickmill.models.embeddings import Training, train_embeddings
 from clickmill.models.neighbors import nearest_products
 from clickmill.models.points import AXES
@@ -63,7 +64,7 @@ def test_related_products_are_exact_with_long_sessions(spark, seed, short_sessio
         ranks[product] += 1
         expected += [(product, ranks[product], other, count)] * (ranks[product] <= k)
 
-    found = related_products(sessions_as_events(spark, sessions), k, short_session)
+    found = related_products(sessions_as_events(spark, sessions), k, short_session, block=40)
     assert rows(found.drop("similarity")) == sorted(expected)
 
 
@@ -107,6 +108,16 @@ def test_nearest_products_across_cells_with_a_third_on_one_point(spark, size):
     assert_true_neighbors(found.toPandas(), points)
 
 
+def test_cells_stay_small_when_one_tree_cannot_divide_all_points(spark):
+    coordinates = np.random.default_rng(0).lognormal(0, 2, (1500, 3))
+    points = pd.DataFrame(coordinates, map(str, range(1500)))
+    given = table(spark, POINTS, *points.itertuples())
+    sizes = values(Cells(given, 6, size=50, per_tree=4).placed.groupBy("cell").count(), "count")
+    assert sum(sizes) == 1500 and 6 <= min(sizes) and max(sizes) <= 100
+    found = nearest_products(given, cell_size=50, cells_per_tree=4)
+    assert_true_neighbors(found.toPandas(), points)
+
+
 @pytest.mark.parametrize("products", [[], [("p1", 0.0, 1.0, 1.0)]])
 def test_a_lone_product_has_no_neighbors(spark, products):
     assert nearest_products(table(spark, POINTS, *products)).isEmpty()
