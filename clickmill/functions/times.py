@@ -26,6 +26,12 @@ def without_zone(time: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(time), epoch)
 
 
+def from_nanoseconds(count: Column) -> Column:
+    """The time that many nanoseconds after 1970 began, cut down to the microsecond."""
+    micros = F.call_function("div", count - F.pmod(count, F.lit(1000)), F.lit(1000))
+    return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01").cast("timestamp_ntz"))
+
+
 def instant(moment: datetime | None) -> Column:
     """``moment`` as a value to compare event times with. ``lit`` would apply the local zone.
 

@@ -12,6 +12,7 @@ from clickmill.operators.dedup import count_copies
 from clickmill.operators.frames import expand_rows
 from clickmill.operators.parsing import type_events
 from clickmill.schemas import EVENT_COLUMNS
+from clickmill.scratch import checkpoint
 
 
 def tally(df: DataFrame, rules: Rules) -> DataFrame:
@@ -72,7 +73,7 @@ def drop_reasons_by_load(raw: DataFrame, as_of: datetime) -> DataFrame:
     An event is kept in the earliest load that brought it; every other copy is a repeat.
     """
     typed = type_events(raw, "load_date")
-    judged = typed.withColumn("reason", first_broken_rule(ingestion_rules(as_of)))
+    judged = checkpoint(typed.withColumn("reason", first_broken_rule(ingestion_rules(as_of))))
     reason = F.col("reason")
     loads = judged.groupBy("load_date").agg(
         F.count("*").alias("rows_read"),

@@ -1,13 +1,20 @@
 """What users do: the strength of their interest, their profile as shoppers, and the funnel."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.aggregates import latest_known
-from clickmill.functions.labels import CART_TYPES, PURCHASE, VIEW_TYPES, event_weight, fill_unknown
-from clickmill.functions.rules import has_session, has_valid_type
+from clickmill.functions.labels import (
+    CART_TYPES,
+    EVENT_WEIGHTS,
+    PURCHASE,
+    VIEW_TYPES,
+    event_weight,
+    fill_unknown,
+)
+from clickmill.functions.rules import VALID_EVENT_TYPES, has_session, has_valid_type
 from clickmill.operators.cleaning import filter_nonempty_session, filter_valid_time
 from clickmill.operators.dedup import dedup_rows
 from clickmill.operators.features import interaction_rows
@@ -24,7 +31,9 @@ def attributed_events(events: DataFrame) -> DataFrame:
     return filter_valid_time(events).filter("user_id IS NOT NULL AND product_id IS NOT NULL")
 
 
-def valid_events_by_category(events: DataFrame) -> DataFrame:
+def valid_events_by_category(
+    events: DataFrame, allowed: Collection[str] = VALID_EVENT_TYPES
+) -> DataFrame:
     """Each product's latest category, with its ``event_count`` of events that validation accepts.
 
     One aggregation gives both, so the events aren't joined to a product table made of themselves.
@@ -32,14 +41,16 @@ def valid_events_by_category(events: DataFrame) -> DataFrame:
     category = F.when(F.col("product_id").isNotNull(), F.col("latest.value"))
     products = events.groupBy("product_id").agg(
         latest_known("category_code", "event_time").alias("latest"),
-        F.count_if(has_valid_type() & has_session()).alias("event_count"),
+        F.count_if(has_valid_type(allowed) & has_session()).alias("event_count"),
     )
     return products.select(fill_unknown(category).alias("category_code"), "event_count")
 
 
-def user_product_interactions(events: DataFrame) -> DataFrame:
+def user_product_interactions(
+    events: DataFrame, weights: Mapping[str, int] = EVENT_WEIGHTS
+) -> DataFrame:
     """Per user and product: the distinct interactions, their weights and their span in time."""
-    weight = event_weight(F.col("event_type"))
+    weight = event_weight(F.col("event_type"), weights)
     return (
         dedup_rows(attributed_events(interaction_rows(events)))
         .groupBy("user_id", "product_id")
@@ -56,16 +67,24 @@ def user_product_interactions(events: DataFrame) -> DataFrame:
 def user_features(features: DataFrame) -> DataFrame:
     """Roll the feature table up to one row per user.
 
-    A product has one category there, so its distinct count adds up over a user's categories.
+    A product has one category there, so its distinct count adds up over a user's categories. The
+    features are read once, into sums per visit from which the rest follows.
     """
-    features = features.filter(F.col("user_id").isNotNull())
-    by_category = features.groupBy("user_id", "category_code").agg(
-        F.count("*").alias("events"),
+    visits = checkpoint(
+        features.filter(F.col("user_id").isNotNull())
+        .groupBy(*_VISIT, "category_code")
+        .agg(
+            F.count("*").alias("events"),
+            F.sum("event_weight").alias("weight"),
+            F.sum("price_normalized").alias("prices"),
+            F.sum("hour_normalized").alias("hours"),
+            F.max("event_time").alias("last_time"),
+        )
+    )
+    by_category = visits.groupBy("user_id", "category_code").agg(
         F.count_distinct("product_id").alias("products"),
-        F.sum("event_weight").alias("weight"),
-        F.sum("price_normalized").alias("prices"),
-        F.sum("hour_normalized").alias("hours"),
-        F.max("event_time").alias("last_time"),
+        *[F.sum(name).alias(name) for name in ("events", "weight", "prices", "hours")],
+        F.max("last_time").alias("last_time"),
     )
     favourite = F.min(F.struct((-F.col("weight")).alias("order"), "category_code"))
     users = by_category.groupBy("user_id").agg(
@@ -78,7 +97,7 @@ def user_features(features: DataFrame) -> DataFrame:
         F.max("last_time").alias("last_event_time"),
     )
     sessions = (
-        filter_nonempty_session(features)
+        filter_nonempty_session(visits)
         .groupBy("user_id")
         .agg(F.count_distinct("user_session").alias("session_count"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from clickmill.functions.nested import finite_leaf, rewrite_leaves
-from clickmill.operators.frames import spread, with_columns_once
+from clickmill.operators.frames import with_columns_once
 from clickmill.schemas import LONG, TEXT, USERS, record
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -30,7 +30,7 @@ def parse_profiles(documents: DataFrame, *extra: str, camel_case: bool = False)
     fields = ", ".join(rewrite_leaves(USERS, _fitting_value, "item"))
     profiles = F.expr(f"transform(items, item -> struct({fields}))")
     return (
-        with_columns_once(spread(documents), {"items": items})
+        with_columns_once(documents, {"items": items})
         .select(*extra, F.posexplode(profiles).alias("position", "profile"))
         .select("profile.*", "position", *extra)
     )

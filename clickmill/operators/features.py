@@ -5,7 +5,7 @@ from the number of events per product. Fitting and encoding therefore work on on
 The events themselves are only made distinct, while still narrow, and joined once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from clickmill.functions.aggregates import total
-from clickmill.functions.labels import UNKNOWN, event_weight, normalize_event_type
+from clickmill.functions.labels import EVENT_WEIGHTS, UNKNOWN, event_weight, normalize_event_type
 from clickmill.functions.times import WEEKDAYS, time_features
 from clickmill.operators.cleaning import filter_valid_time
 from clickmill.operators.dedup import dedup_rows
@@ -105,9 +105,13 @@ class FeatureRun:
     """
 
     def __init__(
-        self, events: DataFrame, products: DataFrame, order_by: Sequence[str] | None = None
+        self,
+        events: DataFrame,
+        products: DataFrame,
+        order_by: Sequence[str] | None = None,
+        weights: Mapping[str, int] = EVENT_WEIGHTS,
     ):
-        self.interactions = interaction_rows(events)
+        self.interactions, self._weights = interaction_rows(events), weights
         master = product_lookup(products, order_by)
         self._all_products = checkpoint(product_activity(events, master))
         self.activity = self._all_products.filter("event_count > 0").drop("row_count")
@@ -156,7 +160,8 @@ class FeatureRun:
         """The feature table. With ``distinct``, equal rows collapse; the statistics count all."""
         rows = dedup_rows(self.interactions) if distinct else self.interactions
         products = Dimension(self.products, "product_id", self._totals.bytes)
-        return _finish_features(products.add_to(rows, self.activity, "event_count"), weekdays)
+        rows = products.add_to(rows, self.activity, "event_count")
+        return _finish_features(rows, self._weights, weekdays)
 
     def counts(self, rows_written: int | None = None) -> FeatureCounts:
         """Account for all rows. Passing the size of the feature table saves counting it."""
@@ -177,17 +182,22 @@ class FeatureEncoder:
     """Makes feature rows of new events with statistics fitted earlier, and never changes these."""
 
     def __init__(
-        self, encodings: Encodings, products: DataFrame, order_by: Sequence[str] | None = None
+        self,
+        encodings: Encodings,
+        products: DataFrame,
+        order_by: Sequence[str] | None = None,
+        weights: Mapping[str, int] = EVENT_WEIGHTS,
     ):
         encoded = encodings.encode(product_lookup(products, order_by))
-        self._products = Dimension.measured(encoded, "product_id")
+        self._products, self._weights = Dimension.measured(encoded, "product_id"), weights
         no_match = small_table(products.sparkSession, [[None] * len(PRODUCTS)], PRODUCTS)
         self._no_match = encodings.encode(no_match).drop("product_id").first().asDict()
 
     def features(self, events: DataFrame, distinct: bool = True) -> DataFrame:
         """The feature rows of ``events``. No row influences another."""
         rows = dedup_rows(interaction_rows(events)) if distinct else interaction_rows(events)
-        return _finish_features(self._products.add_to(rows, events).fillna(self._no_match))
+        rows = self._products.add_to(rows, events).fillna(self._no_match)
+        return _finish_features(rows, self._weights)
 
 
 def prepare_features(
@@ -195,14 +205,17 @@ def prepare_features(
     products: DataFrame,
     order_by: Sequence[str] | None = None,
     distinct: bool = True,
+    weights: Mapping[str, int] = EVENT_WEIGHTS,
 ) -> DataFrame:
     """Join ``events`` to the product master, then encode, impute and scale."""
-    return FeatureRun(events, products, order_by).features(distinct)
+    return FeatureRun(events, products, order_by, weights).features(distinct)
 
 
-def _finish_features(rows: DataFrame, weekdays: Sequence[str] | None = WEEKDAYS) -> DataFrame:
+def _finish_features(
+    rows: DataFrame, weights: Mapping[str, int], weekdays: Sequence[str] | None = WEEKDAYS
+) -> DataFrame:
     """Add the features that follow from the event alone to those of its product."""
-    rows = rows.withColumn("event_weight", event_weight(F.col("event_type")))
+    rows = rows.withColumn("event_weight", event_weight(F.col("event_type"), weights))
     return select_features(add_time_features(rows, weekdays))
 
 

@@ -13,9 +13,6 @@ from pyspark.sql.types import StructType
 from clickmill.functions.quoting import sql_name
 from clickmill.scratch import checkpoint
 
-_SMALL_TABLE_BYTES = 8 * 2**20
-_LEAST_TASK_BYTES = 64 * 2**10
-
 
 def union_batches(*batches: DataFrame) -> DataFrame:
     """All rows of all ``batches``, aligned by column name. A column that one lacks is null."""
@@ -62,16 +59,6 @@ def fan_out(df: DataFrame, work: Column, per_task: int) -> DataFrame:
     return df.repartition(tasks_for(df, work, per_task))
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Deal a small table out to all cores ahead of costly work. A larger one stays as it is.
-
-    Spark reads a few megabytes in one or two tasks, however much work each byte takes.
-    """
-    size = estimated_size(df)
-    tasks = min(size // _LEAST_TASK_BYTES, df.sparkSession.sparkContext.defaultParallelism)
-    return df.repartition(tasks, *keys) if tasks > 1 and size < _SMALL_TABLE_BYTES else df
-
-
 def expand_rows(df: DataFrame, times: Column, index: str, block: int = 10_000) -> DataFrame:
     """Repeat each row ``times`` times, numbering the copies from 0 in the column ``index``.
 

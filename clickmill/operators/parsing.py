@@ -1,15 +1,33 @@
 """Bringing a table to its declared columns and types."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StructType, TimestampType
+from pyspark.sql.types import DataType, IntegralType, StructField, StructType, TimestampType
 
-from clickmill.functions.cells import coerce_numeric, parse_event_time, parse_integer, parse_text
-from clickmill.functions.times import without_zone
+from clickmill.functions.cells import (
+    coerce_numeric,
+    is_missing_cell,
+    parse_event_time,
+    parse_integer,
+    parse_text,
+)
+from clickmill.functions.nested import is_floating
+from clickmill.functions.quoting import sql_name
+from clickmill.functions.times import from_nanoseconds, without_zone
 from clickmill.operators.frames import with_columns_once
 from clickmill.schemas import DOUBLE, EVENTS, TEXT, TIME
 
 
+class UnreadableTimes(ValueError):
+    """Of ``rows_read`` rows, ``count`` have a time that is present but can't be read."""
+
+    def __init__(self, rows_read: int, count: int, example: str):
+        super().__init__(f"{count} of {rows_read} event times are unreadable, such as {example!r}")
+        self.rows_read, self.count = rows_read, count
+
+
 def parse_cell(cell: Column, kind: DataType) -> Column:
     """Read a text cell as ``kind``. Missing and unreadable cells give null."""
     if kind == TEXT:
@@ -25,31 +43,71 @@ def parse_cell(cell: Column, kind: DataType) -> Column:
     return parse_text(cell).try_cast(kind)
 
 
+def spellings(found: StructType, name: str) -> list[StructField]:
+    """The fields that stand for ``name``: itself, or the like of firstName for first_name."""
+    first, *others = name.split("_")
+    names = dict.fromkeys([name, first + "".join(map(str.title, others))])
+    return [found[spelling] for spelling in names if spelling in found.names]
+
+
+def convert(value: Column, found: DataType, kind: DataType) -> Column:
+    """A value of type ``found`` as ``kind``, or null if it doesn't fit. Fields go by name."""
+    if found == kind:
+        return value
+    if found == TEXT:
+        return parse_cell(value, kind)
+    if isinstance(found, StructType) and isinstance(kind, StructType):
+        fields = [declared_field(value.getField, found, field).alias(field.name) for field in kind]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(found, StructType) or isinstance(kind, StructType):
+        return F.lit(None).cast(kind)
+    if kind == TIME and found == TimestampType():
+        return without_zone(value)
+    if kind == TIME and isinstance(found, IntegralType):
+        return from_nanoseconds(value)
+    if isinstance(kind, IntegralType) and is_floating(found):
+        return F.when(value % 1 == 0, value.try_cast(kind))
+    return value.try_cast(kind)
+
+
+def declared_field(get: Callable[[str], Column], found: StructType, field: StructField) -> Column:
+    """``field`` from whichever of its ``spellings`` has a value, or null."""
+    values = [
+        convert(get(stored.name), stored.dataType, field.dataType)
+        for stored in spellings(found, field.name)
+    ]
+    return F.coalesce(*values) if values else F.lit(None).cast(field.dataType)
+
+
 def conform(df: DataFrame, schema: StructType, *extra: str, markers: bool = False) -> DataFrame:
     """The columns of ``schema`` in their declared types, followed by the ``extra`` columns.
 
     A column that ``df`` lacks is null, and text is parsed where another type is declared. With
     ``markers``, text columns also turn empty cells and markers such as ``NA`` into null.
     """
-    found = {field.name: field.dataType for field in df.schema}
-    cheap, parsed = {}, {}
+    found, cheap, parsed = df.schema, {}, {}
     for field in schema:
-        name, kind = field.name, field.dataType
-        if name not in found:
-            cheap[name] = F.lit(None).cast(kind)
-        elif found[name] == kind:
-            if markers and kind == TEXT:
-                cheap[name] = parse_text(F.col(name))
-        elif found[name] == TEXT:
-            parsed[name] = parse_cell(F.col(name), kind)
-        elif found[name] == TimestampType() and kind == TIME:
-            cheap[name] = without_zone(F.col(name))
-        else:
-            cheap[name] = F.col(name).try_cast(kind)
+        stored = [(one.name, one.dataType) for one in spellings(found, field.name)]
+        if stored != [(field.name, field.dataType)]:
+            target = parsed if any(kind == TEXT != field.dataType for _, kind in stored) else cheap
+            target[field.name] = declared_field(lambda name: F.col(sql_name(name)), found, field)
+        elif markers and field.dataType == TEXT:
+            cheap[field.name] = parse_text(F.col(field.name))
     df = df.withColumns(cheap)
     return (with_columns_once(df, parsed) if parsed else df).select(*schema.names, *extra)
 
 
+def require_readable_times(events: DataFrame) -> None:
+    """Raise ``UnreadableTimes`` if any ``event_time`` is text, but neither missing nor a time."""
+    if events.schema["event_time"].dataType != TEXT:
+        return
+    cell = F.col("event_time")
+    unreadable = ~is_missing_cell(cell) & parse_event_time(cell).isNull()
+    rows, count = events.agg(F.count("*"), F.count_if(unreadable)).first()
+    if count:
+        raise UnreadableTimes(rows, count, events.filter(unreadable).first().event_time)
+
+
 def type_events(raw: DataFrame, *extra: str) -> DataFrame:
     """The nine event columns of a raw feed as typed values, followed by the ``extra`` columns."""
     return conform(raw, EVENTS, *extra, markers=True)

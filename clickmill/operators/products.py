@@ -26,12 +26,26 @@ def product_state(events: DataFrame) -> DataFrame:
 
     The times let later loads be merged in without reading old events again.
     """
-    return _latest(_sightings(events))
+    return merge_states(_sightings(events))
 
 
 def merge_product_state(state: DataFrame, events: DataFrame) -> DataFrame:
     """A ``product_state`` after more events. A late event never overwrites a newer value."""
-    return _latest(state.unionByName(_sightings(events)))
+    return merge_states(state.unionByName(_sightings(events)))
+
+
+def merge_states(states: DataFrame) -> DataFrame:
+    """Merge each product's states. A maximum is pre-aggregated, so a hot product costs no more."""
+    merged = states.groupBy("product_id").agg(
+        F.max("last_event_time").alias("last_event_time"),
+        *[latest_known(name, f"{name}_seen").alias(name) for name in PRODUCT_ATTRIBUTES],
+    )
+    return merged.selectExpr(
+        "product_id",
+        *[f"{name}.value AS {name}" for name in PRODUCT_ATTRIBUTES],
+        "last_event_time",
+        *[f"{name}.seen AS {name}_seen" for name in PRODUCT_ATTRIBUTES],
+    )
 
 
 def product_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -92,24 +106,15 @@ def unmatched_products(
 
 
 def _sightings(events: DataFrame) -> DataFrame:
-    """Each event as the product state that it alone would give."""
-    time = F.col("event_time")
-    return nan_to_null(events.filter(F.col("product_id").isNotNull())).select(
-        *PRODUCTS.names,
-        time.alias("last_event_time"),
-        *[time.alias(f"{name}_seen") for name in PRODUCT_ATTRIBUTES],
-    )
-
+    """Each combination of values in ``events``, as the product state that it alone would give.
 
-def _latest(states: DataFrame) -> DataFrame:
-    """Merge each product's states. A maximum is pre-aggregated, so a hot product costs no more."""
-    merged = states.groupBy("product_id").agg(
-        F.max("last_event_time").alias("last_event_time"),
-        *[latest_known(name, f"{name}_seen").alias(name) for name in PRODUCT_ATTRIBUTES],
-    )
-    return merged.selectExpr(
-        "product_id",
-        *[f"{name}.value AS {name}" for name in PRODUCT_ATTRIBUTES],
-        "last_event_time",
-        *[f"{name}.seen AS {name}_seen" for name in PRODUCT_ATTRIBUTES],
+    Spark sorts rows to take a maximum of text, but not of times. So the events are first reduced by
+    hashing, and only the few combinations of each product get sorted.
+    """
+    time = F.col("last_event_time")
+    return (
+        nan_to_null(events.filter(F.col("product_id").isNotNull()))
+        .groupBy(*PRODUCTS.names, F.col("event_time").isNull().alias("undated"))
+        .agg(F.max("event_time").alias("last_event_time"))
+        .select(*PRODUCTS.names, time, *[time.alias(f"{name}_seen") for name in PRODUCT_ATTRIBUTES])
     )

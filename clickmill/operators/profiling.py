@@ -18,7 +18,7 @@ from clickmill.operators.cleaning import nan_to_null
 from clickmill.operators.dedup import count_copies
 from clickmill.operators.frames import small_table
 from clickmill.operators.parsing import parse_cell, type_events
-from clickmill.schemas import DAY_COLUMNS, EVENTS, TEXT, record
+from clickmill.schemas import DAY_COLUMNS, EVENTS, NOT_NUMERIC, TEXT, record
 
 Checks = dict[str, Column]
 
@@ -60,8 +60,10 @@ def user_range_checks() -> Checks:
 
 
 def is_numeric(schema: StructType, column: str) -> bool:
-    """Whether the table has ``column`` with a numeric type. Its values play no role."""
-    return column in schema.names and isinstance(schema[column].dataType, NumericType)
+    """Whether the table has ``column`` and stores it with a numeric type throughout."""
+    if column not in schema.names or schema[column].metadata.get(NOT_NUMERIC):
+        return False
+    return isinstance(schema[column].dataType, NumericType)
 
 
 def count_checks(df: DataFrame, checks: Mapping[str, Column], *keys: str) -> DataFrame:
@@ -143,11 +145,13 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
     return repeated.select(*df.columns, (F.col("copies") - 1).alias("surplus_copies"))
 
 
-def daily_quality_metrics(events: DataFrame, as_of: datetime) -> DataFrame:
+def daily_quality_metrics(
+    events: DataFrame, as_of: datetime, allowed: Collection[str] = VALID_EVENT_TYPES
+) -> DataFrame:
     """The event checks per day folder, plus the rows that are misfiled there or repeated."""
     own_day = [part.alias(name) for name, part in date_parts(F.col("event_time")).items()]
     misfiled = F.col("event_time").isNotNull() & (F.struct(*own_day) != F.struct(*DAY_COLUMNS))
-    checks = type_check() | event_range_checks(as_of) | {"misfiled_count": misfiled}
+    checks = type_check(allowed) | event_range_checks(as_of) | {"misfiled_count": misfiled}
     copies = F.col("copies")
     return (
         count_copies(nan_to_null(events))
@@ -160,13 +164,15 @@ def daily_quality_metrics(events: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def load_quality_counts(raw: DataFrame, as_of: datetime | None) -> DataFrame:
-    """The event checks per ``load_date`` of a raw feed, which may be a stream."""
+def load_quality_counts(
+    raw: DataFrame, as_of: datetime | None, allowed: Collection[str] = VALID_EVENT_TYPES
+) -> DataFrame:
+    """The event checks per ``load_date`` of a raw feed."""
     unread = {
         "missing_price_count": F.col("price").isNull(),
         "missing_time_count": F.col("event_time").isNull(),
     }
-    checks = type_check() | unread | event_range_checks(as_of)
+    checks = type_check(allowed) | unread | event_range_checks(as_of)
     counts = [F.count_if(check).alias(name) for name, check in checks.items()]
     loads = type_events(raw, "load_date").groupBy("load_date")
     return loads.agg(F.count("*").alias("row_count"), *counts)

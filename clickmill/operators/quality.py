@@ -105,11 +105,15 @@ def audit_products(products: DataFrame) -> Audit:
 
 
 def quality_results(
-    events: DataFrame, users: DataFrame, as_of: datetime, sections: Collection[str] = SECTIONS
+    events: DataFrame,
+    users: DataFrame,
+    as_of: datetime,
+    sections: Collection[str] = SECTIONS,
+    allowed: Collection[str] = VALID_EVENT_TYPES,
 ) -> DataFrame:
     """The figures of stored events, a user snapshot and the products derived from the events."""
     products = build_products(as_declared(events, EVENTS))
-    audits = (audit_events(events, as_of), audit_users(users), audit_products(products))
+    audits = (audit_events(events, as_of, allowed), audit_users(users), audit_products(products))
     measured = [audit for audit in audits if any(key[0] in sections for key in audit.figures)]
     return union_batches(*[audit.results(sections) for audit in measured])
 

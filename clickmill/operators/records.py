@@ -7,18 +7,21 @@ A table of lines has the columns ``file_name``, ``line`` and ``line_no``, which
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmill.functions.quoting import text_array
-from clickmill.operators.frames import spread, with_columns_once
+from clickmill.operators.frames import with_columns_once
 from clickmill.operators.joins import Dimension
 from clickmill.schemas import EVENT_COLUMNS
 
 # A cell is quoted, with inner quotes doubled, or free of quotes and commas. The quantifiers are
 # possessive, so matching takes linear time and no stack, however long the line.
-_CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_QUOTED = r'(?:[^"]++|"")*+'
+_CELL = rf'(?:"{_QUOTED}"|[^",]*+)'
 _RECORD = rf"^{_CELL}(?:,{_CELL})*+\z"
+_ENDS_IN_QUOTES = rf'^(?:{_CELL},)*+"{_QUOTED}\z'
+_STARTS_IN_QUOTES = rf'^{_QUOTED}"(?:,{_CELL})*+\r?\z'
 _CONTENT = r',"?((?<=")(?:[^"]++|"")*+|[^",]*+)"?'
 
 
@@ -28,13 +31,55 @@ def split_cells(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), contents)
 
 
+def join_quoted_lines(lines: DataFrame, *per_file: str) -> DataFrame:
+    """Make one ``line`` of each record whose quoted cells hold line breaks.
+
+    Such a record's first and last lines have an odd number of quotes, and those between them an
+    even one. Lines are joined only if that gives a well-formed record, so a quote that is never
+    closed doesn't swallow the rest of the file. The columns ``per_file`` are kept.
+    """
+    line, odd = F.col("line"), F.col("odd")
+    in_order = Window.partitionBy("file_name").orderBy("line_no")
+    so_far, before = (in_order.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
+    after = before.orderBy(F.desc("line_no"))
+
+    was_opened = F.last(F.when(odd, line.rlike(_ENDS_IN_QUOTES)), True).over(before)
+    marked = lines.withColumn("odd", F.regexp_count(line, F.lit('"')) % 2 == 1).withColumns({
+        "odd_lines": F.count_if(odd).over(so_far),
+        "may_close": odd & line.rlike(_STARTS_IN_QUOTES) & was_opened.eqNullSafe(True),
+    })
+    # A line that closes a record can't open the next, so in a series every other one closes.
+    opened_at = F.max(F.when(odd & ~F.col("may_close"), F.col("odd_lines"))).over(so_far)
+    marked = marked.withColumn("closes", (F.col("odd_lines") - opened_at) % 2 == 1)
+    next_odd = F.last(F.when(odd, F.struct("closes", "line_no")), True).over(after)
+    end = F.when(F.col("next.closes"), F.col("next.line_no")).otherwise(F.col("line_no"))
+    records = (
+        marked.withColumn("next", next_odd)
+        .groupBy("file_name", *per_file, end.alias("end"))
+        .agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("parts"))
+    )
+
+    def without_return(text: Column) -> Column:
+        return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+    parts = F.col("parts")
+    whole = F.array_join(parts["line"], "\n")
+    joined = F.array(F.struct(parts[0]["line_no"].alias("line_no"), whole.alias("line")))
+    fits = (F.size(parts) > 1) & without_return(whole).rlike(_RECORD)
+    result = records.select("file_name", *per_file, F.inline(F.when(fits, joined).otherwise(parts)))
+    return result.withColumn("line", without_return(line))
+
+
 def file_headers(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per file: its number of ``lines``, its ``header``, and that header's ``width``.
 
     ``places`` holds the position of each of ``columns`` in the header, or -1 if it is absent.
     """
-    first = F.min(F.struct("line_no", "line"))["line"]
-    headers = lines.groupBy("file_name").agg(first.alias("header"), F.count("*").alias("lines"))
+    # For a minimum of text alone, Spark would sort all lines. Beside a set, it uses a hash table.
+    first = F.when(F.size(F.collect_set("file_name")) <= 1, F.min(F.struct("line_no", "line")))
+    headers = lines.groupBy("file_name").agg(
+        first["line"].alias("header"), F.count("*").alias("lines")
+    )
     names = F.coalesce(split_cells(F.col("header")), F.split("header", ","))
     places = F.transform(
         text_array(columns), lambda name: (F.array_position("names", name) - 1).cast("int")
@@ -44,16 +89,18 @@ def file_headers(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def parse_records(lines: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
+def parse_records(
+    lines: DataFrame, columns: Sequence[str] = EVENT_COLUMNS, extra: Sequence[str] = ()
+) -> DataFrame:
     """One row per record: ``file_name``, ``line_no``, ``malformed`` and ``columns`` as text.
 
     Empty lines and repeats of the header are no records. Cells are matched by header name; those
     that a file or a short line lacks are null. A record with broken quoting or surplus cells is
-    malformed, and all its cells are null.
+    malformed, and all its cells are null. The ``extra`` columns of ``lines`` are kept.
     """
     line = F.col("line")
     headers = Dimension.of(file_headers(lines, columns), "file_name")
-    records = headers.add_to(spread(lines), keys=headers.table, weight="lines")
+    records = headers.add_to(lines, keys=headers.table, weight="lines")
     records = records.filter((line != "") & ~line.eqNullSafe(F.col("header")))
     records = with_columns_once(records, {"cells": split_cells(line)})
     malformed = F.col("cells").isNull() | (F.size("cells") > F.col("width"))
@@ -63,4 +110,4 @@ def parse_records(lines: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> D
         return F.replace(content, F.lit('""'), F.lit('"'))
 
     cells = [cell(index).alias(name) for index, name in enumerate(columns)]
-    return records.select("file_name", "line_no", malformed.alias("malformed"), *cells)
+    return records.select("file_name", "line_no", malformed.alias("malformed"), *cells, *extra)

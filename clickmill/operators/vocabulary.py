@@ -20,7 +20,7 @@ LAST_NAMES = (
 GENDERS = ("male", "female")
 ROLES = ("admin", "moderator", "user")
 BLOOD_GROUPS = ("A+", "A-", "B+", "B-", "AB+", "AB-", "O+", "O-")
-EYE_COLORS = ("Amber", "Blue", "Brown", "Gray", "Green", "Hazel")
+EYE_COLORS = ("Charcoal", "Dark brown", "Ice blue", "Light brown", "Olive", "Sea green", "Slate")
 HAIR_COLORS = ("Auburn", "Black", "Blond", "Chestnut", "Ginger", "Silver")
 HAIR_TYPES = ("Braided", "Cropped", "Curly", "Straight", "Wavy")
 

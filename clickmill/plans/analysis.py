@@ -1,10 +1,12 @@
 """Jobs that look deeper than validation does. Each writes one table per analysis."""
 
+from collections.abc import Collection, Mapping
 from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-from clickmill.functions.rules import user_rules, validation_rules
+from clickmill.functions.labels import EVENT_WEIGHTS
+from clickmill.functions.rules import VALID_EVENT_TYPES, user_rules, validation_rules
 from clickmill.operators import accounting, behaviour, profiling, sketches, users
 from clickmill.operators.cleaning import validate_events
 from clickmill.operators.features import FREQUENCY_COLUMNS
@@ -19,10 +21,15 @@ from clickmill.sources.snapshots import read_latest_snapshot, read_snapshots
 
 
 def run_feed_profile(
-    spark: SparkSession, source: str, output: str, as_of: datetime, file_format: Format = "text"
+    spark: SparkSession,
+    source: str,
+    output: str,
+    as_of: datetime,
+    file_format: Format = "text",
+    multi_line: bool | None = None,
 ) -> list[str]:
     """Profile the daily feed: its unreadable cells, the rows each load loses, and lateness."""
-    raw = require_columns(read_raw_events(spark, source), ["load_date"], "raw events")
+    raw = require_columns(read_raw_events(spark, source, multi_line), ["load_date"], "raw events")
     tables = {
         "cell_types": profiling.profile_cell_types(raw),
         "drop_reasons": accounting.drop_reasons_by_load(raw, as_of),
@@ -39,6 +46,7 @@ def run_event_profile(
     first_day: date | None = None,
     last_day: date | None = None,
     file_format: Format = "text",
+    allowed: Collection[str] = VALID_EVENT_TYPES,
 ) -> list[str]:
     """Profile stored events day by day, to find the days that need repair, and sketch them."""
     lake = Lake.at(lake)
@@ -46,11 +54,12 @@ def run_event_profile(
     stored = read_event_partitions(spark, lake.events, first_day, last_day)
     labels = ["product_id", *FREQUENCY_COLUMNS]
     tables = {
-        "daily_quality": profiling.daily_quality_metrics(stored, as_of),
+        "daily_quality": profiling.daily_quality_metrics(stored, as_of, allowed),
         "missing_by_day": profiling.missing_values_by_day(stored),
-        "invalid_types": profiling.profile_event_types(stored),
+        "invalid_types": profiling.profile_event_types(stored, allowed),
+        "column_types": profiling.profile_numeric_types(stored, ["price", "user_id"]),
         "duplicates": profiling.duplicate_rows(stored),
-        "drop_reasons": accounting.drop_reasons(stored, validation_rules(as_of)),
+        "drop_reasons": accounting.drop_reasons(stored, validation_rules(as_of, allowed)),
         "active_users": sketches.approx_active_users(stored, as_of),
         "price_quantiles": sketches.approx_price_quantiles(stored),
         "cardinality": sketches.approx_column_cardinality(stored, EVENT_COLUMNS),
@@ -65,11 +74,12 @@ def run_snapshot_profile(
     output: str,
     as_of: datetime,
     file_format: Format = "text",
+    allowed: Collection[str] = VALID_EVENT_TYPES,
 ) -> list[str]:
     """Profile the user snapshots: their gaps, repeats and changes, and how they fit the events."""
     lake = Lake.at(lake)
     latest, snapshots = read_latest_snapshot(spark, lake.users), read_snapshots(spark, lake.users)
-    valid = validate_events(read_event_partitions(spark, lake.events), as_of)
+    valid = validate_events(read_event_partitions(spark, lake.events), as_of, allowed)
     events = checkpoint(valid.select("user_id", "event_time", "event_type", "price"))
     tables = {
         "missing_fields": profiling.missing_user_fields(snapshots),
@@ -83,14 +93,18 @@ def run_snapshot_profile(
 
 
 def run_behaviour(
-    spark: SparkSession, features: str, output: str, file_format: Format = "text"
+    spark: SparkSession,
+    features: str,
+    output: str,
+    file_format: Format = "text",
+    weights: Mapping[str, int] = EVENT_WEIGHTS,
 ) -> list[str]:
     """Roll the feature table up per user, per user and product, and into the purchase funnel."""
     rows = require_columns(read_features(spark, features), ["user_session"], "features")
     products = checkpoint(rows.select(*PRODUCTS.names).distinct())
     tables = {
         "users": behaviour.user_features(rows),
-        "interactions": behaviour.user_product_interactions(rows),
+        "interactions": behaviour.user_product_interactions(rows, weights),
         "funnel": behaviour.intent_funnel(rows, products),
     }
     return write_tables(tables, output, file_format)

@@ -2,12 +2,14 @@
 
 import hashlib
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Mapping
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickmill.functions.labels import EVENT_WEIGHTS
+from clickmill.functions.rules import VALID_EVENT_TYPES
 from clickmill.functions.times import as_utc
 from clickmill.plans.features import run_features
 from clickmill.plans.ingestion import run_ingestion, run_user_profiles
@@ -28,6 +30,9 @@ def run_end_to_end(
     as_of: datetime,
     seed: int,
     file_format: Format = "parquet",
+    multi_line: bool | None = None,
+    allowed: Collection[str] = VALID_EVENT_TYPES,
+    weights: Mapping[str, int] = EVENT_WEIGHTS,
 ) -> DataFrame:
     """Ingest, build users, store, validate, report and prepare features, all below ``work``.
 
@@ -37,26 +42,29 @@ def run_end_to_end(
     as_of = as_utc(as_of)
     today = as_of.date()
     files.require_input(spark, source, "raw events")
-    progress = _progress_folder(spark, work, (source, as_of.isoformat(), seed, file_format))
+    rules = multi_line, sorted(allowed), sorted(weights.items())
+    progress = _progress_folder(spark, work, (source, as_of.isoformat(), seed, file_format, *rules))
     events, users, lake, report, features = (
         f"{work}/{name}" for name in ("clean_events", "users", "lake", "report", "features")
     )
     validated = Validated(f"{work}/validated")
+    formats = {"file_format": file_format, "multi_line": multi_line}
 
     # The stages of one step don't depend on each other.
     steps = [
         {
-            "ingestion": partial(run_ingestion, spark, source, events, as_of, file_format),
-            "profiles": partial(run_user_profiles, spark, source, users, seed, today, file_format),
+            "ingestion": partial(run_ingestion, spark, source, events, as_of, **formats),
+            "profiles": partial(run_user_profiles, spark, source, users, seed, today, **formats),
         },
         {"storage": partial(run_storage, spark, events, users, lake, today)},
         {"validation": partial(
-            run_validation, spark, lake, validated.root, as_of, file_format=file_format
+            run_validation, spark, lake, validated.root, as_of, allowed, file_format
         )},
         {
             "report": partial(run_quality_report, spark, validated.results, report),
             "features": partial(
-                run_features, spark, validated.events, validated.products, features, file_format
+                run_features, spark, validated.events, validated.products, features,
+                file_format=file_format, weights=weights,
             ),
         },
     ]
@@ -79,5 +87,5 @@ def _progress_folder(spark: SparkSession, work: str, settings: tuple) -> str:
     """Where finished stages are recorded. Mixing stages made with other settings is refused."""
     name = hashlib.sha256(repr(settings).encode()).hexdigest()[:16]
     if any(not path.endswith(name) for path in files.glob(spark, f"{work}/_progress/*")):
-        raise ValueError(f"{work} holds a run with another input, cut-off time, seed or format")
+        raise ValueError(f"{work} holds a run with another input, cut-off time or setting")
     return f"{work}/_progress/{name}"

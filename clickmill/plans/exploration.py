@@ -1,11 +1,13 @@
 """The exploration job: the data behind the charts, ready for any plotting tool."""
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickmill.functions.labels import EVENT_WEIGHTS
 from clickmill.operators.charts import CHARTS
 from clickmill.plans.features import open_feature_run
 from clickmill.session import concurrently
@@ -27,13 +29,19 @@ class Exploration:
         )
 
 
-def run_exploration(spark: SparkSession, events: str, products: str, output: str) -> Exploration:
+def run_exploration(
+    spark: SparkSession,
+    events: str,
+    products: str,
+    output: str,
+    weights: Mapping[str, int] = EVENT_WEIGHTS,
+) -> Exploration:
     """Prepare the events and write one CSV table per chart below ``output``.
 
     Two more tables hold the density curve that goes over the price histogram, and the range and
     mean of price and hour, raw and scaled.
     """
-    run = open_feature_run(spark, events, products)
+    run = open_feature_run(spark, events, products, weights)
     log.info("Fitted prices: %s", run.encodings.price)
 
     def write(name: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """The feature jobs: preparing the model-ready table, in one go or from saved encodings."""
 
+from collections.abc import Collection, Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmill.functions.labels import EVENT_WEIGHTS
+from clickmill.functions.rules import VALID_EVENT_TYPES
 from clickmill.functions.times import instant
 from clickmill.operators.cleaning import validate_events
 from clickmill.operators.features import FeatureCounts, FeatureEncoder, FeatureRun, interaction_rows
@@ -21,18 +24,25 @@ from clickmill.sources.outputs import Format, write_and_count
 
 
 def run_features(
-    spark: SparkSession, events: str, products: str, output: str, file_format: Format = "text"
+    spark: SparkSession,
+    events: str,
+    products: str,
+    output: str,
+    file_format: Format = "text",
+    weights: Mapping[str, int] = EVENT_WEIGHTS,
 ) -> FeatureCounts:
     """Join events to the product master, encode, impute and scale, and write the table as CSV.
 
     Fails if an input or a required column is absent, or if no event has a readable price.
     """
     files.require_apart(spark, output, events, products)
-    run = open_feature_run(spark, events, products)
+    run = open_feature_run(spark, events, products, weights)
     return run.counts(write_and_count(run.features(), output, file_format))
 
 
-def open_feature_run(spark: SparkSession, events: str, products: str) -> FeatureRun:
+def open_feature_run(
+    spark: SparkSession, events: str, products: str, weights: Mapping[str, int] = EVENT_WEIGHTS
+) -> FeatureRun:
     """Start a feature run on stored inputs.
 
     A run reads a few columns of the events several times. That is cheap in Parquet, but text has
@@ -43,7 +53,7 @@ def open_feature_run(spark: SparkSession, events: str, products: str) -> Feature
     )
     if not is_parquet(spark, events):
         rows = checkpoint(rows.drop("category_id", *PRODUCT_ATTRIBUTES))
-    return FeatureRun(rows, master, MASTER_ORDER)
+    return FeatureRun(rows, master, MASTER_ORDER, weights)
 
 
 def run_range_features(
@@ -55,6 +65,8 @@ def run_range_features(
     last_day: date,
     as_of: datetime,
     file_format: Format = "text",
+    allowed: Collection[str] = VALID_EVENT_TYPES,
+    weights: Mapping[str, int] = EVENT_WEIGHTS,
 ) -> FeatureCounts:
     """Validate a range of the lake's days and prepare their features. No other day is read."""
     lake = Lake.at(lake)
@@ -62,8 +74,8 @@ def run_range_features(
     files.require_apart(spark, output, products)
     master = read_products(spark, products)
     stored = read_event_partitions(spark, lake.events, first_day, last_day)
-    events = checkpoint(interaction_rows(validate_events(stored, as_of)))
-    run = FeatureRun(events, master, MASTER_ORDER)
+    events = checkpoint(interaction_rows(validate_events(stored, as_of, allowed)))
+    run = FeatureRun(events, master, MASTER_ORDER, weights)
     return run.counts(write_and_count(run.features(), output, file_format))
 
 
@@ -87,23 +99,29 @@ def run_encoding(
     output: str,
     since: datetime | None = None,
     file_format: Format = "text",
+    weights: Mapping[str, int] = EVENT_WEIGHTS,
 ) -> int:
     """Encode the events from ``since`` on with saved encodings, and write them as CSV.
 
     Returns the number of rows, one per event with a time.
     """
     files.require_apart(spark, output, events, products)
-    features = encode_with_saved(spark, events, products, encodings, since)
+    features = encode_with_saved(spark, events, products, encodings, since, weights)
     return write_and_count(features, output, file_format)
 
 
 def encode_with_saved(
-    spark: SparkSession, events: str, products: str, encodings: str, since: datetime | None = None
+    spark: SparkSession,
+    events: str,
+    products: str,
+    encodings: str,
+    since: datetime | None = None,
+    weights: Mapping[str, int] = EVENT_WEIGHTS,
 ) -> DataFrame:
     """One feature row for each event from ``since`` on, repeats included."""
     rows = read_events(spark, events)
     if since:
         rows = rows.filter(F.col("event_time") >= instant(since))
     fitted = load_encodings(spark, encodings)
-    encoder = FeatureEncoder(fitted, read_products(spark, products), MASTER_ORDER)
+    encoder = FeatureEncoder(fitted, read_products(spark, products), MASTER_ORDER, weights)
     return encoder.features(rows, distinct=False)

@@ -30,7 +30,12 @@ class IngestCounts:
 
 
 def run_ingestion(
-    spark: SparkSession, source: str, output: str, as_of: datetime, file_format: Format = "text"
+    spark: SparkSession,
+    source: str,
+    output: str,
+    as_of: datetime,
+    file_format: Format = "text",
+    multi_line: bool | None = None,
 ) -> IngestCounts:
     """Clean the raw events in ``source`` and write them to ``output`` as CSV.
 
@@ -38,7 +43,7 @@ def run_ingestion(
     files. The counts come from the same pass that writes the events.
     """
     files.require_apart(spark, output, source)
-    records = type_events(read_raw_events(spark, source), "malformed")
+    records = type_events(read_raw_events(spark, source, multi_line), "malformed")
     rules = {"malformed": ~F.col("malformed"), **ingestion_rules(as_of)}
     meter = Meter(tally(records, rules), outcome_counts(rules))
     kept = meter.rows.filter(F.col("reason").isNull()).select(*EVENT_COLUMNS)
@@ -60,11 +65,12 @@ def run_user_profiles(
     seed: int,
     today: date,
     file_format: Format = "text",
+    multi_line: bool | None = None,
 ) -> int:
     """Invent a profile for every user in the raw events and write them to ``output`` as JSON.
 
     Returns the number of users. Ages are counted from ``today``.
     """
     files.require_apart(spark, output, source)
-    profiles = build_user_profiles(read_raw_events(spark, source), seed, today)
+    profiles = build_user_profiles(read_raw_events(spark, source, multi_line), seed, today)
     return write_and_count(profiles, output, file_format, write_users_json)

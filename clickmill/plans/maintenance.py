@@ -1,11 +1,11 @@
 """Jobs that repair the lake and keep its product and user tables current. All can be rerun."""
 
-import logging
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmill.functions.nested import fingerprint
 from clickmill.operators.cleaning import usable_events
 from clickmill.operators.dedup import dedup_rows
 from clickmill.operators.documents import parse_profiles
@@ -13,7 +13,7 @@ from clickmill.operators.metering import Meter
 from clickmill.operators.products import merge_product_state, product_changes, product_state
 from clickmill.operators.users import merge_profiles, newest_profiles
 from clickmill.plans.storage import report_unreadable
-from clickmill.schemas import DAY_COLUMNS, PRODUCT_STATE
+from clickmill.schemas import DAY_COLUMNS, PRODUCT_STATE, USERS
 from clickmill.scratch import checkpoint
 from clickmill.session import concurrently
 from clickmill.sources.days import (
@@ -27,32 +27,39 @@ from clickmill.sources.days import (
 )
 from clickmill.sources.inputs import read_raw_events, read_user_documents
 from clickmill.sources.lake import Lake
-from clickmill.sources.snapshots import read_latest_snapshot, write_snapshot
+from clickmill.sources.snapshots import read_latest_snapshot, read_snapshot, write_snapshot
 from clickmill.sources.versions import VersionedTable
 
-log = logging.getLogger(__name__)
 
-
-def run_day_repair(spark: SparkSession, source: str, lake: str, day: date, as_of: datetime) -> int:
+def run_day_repair(
+    spark: SparkSession,
+    source: str,
+    lake: str,
+    day: date,
+    as_of: datetime,
+    multi_line: bool | None = None,
+) -> int:
     """Rebuild one day of the lake from the raw events, leaving all other days alone.
 
     Returns the day's new number of rows. They are written in full before the folder is touched,
     so a feed that can't be read doesn't cost the stored day.
     """
-    events = usable_events(read_raw_events(spark, source), as_of)
+    events = usable_events(read_raw_events(spark, source, multi_line), as_of)
     rebuilt = dedup_rows(events.filter(F.col("event_time").cast("date") == day))
     meter = Meter(rebuilt, {"rows": F.count("*")})
     replace_day(meter.rows, Lake(lake).events, Day.of(day))
     return meter.read()["rows"]
 
 
-def run_late_merge(spark: SparkSession, source: str, lake: str, as_of: datetime) -> DataFrame:
+def run_late_merge(
+    spark: SparkSession, source: str, lake: str, as_of: datetime, multi_line: bool | None = None
+) -> DataFrame:
     """Merge late and resent raw events into the lake, so that each day gains what it lacks.
 
     Returns what every day folder held, gained and holds now. Stored rows are never changed.
     """
     table = Lake(lake).events
-    load = Load(usable_events(read_raw_events(spark, source), as_of))
+    load = Load(usable_events(read_raw_events(spark, source, multi_line), as_of))
     new = unstored_rows(load, table)
     # A DataFrame keeps the list of files that it was opened with.
     before = read_event_partitions(spark, table)
@@ -62,13 +69,15 @@ def run_late_merge(spark: SparkSession, source: str, lake: str, as_of: datetime)
     )
 
 
-def run_product_upsert(spark: SparkSession, source: str, lake: str, as_of: datetime) -> DataFrame:
+def run_product_upsert(
+    spark: SparkSession, source: str, lake: str, as_of: datetime, multi_line: bool | None = None
+) -> DataFrame:
     """Merge a load of raw events into the lake's product table.
 
     The first run builds that table from the stored events; later ones don't read them again.
     Returns every product with the ``action`` taken on it.
     """
-    events = usable_events(read_raw_events(spark, source), as_of)
+    events = usable_events(read_raw_events(spark, source, multi_line), as_of)
     products = VersionedTable(spark, Lake(lake).products, PRODUCT_STATE)
     if products.current() is None:
         start_product_table(read_event_partitions(spark, Lake(lake).events), lake)
@@ -89,6 +98,7 @@ def run_user_upsert(
     """Make the next user snapshot by merging fetched JSON documents into the latest one.
 
     Of an id's fetched profiles the newest wins whole. Returns every row with its ``action``.
+    Snapshots are written once, so it fails if that date has one already that differs from this.
     """
     table = Lake(lake).users
     fetched = read_user_documents(spark, documents)
@@ -102,5 +112,12 @@ def run_user_upsert(
     merged = merge_profiles(latest, fresh)
     write = write_snapshot(merged.drop("action"), table, snapshot_date).first()
     if write and write.status == "skipped":
-        log.warning("The snapshot of %s exists already and was left as it is", snapshot_date)
+        if not _same_profiles(merged, read_snapshot(spark, table, snapshot_date)):
+            raise FileExistsError(f"The snapshot of {snapshot_date} exists with other profiles")
     return merged
+
+
+def _same_profiles(one: DataFrame, other: DataFrame) -> bool:
+    digest = fingerprint(USERS).alias("digest")
+    both = one.select(digest, F.lit(1).alias("sign")).union(other.select(digest, F.lit(-1)))
+    return both.groupBy("digest").agg(F.sum("sign").alias("excess")).filter("excess <> 0").isEmpty()

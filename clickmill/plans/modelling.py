@@ -1,5 +1,6 @@
 """The modelling jobs. Each reads the feature table, or events, and writes a Parquet table."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -7,6 +8,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickmill.functions.labels import EVENT_WEIGHTS
 from clickmill.functions.times import instant
 from clickmill.models import purchases
 from clickmill.models.embeddings import Training, train_embeddings
@@ -55,12 +57,18 @@ def run_product_segments(
     return write_parquet(cluster_products(points, seed, k), output)
 
 
-def run_embeddings(spark: SparkSession, events: str, output: str, seed: int) -> DataFrame:
+def run_embeddings(
+    spark: SparkSession,
+    events: str,
+    output: str,
+    seed: int,
+    weights: Mapping[str, int] = EVENT_WEIGHTS,
+) -> DataFrame:
     """Learn embeddings from weighted interactions and write the tables "users" and "products"."""
     folders = {kind: f"{output}/{kind}s" for kind in ("user", "product")}
     for folder in folders.values():
         files.require_apart(spark, folder, events)
-    interactions = user_product_interactions(read_events(spark, events))
+    interactions = user_product_interactions(read_events(spark, events), weights)
     embeddings = train_embeddings(interactions, Training(seed))
     users, products = (
         write_parquet(embeddings.filter(F.col("kind") == kind), folder)
@@ -70,7 +78,12 @@ def run_embeddings(spark: SparkSession, events: str, output: str, seed: int) ->
 
 
 def run_recommendations(
-    spark: SparkSession, events: str, output: str, until: datetime, k: int = 10
+    spark: SparkSession,
+    events: str,
+    output: str,
+    until: datetime,
+    k: int = 10,
+    weights: Mapping[str, int] = EVENT_WEIGHTS,
 ) -> HitRates:
     """Write new products for each user, learned from the events before ``until``.
 
@@ -79,7 +92,7 @@ def run_recommendations(
     files.require_apart(spark, output, events)
     rows = conform(read_events(spark, events), EVENTS)
     earlier = F.col("event_time") < instant(until)
-    recommender = Recommender(rows.filter(earlier), k)
+    recommender = Recommender(rows.filter(earlier), k, weights)
     recommendations = write_parquet(recommender.recommend(), output)
     return recommender.hit_rates(recommendations, rows.filter(~earlier))
 

@@ -1,6 +1,7 @@
 """The storage jobs: adding clean events and user snapshots to the lake, each written once."""
 
 import logging
+from collections import Counter
 from dataclasses import dataclass
 from datetime import date
 
@@ -33,6 +34,17 @@ class SnapshotCounts:
     unreadable_documents: int
 
 
+@dataclass(frozen=True)
+class StorageCounts:
+    """Where the events given to the lake ended. Each is counted once."""
+
+    rows_read: int
+    missing_times: int
+    rows_skipped: int
+    rows_written: int
+    partitions_written: int
+
+
 def run_storage(
     spark: SparkSession,
     events: str,
@@ -40,20 +52,41 @@ def run_storage(
     lake: str,
     snapshot_date: date,
     json_layout: JsonLayout = "lines",
+    multi_line: bool = True,
 ) -> DataFrame:
     """Add clean events to the lake's day folders and user profiles to a dated snapshot.
 
     Days and snapshots that exist stay untouched, so a second run writes nothing and a run after a
-    stop completes the lake.
+    stop completes the lake. For that reason an unreadable time fails the job before it writes.
     """
-    clean_events = conform(read_events(spark, events, required=["event_time"]), EVENTS)
+    clean_events = _events_to_store(spark, events, multi_line)
     return store_datasets(clean_events, read_users(spark, users, json_layout), lake, snapshot_date)
 
 
+def run_event_storage(
+    spark: SparkSession, events: str, lake: str, multi_line: bool = True
+) -> StorageCounts:
+    """Add events alone to the lake's write-once day folders, and account for every row.
+
+    A stored day can't be corrected by a rerun, so one unreadable time refuses the whole delivery.
+    """
+    rows = _events_to_store(spark, events, multi_line)
+    writes, totals = write_event_partitions(rows, Lake(lake).events).collect(), Counter()
+    for write in writes:
+        totals[write.status] += write.incoming_rows
+    return StorageCounts(
+        rows_read=totals.total(),
+        missing_times=totals["undated"],
+        rows_skipped=totals["skipped"],
+        rows_written=totals["written"],
+        partitions_written=sum(write.status == "written" for write in writes),
+    )
+
+
 def store_datasets(
     events: DataFrame, users: DataFrame, lake: str, snapshot_date: date
 ) -> DataFrame:
-    """Store both tables and sum up what was written."""
+    """Store both tables and sum up what was written. An event without a time counts as skipped."""
     days, snapshots = concurrently(
         events.sparkSession,
         lambda: write_event_partitions(events, Lake(lake).events),
@@ -105,3 +138,8 @@ def report_unreadable(documents: DataFrame, lake: str, snapshot_date: date) -> i
     if count:
         log.warning("Skipped %d unreadable documents; see %s", count, folder)
     return count
+
+
+def _events_to_store(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    events = read_events(spark, path, ["event_time"], strict=True, multi_line=multi_line)
+    return conform(events, EVENTS)

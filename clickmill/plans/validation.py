@@ -74,8 +74,8 @@ def run_validation(
     """
     lake = Lake.at(lake)
     files.require_input(spark, lake.events, "stored events")
-    snapshot = read_latest_snapshot(spark, lake.users, schema=None)
-    stored = read_event_partitions(spark, lake.events, schema=None)
+    snapshot = read_latest_snapshot(spark, lake.users, keep_others=True)
+    stored = read_event_partitions(spark, lake.events, keep_others=True)
     validated = Validated(output)
 
     def write_events() -> list[Sequence]:
@@ -116,6 +116,7 @@ def run_quarantine(
     as_of: datetime,
     first_day: date | None = None,
     last_day: date | None = None,
+    allowed: Collection[str] = VALID_EVENT_TYPES,
 ) -> DataFrame:
     """Copy the stored events that validation removes to ``output``, each with its reason.
 
@@ -124,7 +125,7 @@ def run_quarantine(
     lake = Lake.at(lake)
     files.require_input(spark, lake.events, "stored events")
     stored = read_event_partitions(spark, lake.events, first_day, last_day)
-    return write_parquet(rejected_rows(stored, validation_rules(as_of)), output)
+    return write_parquet(rejected_rows(stored, validation_rules(as_of, allowed)), output)
 
 
 def clean_products(products: DataFrame, order_by: Sequence[str]) -> DataFrame:

@@ -22,6 +22,9 @@ LONG = LongType()
 DOUBLE = DoubleType()
 TIME = TimestampNTZType()
 
+# In a column's metadata: it was converted to numbers from something else.
+NOT_NUMERIC = "not_numeric"
+
 
 def record(*bases: StructType, **fields: DataType) -> StructType:
     """A schema with the fields of ``bases`` followed by the nullable ``fields``."""

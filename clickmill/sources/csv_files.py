@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType
 
 from clickmill.functions.nested import finite_leaf, rewrite_leaves
-from clickmill.operators.frames import estimated_size
 from clickmill.operators.parsing import conform
 from clickmill.sources import files
 
@@ -33,8 +32,6 @@ READ_OPTIONS = {
 # A Unicode non-character. As the null marker, it keeps "" apart from a cell without text.
 _NO_TEXT = chr(0xFFFF)
 
-LARGE_FILE_BYTES = 512 * 2**20
-
 
 def write_csv(df: DataFrame, folder: str) -> None:
     """Replace the earlier output in ``folder`` with ``df``.
@@ -47,46 +44,26 @@ def write_csv(df: DataFrame, folder: str) -> None:
     )
     with files.replacing_output(df.sparkSession, folder) as target:
         flat.write.mode("append").options(**WRITE_OPTIONS).csv(target)
+        files.touch(df.sparkSession, f"{target}/{files.MULTI_LINE}")
+
 
+def read_cells(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """The cells of CSV files that share one header, as text columns named by it.
 
-def read_cells(spark: SparkSession, path: str) -> DataFrame:
-    """The cells of CSV files that share one header, as text columns named by it."""
+    Without ``multi_line`` no cell may hold a line break, and a large file is split over many tasks.
+    """
     files.require_input(spark, path, "CSV files")
-    return spark.read.options(**READ_OPTIONS).csv(path, multiLine=not _should_split(spark, path))
+    return spark.read.options(**READ_OPTIONS).csv(path, multiLine=multi_line)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, multi_line: bool = True
+) -> DataFrame:
     """Read CSV files by header name into ``schema``. Missing and unreadable cells are null."""
-    return conform(read_cells(spark, path), schema, markers=True)
+    return conform(read_cells(spark, path, multi_line), schema, markers=True)
 
 
 def read_written_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read back exactly what ``write_csv`` wrote of a flat table: "" and "NA" stay text."""
     reader = spark.read.schema(schema).options(**READ_OPTIONS)
     return reader.csv(folder, nullValue=_NO_TEXT, mode="FAILFAST")
-
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of delivered files. A large file is split over many tasks.
-
-    ``line_no`` orders the lines of a file without counting them, which would take another pass.
-    """
-    files.require_input(spark, path, "event files")
-    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-    return spark.read.text(path, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        position.alias("line_no"),
-        F.col("value").alias("line"),
-    )
-
-
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether a file is too large for one task, and no cell holds a line break to prevent it."""
-    lines = spark.read.text(path)
-    if estimated_size(lines) <= LARGE_FILE_BYTES:
-        return False
-    sizes = spark.read.format("binaryFile").load(path).select("length")
-    if sizes.filter(F.col("length") > LARGE_FILE_BYTES).isEmpty():
-        return False
-    # A line that ends inside a quoted cell has an odd number of quotes.
-    return lines.filter(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()

@@ -14,17 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickmill.functions.times import date_parts, zero_padded
-from clickmill.operators.cleaning import filter_valid_time
 from clickmill.operators.frames import small_table, union_batches
-from clickmill.operators.joins import fits_broadcast
+from clickmill.operators.joins import possibly_among
 from clickmill.schemas import DAY, DAY_COLUMNS, EVENTS, LONG, TEXT, record
 from clickmill.scratch import checkpoint
 from clickmill.sources import files
 from clickmill.sources.parquet_files import append_parquet, finish_appends
+from clickmill.sources.stored import read_stored
 
 DAY_WRITES = record(DAY, folder=TEXT, status=TEXT, incoming_rows=LONG)
 
-_BYTES_PER_HASH = 56
 _LEAST_FILE_ROWS, _MOST_FILE_ROWS = 50_000, 2_000_000
 _ALL_DAYS = "year=*/month=*/day=*"
 
@@ -53,13 +52,16 @@ class Day(NamedTuple):
 
 
 class Load:
-    """Incoming rows, computed once and dated by their ``event_time``. Undated rows are left out."""
+    """Incoming rows, computed once and dated by their ``event_time``.
+
+    ``undated`` counts those without a time, which belong to no day and aren't among ``rows``.
+    """
 
     def __init__(self, rows: DataFrame):
         self.schema = rows.drop(*DAY_COLUMNS).schema
-        dated = filter_valid_time(rows).withColumns(date_parts(F.col("event_time")))
-        self.rows = checkpoint(dated)
-        self.days = day_sizes(self.rows)
+        dated = checkpoint(rows.withColumns(date_parts(F.col("event_time"))))
+        self.rows, self.days = dated.dropna(subset="event_time"), day_sizes(dated)
+        self.undated = self.days.pop(Day(None, None, None), 0)
 
     def rows_of(self, days: Collection[Day]) -> DataFrame:
         """The rows that belong to ``days``."""
@@ -95,27 +97,27 @@ def read_event_partitions(
     table: str,
     start: date | None = None,
     end: date | None = None,
-    schema: StructType | None = EVENTS,
+    schema: StructType = EVENTS,
+    keep_others: bool = False,
 ) -> DataFrame:
     """The rows in the folders from ``start`` to ``end``, both included and both optional.
 
-    The folder decides, not ``event_time``. Days align by column name, and a column that a day
-    lacks is null. A day without a folder gives no rows. With ``schema=None`` the columns keep the
-    types in which they are stored.
+    The folder decides, not ``event_time``. A day without a folder gives no rows. Days may differ
+    in their columns and types, which are converted as in ``read_stored``.
 
     ``table`` may also be an archive that holds year, month and day as columns. Other days are then
     skipped by the files' statistics.
     """
     everything = [table] if files.has_data(spark, table) else []
     if start is None and end is None:
-        return _read_folders(spark, table, everything, schema)
+        return _read_folders(spark, table, everything, schema, keep_others)
     first, last = Day.of(start or date.min), Day.of(end or date.max)
     if files.exists(spark, f"{table}/year=*"):
         folders = stored_folders(spark, table, lambda day: first <= day <= last)
-        return _read_folders(spark, table, folders, schema)
+        return _read_folders(spark, table, folders, schema, keep_others)
     bound = "(year {0} {1} OR year = {1} AND (month {0} {2} OR month = {2} AND day {0}= {3}))"
     in_range = f"{bound.format('>', *first)} AND {bound.format('<', *last)}"
-    return _read_folders(spark, table, everything, schema).filter(in_range)
+    return _read_folders(spark, table, everything, schema, keep_others).filter(in_range)
 
 
 def compare_days(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -131,11 +133,15 @@ def exclude_stored_partitions(df: DataFrame, stored: DataFrame, keys: Sequence[s
     return df.join(F.broadcast(stored), list(keys), "left_anti").select(*df.columns)
 
 
+def with_folder_names(rows: DataFrame) -> DataFrame:
+    """``rows`` with year, month and day as they are spelled in paths."""
+    widths = {"year": 4, "month": 2, "day": 2}
+    return rows.withColumns({name: zero_padded(F.col(name), size) for name, size in widths.items()})
+
+
 def append_days(rows: DataFrame, table: str, sizes: Mapping[Day, int]) -> None:
     """Add rows to the folders of their year, month and day. ``sizes`` bounds each day's rows."""
-    widths = {"year": 4, "month": 2, "day": 2}
-    names = {name: zero_padded(F.col(name), width) for name, width in widths.items()}
-    append_parquet(_by_file(rows, sizes).withColumns(names), table, DAY_COLUMNS)
+    append_parquet(with_folder_names(_by_file(rows, sizes)), table, DAY_COLUMNS)
 
 
 def replace_day(rows: DataFrame, table: str, day: Day) -> None:
@@ -153,7 +159,8 @@ def replace_day(rows: DataFrame, table: str, day: Day) -> None:
 def write_event_partitions(events: DataFrame, table: str) -> DataFrame:
     """Store events in write-once day folders: a day that is stored already gains nothing.
 
-    Returns one row per incoming day, with its ``status``, written or skipped, and its rows.
+    Returns one row per incoming day, with its ``status``, written or skipped, and its rows. Rows
+    without a time aren't stored; if there are any, one more row counts them as "undated".
     """
     spark = events.sparkSession
     finish_appends(spark, table, DAY_COLUMNS)
@@ -173,6 +180,8 @@ def write_event_partitions(events: DataFrame, table: str) -> DataFrame:
         (*day, day.folder, "skipped" if day in skipped else "written", rows)
         for day, rows in sorted(load.days.items())
     ]
+    if load.undated:
+        writes.append((None, None, None, None, "undated", load.undated))
     return small_table(spark, writes, DAY_WRITES)
 
 
@@ -187,10 +196,9 @@ def unstored_rows(load: Load, table: str) -> DataFrame:
     folders = stored_folders(spark, table, load.days.__contains__)
     stored = _read_folders(spark, table, folders, load.schema).select(*columns)
     overlap = set(map(Day.in_path, folders))
-    if overlap and fits_broadcast(spark, _BYTES_PER_HASH * sum(map(load.days.get, overlap))):
+    if overlap:
         # A few late rows shouldn't cost a shuffle of every large day that they belong to.
-        hashes = load.rows_of(overlap).select(F.xxhash64(*columns).alias("_hash"))
-        stored = stored.join(F.broadcast(hashes), F.xxhash64(*columns) == F.col("_hash"), "semi")
+        stored = possibly_among(stored, load.rows_of(overlap), sum(map(load.days.get, overlap)))
     return (
         load.rows.withColumn("_stored", F.lit(False))
         .unionByName(stored.withColumn("_stored", F.lit(True)))
@@ -219,11 +227,13 @@ def _by_file(rows: DataFrame, sizes: Mapping[Day, int]) -> DataFrame:
 
 
 def _read_folders(
-    spark: SparkSession, table: str, folders: Sequence[str], schema: StructType | None
+    spark: SparkSession,
+    table: str,
+    folders: Sequence[str],
+    schema: StructType,
+    keep_others: bool = False,
 ) -> DataFrame:
     if not folders:
-        return small_table(spark, [], record(schema or EVENTS, DAY))
-    reader = spark.read if folders == [table] else spark.read.option("basePath", table)
-    if schema is None:
-        return reader.parquet(*folders, mergeSchema=True)
-    return reader.schema(record(schema, DAY)).parquet(*folders)
+        return small_table(spark, [], record(schema, DAY))
+    base = None if folders == [table] else table
+    return read_stored(spark, folders, record(schema, DAY), base, keep_others)

@@ -1,47 +1,81 @@
-"""The daily event feed: CSV files of the nine raw columns in folders ``load_date=YYYY-MM-DD``."""
+"""Raw events as CSV files. Batch jobs and streams read them alike, each file by its own header.
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+Files may lie in folders ``load_date=YYYY-MM-DD``. They come in one of two layouts:
 
-from clickmill.operators.frames import spread
-from clickmill.schemas import EVENT_COLUMNS, RAW_EVENTS
-from clickmill.sources import files
-from clickmill.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS
+* One record per line. A file of any size is split over many tasks.
+* ``multi_line``, where quoted cells may hold line breaks. Each file passes through one task.
 
+A job that isn't told the layout takes the first, unless the folder's writer declared the second, as
+this library's writers do. In both, a record with broken quoting spoils only itself.
+"""
 
-def is_feed(spark: SparkSession, folder: str) -> bool:
-    """Whether ``folder`` is laid out in daily loads."""
-    return files.exists(spark, f"{folder}/load_date=*")
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
+from clickmill.operators.records import join_quoted_lines, parse_records
+from clickmill.schemas import EVENT_COLUMNS
+from clickmill.scratch import checkpoint
+from clickmill.sources import files
+from clickmill.sources.csv_files import WRITE_OPTIONS
 
 
 def write_feed(raw: DataFrame, folder: str) -> int:
     """Add raw events to the feed in ``folder``, to replay them. Returns its number of files."""
-    loads = spread(raw.select(*EVENT_COLUMNS, "load_date"), "load_date")
+    loads = raw.select(*EVENT_COLUMNS, "load_date")
     loads.write.mode("append").partitionBy("load_date").options(**WRITE_OPTIONS).csv(folder)
+    files.touch(raw.sparkSession, f"{folder}/{files.MULTI_LINE}")
     return files.count(raw.sparkSession, f"{folder}/load_date=*/{files.DATA_FILES}")
 
 
-def read_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """All raw events of a feed, with their ``load_date``."""
-    files.require_input(spark, folder, "event feed")
-    return _load(spark.read, folder)
+def write_deliveries(lines: DataFrame, folder: str) -> int:
+    """Restore archived lines as the files that they came in, to replay them. Returns their number.
+
+    Spark can't name a file, so each lies in a folder ``delivery=x`` with its name in hexadecimal.
+    """
+    name = F.concat(F.lit("x"), F.hex("file_name"))
+    ordered = lines.repartition("file_name").withColumn("delivery", name)
+    ordered = ordered.sortWithinPartitions("delivery", "line_no").select("delivery", "line")
+    ordered.write.mode("append").partitionBy("delivery").text(folder)
+    return files.count(lines.sparkSession, f"{folder}/delivery=*/{files.DATA_FILES}")
+
+
+def read_feed(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
+    """All records at ``path``, as ``parse_records`` gives them, with a ``load_date``."""
+    files.require_input(spark, path, "event files")
+    feed = Feed(spark, path, multi_line)
+    return feed.records(feed.text(spark.read))
+
+
+class Feed:
+    """The files at one path, read in two steps so that a stream can parse batch by batch."""
 
+    def __init__(self, spark: SparkSession, path: str, multi_line: bool | None = None):
+        if not files.exists(spark, path):
+            raise FileNotFoundError(f"No event feed found at {path}")
+        declared = files.exists(spark, f"{path}/{files.MULTI_LINE}")
+        self._path, self._multi_line = path, declared if multi_line is None else multi_line
 
-def stream_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The raw events of a feed as they arrive, with their ``load_date``."""
-    if not files.exists(spark, folder):
-        raise FileNotFoundError(f"No event feed found at {folder}")
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default a file is ignored if its modification time lags the newest one's by a week.
-    return _load(reader.option("maxFileAge", "36500d"), folder)
+    def text(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        """The lines. A file outside any load folder belongs to the UTC day it was written on."""
+        # Inside a quoted cell, a carriage return is text.
+        end = "\n" if self._multi_line else None
+        named = F.regexp_extract("_metadata.file_path", r"/load_date=(\d{4}-\d\d-\d\d)/", 1)
+        written = F.floor(F.unix_seconds("_metadata.file_modification_time") / 86_400)
+        return reader.text(self._path, lineSep=end, recursiveFileLookup=True).select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.coalesce(named.try_cast("date"), F.date_from_unix_date(written)).alias("load_date"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.col("value").alias("line"),
+        )
 
+    def records(self, text: DataFrame) -> DataFrame:
+        """The records of ``text``, or of one batch of it.
 
-def _load(reader, folder: str) -> DataFrame:
-    """A file outside any load folder belongs to the UTC day on which it was written."""
-    rows = reader.schema(RAW_EVENTS).options(**READ_OPTIONS, recursiveFileLookup=True).csv(folder)
-    named = F.regexp_extract("_metadata.file_path", r"/load_date=(\d{4}-\d\d-\d\d)/", 1)
-    written = F.floor(F.unix_seconds("_metadata.file_modification_time") / 86_400)
-    load_date = F.coalesce(F.nullif(named, F.lit("")).cast("date"), F.date_from_unix_date(written))
-    return rows.withColumn("load_date", load_date)
+        ``line_no`` orders the lines of a file without counting them, which would take another pass.
+        """
+        position = F.struct("block", F.monotonically_increasing_id().alias("row"))
+        lines = text.withColumn("line_no", position).drop("block")
+        if self._multi_line:
+            lines = checkpoint(join_quoted_lines(lines, "load_date"))
+        return parse_records(lines, extra=["load_date", "line"])

@@ -16,8 +16,11 @@ from pyspark.sql import SparkSession
 # Spark reads every file whose name starts with neither of these characters.
 DATA_FILES = "[!_.]*"
 
+# A writer leaves this empty file beside CSV files whose cells may hold line breaks.
+MULTI_LINE = "_MULTI_LINE"
+
 _COMPLETE = "_SUCCESS"
-_WRITER_FILES = "{part-*,.*.crc,.spark-staging-*,_SUCCESS,_temporary}"
+_WRITER_FILES = f"{{part-*,.*.crc,.spark-staging-*,_temporary,{_COMPLETE},{MULTI_LINE}}}"
 
 
 @lru_cache(maxsize=1)
@@ -80,10 +83,28 @@ def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
             raise ValueError(f"The output folder {output} holds the input {path}")
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of everything in a folder."""
+    system, location = _open(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def parquet_footer_schema(spark: SparkSession, path: str) -> str:
+    """The columns of one Parquet file as its footer states them. It starts no job."""
+    parquet, settings = spark._jvm.org.apache.parquet.hadoop, _hadoop(spark.sparkContext)[1]
+    footer = parquet.ParquetFileReader.readFooter(settings, _open(spark, path)[1])
+    return footer.getFileMetaData().getSchema().toString()
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, unless it exists."""
+    system, location = _open(spark, path)
+    system.createNewFile(location)
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that ``folder`` is fully written, whether or not the cluster's committer does."""
-    system, location = _open(spark, f"{folder}/{_COMPLETE}")
-    system.createNewFile(location)
+    touch(spark, f"{folder}/{_COMPLETE}")
 
 
 def complete_folders(spark: SparkSession, pattern: str) -> list[str]:

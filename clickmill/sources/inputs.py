@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickmill.operators.parsing import conform
+from clickmill.operators.parsing import conform, require_readable_times
 from clickmill.operators.products import REQUIRED_EVENT_COLUMNS
 from clickmill.operators.records import parse_records
 from clickmill.schemas import (
@@ -20,9 +20,10 @@ from clickmill.schemas import (
     require_columns,
 )
 from clickmill.sources import files
-from clickmill.sources.csv_files import read_cells, read_lines, read_written_csv
-from clickmill.sources.feed import is_feed, read_feed
+from clickmill.sources.csv_files import read_cells, read_written_csv
+from clickmill.sources.feed import read_feed
 from clickmill.sources.json_files import JsonLayout, read_documents, read_users_json
+from clickmill.sources.stored import read_stored
 
 # The column that orders the rows of a product master.
 MASTER_ORDER = ("row_no",)
@@ -38,17 +39,16 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
     )
 
 
-def read_raw_events(spark: SparkSession, path: str) -> DataFrame:
-    """The untyped event records of delivered CSV files or a daily feed, or an archive of either.
+def read_raw_events(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
+    """The untyped event records of CSV files, see ``feed``, or of an archive of them.
 
-    An archive is a Parquet table of the files' lines or of the feed's cells. A ``malformed``
-    record, which only delivered files can hold, has null in every cell.
+    An archive is a Parquet table of the files' lines or of their cells. A ``malformed`` record has
+    null in every cell.
     """
     files.require_input(spark, path, "raw events")
-    if is_parquet(spark, path):
-        rows = spark.read.parquet(path)
-    else:
-        rows = read_feed(spark, path) if is_feed(spark, path) else read_lines(spark, path)
+    if not is_parquet(spark, path):
+        return read_feed(spark, path, multi_line)
+    rows = spark.read.parquet(path)
     if "line" in rows.columns:
         return parse_records(rows)
     return rows.withColumn("malformed", F.lit(False))
@@ -61,10 +61,19 @@ def read_user_documents(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_events(
-    spark: SparkSession, path: str, required: Iterable[str] = REQUIRED_EVENT_COLUMNS
+    spark: SparkSession,
+    path: str,
+    required: Iterable[str] = REQUIRED_EVENT_COLUMNS,
+    strict: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
-    """Typed events. Fails naming the ``required`` columns that are absent; others are optional."""
-    table, is_text = _open_table(spark, path, required, "events")
+    """Typed events. Fails naming the ``required`` columns that are absent; others are optional.
+
+    With ``strict`` it also fails, right away, if any time is present but unreadable.
+    """
+    table, is_text = _open_table(spark, path, required, "events", multi_line)
+    if strict:
+        require_readable_times(table)
     return conform(table, _present(EVENTS, table), markers=is_text)
 
 
@@ -72,7 +81,7 @@ def read_users(spark: SparkSession, path: str, json_layout: JsonLayout = "lines"
     """User profiles, as JSON or Parquet."""
     files.require_input(spark, path, "user profiles")
     if is_parquet(spark, path):
-        return spark.read.schema(USERS).parquet(path)
+        return read_stored(spark, [path], USERS)
     return read_users_json(spark, path, json_layout)
 
 
@@ -93,12 +102,12 @@ def read_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _open_table(
-    spark: SparkSession, path: str, required: Iterable[str], what: str
+    spark: SparkSession, path: str, required: Iterable[str], what: str, multi_line: bool = True
 ) -> tuple[DataFrame, bool]:
     """The table as it is stored, and whether it consists of text cells."""
     files.require_input(spark, path, what)
     is_text = not is_parquet(spark, path)
-    table = read_cells(spark, path) if is_text else spark.read.parquet(path)
+    table = read_cells(spark, path, multi_line) if is_text else spark.read.parquet(path)
     return require_columns(table, required, what), is_text
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickmill.sources import files
 
 _STAGING = "_staging"
+_REPLACEMENTS = "_replacements"
 
 
 def write_parquet(df: DataFrame, folder: str) -> DataFrame:
@@ -24,24 +25,40 @@ def write_parquet(df: DataFrame, folder: str) -> DataFrame:
 
 def append_parquet(df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
     """Add the rows of ``df`` to ``table``. A new partition appears whole, by one rename."""
-    spark = df.sparkSession
-    with files.OwnFolder(spark, f"{table}/{_STAGING}/{uuid.uuid4().hex}") as staging:
-        df.write.mode("append").partitionBy(*partition_by).parquet(staging.path)
-    files.mark_complete(spark, staging.path)
-    _move_in(spark, staging.path, table, len(partition_by))
-    staging.remove()
+    _write_staged(df, table, partition_by, _STAGING)
+
+
+def replace_partitions(
+    df: DataFrame, table: str, partition_by: Sequence[str], rows_per_file: int
+) -> None:
+    """Make ``df`` the whole content of its partitions. Their old files are set aside."""
+    _write_staged(df, table, partition_by, _REPLACEMENTS, maxRecordsPerFile=rows_per_file)
 
 
 def finish_appends(spark: SparkSession, table: str, partition_by: Sequence[str] = ()) -> None:
     """Finish the moves that a stop interrupted. Call it before asking what ``table`` lacks."""
-    for staged in files.complete_folders(spark, f"{table}/{_STAGING}/*"):
-        _move_in(spark, staged, table, len(partition_by))
+    for kind in (_REPLACEMENTS, _STAGING):
+        for staged in files.complete_folders(spark, f"{table}/{kind}/*"):
+            _move_in(spark, staged, table, len(partition_by), kind == _REPLACEMENTS)
+
+
+def _write_staged(
+    df: DataFrame, table: str, partition_by: Sequence[str], kind: str, **options: int
+) -> None:
+    spark = df.sparkSession
+    with files.OwnFolder(spark, f"{table}/{kind}/{uuid.uuid4().hex}") as staging:
+        df.write.mode("append").options(**options).partitionBy(*partition_by).parquet(staging.path)
+    files.mark_complete(spark, staging.path)
+    _move_in(spark, staging.path, table, len(partition_by), kind == _REPLACEMENTS)
+    staging.remove()
 
 
-def _move_in(spark: SparkSession, staged: str, table: str, depth: int) -> None:
+def _move_in(spark: SparkSession, staged: str, table: str, depth: int, replace: bool) -> None:
     for folder in files.glob(spark, staged + "/*=*" * depth):
         parts = folder.split("/")
         target = "/".join([table, *parts[len(parts) - depth :]])
+        if replace and files.exists(spark, target):
+            files.set_aside(spark, target)
         if not files.exists(spark, target):
             files.move(spark, folder, target)
             continue

@@ -4,14 +4,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import DateType
 
 from clickmill.operators.frames import small_table
 from clickmill.operators.metering import Meter
 from clickmill.schemas import LONG, TEXT, USERS, record
 from clickmill.sources import files
 from clickmill.sources.parquet_files import append_parquet, finish_appends
+from clickmill.sources.stored import read_stored
 
+SNAPSHOTS = record(USERS, snapshot_date=DateType())
 SNAPSHOT_WRITES = record(folder=TEXT, status=TEXT, incoming_rows=LONG)
 
 _PARTITION = ("snapshot_date",)
@@ -48,31 +50,33 @@ def read_snapshot(spark: SparkSession, table: str, snapshot_date: date) -> DataF
     folder = f"{table}/{snapshot_folder(snapshot_date)}"
     if not files.has_data(spark, folder):
         return small_table(spark, [], USERS)
-    return spark.read.schema(USERS).parquet(folder)
+    return read_stored(spark, [folder], USERS)
 
 
 def read_snapshots(spark: SparkSession, table: str) -> DataFrame:
     """The profiles of all dates, with their ``snapshot_date``."""
     files.require_input(spark, table, "user snapshot")
-    return spark.read.schema(record(USERS, snapshot_date=DateType())).parquet(table)
+    return read_stored(spark, [table], SNAPSHOTS)
 
 
-def read_latest_snapshot(
-    spark: SparkSession, table: str, schema: StructType | None = USERS
-) -> DataFrame:
+def snapshot_dates(spark: SparkSession, table: str) -> list[date]:
+    """The dates whose folders hold a snapshot, ascending."""
+    folders = files.glob(spark, f"{table}/snapshot_date=????-??-??")
+    filled = [folder for folder in folders if files.has_data(spark, folder)]
+    return [date.fromisoformat(folder.rpartition("=")[2]) for folder in filled]
+
+
+def read_latest_snapshot(spark: SparkSession, table: str, keep_others: bool = False) -> DataFrame:
     """The whole of the newest snapshot, and nothing of older ones. Fails if there is none.
 
-    With ``schema=None`` the columns keep the types in which they are stored. ``table`` may also be
-    an archive that holds ``snapshot_date`` as a column.
+    Columns are converted as in ``read_stored``. ``table`` may also be an archive that holds
+    ``snapshot_date`` as a column.
     """
-    dated = schema and record(schema, snapshot_date=DateType())
-    reader = spark.read.schema(dated) if dated else spark.read
-    folders = files.glob(spark, f"{table}/snapshot_date=????-??-??")
-    for folder in reversed(folders):
-        if files.has_data(spark, folder):
-            return reader.parquet(folder).drop(*_PARTITION)
-    if not folders and files.has_data(spark, table):
-        newest = latest_snapshot(reader.parquet(table))
+    if dates := snapshot_dates(spark, table):
+        folder = f"{table}/{snapshot_folder(dates[-1])}"
+        return read_stored(spark, [folder], USERS, keep_others=keep_others).drop(*_PARTITION)
+    if files.has_data(spark, table) and not files.exists(spark, f"{table}/snapshot_date=*"):
+        newest = latest_snapshot(read_stored(spark, [table], SNAPSHOTS, keep_others=keep_others))
         if not newest.isEmpty():
             return newest
     raise FileNotFoundError(f"No user snapshot found at {table}")

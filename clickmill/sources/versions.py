@@ -1,7 +1,7 @@
 """Tables and models that are updated by writing a new version beside the current one."""
 
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from clickmill.operators.frames import small_table
 from clickmill.sources import files
+from clickmill.sources.parquet_files import append_parquet
 
 
 class Versions:
@@ -58,3 +59,39 @@ class VersionedTable(Versions):
         """Make ``df`` the current version."""
         with self.next() as folder:
             df.select(*self._schema.names).write.mode("append").parquet(folder)
+
+
+class MergedTable:
+    """A table whose rows are combined by ``merge``, for which order and repeats don't matter.
+
+    An update only appends its own rows. They are merged in when the table is read, and for good
+    once they outweigh it. So on average an update costs what it brings, whatever the table's size.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        merge: Callable[[DataFrame], DataFrame],
+    ):
+        self._spark, self._schema, self._merge = spark, schema, merge
+        self._merged = VersionedTable(spark, folder, schema)
+
+    def read(self) -> DataFrame:
+        """The table with all updates."""
+        version, merged = self._merged.current(), self._merged.read()
+        if version is None or not files.has_data(self._spark, f"{version}/_updates/rows"):
+            return merged
+        updates = self._spark.read.schema(self._schema).parquet(f"{version}/_updates/rows")
+        return self._merge(merged.union(updates))
+
+    def update(self, rows: DataFrame) -> None:
+        """Add ``rows``, which are merged among themselves."""
+        version = self._merged.current()
+        if version is None:
+            self._merged.write(rows)
+            return
+        append_parquet(rows.select(*self._schema.names), f"{version}/_updates/rows")
+        if 2 * files.size(self._spark, f"{version}/_updates") > files.size(self._spark, version):
+            self._merged.write(self.read())

@@ -1,22 +1,28 @@
 """Streams that keep running counts: of quality issues per load, and of clean events per hour."""
 
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType
+from pyspark.sql.types import DateType, StructType
 
 from clickmill.functions.labels import normalize_event_type
+from clickmill.functions.rules import VALID_EVENT_TYPES
 from clickmill.functions.times import hour_start
 from clickmill.operators.cleaning import usable_events
 from clickmill.operators.profiling import load_quality_counts
 from clickmill.schemas import LONG, TEXT, TIME, record
-from clickmill.session import with_setting
-from clickmill.sources.days import Load, append_days, falls_on, read_days, unstored_rows
-from clickmill.sources.feed import stream_feed
+from clickmill.sources.days import (
+    Load,
+    append_days,
+    read_days,
+    read_event_partitions,
+    unstored_rows,
+)
 from clickmill.sources.versions import VersionedTable
-from clickmill.streaming.runner import ONCE, Pace, start_stream
+from clickmill.streaming.runner import ONCE, Batch, Pace, start_stream
 
 LOAD_QUALITY = record(
     load_date=DateType(),
@@ -30,6 +36,8 @@ LOAD_QUALITY = record(
 )
 HOURLY_EVENTS = record(hour_start=TIME, event_type=TEXT, event_count=LONG)
 
+_COUNTED = record(event_time=TIME, event_type=TEXT, batch=TEXT)
+
 
 def stream_quality_counts(
     spark: SparkSession,
@@ -38,25 +46,21 @@ def stream_quality_counts(
     checkpoint: str,
     as_of: datetime | None = None,
     pace: Pace = ONCE,
+    multi_line: bool | None = None,
+    allowed: Collection[str] = VALID_EVENT_TYPES,
 ) -> StreamingQuery:
-    """Keep running counts of each validation issue per load of the arriving feed.
-
-    The stream's state is one row per day, and each batch stores all of it anew.
-    """
-    counts = load_quality_counts(stream_feed(spark, source, pace.files_per_batch), as_of)
-    stored = VersionedTable(spark, table, LOAD_QUALITY)
+    """Keep running counts of each validation issue per load of the arriving feed."""
+    totals = _Totals(spark, table, LOAD_QUALITY)
 
-    def store(loads: DataFrame) -> None:
-        stored.write(loads.repartition(1))
+    def store(batch: Batch) -> None:
+        totals.add(load_quality_counts(batch.raw, as_of, allowed), ["load_date"], batch)
 
-    # A stream keeps one state store per shuffle partition that its session had when it started.
-    with with_setting(spark, "spark.sql.shuffle.partitions", "2"):
-        return start_stream(counts, store, checkpoint, pace, output_mode="complete")
+    return start_stream(spark, source, store, checkpoint, pace, multi_line)
 
 
 def read_quality_counts(spark: SparkSession, table: str) -> DataFrame:
     """The table that ``stream_quality_counts`` keeps."""
-    return VersionedTable(spark, table, LOAD_QUALITY).read()
+    return _Totals(spark, table, LOAD_QUALITY).read()
 
 
 def stream_hourly_events(
@@ -66,26 +70,53 @@ def stream_hourly_events(
     checkpoint: str,
     as_of: datetime | None = None,
     pace: Pace = ONCE,
+    multi_line: bool | None = None,
 ) -> StreamingQuery:
     """Keep counts of clean events per clock hour and normalised type, each event counted once.
 
     To recognise a copy however late it comes, the events are kept in day folders inside ``table``.
-    The days that a batch touches are counted afresh, so a replayed batch can't count twice.
+    Each names the batch that brought it, so a replay finds the same events to add to the counts.
     """
-    counts, seen = VersionedTable(spark, table, HOURLY_EVENTS), f"{table}/counted_events"
+    totals, seen = _Totals(spark, table, HOURLY_EVENTS), f"{table}/counted_events"
 
-    def store(raw: DataFrame) -> None:
-        load = Load(usable_events(raw, as_of))
-        append_days(unstored_rows(load, seen), seen, load.days)
+    def store(batch: Batch) -> None:
+        load = Load(usable_events(batch.raw, as_of))
+        new = unstored_rows(load, seen).withColumn("batch", F.lit(batch.name))
+        append_days(new, seen, load.days)
         hour = hour_start(F.col("event_time")).alias("hour_start")
         kind = normalize_event_type(F.col("event_type")).alias("event_type")
-        recounted = read_days(spark, seen, load.days).groupBy(hour, kind).count()
-        touched = falls_on("hour_start", load.days)
-        counts.write(counts.read().filter(~touched).union(recounted).hint("rebalance"))
+        if batch.number:
+            added = read_days(spark, seen, load.days, _COUNTED).filter(F.col("batch") == batch.name)
+        else:
+            added = read_event_partitions(spark, seen, schema=_COUNTED)
+        totals.add(added.groupBy(hour, kind).count(), ["hour_start", "event_type"], batch)
 
-    return start_stream(stream_feed(spark, source, pace.files_per_batch), store, checkpoint, pace)
+    return start_stream(spark, source, store, checkpoint, pace, multi_line)
 
 
 def read_hourly_events(spark: SparkSession, table: str) -> DataFrame:
     """The table that ``stream_hourly_events`` keeps."""
-    return VersionedTable(spark, table, HOURLY_EVENTS).read()
+    return _Totals(spark, table, HOURLY_EVENTS).read()
+
+
+class _Totals:
+    """Stored counts that name the last batch added to them, so that none is added twice."""
+
+    def __init__(self, spark: SparkSession, table: str, schema: StructType):
+        self._table = VersionedTable(spark, table, record(schema, batch=TEXT))
+        self._names = schema.names
+
+    def read(self) -> DataFrame:
+        """The counts so far."""
+        return self._table.read().drop("batch")
+
+    def add(self, counts: DataFrame, keys: Sequence[str], batch: Batch) -> None:
+        """Add the ``counts`` of a batch. A stream's first batch starts from nothing."""
+        counts = counts.toDF(*self._names)
+        if batch.number:
+            last = self._table.read().first()
+            if last and last.batch == batch.name:
+                return
+            sums = [F.sum(name).alias(name) for name in self._names if name not in keys]
+            counts = counts.union(self.read()).groupBy(*keys).agg(*sums)
+        self._table.write(counts.withColumn("batch", F.lit(batch.name)))

@@ -9,15 +9,14 @@ from clickmill import scratch
 from clickmill.functions.times import utc_now
 from clickmill.operators.cleaning import usable_events
 from clickmill.operators.frames import small_table
-from clickmill.operators.joins import absent_from
-from clickmill.operators.products import merge_product_state
+from clickmill.operators.joins import absent_from, possibly_among
+from clickmill.operators.products import merge_states, product_state
 from clickmill.operators.profiles import distinct_user_ids, invent_profiles
 from clickmill.schemas import PRODUCT_STATE, PRODUCTS, USERS
 from clickmill.sources import files
-from clickmill.sources.feed import stream_feed
 from clickmill.sources.parquet_files import append_parquet, finish_appends
-from clickmill.sources.versions import VersionedTable
-from clickmill.streaming.runner import ONCE, Pace, start_stream
+from clickmill.sources.versions import MergedTable
+from clickmill.streaming.runner import ONCE, Batch, Pace, start_stream
 
 
 def stream_refresh_users(
@@ -28,20 +27,22 @@ def stream_refresh_users(
     seed: int,
     today: date | None = None,
     pace: Pace = ONCE,
+    multi_line: bool | None = None,
 ) -> StreamingQuery:
     """Add a profile for each user who newly appears in arriving event files.
 
     A profile never changes once written. Its age is counted from ``today``, or the day it is made.
     """
 
-    def store(raw: DataFrame) -> None:
+    def store(batch: Batch) -> None:
         finish_appends(spark, table)
-        known = read_streamed_users(raw.sparkSession, table)
-        new = scratch.checkpoint(absent_from(distinct_user_ids(raw), known, "id"))
+        ids = scratch.checkpoint(distinct_user_ids(batch.raw))
+        known = possibly_among(read_streamed_users(ids.sparkSession, table), ids, ids.count())
+        new = scratch.checkpoint(absent_from(ids, known, "id"))
         if not new.isEmpty():
             append_parquet(invent_profiles(new, seed, today or utc_now().date()), table)
 
-    return start_stream(stream_feed(spark, source, pace.files_per_batch), store, checkpoint, pace)
+    return start_stream(spark, source, store, checkpoint, pace, multi_line)
 
 
 def read_streamed_users(spark: SparkSession, table: str) -> DataFrame:
@@ -58,17 +59,18 @@ def stream_products(
     checkpoint: str,
     as_of: datetime | None = None,
     pace: Pace = ONCE,
+    multi_line: bool | None = None,
 ) -> StreamingQuery:
     """Merge arriving events into the product table. Late ones never overwrite newer values."""
-    products = VersionedTable(spark, table, PRODUCT_STATE)
+    products = MergedTable(spark, table, PRODUCT_STATE, merge_states)
 
-    def store(raw: DataFrame) -> None:
-        products.write(merge_product_state(products.read(), usable_events(raw, as_of)))
+    def store(batch: Batch) -> None:
+        products.update(product_state(usable_events(batch.raw, as_of)))
 
-    return start_stream(stream_feed(spark, source, pace.files_per_batch), store, checkpoint, pace)
+    return start_stream(spark, source, store, checkpoint, pace, multi_line)
 
 
 def read_streamed_products(spark: SparkSession, table: str) -> DataFrame:
     """The table that ``stream_products`` keeps."""
-    state = VersionedTable(spark, table, PRODUCT_STATE).read()
+    state = MergedTable(spark, table, PRODUCT_STATE, merge_states).read()
     return state.select(*PRODUCTS.names, "last_event_time")

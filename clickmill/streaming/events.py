@@ -1,20 +1,36 @@
 """Streams that append to day folders: the clean events, and their feature rows."""
 
+import logging
+from collections.abc import Collection, Mapping
+from dataclasses import astuple, fields
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from clickmill import scratch
+from clickmill.functions.labels import EVENT_WEIGHTS
+from clickmill.functions.rules import VALID_EVENT_TYPES, has_positive_price
 from clickmill.functions.times import date_parts
 from clickmill.operators.cleaning import filter_event_types, filter_nonempty_session, usable_events
 from clickmill.operators.features import FeatureEncoder, interaction_rows
+from clickmill.operators.frames import small_table
+from clickmill.operators.parsing import type_events
+from clickmill.plans.ingestion import IngestCounts
+from clickmill.schemas import LONG, TEXT, record
+from clickmill.sources import files
 from clickmill.sources.days import Load, append_days, unstored_rows
 from clickmill.sources.encodings import load_encodings
-from clickmill.sources.feed import stream_feed
 from clickmill.sources.inputs import MASTER_ORDER, read_products
-from clickmill.streaming.runner import ONCE, Pace, start_stream
+from clickmill.sources.parquet_files import append_parquet, finish_appends
+from clickmill.streaming.runner import ONCE, Batch, Pace, start_stream
+
+log = logging.getLogger(__name__)
+
+QUARANTINE = record(file_name=TEXT, line=TEXT)
+BATCH_REPORTS = record(**{field.name: LONG for field in fields(IngestCounts)})
 
 
 def stream_ingest_events(
@@ -24,14 +40,59 @@ def stream_ingest_events(
     checkpoint: str,
     as_of: datetime | None = None,
     pace: Pace = ONCE,
+    multi_line: bool | None = None,
 ) -> StreamingQuery:
     """Clean arriving event files and append them to day folders, each event once."""
 
-    def store(raw: DataFrame) -> None:
-        load = Load(usable_events(raw, as_of))
+    def store(batch: Batch) -> None:
+        load = Load(usable_events(batch.raw, as_of))
         append_days(unstored_rows(load, table), table, load.days)
 
-    return start_stream(stream_feed(spark, source, pace.files_per_batch), store, checkpoint, pace)
+    return start_stream(spark, source, store, checkpoint, pace, multi_line)
+
+
+def stream_deliveries(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    quarantine: str,
+    checkpoint: str,
+    as_of: datetime | None = None,
+    pace: Pace = ONCE,
+    multi_line: bool | None = None,
+) -> StreamingQuery:
+    """Ingest arriving files, keep their malformed records in quarantine, and account for all.
+
+    Each batch's counts are logged, and stored beside the quarantine. They and its malformed records
+    are written once and ahead of its events, so a replay doesn't report those as repeats.
+    """
+
+    def store(batch: Batch) -> None:
+        load = Load(usable_events(batch.raw, as_of))
+        new = scratch.checkpoint(unstored_rows(load, table))
+        typed = type_events(batch.raw)
+        read, priced = typed.agg(F.count("*"), F.count_if(has_positive_price())).first()
+        usable, kept = sum(load.days.values()), new.count()
+        counts = IngestCounts(batch.malformed, read - priced, priced - usable, usable - kept, kept)
+        log.info("Batch %d: %s", batch.number, counts)
+        report = small_table(spark, [astuple(counts)], BATCH_REPORTS)
+        _append_once(report, f"{quarantine}/_batches/reports", batch)
+        if batch.malformed:
+            malformed = batch.records.filter("malformed").select(*QUARANTINE.names)
+            _append_once(malformed, quarantine, batch)
+        append_days(new, table, load.days)
+
+    return start_stream(spark, source, store, checkpoint, pace, multi_line)
+
+
+def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
+    """The malformed records that ``stream_deliveries`` met, with their file and ``batch``."""
+    return _read_batches(spark, quarantine, QUARANTINE)
+
+
+def read_batch_reports(spark: SparkSession, quarantine: str) -> DataFrame:
+    """Where the records of each ``batch`` of ``stream_deliveries`` ended."""
+    return _read_batches(spark, f"{quarantine}/_batches/reports", BATCH_REPORTS)
 
 
 def stream_event_features(
@@ -43,15 +104,31 @@ def stream_event_features(
     checkpoint: str,
     as_of: datetime | None = None,
     pace: Pace = ONCE,
+    multi_line: bool | None = None,
+    allowed: Collection[str] = VALID_EVENT_TYPES,
+    weights: Mapping[str, int] = EVENT_WEIGHTS,
 ) -> StreamingQuery:
     """Turn arriving valid events into feature rows with saved encodings, each row once."""
     fitted = load_encodings(spark, encodings)
-    encoder = FeatureEncoder(fitted, read_products(spark, products), MASTER_ORDER)
+    encoder = FeatureEncoder(fitted, read_products(spark, products), MASTER_ORDER, weights)
 
-    def store(raw: DataFrame) -> None:
-        valid = filter_nonempty_session(filter_event_types(usable_events(raw, as_of)))
-        load = Load(interaction_rows(valid))
+    def store(batch: Batch) -> None:
+        accepted = filter_event_types(usable_events(batch.raw, as_of), allowed)
+        load = Load(interaction_rows(filter_nonempty_session(accepted)))
         features = encoder.features(scratch.checkpoint(unstored_rows(load, table)), distinct=False)
         append_days(features.withColumns(date_parts(F.col("event_time"))), table, load.days)
 
-    return start_stream(stream_feed(spark, source, pace.files_per_batch), store, checkpoint, pace)
+    return start_stream(spark, source, store, checkpoint, pace, multi_line)
+
+
+def _append_once(rows: DataFrame, table: str, batch: Batch) -> None:
+    finish_appends(rows.sparkSession, table, ["batch"])
+    if not files.exists(rows.sparkSession, f"{table}/batch={batch.name}"):
+        append_parquet(rows.withColumn("batch", F.lit(batch.name)), table, ["batch"])
+
+
+def _read_batches(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    schema = record(schema, batch=TEXT)
+    if not files.has_data(spark, table):
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(table)

@@ -1,4 +1,4 @@
-"""What all streams share: their pace and how a batch reaches its table.
+"""What all streams share: their source, their pace and how a batch reaches its table.
 
 Events arrive weeks late and none may be lost, so no stream uses a watermark. Nor does any keep
 events in its state, which would then grow forever. Each batch is merged into the stored table in a
@@ -7,12 +7,19 @@ way that changes nothing when repeated, so a restart neither loses nor repeats r
 A stream that is given no cut-off time ``as_of`` takes the present, anew for each batch.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickmill import scratch
+from clickmill.sources.feed import Feed
+
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -25,19 +32,44 @@ class Pace:
 ONCE = Pace()
 
 
+@dataclass(frozen=True)
+class Batch:
+    """The ``records`` of some whole files. A replay has the same ``number`` and ``name``."""
+
+    records: DataFrame
+    number: int
+    name: str
+    malformed: int
+
+    @property
+    def raw(self) -> DataFrame:
+        """The records that aren't malformed."""
+        return self.records.filter(~F.col("malformed"))
+
+
 def start_stream(
-    rows: DataFrame,
-    store: Callable[[DataFrame], None],
+    spark: SparkSession,
+    source: str,
+    store: Callable[[Batch], None],
     checkpoint: str,
     pace: Pace,
-    output_mode: str = "append",
+    multi_line: bool | None,
 ) -> StreamingQuery:
-    """Start passing each batch of ``rows`` to ``store``, recording progress in ``checkpoint``."""
+    """Start passing the files in ``source`` to ``store``, recording progress in ``checkpoint``."""
+    feed = Feed(spark, source, multi_line)
+    # By default a file is ignored if its modification time lags the newest one's by a week.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if pace.files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
+
+    def parse_and_store(text: DataFrame, number: int) -> None:
+        line = F.when(F.col("malformed"), F.col("line"))
+        records = scratch.checkpoint(feed.records(text).withColumn("line", line).drop("line_no"))
+        if malformed := records.filter("malformed").count():
+            log.warning("Batch %d of %s has %d malformed records", number, source, malformed)
+        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        store(Batch(records, number, f"{stream}-{number:010d}", malformed))
+
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    return (
-        rows.writeStream.foreachBatch(lambda batch, _: store(batch))
-        .outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
+    writer = feed.text(reader).writeStream.foreachBatch(parse_and_store)
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

@@ -10,13 +10,12 @@ from pathlib import Path
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from clickmill import scratch
-from clickmill.operators.records import parse_records
 from clickmill.queries.tables import load
-from clickmill.schemas import EVENTS, USERS
-from clickmill.sources import csv_files
-from clickmill.sources.csv_files import read_csv, read_lines, read_written_csv, write_csv
+from clickmill.schemas import EVENTS, RAW_EVENTS, USERS, record
+from clickmill.sources.csv_files import read_csv, read_written_csv, write_csv
 from clickmill.sources.feed import read_feed, write_feed
 from clickmill.sources.json_files import read_users_json, write_users_json
 from clickmill.sources.versions import VersionedTable
@@ -62,17 +61,22 @@ def test_a_file_with_another_header_fails_instead_of_being_misread(spark, folder
         read_csv(spark, folder, EVENTS).collect()
 
 
-@pytest.mark.parametrize("brand, split", [('"A ""B"", C"', True), ('"two\nlines"', False)])
-def test_a_large_csv_is_split_unless_cells_hold_line_breaks(
-    spark, configure, monkeypatch, folder, brand, split
-):
+def test_a_csv_reads_the_same_at_any_size(spark, configure, folder):
     configure({"spark.sql.files.maxPartitionBytes": 2000})
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 5000)
-    write_file(f"{folder}/a.csv", HEADER, *[line(user_id=n, brand=brand) for n in range(300)])
-    read = read_csv(spark, folder, EVENTS)
-    assert (read.rdd.getNumPartitions() > 1) == split
-    unquoted = brand[1:-1].replace('""', '"')
-    assert rows(read, "user_id", "brand") == [(n, unquoted) for n in range(300)]
+    odd = {"category_code": '5" disk', "brand": '"two\nlines"', "user_session": '7" x'}
+    write_file(f"{folder}/a.csv", HEADER, *[line(user_id=n, **odd) for n in range(300)])
+    assert rows(read_csv(spark, folder, EVENTS), "user_id", "brand", "price") == [
+        (n, "two\nlines", 5.0) for n in range(300)
+    ]
+
+
+def test_a_csv_without_line_breaks_in_cells_can_be_split(spark, configure, folder):
+    configure({"spark.sql.files.maxPartitionBytes": 2000})
+    records = [line(user_id=n, brand='"A ""B"", C"') for n in range(300)]
+    write_file(f"{folder}/a.csv", HEADER, *records)
+    read = read_csv(spark, folder, EVENTS, multi_line=False)
+    assert read.rdd.getNumPartitions() > 1
+    assert rows(read, "user_id", "brand") == [(n, 'A "B", C') for n in range(300)]
 
 
 def test_nested_columns_survive_csv_as_json(spark, folder):
@@ -86,16 +90,27 @@ def test_split_and_compressed_deliveries_keep_their_headers(spark, configure, fo
     marked_header, records = chr(0xFEFF) + HEADER, [line(user_id=n) for n in range(300)]
     write_file(f"{folder}/big.csv", marked_header, *records, end="\r\n")
     Path(folder, "small.csv.gz").write_bytes(gzip.compress(b"user_id,event_time\n300,2025-01-01\n"))
-    lines = read_lines(spark, folder)
-    assert lines.rdd.getNumPartitions() > 5
-    found = parse_records(lines).dropna(subset="event_time")
+    found = read_feed(spark, folder).dropna(subset="event_time")
+    assert found.rdd.getNumPartitions() > 5
     assert sorted(map(int, values(found, "user_id"))) == list(range(301))
 
 
 def test_the_feed_keeps_every_cell_and_its_load(spark, awkward_tables, folder):
     raw = load(spark, awkward_tables, "raw_events").replace("", None)
     write_feed(raw, folder)
-    assert_same_table(read_feed(spark, folder), raw)
+    assert_same_table(read_feed(spark, folder).select(*raw.columns).replace("", None), raw)
+
+
+def test_any_quotes_and_line_breaks_survive_the_feed(spark, configure, folder):
+    configure({"spark.sql.files.maxPartitionBytes": 20_000})
+    dice, pieces = random.Random(1), ['"', ",", "\n", "\n", "\r", "\r\n", "a"]
+    cells = [
+        (*["".join(dice.choices(pieces, k=dice.randint(1, 3))) for _ in EVENTS], date(2025, 1, 1))
+        for _ in range(2000)
+    ]
+    raw = table(spark, record(RAW_EVENTS, load_date=DateType()), *cells)
+    write_feed(raw, folder)
+    assert rows(read_feed(spark, folder), *raw.columns) == rows(raw)
 
 
 def test_a_file_outside_any_load_belongs_to_the_day_it_came(spark, folder):

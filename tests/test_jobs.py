@@ -83,6 +83,23 @@ def test_ingestion_accounts_for_every_record_and_is_a_fixed_point(spark, deliver
     assert_same_table(read_csv(spark, twice, EVENTS), read_csv(spark, once, EVENTS))
 
 
+def test_line_breaks_in_cells_survive_ingesting_the_output_again(spark, awkward_tables, folder):
+    first = run_ingestion(spark, path(awkward_tables, "raw_events"), f"{folder}/once", NOW)
+    again = run_ingestion(spark, f"{folder}/once", f"{folder}/twice", NOW)
+    assert again == IngestCounts(0, 0, 0, 0, first.kept)
+    assert_same_table(*[read_csv(spark, f"{folder}/{name}", EVENTS) for name in ("once", "twice")])
+
+
+def test_own_event_types_and_weights_reach_every_job(spark, configure, deliveries, folder):
+    configure({"spark.sql.session.timeZone": "UTC"})
+    rules = "--as-of 2025-02-01 --allowed click --weights click=7"
+    assert cli.main(f"run-all --source {deliveries} --work {folder}/work {rules}".split()) == 0
+    features = read_features(spark, f"{folder}/work/features")
+    assert rows(features, "event_type", "event_weight") == [("click", 7)]
+    rejected = run_quarantine(spark, f"{folder}/work/lake", f"{folder}/out", NOW, allowed=["click"])
+    assert rows(rejected, "event_type", "reason") == [("purchase", "event_type")]
+
+
 def test_a_delivery_of_only_a_header_gives_empty_output(spark, folder):
     source = write_file(f"{folder}/a.csv", HEADER)
     assert run_ingestion(spark, source, f"{folder}/events", NOW) == IngestCounts(0, 0, 0, 0, 0)

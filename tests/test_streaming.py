@@ -19,9 +19,10 @@ from clickmill.sources.days import read_event_partitions
 from clickmill.sources.feed import write_feed
 from clickmill.streaming import counts, dimensions, events
 from clickmill.streaming.runner import Pace
-from tests.builders import HEADER, NOW, data_files, line, values, write_file
+from tests.builders import HEADER, NOW, data_files, line, rows, values, write_file
 from tests.compare import assert_same_table, run_sql
 from tests.faults import Stopped, stopped_at
+from tests.work import measure
 
 
 @dataclass
@@ -59,12 +60,12 @@ def stop_after_storing(monkeypatch) -> None:
     """Stop a stream after a batch has reached its table but before that is recorded."""
     for module in (events, dimensions, counts):
 
-        def start_stream(rows, store, *rest, original=module.start_stream, **options):
+        def start_stream(spark, source, store, *rest, original=module.start_stream):
             def store_then_stop(batch):
                 store(batch)
                 raise Stopped("Stopped before the commit")
 
-            return original(rows, store_then_stop, *rest, **options)
+            return original(spark, source, store_then_stop, *rest)
 
         monkeypatch.setattr(module, "start_stream", start_stream)
 
@@ -95,6 +96,9 @@ def test_stops_and_replays_neither_lose_nor_repeat(spark, awkward_tables, folder
     write_feed(halves.filter("half = 0"), source)
     with stopped_at(files, "mark_complete"):
         run()
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="before the commit"):
+        stop_after_storing(patch)
+        run()
     run()
 
     if case.sql:
@@ -131,3 +135,41 @@ def test_a_batch_without_usable_events_is_harmless(spark, folder):
         table = f"{folder}/{name}"
         CASES[name].start(spark, source, table, f"{table}_progress").awaitTermination()
         assert CASES[name].read(spark, table).isEmpty()
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_an_open_quote_and_a_reordered_header_cost_one_record(spark, folder, multi_line):
+    source, table, quarantine = (f"{folder}/{name}" for name in ("feed", "table", "quarantine"))
+    # A made-up corrupted record.
+    records = [line(user_id=n, brand='"open' if n == 1 else "Acme") for n in range(100)]
+    write_file(f"{source}/load_date=2025-01-07/a.csv", HEADER, *records)
+    write_file(f"{source}/b.csv", "price,event_time", "5,2025-01-01", "5.0,2025-01-01", "0,", "1,")
+
+    def run() -> None:
+        paths = source, table, quarantine, f"{folder}/progress"
+        events.stream_deliveries(spark, *paths, NOW, Pace(None, 1), multi_line).awaitTermination()
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="before the commit"):
+        stop_after_storing(patch)
+        run()
+    run()
+    assert values(read_days(spark, table), "user_id") == [None, 0, *range(2, 100)]
+    assert values(events.read_quarantine(spark, quarantine), "line") == [records[1]]
+    assert rows(events.read_batch_reports(spark, quarantine).drop("batch")) == [
+        (0, 1, 1, 1, 1), (1, 0, 0, 0, 99),
+    ]
+
+
+@pytest.mark.parametrize("name", ["events", "users", "products", "hourly"])
+def test_a_batch_moves_its_own_rows_and_not_those_of_the_table(spark, folder, name):
+    settings = {"seed": 1} if name == "users" else {}
+
+    def deliver(numbers: range) -> None:
+        records = [line(user_id=n, product_id=n) for n in numbers]
+        write_file(f"{folder}/feed/{numbers[0]}.csv", HEADER, *records)
+        paths = [f"{folder}/{part}" for part in ("feed", "table", "progress")]
+        CASES[name].start(spark, *paths, **settings).awaitTermination()
+
+    deliver(range(20_000))
+    work = measure(spark, lambda: deliver(range(19_950, 20_050)))
+    assert work.shuffled_rows < 2000 and work.written_rows <= 100
