@@ -14,11 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 from clickmill.functions.times import utc_now
 from clickmill.plans import (
     analysis,
+    compaction,
     end_to_end,
     exploration,
     features,
+    history,
     ingestion,
     maintenance,
+    migration,
     modelling,
     storage,
     validation,
@@ -36,6 +39,7 @@ COMMANDS: dict[str, Callable] = {
     "ingest": ingestion.run_ingestion,
     "users": ingestion.run_user_profiles,
     "store": storage.run_storage,
+    "store-events": storage.run_event_storage,
     "store-snapshot": storage.run_user_snapshot,
     "validate": validation.run_validation,
     "report": validation.run_quality_report,
@@ -49,11 +53,18 @@ COMMANDS: dict[str, Callable] = {
     "encode": features.run_encoding,
     "explore": exploration.run_exploration,
     "behaviour": analysis.run_behaviour,
+    "sessions": history.run_sessions,
+    "product-history": history.run_product_history,
+    "point-in-time": history.run_point_in_time,
+    "migrate-events": migration.run_event_migration,
+    "migrate-users": migration.run_user_migration,
+    "compact": compaction.run_compaction,
     "repair-day": maintenance.run_day_repair,
     "merge-late": maintenance.run_late_merge,
     "upsert-products": maintenance.run_product_upsert,
     "upsert-users": maintenance.run_user_upsert,
     "stream-events": events.stream_ingest_events,
+    "stream-deliveries": events.stream_deliveries,
     "stream-features": events.stream_event_features,
     "stream-users": dimensions.stream_refresh_users,
     "stream-products": dimensions.stream_products,
@@ -71,6 +82,17 @@ COMMANDS: dict[str, Callable] = {
 _DAY = {"type": date.fromisoformat, "metavar": "DATE"}
 _TIME = {"type": datetime.fromisoformat, "metavar": "TIME"}
 
+
+class _Weights(argparse.Action):
+    """Reads arguments such as ``purchase=3`` into a dictionary."""
+
+    def __call__(self, parser, namespace, values, option_string=None):
+        pairs = [re.fullmatch(r"(.*)=(-?\d+)", value) for value in values]
+        if not all(pairs):
+            parser.error(f"{option_string} takes values such as purchase=3")
+        setattr(namespace, self.dest, {pair[1]: int(pair[2]) for pair in pairs})
+
+
 # Every parameter that a job can have, with how it is read and what it means.
 OPTIONS = {
     "source": {"help": "raw events"},
@@ -81,6 +103,8 @@ OPTIONS = {
     "features": {"help": "the folder that a feature job wrote"},
     "results": {"help": "the quality results that validation wrote"},
     "lake": {"help": "the lake's root folder"},
+    "old_lake": {"help": "the root folder of the lake to take over; it stays as it is"},
+    "quarantine": {"help": "the folder for malformed records"},
     "output": {"help": "the folder to write; earlier output in it is replaced"},
     "work": {"help": "the folder for all stages' outputs"},
     "encodings": {"help": "the folder of the saved encodings"},
@@ -98,6 +122,13 @@ OPTIONS = {
     "seed": {"type": int, "help": "the same seed gives the same result"},
     "k": {"type": int, "help": "how many to find"},
     "allowed": {"nargs": "+", "metavar": "TYPE", "help": "the event types to accept"},
+    "weights": {"nargs": "+", "action": _Weights, "metavar": "TYPE=N", "help": "others weigh 1"},
+    "pause_minutes": {"type": float, "help": "a longer pause ends a session"},
+    "rows_per_file": {"type": int, "help": "the most rows in one file"},
+    "multi_line": {
+        "action": argparse.BooleanOptionalAction,
+        "help": "whether quoted CSV cells may hold line breaks; if not, large files are split",
+    },
     "file_format": {"choices": get_args(Format), "help": "text is CSV, or JSON for profiles"},
     "json_layout": {"choices": get_args(JsonLayout), "help": "how the user files are laid out"},
 }

@@ -4,16 +4,19 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickmill.operators.cleaning import drop_partition_columns
+from clickmill.operators.frames import union_batches
 from clickmill.plans.features import run_encoding_fit
 from clickmill.queries import shared_sql as sql
+from clickmill.queries.ingestion import INGEST_EVENTS_SQL, READ_EVENT_CSV_SQL
 from clickmill.queries.tables import CUTOFF, SEED, TODAY, feature_inputs, load
 from clickmill.schemas import FEATURES
 from clickmill.scratch import scratch_folder
 from clickmill.sources.days import read_event_partitions
-from clickmill.sources.feed import write_feed
+from clickmill.sources.feed import write_deliveries, write_feed
 from clickmill.streaming import counts, dimensions, events
 from clickmill.streaming.runner import Pace
 
@@ -29,6 +32,33 @@ def stream_ingest_events(spark: SparkSession, sf_dir: str) -> DataFrame:
 STREAM_INGEST_EVENTS_SQL = f"WITH {sql.INGESTED} SELECT * FROM ingested"
 
 
+def stream_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored events and the quarantined records, once all delivered files have run through."""
+    folder = scratch_folder(spark, "deliveries")
+    source, table, quarantine, checkpoint = (
+        f"{folder}/{name}" for name in ("deliveries", "table", "quarantine", "checkpoint")
+    )
+    delivered = write_deliveries(load(spark, sf_dir, "event_lines"), source)
+    pace = Pace(files_per_batch=math.ceil(delivered / REPLAY_BATCHES))
+    query = events.stream_deliveries(spark, source, table, quarantine, checkpoint, CUTOFF, pace)
+    query.awaitTermination()
+
+    name = F.unhex(F.regexp_extract("file_name", r"/delivery=x(\w*)/[^/]*$", 1)).cast("string")
+    malformed = events.read_quarantine(spark, quarantine).withColumn("file_name", name)
+    stored = drop_partition_columns(read_event_partitions(spark, table))
+    return union_batches(
+        malformed.select(F.lit("malformed").alias("status"), "file_name", "line"),
+        stored.withColumn("status", F.lit("stored")),
+    )
+
+
+STREAM_DELIVERIES_SQL = f"""
+SELECT 'malformed' AS status, file_name, line
+FROM ({READ_EVENT_CSV_SQL}) JOIN event_lines USING (file_name, line_no) WHERE malformed
+UNION ALL BY NAME SELECT 'stored' AS status, * FROM ({INGEST_EVENTS_SQL})
+"""
+
+
 def stream_event_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The feed's feature rows, streamed with encodings fitted beforehand on the event extract."""
     (extract, master), saved = feature_inputs(sf_dir), scratch_folder(spark, "encodings")

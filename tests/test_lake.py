@@ -5,11 +5,20 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickmill.operators.joins import BROADCAST_LIMIT
 from clickmill.plans import maintenance
+from clickmill.plans.compaction import run_compaction
 from clickmill.plans.features import run_range_features
-from clickmill.plans.storage import SnapshotCounts, run_user_snapshot, store_datasets
+from clickmill.plans.storage import (
+    SnapshotCounts,
+    StorageCounts,
+    run_event_storage,
+    run_storage,
+    run_user_snapshot,
+    store_datasets,
+)
 from clickmill.queries.tables import archived_lake, path, restore_lake
 from clickmill.sources import files
 from clickmill.sources.days import read_event_partitions, write_event_partitions
@@ -64,7 +73,7 @@ def test_a_second_storage_run_writes_nothing(spark, lake):
 
 def test_nothing_to_store_makes_no_day_and_no_snapshot(spark, lake):
     summary = store_datasets(events(spark, {"event_time": None}), users(spark), lake.root, TODAY)
-    assert rows(summary) == [(name, 0, 0, 0) for name in ("events", "total", "users")]
+    assert rows(summary) == [("events", 0, 0, 1), ("total", 0, 0, 1), ("users", 0, 0, 0)]
     with pytest.raises(FileNotFoundError, match="No user snapshot"):
         read_latest_snapshot(spark, lake.users)
 
@@ -205,3 +214,41 @@ def test_later_product_loads_do_not_read_old_events(spark, folder, lake):
     write_file(f"{lake.events}/year=2025/month=01/day=05/part-9.parquet", "not Parquet")
     assert merge("replayed", event_time=january(7), price=7) == [(7.0, "unchanged")]
     assert merge("late", event_time=january(6), price=99) == [(7.0, "unchanged")]
+
+
+def test_an_unreadable_time_refuses_the_delivery_and_other_rows_are_counted(spark, folder, lake):
+    write_event_partitions(on_days(spark, 5), lake.events)
+    before = data_files(lake.root)
+    good = [line(event_time=time) for time in (january(5), january(6), january(6), "NA")]
+    faulty = write_file(f"{folder}/faulty.csv", HEADER, *good, line(event_time="06/01/2025"))
+    profiles = write_file(f"{folder}/users.json", '{"id": 1}')
+    with pytest.raises(ValueError, match="1 of 5 event times are unreadable, such as '06/01/2025'"):
+        run_storage(spark, faulty, profiles, lake.root, TODAY)
+    assert data_files(lake.root) == before
+    corrected = write_file(f"{folder}/corrected.csv", HEADER, *good)
+    assert run_event_storage(spark, corrected, lake.root) == StorageCounts(4, 1, 1, 2, 1)
+
+
+def test_an_upsert_fails_rather_than_report_what_it_did_not_store(spark, folder, lake):
+    write_snapshot(users(spark, {"id": 1}), lake.users, TODAY)
+    fetched = write_file(f"{folder}/new.json", '[{"id": 2}]')
+    with pytest.raises(FileExistsError, match="exists with other profiles"):
+        maintenance.run_user_upsert(spark, fetched, lake.root, TODAY)
+
+
+@pytest.mark.parametrize("step, call", [("mark_complete", 1), ("move", 2)])
+def test_compaction_keeps_every_row_through_a_stop(spark, lake, step, call):
+    for day, sizes in {4: [2], 5: [1, 1, 1, 1], 6: [7], 7: [1, 1]}.items():
+        for size in sizes:
+            some = on_days(spark, *[9] * size).withColumn("channel", F.lit("web"))
+            some.write.mode("append").parquet(f"{lake.events}/year=2025/month=01/day=0{day}")
+    content = rows(spark.read.parquet(lake.events))
+    tidy = {name: time for name, time in data_files(lake.events).items() if "day=04" in name}
+    with stopped_at(files, step, call):
+        run_compaction(spark, lake.root, rows_per_file=3)
+    report = run_compaction(spark, lake.root, rows_per_file=3)
+    assert rows(report, "day", "files_after") == [(4, 1), (5, 2), (6, 3), (7, 1)]
+    assert rows(spark.read.parquet(lake.events)) == content
+    compact = data_files(lake.events)
+    run_compaction(spark, lake.root, rows_per_file=3)
+    assert tidy.items() < compact.items() == data_files(lake.events).items()

@@ -8,7 +8,11 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from clickmill.functions.rules import validation_rules
+from clickmill.models.embeddings import Training, train_embeddings
+from clickmill.models.recommend import Recommender
+from clickmill.models.related import related_products
 from clickmill.operators.accounting import rejected_rows
+from clickmill.operators.behaviour import user_product_interactions
 from clickmill.operators.dedup import dedup_keep_last
 from clickmill.operators.documents import parse_profiles
 from clickmill.operators.features import prepare_features
@@ -19,11 +23,13 @@ from clickmill.operators.products import enrich_events
 from clickmill.operators.profiles import build_user_profiles, invent_profiles
 from clickmill.operators.ranking import number_rows
 from clickmill.operators.records import parse_records
+from clickmill.operators.timelines import product_history
 from clickmill.queries.tables import feature_run, load
 from clickmill.sources.days import write_event_partitions
 from tests.builders import HEADER, NOW, data_files, events, line, rows
 from tests.catalogue import QUERIES, SQL
 from tests.compare import assert_same_table, run_sql
+from tests.work import measure
 
 # Above this many bytes of bytecode, the JVM leaves a method to its interpreter.
 LONGEST_OPTIMISED_METHOD = 8000
@@ -146,7 +152,7 @@ def test_feature_preparation_reads_the_events_once_and_narrowly(spark, configure
     [
         ("validate_events", 1, r"PushedFilters: .*In\(event_type.*GreaterThan\(price,0.0\)"),
         ("read_event_range", 0, r"PushedFilters: .*GreaterThan\(year,2024\).*LessThan\(year,2025"),
-        ("build_products", 1, r"partial_max"),
+        ("build_products", 2, r"HashAggregate.*partial_max\(event_time.*\n.*Project.*\n.*Filter"),
         ("hourly_activity", 1, r"ReadSchema: struct<event_time:timestamp_ntz>"),
         ("distinct_user_ids", 1, r"ReadSchema: struct<user_id:string>"),
         ("clean_users", 0, r"PushedFilters: .*EqualTo\(snapshot_date"),
@@ -211,3 +217,47 @@ def test_a_retried_task_is_measured_once(spark):
     flaky = meter.rows.mapInArrow(fail_on_first_attempt, "id bigint")
     flaky.write.format("noop").mode("overwrite").save()
     assert meter.read() == {"rows": 1000}
+
+
+def run(df) -> None:
+    df.write.format("noop").mode("overwrite").save()
+
+
+def test_finding_the_headers_sorts_no_lines(spark, small_tables):
+    assert "Sort" not in final_plan(QUERIES["read_event_csv"](spark, small_tables))
+
+
+MODELS = {
+    "related": related_products,
+    "recommend": lambda history: Recommender(history, k=1).recommend(),
+    "embeddings": lambda history: train_embeddings(
+        user_product_interactions(history), Training(0, dimensions=2, iterations=1)
+    ),
+    "history": product_history,
+}
+
+
+@pytest.mark.parametrize("name", MODELS)
+def test_no_task_gathers_the_rows_of_a_best_seller(spark, configure, name):
+    configure(NO_HELP_FROM_SPARK)
+    history = spark.range(18_000, numPartitions=8).selectExpr(
+        "id DIV 3 AS user_id",
+        "string(IF(id % 3 = 0, 0, id % 1000)) AS product_id",
+        "timestampadd(MINUTE, id, TIMESTAMP_NTZ '2025-01-01') AS event_time",
+        *[f"'a' AS {name}" for name in ("event_type", "user_session", "category_code", "brand")],
+        "double(id) AS price",
+    )
+    assert measure(spark, lambda: run(MODELS[name](history))).skewed_rows < 6000 / 3
+
+
+def test_long_sessions_cost_rows_in_step_with_the_catalogue(spark):
+    def shuffled(products: int) -> int:
+        halves = spark.range(40 * products).filter("hash(id) % 2 = 0").selectExpr(
+            "id % 40 AS user_id",
+            "'s' AS user_session",
+            "string(id DIV 40) AS product_id",
+            "TIMESTAMP_NTZ '2025-01-01' AS event_time",
+        )
+        return measure(spark, lambda: run(related_products(halves, block=500))).shuffled_rows
+
+    assert shuffled(2000) < 2.3 * shuffled(1000)
