@@ -11,13 +11,14 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from clickmill.llm import arrays
 from clickmill.llm.texts import Texts, in_pieces
 
 # The text within which a word is encoded only once, and the text handed to the tokenizer at a time.
-_MEMO_BYTES = 24 * 2**20
+_MEMO_BYTES = 10 * 2**20
 _CALL_BYTES = 2**12
 
 
@@ -36,6 +37,9 @@ def token_ids(spark: SparkSession, text: Column, tokenizer_file: str, end_id: in
         tokenizer, sizes = Tokenizer.from_str(shared.value[0]), shared.value[1]
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        if isinstance(tokenizer.model, BPE):
+            # The library never frees this cache, so a reused worker would keep one for each task.
+            tokenizer.model._resize_cache(0)
         for batch in batches:
             if sizes is None:
                 lists = [_encode_each(tokenizer, batch.fill_null(""))]
@@ -43,6 +47,7 @@ def token_ids(spark: SparkSession, text: Column, tokenizer_file: str, end_id: in
                 pieces = in_pieces(batch, _MEMO_BYTES)
                 lists = (some for texts in pieces for some in _by_word(tokenizer, sizes, texts))
             yield pa.concat_arrays([_ended(some, end_id) for some in lists])
+            pa.default_memory_pool().release_unused()
 
     return encode(F.make_valid_utf8(text.cast("string")))
 
