@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from clickmill.llm.components import connected_components
 from clickmill.llm.crowded_sets import PrefixLists
-from clickmill.llm.frames import let, one_row_per_id, salted_lookup
+from clickmill.llm.frames import let, one_row_per_id, salted_lookup, unwrap, wrap
 from clickmill.llm.shingles import bottom_sketch, shingle_set
+from clickmill.operators.joins import Dimension, possibly_among
 from clickmill.scratch import checkpoint
 
 
@@ -87,7 +88,9 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     can_link = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     members = sketches.filter(can_link)
     classes = members.groupBy("digest").agg(
-        F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch")
+        F.min("doc_id").alias("doc_id"),
+        F.first("sketch").alias("sketch"),
+        F.max(F.size("sketch")).alias("size"),
     )
     roots = _components(named, classes, sketches, similarity).withColumnRenamed("node", "doc_id")
     component = F.coalesce("root", "doc_id").alias("component_id")
@@ -99,9 +102,11 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One whole row of ``docs`` for each document that ``group_near_duplicates`` keeps."""
-    surplus = group_near_duplicates(docs, similarity).filter(~F.col("kept")).select("doc_id")
-    kept = one_row_per_id(docs, "doc_id", "text").join(surplus, "doc_id", "left_anti")
-    return docs.filter(F.col("doc_id").isNull()).unionByName(kept)
+    surplus = group_near_duplicates(docs, similarity).filter(~F.col("kept"))
+    surplus = Dimension.measured(surplus.select("doc_id", "kept"), "doc_id")
+    rows = wrap(one_row_per_id(docs, "doc_id", "text"), doc_id=F.col("doc_id").cast("bigint"))
+    kept = unwrap(surplus.add_to(rows).filter(F.col("kept").isNull()))
+    return kept.union(docs.filter(F.col("doc_id").isNull()))
 
 
 def _components(
@@ -113,7 +118,8 @@ def _components(
     crowded = _crowded(overlaps, classes, similarity)
     paired = likely.select(F.explode(F.array("left", "right")), F.lit(False))
     needed = crowded.withColumn("crowded", F.lit(True)).union(paired)
-    needed = needed.groupBy("doc_id").agg(F.max("crowded").alias("crowded"))
+    needed = checkpoint(needed.groupBy("doc_id").agg(F.max("crowded").alias("crowded")))
+    texts = possibly_among(texts, needed.select("doc_id"), needed.count())
     shingles = shingle_set("text", similarity.width).alias("shingles")
     sets = checkpoint(texts.join(needed, "doc_id").select("doc_id", "crowded", shingles))
 
@@ -151,7 +157,7 @@ def _likely_pairs(overlaps: DataFrame, sketches: DataFrame, similarity: Similari
 def _crowded(overlaps: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
     """The documents with so many values on long lists that a link could rest on those alone."""
     own = overlaps.filter(F.col("left") == F.col("right")).withColumnRenamed("left", "doc_id")
-    sizes = classes.select("doc_id", F.size("sketch").alias("size")).join(own, "doc_id", "left")
+    sizes = classes.select("doc_id", "size").join(own, "doc_id", "left")
     on_long_lists = F.col("size") - F.coalesce("count", F.lit(0))
     enough = on_long_lists * similarity.sketch_size >= F.col("size") * similarity.least_agreement()
     return sizes.filter(enough).select("doc_id")
