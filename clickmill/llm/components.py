@@ -1,4 +1,4 @@
-"""Connected components of a graph that fits neither the driver nor one task."""
+"""Connected components of a graph that fits no single machine."""
 
 from collections.abc import Iterator
 
@@ -25,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     stars = _contract(links.toDF("node", "root"))
     while True:
-        stars = checkpoint(_contract(stars.repartition("node").sortWithinPartitions("node")))
+        stars = checkpoint(_contract(stars.repartition("node")))
         if _is_settled(stars):
             return stars
         above = stars.groupBy("node").agg(F.min("root")).toDF("root", "above")
@@ -53,7 +53,8 @@ def _contract(links: DataFrame) -> DataFrame:
         if held:
             yield _stars(np.hstack(held))
 
-    return links.mapInArrow(contract, _STARS)
+    # In a fixed order, a task that is run again gives the same stars as the attempt that was lost.
+    return links.sortWithinPartitions("node", "root").mapInArrow(contract, _STARS)
 
 
 def _stars(links: np.ndarray) -> pa.RecordBatch:

@@ -54,8 +54,12 @@ def in_pieces(column: pa.Array, size: int = PIECE_BYTES) -> Iterator[Texts]:
 
 def substrings(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> Texts:
     """The given ranges of ``data``, each as a text of its own."""
-    taken = np.frombuffer(data, np.uint8)[ranges(starts, lengths)]
-    return Texts(taken.tobytes(), offsets_of(lengths))
+    source, offsets = np.frombuffer(data, np.uint8), offsets_of(lengths)
+    taken = [
+        source[ranges(starts[first:end], lengths[first:end])].tobytes()
+        for first, end in cut_by_size(offsets, PIECE_BYTES)
+    ]
+    return Texts(b"".join(taken), offsets)
 
 
 def octets(data: bytes) -> np.ndarray:
