@@ -50,7 +50,7 @@ _PLACE = [("doc_id", "<i8"), ("pack", "<i8"), ("start", "<i4")]
 
 
 def remove_repeats(
-    docs: DataFrame, window: int = 100, pack_bytes: int = 2 * 2**20, shard_passages: int = 8192
+    docs: DataFrame, window: int = 100, pack_bytes: int = 2 * 2**20, shard_passages: int = 4096
 ) -> DataFrame:
     """Remove each byte of ``docs`` (doc_id, text) that lies in a window seen earlier.
 
@@ -206,7 +206,7 @@ class _Steps:
             rows = pa.concat_batches([*waiting, batch])
             groups = arrays.run_starts(rows["anchor"].to_numpy(), rows["part"].to_numpy())
             cuts = np.flatnonzero(groups)
-            for first, end in arrays.cut_by_size(cuts, self.shard_passages // 4):
+            for first, end in arrays.cut_by_size(cuts, self.shard_passages // 2):
                 yield from self._search(rows[cuts[first] : cuts[end]])
             waiting = [rows[cuts[-1] :]]
         for rows in waiting:
