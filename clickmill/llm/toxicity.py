@@ -5,8 +5,9 @@ toxic texts, the loss on harmless ones can still be estimated: it is the loss on
 less what their toxic part accounts for. A model can overfit by driving that estimate below zero, so
 it is held at zero (Kiryo, Niu, du Plessis and Sugiyama, 2017).
 
-The model is linear in the rates of words and of their beginnings, which cover inflected forms. No
-weight is negative, so no word can make up for an insult.
+The features are words and their beginnings, which cover inflected forms. The model is linear in
+each one's rate and in its mere presence, which no amount of other text dilutes. No weight is
+negative, so no word can make up for an insult.
 """
 
 import math
@@ -38,13 +39,16 @@ class Training:
 
     At most ``max_toxic`` confirmed and ``max_unlabelled`` other documents are drawn, by a hash of
     their ids and ``seed``. Spark picks the ``max_features`` features that tell them apart best, and
-    only those are collected. ``sparsity`` is what a unit of weight costs, in documents' losses.
+    only those are collected. A weight costs ``sparsity`` and half its square ``shrinkage``, both in
+    documents' losses. Each step hides a share ``dropout`` of the evidence, so that less suffices.
     """
 
     max_toxic: int = 10_000
     max_unlabelled: int = 40_000
     max_features: int = 512
-    sparsity: float = 0.1
+    sparsity: float = 0.05
+    shrinkage: float = 0.02
+    dropout: float = 0.2
     steps: int = 400
     learning_rate: float = 0.3
     seed: int = 0
@@ -52,7 +56,7 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``weights`` of some hashed ``features``, and the ``bias`` of a text without any."""
+    """Hashed ``features``, their ``weights`` for rate and presence, and the ``bias``."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -63,8 +67,8 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def score(texts: pa.Array) -> pa.Array:
-            rows, found, rates = _entries(_known_rates(texts, self.features))
-            evidence = np.bincount(rows, self.weights[found] * rates, len(texts))
+            rows, columns, values = _entries(_known_rates(texts, self.features))
+            evidence = np.bincount(rows, self.weights.ravel()[columns] * values, len(texts))
             return pa.array(_sigmoid(evidence + self.bias))
 
         return score(text.cast("string"))
@@ -94,7 +98,7 @@ def train_toxicity(
     sample = checkpoint(_draw(docs, toxic_ids, training))
     n_toxic, n_unlabelled = sample.agg(F.count_if("toxic"), F.count_if("unlabelled")).first()
     if not n_toxic:
-        return ToxicityModel(np.empty(0, np.int64), np.empty(0), math.log(prior / (1 - prior)))
+        return ToxicityModel(np.empty(0, np.int64), np.empty((0, 2)), _logit(prior))
     features = _telling_features(sample, n_toxic, n_unlabelled, prior, training.max_features)
 
     @F.arrow_udf("array<struct<feature: bigint, rate: double>>")
@@ -102,9 +106,10 @@ def train_toxicity(
         return _known_rates(texts, features)
 
     examples = sample.select("doc_id", "toxic", "unlabelled", rates("text").alias("rates"))
-    weights = _minimise_risk(examples.toArrow().sort_by("doc_id"), len(features), prior, training)
-    used = weights[:-1] > 0
-    return ToxicityModel(features[used], weights[:-1][used], float(weights[-1]))
+    fit = _minimise_risk(examples.toArrow().sort_by("doc_id"), 2 * len(features), prior, training)
+    weights = fit[:-1].reshape(-1, 2)
+    used = weights.any(axis=1)
+    return ToxicityModel(features[used], weights[used], float(fit[-1]))
 
 
 def _draw(docs: DataFrame, toxic_ids: DataFrame, training: Training) -> DataFrame:
@@ -156,9 +161,11 @@ def _known_rates(texts: pa.Array, features: np.ndarray) -> pa.ListArray:
 
 
 def _entries(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``_known_rates`` as the rows, columns and values of a sparse matrix."""
+    """``_known_rates`` as a sparse matrix, with two columns per feature: rate and presence."""
     found, rates = (field.to_numpy() for field in lists.flatten().flatten())
-    return np.repeat(np.arange(len(lists)), lists.value_lengths()), found, rates
+    rows = np.repeat(np.arange(len(lists)), lists.value_lengths())
+    values = np.append(rates, np.ones(len(rates)))
+    return np.tile(rows, 2), np.append(2 * found, 2 * found + 1), values
 
 
 def _sum_rates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,22 +203,28 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
+def _logit(share: float) -> float:
+    return math.log(share / (1 - share))
+
+
 def _minimise_risk(examples: pa.Table, width: int, prior: float, training: Training) -> np.ndarray:
     """Weights, with the bias last, that minimise the non-negative sigmoid risk, found by Adam."""
-    rows, found, rates = _entries(examples["rates"].combine_chunks())
+    rows, columns, values = _entries(examples["rates"].combine_chunks())
     toxic, unlabelled = examples["toxic"].to_numpy(), examples["unlabelled"].to_numpy()
     as_toxic = prior * toxic / toxic.sum()
     as_harmless = unlabelled / unlabelled.sum() - as_toxic
-    penalty = training.sparsity * prior / toxic.sum()
+    dice = np.random.default_rng(training.seed)
 
-    weights = np.append(np.zeros(width), math.log(prior / (1 - prior)))
+    weights = np.append(np.zeros(width), _logit(prior))
     mean, square = np.zeros(width + 1), np.zeros(width + 1)
     for step in range(1, training.steps + 1):
-        scores = _sigmoid(np.bincount(rows, weights[found] * rates, len(toxic)) + weights[-1])
+        shown = values * (dice.random(len(values)) >= training.dropout)
+        scores = _sigmoid(np.bincount(rows, weights[columns] * shown, len(toxic)) + weights[-1])
         # The risk is as_toxic @ (1 - scores) + max(0, as_harmless @ scores).
         counts_harmless = as_harmless @ scores >= 0
         slopes = (counts_harmless * as_harmless - as_toxic) * scores * (1 - scores)
-        by_feature = np.bincount(found, slopes[rows] * rates, width) + penalty
+        penalty = (training.sparsity + training.shrinkage * weights[:-1]) * as_toxic.max()
+        by_feature = np.bincount(columns, slopes[rows] * shown, width) + penalty
         gradient = np.append(by_feature, slopes.sum())
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         change = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-12)

@@ -35,7 +35,7 @@ def test_unconfirmed_toxic_texts_are_found_without_any_harmless_label(spark, cor
     found = by_id(score_toxicity(docs, model), "predicted")
     assert np.mean([predicted == (key % 5 == 0) for key, (predicted,) in found.items()]) > 0.99
 
-    buried = "filler " * 200_000 + "GRUMP, blort! " * 5000
+    buried = "filler " * 200_000 + "GRUMP, blort! Snarfle, yuckle."
     odd = [(1, None), (1, ""), (None, buried), (None, buried)]
     scored = score_toxicity(with_clashes(documents(spark, odd), "score"), model)
     assert rows(scored, "doc_id", "predicted") == [(None, 1), (None, 1), (1, 0), (1, 0)]
