@@ -44,12 +44,15 @@ def in_pieces(column: pa.Array, size: int = PIECE_BYTES) -> Iterator[Texts]:
     """A text or binary column in pieces of about ``size`` bytes. No text is cut; null is empty."""
     if not len(column):
         return
-    column = column.cast(pa.large_binary()).fill_null(b"")
+    column = column.cast(pa.large_binary())
+    column = column.fill_null(b"") if column.null_count else column
     _, bounds, data = column.buffers()
     offsets = np.frombuffer(bounds, np.int64, len(column) + 1, 8 * column.offset)
     for first, end in cut_by_size(offsets, size):
         start = offsets[first]
         yield Texts(data[start : offsets[end]].to_pybytes(), offsets[first : end + 1] - start)
+    # Workers are reused, and Arrow would otherwise hold on to the most that it ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def substrings(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> Texts:

@@ -47,7 +47,6 @@ def token_ids(spark: SparkSession, text: Column, tokenizer_file: str, end_id: in
                 pieces = in_pieces(batch, _MEMO_BYTES)
                 lists = (some for texts in pieces for some in _by_word(tokenizer, sizes, texts))
             yield pa.concat_arrays([_ended(some, end_id) for some in lists])
-            pa.default_memory_pool().release_unused()
 
     return encode(F.make_valid_utf8(text.cast("string")))
 

@@ -171,7 +171,7 @@ def _entries(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _sum_rates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each feature's rates, summed over the toxic and over the unlabelled texts of a piece."""
     for batch in batches:
-        for piece in in_pieces(batch["text"], 4 * 2**20):
+        for piece in in_pieces(batch["text"], 2 * 2**20):
             features, rows, found, rates = _rates(piece)
             # Multiples of a power of two add up to the same sum in any order.
             rates = np.round(rates * 1024) / 1024
