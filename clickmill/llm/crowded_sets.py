@@ -1,7 +1,7 @@
 """Exact candidate search among sets that share much with very many others.
 
 Templates and common passages put thousands of documents on one inverted list. Pairing them all up
-is out of the question, and dropping the list would lose links. Three exact steps avoid both:
+is out of the question, and dropping the list would lose links. Four exact steps avoid both:
 
 * **Prefix filter.** With shingles ordered from rare to common, two similar sets share one among
   their first few. So a document with enough text of its own never enters a common shingle's list.
@@ -9,6 +9,8 @@ is out of the question, and dropping the list would lose links. Three exact step
   (Xiao et al., 2008).
 * **Leaders first.** Members are first compared only with their list's most typical one, which joins
   nearly all of a group of near copies. After that, only pairs across components are still open.
+* **Bitmap filter.** Of those, a pair whose parity bits differ too much is dropped inside the join,
+  before any set is fetched for it (Sandes et al., 2020).
 """
 
 from fractions import Fraction
@@ -16,11 +18,13 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.llm.frames import salt
+from clickmill.llm.frames import salt, shuffle_partitions
+from clickmill.llm.shingles import parity_bits
 from clickmill.scratch import checkpoint
 
 # The members of a list that meet its outsiders in one task.
 _BLOCK = 256
+_BITS = [f"bits_{word}" for word in range(16)]
 
 
 class PrefixLists:
@@ -28,6 +32,8 @@ class PrefixLists:
 
     def __init__(self, sets: DataFrame, threshold: Fraction):
         self._part, self._whole = threshold.numerator, threshold.denominator
+        bits = sets.select("doc_id", parity_bits("shingles", len(_BITS)).alias("bits"))
+        self._bits = bits.withColumns({name: F.col("bits")[at] for at, name in enumerate(_BITS)})
         member = F.struct("doc_id", F.size("shingles").cast("bigint").alias("size"))
         postings = sets.select(F.explode("shingles").alias("shingle"), member.alias("member"))
         lists = _lists(postings, F.col("holders") > 1, holders=F.count("*"))
@@ -64,18 +70,24 @@ class PrefixLists:
             blocks=F.ceil(F.count("*") / _BLOCK),
         )
         hopeful = F.filter("members", lambda member: self._may_link(member, F.col("best")))
-        entry = F.explode(hopeful).alias("one")
-        entries = checkpoint(lists.select("shingle", "main", "blocks", entry))
-
-        one, other = F.col("one"), F.col("other")
-        own_block = F.pmod(F.xxhash64(one["doc_id"]), F.col("blocks")).alias("block")
-        every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
-        outsiders = entries.filter(one["root"] != F.col("main"))
-        met = outsiders.select("shingle", every_block, one.alias("other")).join(
-            entries.select("shingle", own_block, one), ["shingle", "block"]
-        )
-        apart = met.filter((one["root"] != other["root"]) & self._may_link(one, other))
-        return _pairs(apart.select(one["doc_id"], other["doc_id"]))
+        entries = lists.select("shingle", "main", "blocks", F.inline(hopeful))
+        return self._across_components(checkpoint(entries.join(self._bits.drop("bits"), "doc_id")))
+
+    def _across_components(self, entries: DataFrame) -> DataFrame:
+        """Let the members outside a list's ``main`` component meet each block of the list."""
+        own_block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+        every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+        keys, tasks = ["shingle", "block"], shuffle_partitions(entries)
+        members = entries.withColumn("block", own_block).repartition(tasks, *keys)
+        outsiders = entries.filter("root <> main").withColumn("block", every_block)
+        met = members.alias("one").join(outsiders.alias("other").hint("merge"), keys)
+
+        one, other = (F.struct(f"{side}.rest", f"{side}.size") for side in ("one", "other"))
+        differing = sum(F.expr(f"bit_count(one.{name} ^ other.{name})") for name in _BITS)
+        allowed = (one["size"] + other["size"]) * (self._whole - self._part)
+        close = self._may_link(one, other) & (differing * (self._whole + self._part) <= allowed)
+        once = met.filter("one.root = one.main OR one.root < other.root")
+        return _pairs(once.filter(close).select("one.doc_id", "other.doc_id"))
 
     def _may_link(self, one: Column, other: Column) -> Column:
         """Whether two members can be similar if this list's shingle is the first they share."""

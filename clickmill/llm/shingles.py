@@ -41,6 +41,23 @@ def bottom_sketch(text: Column | str, width: int, size: int) -> Column:
     return _per_set(text, width, summarise, kind)
 
 
+def parity_bits(shingles: Column | str, words: int) -> Column:
+    """``words`` times 64 bits, each telling whether an odd number of ``shingles`` falls on it.
+
+    Two sets differ in at least as many shingles as their bits do.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def parities(sets: pa.Array) -> pa.Array:
+        offsets, values = arrays.unpack_lists(sets)
+        bits = np.zeros(len(sets) * words, np.int64)
+        word = arrays.owners(offsets) * words + (values >> 6) % words
+        np.bitwise_xor.at(bits, word, 1 << (values & 63))
+        return arrays.list_array(words * np.arange(len(offsets)), bits)
+
+    return parities(shingles)
+
+
 def _per_set(
     text: Column | str, width: int, convert: Callable[[np.ndarray, np.ndarray], pa.Array], kind: str
 ) -> Column:

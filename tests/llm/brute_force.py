@@ -25,16 +25,19 @@ def components(nodes, links) -> dict[int, int]:
     return {node: min(group) for node, group in groups.items()}
 
 
-def near_duplicate_groups(docs: dict[int, str | None]) -> dict[int, tuple]:
+def near_duplicate_links(docs: dict[int, str | None]) -> list[tuple]:
     sets = {doc_id: set(map(hash, shingles(text))) for doc_id, text in docs.items()}
 
     def similar(one: set, other: set) -> bool:
         shared = len(one & other)
         return shared > 0 and 100 * shared >= 75 * (len(one) + len(other) - shared)
 
-    links = [(a, b) for a, b in combinations(sets, 2) if similar(sets[a], sets[b])]
-    roots = components(sets, links)
-    return {doc_id: (len(sets[doc_id]), root, doc_id == root) for doc_id, root in roots.items()}
+    return [(a, b) for a, b in combinations(sets, 2) if similar(sets[a], sets[b])]
+
+
+def near_duplicate_groups(docs: dict[int, str | None]) -> dict[int, tuple]:
+    roots = components(docs, near_duplicate_links(docs))
+    return {key: (len(shingles(docs[key])), root, key == root) for key, root in roots.items()}
 
 
 def without_repeats(docs: dict[int, str | None], window: int) -> dict[int, tuple]:

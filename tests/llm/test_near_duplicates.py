@@ -57,6 +57,17 @@ def test_a_template_and_a_common_passage_cost_about_one_pair_per_document(spark)
     assert lists.open_pairs(joined).isEmpty()
 
 
+def test_variants_around_the_threshold_lose_no_link_and_are_not_paired_up(spark):
+    dice = random.Random(3)
+    template = prose(dice, 200)
+    texts = {doc_id: edited(dice, template, dice.randint(3, 5)) for doc_id in range(400)}
+    sets = documents(spark, texts).withColumn("shingles", shingle_set("text", 5))
+    apart = table(spark, "node bigint, root bigint")
+    candidates = set(rows(PrefixLists(sets, Fraction(3, 4)).open_pairs(apart)))
+    links = set(brute_force.near_duplicate_links(texts))
+    assert links and links <= candidates and len(candidates) < 400 * 399 / 2 / 5
+
+
 def test_sketches_too_small_for_the_wanted_certainty_are_refused():
     with pytest.raises(ValueError, match="miss more than"):
         Similarity(sketch_size=4).least_agreement()
