@@ -102,7 +102,8 @@ def _with_index(ratings: DataFrame, shards: DataFrame, key: str, pairs: DataFram
     """Add to the ``ratings`` of ``pairs`` the index of each one's shard of ``key``."""
     first = Dimension.measured(shards.filter("shard = 0").drop("shard"), key)
     index = F.col("id") + F.pmod(F.xxhash64(_PARTNER[key]), "shards").cast("int")
-    return first.add_to(ratings, pairs).withColumn(f"{key}_index", index).drop("id", "shards")
+    found = first.add_to(ratings, pairs, spread_by=_PARTNER[key])
+    return found.withColumn(f"{key}_index", index).drop("id", "shards")
 
 
 def _merge_shards(shards: DataFrame, factors: DataFrame, key: str, training: Training) -> DataFrame:

@@ -53,7 +53,8 @@ class Recommender:
 
     def recommend(self) -> DataFrame:
         """Each user's ranked products with their ``score``; fewer than k only if fewer exist."""
-        similar = self._similar().add_to(self._met).select("*", F.inline("similar"))
+        lists = self._similar().add_to(self._met, spread_by="user_id")
+        similar = lists.select("*", F.inline("similar"))
         vote = "similarity * log1p(total_weight) AS vote"
         votes = similar.selectExpr("user_id", "related_id AS product_id", "share", vote)
         # Grouping the met products in with the candidates rules them out without another shuffle.
@@ -96,7 +97,7 @@ class Recommender:
         # Per user, enough of the most popular products to leave k after removing the met ones.
         counts = self._met.groupBy("user_id").count()
         slots = expand_rows(counts, F.col("count") + self._k, "position")
-        filled = Dimension.measured(ranking, "position").add_to(slots)
+        filled = Dimension.measured(ranking, "position").add_to(slots, spread_by="user_id")
         self._popular = filled.select(*_PAIR, "share").dropna()
 
     def _similar(self) -> Dimension:

@@ -121,12 +121,17 @@ class Dimension:
         return Dimension(self.table.withColumnsRenamed(names), key, self.size)
 
     def add_to(
-        self, rows: DataFrame, keys: DataFrame | None = None, weight: str | None = None
+        self,
+        rows: DataFrame,
+        keys: DataFrame | None = None,
+        weight: str | None = None,
+        spread_by: str | None = None,
     ) -> DataFrame:
         """``lookup`` by broadcast if the table is small enough, else by a salted shuffle.
 
         Salting counts the rows of each key. ``keys``, with an optional ``weight``, may stand in
-        for ``rows`` in that count if it is cheaper to read.
+        for ``rows`` in that count if it is cheaper to read. A hot key's rows are parted by the task
+        that they come from, or more finely by a column ``spread_by`` in which they differ.
         """
         if fits_broadcast(rows.sparkSession, self.size):
             return lookup(rows, F.broadcast(self.table), self.key)
@@ -138,7 +143,8 @@ class Dimension:
             return marked.withColumn("_salt", salt).drop("_digest", "_parts")
 
         # Salting by task parts even identical rows, and gives a retried task the same salt again.
-        dealt = salted(rows, F.pmod(F.spark_partition_id(), parts))
+        origin = F.xxhash64(spread_by) if spread_by else F.spark_partition_id()
+        dealt = salted(rows, F.pmod(origin, parts))
         copies = salted(self.table, F.explode(F.sequence(F.lit(0), parts - 1)))
         return lookup(dealt, copies, self.key, "_salt").drop("_salt")
 
