@@ -36,6 +36,9 @@ from clickmill.scratch import checkpoint
 # The text whose anchors are counted together, about half a million of them.
 _BYTES_PER_BUCKET = 16 * 2**20
 
+# A run spells each window out, so it is far larger than its shard and is merged in several slices.
+_SLICES_PER_SHARD = 32
+
 # A pack is named after its first document. All positions before the result count from its start.
 _PACKS = "pack bigint, doc_ids array<bigint>, offsets array<bigint>, data binary"
 _TALLIES = "bucket int, pack bigint, tags array<int>, counts array<int>"
@@ -230,7 +233,7 @@ class _Steps:
             content = texts.data, texts.offsets[rows] + steps, np.full(len(rows), self.window)
             data = np.frombuffer(substrings(*content).data, self.run_record["data"])
             columns = [data, doc_id[rows], pack[rows], start[rows] + steps]
-            slices = hash_substrings(*content) % parts[rows].astype(np.uint64)
+            slices = hash_substrings(*content) % (parts[rows].astype(np.uint64) * _SLICES_PER_SHARD)
             keys = (arrays.mix(anchor[rows].astype(np.uint64)) + slices).astype(np.int64)
             yield _findings(True, keys, np.rec.fromarrays(columns, self.run_record))
 
