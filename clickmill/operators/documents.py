@@ -37,8 +37,13 @@ def parse_profiles(documents: DataFrame, *extra: str, camel_case: bool = False)
 
 
 def unreadable_documents(documents: DataFrame) -> DataFrame:
-    """The documents whose ``body`` is null, cut off or anything else but one JSON array."""
-    return documents.filter(_objects(F.col("body"), record(id=LONG)).isNull())
+    """The documents whose ``body`` is unreadable."""
+    return documents.filter(is_unreadable(F.col("body")))
+
+
+def is_unreadable(body: Column) -> Column:
+    """Whether ``body`` is null, cut off or anything else but one JSON array."""
+    return _objects(body, record(id=LONG)).isNull()
 
 
 def _objects(body: Column, schema: StructType) -> Column:

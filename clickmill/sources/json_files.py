@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickmill.functions.nested import finite_leaf, rewrite_leaves
-from clickmill.operators.documents import parse_profiles
+from clickmill.operators.documents import is_unreadable, parse_profiles
 from clickmill.schemas import QUALITY_RESULTS, USER_COLUMNS, USERS
 from clickmill.sources import files
 
-# One profile per line, or one array per file whose keys are like first_name or like firstName.
-JsonLayout = Literal["lines", "arrays", "camel-case-arrays"]
+# One profile per line, or one array per file whose keys are like first_name or like firstName. An
+# array is read as one row, unless it is said to be indented by two spaces; then any size will do.
+JsonLayout = Literal[
+    "lines", "arrays", "camel-case-arrays", "indented-arrays", "indented-camel-case-arrays"
+]
 
 
 def write_json(df: DataFrame, folder: str) -> None:
@@ -41,6 +44,21 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_indented_arrays(spark: SparkSession, path: str) -> DataFrame:
+    """JSON arrays that are indented by two spaces, cut into a small ``body`` for each object.
+
+    No string can hold a bare line break, so a brace at that indent always ends an object of the
+    array, and many tasks can share a file. A damaged piece fails the read.
+    """
+    files.require_input(spark, path, "user documents")
+    piece = F.btrim("value", F.lit(" \r\n"))
+    is_last = piece.endswith("\n]") | (piece == "[]")
+    body = F.concat(F.lit("["), F.substr(piece, F.lit(2)), F.when(is_last, "").otherwise("}]"))
+    damaged = F.raise_error(F.concat(F.lit("Not an indented JSON array: "), "_metadata.file_path"))
+    pieces = spark.read.text(path, lineSep="\n  }", recursiveFileLookup=True).filter(piece != "]")
+    return pieces.select(F.when(is_unreadable(body), damaged).otherwise(body).alias("body"))
+
+
 def write_users_json(users: DataFrame, folder: str) -> None:
     """Write nested profiles, one per line."""
     write_json(users.select(*USER_COLUMNS), folder)
@@ -50,7 +68,8 @@ def read_users_json(spark: SparkSession, path: str, layout: JsonLayout = "lines"
     """Read nested profiles."""
     if layout == "lines":
         return read_json(spark, path, USERS, "user profiles")
-    profiles = parse_profiles(read_documents(spark, path), camel_case=layout == "camel-case-arrays")
+    read = read_indented_arrays if layout.startswith("indented") else read_documents
+    profiles = parse_profiles(read(spark, path), camel_case="camel-case" in layout)
     return profiles.select(*USER_COLUMNS)
 
 

@@ -143,6 +143,20 @@ def test_keys_in_camel_case(spark, folder):
         assert rows(people, "first_name", "address.state_code") == [expected]
 
 
+def test_an_indented_array_is_shared_by_many_tasks(spark, configure, folder):
+    configure({"spark.sql.files.maxPartitionBytes": 2000})
+    profiles = [{"id": n, "firstName": "a\n  }", "hair": {"type": "]"}} for n in range(300)]
+    text = json.dumps([{}, *profiles, {}], indent=2)
+    write_file(f"{folder}/users.json", *text.split("\n"), end="\r\n")
+    write_file(f"{folder}/none.json", "[]")
+    split = read_users_json(spark, folder, "indented-camel-case-arrays")
+    assert split.rdd.getNumPartitions() > 5 and split.count() == 302
+    assert_same_table(split, read_users_json(spark, folder, "camel-case-arrays"))
+    write_file(f"{folder}/cut.json", text[:40])
+    with pytest.raises(Exception, match="Not an indented JSON array.*cut.json"):
+        read_users_json(spark, folder, "indented-arrays").collect()
+
+
 def test_only_earlier_output_is_replaced(spark, folder):
     write_csv(events(spark, {"user_id": 1}), f"{folder}/out")
     write_csv(events(spark, {"user_id": 2}), f"{folder}/out")
