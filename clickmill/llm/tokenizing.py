@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -17,8 +18,9 @@ from tokenizers.pre_tokenizers import ByteLevel
 from clickmill.llm import arrays
 from clickmill.llm.texts import Texts, in_pieces
 
-# The text within which a word is encoded only once, and the text handed to the tokenizer at a time.
-_MEMO_BYTES = 10 * 2**20
+# The ids of words that a task remembers, the text looked up at a time, and the text in one call.
+_MEMO_BYTES = 16 * 2**20
+_LOOKUP_BYTES = 3 * 2**20
 _CALL_BYTES = 2**12
 
 
@@ -40,12 +42,12 @@ def token_ids(spark: SparkSession, text: Column, tokenizer_file: str, end_id: in
         if isinstance(tokenizer.model, BPE):
             # The library never frees this cache, so a reused worker would keep one for each task.
             tokenizer.model._resize_cache(0)
+        memo = _Memo(tokenizer, sizes)
         for batch in batches:
             if sizes is None:
                 lists = [_encode_each(tokenizer, batch.fill_null(""))]
             else:
-                pieces = in_pieces(batch, _MEMO_BYTES)
-                lists = (some for texts in pieces for some in _by_word(tokenizer, sizes, texts))
+                lists = map(memo.encode, in_pieces(batch, _LOOKUP_BYTES))
             yield pa.concat_arrays([_ended(some, end_id) for some in lists])
 
     return encode(F.make_valid_utf8(text.cast("string")))
@@ -88,22 +90,30 @@ def _word_cuts(texts: Texts) -> np.ndarray:
     return np.flatnonzero(cuts)
 
 
-def _by_word(tokenizer: Tokenizer, sizes: np.ndarray, texts: Texts) -> Iterator[pa.ListArray]:
-    """The ids of the ``texts``, some at a time, with each distinct word encoded only once."""
-    words, bounds = [], []
-    for piece in in_pieces(texts.to_arrow()):
-        cuts = _word_cuts(piece)
-        words.append(Texts(piece.data, cuts).to_arrow())
-        bounds.append(np.searchsorted(cuts, piece.offsets))
-    words = pa.concat_arrays(words).dictionary_encode()
-    known = pa.concat_arrays([
-        pa.array([], pa.list_(pa.int32())),
-        *[_encode_words(tokenizer, sizes, some) for some in in_pieces(words.dictionary)],
-    ])
-    numbers = words.indices
-    for own in bounds:
-        lists, numbers = known.take(numbers[: own[-1]]), numbers[own[-1] :]
-        yield arrays.list_array(lists.offsets.to_numpy()[own], lists.values)
+class _Memo:
+    """Encodes texts word by word, and hands the tokenizer only the words that it hasn't met."""
+
+    def __init__(self, tokenizer: Tokenizer, sizes: np.ndarray):
+        self._tokenizer, self._sizes = tokenizer, sizes
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+
+    def encode(self, texts: Texts) -> pa.ListArray:
+        """The ids of each of the ``texts``."""
+        cuts = _word_cuts(texts)
+        words = Texts(texts.data, cuts).to_arrow().dictionary_encode()
+        met = pc.index_in(self._words, words.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(words.dictionary), -1)
+        places[met[met >= 0]] = np.flatnonzero(met >= 0)
+        new = words.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+
+        encoded = [_encode_words(self._tokenizer, self._sizes, some) for some in in_pieces(new)]
+        ids = pa.concat_arrays([self._ids, *encoded])
+        if ids.nbytes <= _MEMO_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        lists = ids.take(places[words.indices.to_numpy()])
+        bounds = lists.offsets.to_numpy()[np.searchsorted(cuts, texts.offsets)]
+        return arrays.list_array(bounds, lists.values)
 
 
 def _encode_words(tokenizer: Tokenizer, sizes: np.ndarray, words: Texts) -> pa.ListArray:

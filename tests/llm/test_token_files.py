@@ -32,8 +32,9 @@ def encoder(name: str = queries.TOKENIZER):
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER, "word_bpe_49k.json"])
 def test_files_hold_every_row_in_order_with_the_ids_of_its_whole_text(
-    spark, many_tasks, folder, name
+    spark, many_tasks, configure, folder, name
 ):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 300})
     dice, encode = random.Random(0), encoder(name)
     texts = ["".join(dice.choices(PIECES, k=dice.randrange(12))) for _ in range(4000)]
     docs = [*numbered(dice, [*texts, None, prose(dice, 30_000)]).items(), (None, "no id")]
