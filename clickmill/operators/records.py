@@ -7,7 +7,7 @@ A table of lines has the columns ``file_name``, ``line`` and ``line_no``, which
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickmill.functions.quoting import text_array
@@ -36,38 +36,28 @@ def join_quoted_lines(lines: DataFrame, *per_file: str) -> DataFrame:
 
     Such a record's first and last lines have an odd number of quotes, and those between them an
     even one. Lines are joined only if that gives a well-formed record, so a quote that is never
-    closed doesn't swallow the rest of the file. The columns ``per_file`` are kept.
+    closed doesn't swallow the rest of the file. The columns ``per_file``, never null, are kept.
+
+    The column ``block`` numbers consecutive parts of a file, which may be cut after any line. No
+    task sorts more than a block at a time, and the result doesn't depend on the cuts.
     """
-    line, odd = F.col("line"), F.col("odd")
-    in_order = Window.partitionBy("file_name").orderBy("line_no")
-    so_far, before = (in_order.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
-    after = before.orderBy(F.desc("line_no"))
-
-    was_opened = F.last(F.when(odd, line.rlike(_ENDS_IN_QUOTES)), True).over(before)
-    marked = lines.withColumn("odd", F.regexp_count(line, F.lit('"')) % 2 == 1).withColumns({
-        "odd_lines": F.count_if(odd).over(so_far),
-        "may_close": odd & line.rlike(_STARTS_IN_QUOTES) & was_opened.eqNullSafe(True),
-    })
-    # A line that closes a record can't open the next, so in a series every other one closes.
-    opened_at = F.max(F.when(odd & ~F.col("may_close"), F.col("odd_lines"))).over(so_far)
-    marked = marked.withColumn("closes", (F.col("odd_lines") - opened_at) % 2 == 1)
-    next_odd = F.last(F.when(odd, F.struct("closes", "line_no")), True).over(after)
-    end = F.when(F.col("next.closes"), F.col("next.line_no")).otherwise(F.col("line_no"))
-    records = (
-        marked.withColumn("next", next_odd)
-        .groupBy("file_name", *per_file, end.alias("end"))
-        .agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("parts"))
-    )
 
     def without_return(text: Column) -> Column:
         return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
-    parts = F.col("parts")
+    file, parts = ["file_name", *per_file], F.col("parts")
+    marked = _with_record_ends(lines, file)
+    single = marked.filter(F.col("end").isNull()).select(*file, "line_no", "line")
+    records = (
+        marked.filter(F.col("end").isNotNull())
+        .groupBy(*file, "end")
+        .agg(F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("parts"))
+    )
     whole = F.array_join(parts["line"], "\n")
     joined = F.array(F.struct(parts[0]["line_no"].alias("line_no"), whole.alias("line")))
-    fits = (F.size(parts) > 1) & without_return(whole).rlike(_RECORD)
-    result = records.select("file_name", *per_file, F.inline(F.when(fits, joined).otherwise(parts)))
-    return result.withColumn("line", without_return(line))
+    fitting = F.when(without_return(whole).rlike(_RECORD), joined).otherwise(parts)
+    result = single.union(records.select(*file, F.inline(fitting)))
+    return result.withColumn("line", without_return(F.col("line")))
 
 
 def file_headers(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -111,3 +101,58 @@ def parse_records(
 
     cells = [cell(index).alias(name) for index, name in enumerate(columns)]
     return records.select("file_name", "line_no", malformed.alias("malformed"), *cells, *extra)
+
+
+def _with_record_ends(lines: DataFrame, file: Sequence[str]) -> DataFrame:
+    """Give each line of a record of several lines that record's last ``line_no`` as ``end``.
+
+    A line with an odd number of quotes either decides whether a quote is open after it, or flips
+    that if it could both close and open one. The same then holds for a whole block. So blocks are
+    followed on their own, and one row for each tells the next in which state it starts.
+    """
+    line, quote, block = F.col("line"), F.col("quote"), [*file, "block"]
+    closes, opens = line.rlike(_STARTS_IN_QUOTES), line.rlike(_ENDS_IN_QUOTES)
+    facts = F.struct("line_no", closes.alias("closes"), opens.alias("opens"))
+    lines = lines.withColumn("quote", F.when(F.regexp_count(line, F.lit('"')) % 2 == 1, facts))
+
+    flips = quote["closes"] & quote["opens"]
+    decided = F.when(~flips, quote["opens"].cast("int"))
+    lines = _follow_quotes(lines, Window.partitionBy(*block), "line_no", decided, flips.cast("int"))
+
+    blocks = lines.groupBy(*block).agg(
+        F.max_by("after", "line_no").alias("last"), F.min("quote").alias("quote")
+    )
+    flips = F.col("last.flips")
+    decided = F.col("last.base") + flips
+    blocks = _follow_quotes(blocks, Window.partitionBy(*file), "block", decided, flips)
+    start = _is_open(F.col("before"), F.lit(False)).alias("start")
+    lines = lines.join(blocks.select(*block, start, F.col("next").alias("beyond")), block)
+
+    following = F.coalesce("next", "beyond")
+    ends_here = _is_open(F.col("before"), F.col("start")) & quote["closes"]
+    goes_on = _is_open(F.col("after"), F.col("start")) & following["closes"]
+    end = F.when(ends_here, F.col("line_no")).when(goes_on, following["line_no"])
+    return lines.withColumn("end", end)
+
+
+def _follow_quotes(
+    rows: DataFrame, group: WindowSpec, order: str, decided: Column, flips: Column
+) -> DataFrame:
+    """Add the state ``before`` and ``after`` each row, and the ``next`` quote in its ``group``."""
+    in_order = group.orderBy(order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    base = F.last(decided - F.col("flips"), True).over(so_far).alias("base")
+    return (
+        rows.withColumn("flips", F.sum(F.coalesce(flips, F.lit(0))).over(so_far))
+        .withColumn("after", F.struct(base, "flips"))
+        .withColumns({
+            "before": F.lag("after").over(in_order),
+            "next": F.expr("lead(quote) IGNORE NULLS").over(in_order),
+        })
+    )
+
+
+def _is_open(state: Column, start: Column) -> Column:
+    """Whether a quote is open in ``state``. The group's ``start`` counts until a row decides."""
+    base = F.coalesce(state["base"], start.cast("int"))
+    return (base + F.coalesce(state["flips"], F.lit(0))) % 2 != 0

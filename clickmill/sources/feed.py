@@ -2,11 +2,12 @@
 
 Files may lie in folders ``load_date=YYYY-MM-DD``. They come in one of two layouts:
 
-* One record per line. A file of any size is split over many tasks.
-* ``multi_line``, where quoted cells may hold line breaks. Each file passes through one task.
+* One record per line.
+* ``multi_line``, where quoted cells may hold line breaks. Joining their lines takes a shuffle.
 
 A job that isn't told the layout takes the first, unless the folder's writer declared the second, as
-this library's writers do. In both, a record with broken quoting spoils only itself.
+this library's writers do. In both, a file of any size is split over many tasks, and a record with
+broken quoting spoils only itself.
 """
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -75,7 +76,7 @@ class Feed:
         ``line_no`` orders the lines of a file without counting them, which would take another pass.
         """
         position = F.struct("block", F.monotonically_increasing_id().alias("row"))
-        lines = text.withColumn("line_no", position).drop("block")
+        lines = text.withColumn("line_no", position)
         if self._multi_line:
             lines = checkpoint(join_quoted_lines(lines, "load_date"))
         return parse_records(lines, extra=["load_date", "line"])
