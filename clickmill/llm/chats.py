@@ -6,7 +6,6 @@ reveals them: a snapshot's full hash is some other conversation's prefix hash. A
 Spark SQL. Only hashes are compared, and the text is shuffled once, to be rendered.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -65,11 +64,8 @@ def format_chats(
         *[F.xxhash64(F.lit(half), text).alias(half) for half in _HALVES],
         text.alias("text"),
     )
-    prefixes = checkpoint(_prefix_hashes(checkpoint(turns.drop("text").distinct())))
-    chat = F.struct(F.col("row.conv_id")).alias("chat")
-    part = F.row_number().over(Window.partitionBy("chat").orderBy("row.block")) - 1
-    rows = prefixes.select("row").distinct().select("row", chat).withColumn("part", part)
-    wanted = rows.join(_maximal(prefixes.select(chat, "before", "after")), "chat")
+    blocks = _placed_hashes(turns)
+    wanted = blocks.select("row", "chat", "part").join(_maximal(blocks), "chat")
 
     ordered = F.sort_array(F.collect_set(F.struct(*_ORDER, "text"))).alias("turns")
     kept = turns.groupBy("row").agg(ordered).join(wanted, "row")
@@ -84,49 +80,67 @@ def format_chats(
     )
 
 
-def _prefix_hashes(turns: DataFrame) -> DataFrame:
-    """For each turn, the length and 128-bit hash of its conversation ``before`` and ``after`` it.
+def _placed_hashes(turns: DataFrame) -> DataFrame:
+    """Per block of turns: its ``part``, the ``place`` of its first turn, and its turns' hashes.
 
-    The hash is the XOR of the turns' hashes, each of which covers the turn's place.
+    A turn's 128-bit hash covers its role, its text and its place in the conversation.
     """
-    placed = _running(turns, F.sum, lambda one, other: one + other, place=F.lit(1))
-    own = {f"all_{half}": F.xxhash64("place", "role", half) for half in _HALVES}
-    rolled = _running(placed, F.bit_xor, lambda one, other: one.bitwiseXOR(other), **own)
-    earlier = [value.bitwiseXOR(F.col(name)).alias(name) for name, value in own.items()]
-    before = F.struct((F.col("place") - 1).alias("place"), *earlier)
-    return rolled.select("row", before.alias("before"), F.struct("place", *own).alias("after"))
-
-
-def _running(
-    turns: DataFrame,
-    aggregate: Callable[[Column], Column],
-    combine: Callable[[Column, Column], Column],
-    **values: Column,
-) -> DataFrame:
-    """Add the ``aggregate`` of each of the ``values`` from the conversation's start to each turn.
 
-    Windows run within a block of turns, and over the blocks' totals, never over all turns.
+    def own(half: str) -> Column:
+        return F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn[half])).alias(half)
+
+    def placed(half: str) -> Column:
+        return F.transform(half, lambda value, index: F.xxhash64(F.col("place") + index, value))
+
+    ordered = F.sort_array(F.collect_set(F.struct(*_ORDER))).alias("turns")
+    blocks = checkpoint(turns.groupBy("row").agg(ordered).select("row", *map(own, _HALVES)))
+    places = blocks.select(
+        "row",
+        _over_earlier_blocks(F.count("*")).cast("int").alias("part"),
+        _over_earlier_blocks(F.sum(F.size("low"))).alias("place"),
+    )
+    hashes = blocks.join(places, "row").withColumns({half: placed(half) for half in _HALVES})
+    return checkpoint(hashes).withColumn("chat", F.struct(F.col("row.conv_id")))
+
+
+def _maximal(blocks: DataFrame) -> DataFrame:
+    """One ``chat`` for each distinct conversation that no other one continues.
+
+    The hash of a series of turns is the XOR of theirs.
     """
-    start = Window.unboundedPreceding
-    inside = Window.partitionBy("row").orderBy(*_ORDER).rowsBetween(start, 0)
-    earlier = Window.partitionBy("row.conv_id").orderBy("row.block").rowsBetween(start, -1)
-    totals = turns.groupBy("row").agg(*[aggregate(one).alias(name) for name, one in values.items()])
-    carry = [F.coalesce(aggregate(F.col(name)).over(earlier), F.lit(0)) for name in values]
-    carried = turns.join(totals.select("row", F.array(*carry).alias("carry")), "row")
-    running = {
-        name: combine(F.col("carry")[index], aggregate(value).over(inside))
-        for index, (name, value) in enumerate(values.items())
-    }
-    return carried.withColumns(running).drop("carry")
-
-
-def _maximal(prefixes: DataFrame) -> DataFrame:
-    """One ``chat`` for each distinct conversation that no other one continues."""
-    whole = prefixes.groupBy("chat").agg(F.max("after").alias("hash"))
-    copies = whole.groupBy("hash").agg(F.min("chat").alias("chat"), F.count("*").alias("n_copies"))
-    continued = prefixes.select(F.col("before").alias("hash")).distinct()
-    maximal = copies.join(continued, "hash", "left_anti")
-    return maximal.select("chat", F.col("hash.place").alias("n_turns"), "n_copies")
+    whole = blocks.groupBy("chat").agg(
+        F.sum(F.size("low")).alias("n_turns"),
+        *[F.bit_xor(_xor(half)).alias(half) for half in _HALVES],
+    )
+    copies = whole.groupBy("n_turns", *_HALVES).agg(
+        F.min("chat").alias("chat"), F.count("*").alias("n_copies")
+    )
+    maximal = copies.join(_proper_prefixes(blocks), ["n_turns", *_HALVES], "left_anti")
+    return maximal.select("chat", "n_turns", "n_copies")
+
+
+def _proper_prefixes(blocks: DataFrame) -> DataFrame:
+    """The length and hash of each distinct series of turns after which a conversation goes on."""
+
+    def roll(so_far: Column, value: Column) -> Column:
+        return F.array_append(so_far, F.element_at(so_far, -1).bitwiseXOR(value))
+
+    earlier = [_over_earlier_blocks(F.bit_xor(_xor(half))).alias(half) for half in _HALVES]
+    carried = blocks.join(blocks.select("row", F.struct(*earlier).alias("carry")), "row")
+    rolled = {half: F.aggregate(half, F.array(F.col("carry")[half]), roll) for half in _HALVES}
+    before_turns = F.slice(F.arrays_zip(*_HALVES), 1, F.size("low") - 1)
+    prefixes = carried.withColumns(rolled).select("place", F.posexplode(before_turns))
+    return prefixes.select((F.col("place") + F.col("pos")).alias("n_turns"), "col.*").distinct()
+
+
+def _over_earlier_blocks(aggregate: Column) -> Column:
+    """A conversation's total ahead of a block. The window sees one number per block, no turns."""
+    in_order = Window.partitionBy("row.conv_id").orderBy("row.block")
+    return F.coalesce(aggregate.over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+
+def _xor(hashes: str) -> Column:
+    return F.aggregate(hashes, F.lit(0).cast("bigint"), lambda one, other: one.bitwiseXOR(other))
 
 
 def _render(turn: Column, template: ChatTemplate) -> Column:
