@@ -8,6 +8,7 @@ import re
 from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ DAY_WRITES = record(DAY, folder=TEXT, status=TEXT, incoming_rows=LONG)
 _LEAST_FILE_ROWS, _MOST_FILE_ROWS = 50_000, 2_000_000
 _ALL_DAYS = "year=*/month=*/day=*"
 
+# Two fixed-width columns that all but identify an event.
+_NARROW_KEY = ("event_time", "user_id")
+
 
 class Day(NamedTuple):
     """The name of a day folder. Days compare by year, then month, then day."""
@@ -188,17 +192,12 @@ def write_event_partitions(events: DataFrame, table: str) -> DataFrame:
 def unstored_rows(load: Load, table: str) -> DataFrame:
     """Each distinct row of ``load`` that the folder of its day doesn't hold yet, nulls equal.
 
-    Only the days of the load are read. Grouping both sides together, unlike an anti-join, also
-    merges their copies before the shuffle, so a much-repeated row burdens no task.
+    Grouping both sides together, unlike an anti-join, also merges their copies before the shuffle,
+    so a much-repeated row burdens no task.
     """
     spark, columns = load.rows.sparkSession, load.rows.columns
     finish_appends(spark, table, DAY_COLUMNS)
-    folders = stored_folders(spark, table, load.days.__contains__)
-    stored = _read_folders(spark, table, folders, load.schema).select(*columns)
-    overlap = set(map(Day.in_path, folders))
-    if overlap:
-        # A few late rows shouldn't cost a shuffle of every large day that they belong to.
-        stored = possibly_among(stored, load.rows_of(overlap), sum(map(load.days.get, overlap)))
+    stored = _possible_copies(load, table).select(*columns)
     return (
         load.rows.withColumn("_stored", F.lit(False))
         .unionByName(stored.withColumn("_stored", F.lit(True)))
@@ -209,6 +208,29 @@ def unstored_rows(load: Load, table: str) -> DataFrame:
     )
 
 
+def _possible_copies(load: Load, table: str) -> DataFrame:
+    """The stored rows that equal a row of ``load``, and a few others.
+
+    A few late rows shouldn't cost a read of every large day that they belong to. The columns of
+    ``_NARROW_KEY`` serve as those days' index, which no writer can leave out of date. Whole rows
+    are read only from the files in which a key of the load occurs.
+    """
+    spark = load.rows.sparkSession
+    folders = stored_folders(spark, table, load.days.__contains__)
+    stored = _read_folders(spark, table, folders, load.schema)
+    if not folders:
+        return stored
+    overlap = set(map(Day.in_path, folders))
+    late, count = load.rows_of(overlap), sum(map(load.days.get, overlap))
+
+    key = F.xxhash64(*[name for name in _NARROW_KEY if name in late.columns]).alias("key")
+    index, wanted = stored.select(key, F.input_file_name().alias("file")), late.select(key)
+    likely = possibly_among(index, wanted, count).distinct()
+    hits = likely.join(wanted.distinct(), "key", "left_semi").select("file").distinct()
+    paths = sorted(unquote(hit.file) for hit in hits.collect())
+    return possibly_among(_read_folders(spark, table, paths, load.schema), late, count)
+
+
 def _by_file(rows: DataFrame, sizes: Mapping[Day, int]) -> DataFrame:
     """Shuffle rows so that a small day gets one file and a large day is shared by many tasks.
 
