@@ -1,4 +1,4 @@
-"""JSON files: one object per line, which Spark can split, or one array of profiles per file."""
+"""JSON files: one object per line, or one array of profiles per file."""
 
 from typing import Literal
 
@@ -8,11 +8,12 @@ from pyspark.sql.types import StructType
 
 from clickmill.functions.nested import finite_leaf, rewrite_leaves
 from clickmill.operators.documents import is_unreadable, parse_profiles
+from clickmill.operators.json_arrays import split_arrays
 from clickmill.schemas import QUALITY_RESULTS, USER_COLUMNS, USERS
 from clickmill.sources import files
 
 # One profile per line, or one array per file whose keys are like first_name or like firstName. An
-# array is read as one row, unless it is said to be indented by two spaces; then any size will do.
+# array may have any size. If it is said to be indented by two spaces, reading it needs no shuffle.
 JsonLayout = Literal[
     "lines", "arrays", "camel-case-arrays", "indented-arrays", "indented-camel-case-arrays"
 ]
@@ -44,6 +45,20 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_arrays(spark: SparkSession, path: str) -> DataFrame:
+    """JSON arrays in any layout, cut into a small ``body`` per object. Damage fails the read."""
+    files.require_input(spark, path, "user documents")
+    pieces = spark.read.text(path, lineSep="}", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("number"),
+        F.col("value").alias("text"),
+    )
+    body, damaged = F.col("body"), F.raise_error(F.concat(F.lit("Not a JSON array: "), "file_name"))
+    checked = F.when(is_unreadable(body), damaged).otherwise(body)
+    return split_arrays(pieces).select(checked.alias("body"))
+
+
 def read_indented_arrays(spark: SparkSession, path: str) -> DataFrame:
     """JSON arrays that are indented by two spaces, cut into a small ``body`` for each object.
 
@@ -68,7 +83,7 @@ def read_users_json(spark: SparkSession, path: str, layout: JsonLayout = "lines"
     """Read nested profiles."""
     if layout == "lines":
         return read_json(spark, path, USERS, "user profiles")
-    read = read_indented_arrays if layout.startswith("indented") else read_documents
+    read = read_indented_arrays if layout.startswith("indented") else read_arrays
     profiles = parse_profiles(read(spark, path), camel_case="camel-case" in layout)
     return profiles.select(*USER_COLUMNS)
 
