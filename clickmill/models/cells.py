@@ -6,7 +6,7 @@ gets a tree of its own, and so on. The trees are built and kept by Spark, one ro
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from clickmill.models import kd_tree
@@ -18,7 +18,7 @@ from clickmill.scratch import checkpoint
 cloudpickle.register_pickle_by_value(kd_tree)
 
 _SAMPLE_PER_CELL = 48
-_POINTS_PER_TASK = 500_000
+_POINTS_PER_PART = 50_000
 
 
 class Cells:
@@ -29,6 +29,7 @@ class Cells:
     """
 
     def __init__(self, points: DataFrame, least: int, size: int, per_tree: int = 10_000):
+        self._size = size
         self._levels: list[tuple[Dimension, DataFrame]] = []
         self.placed, count = points.withColumn("cell", F.lit("")), 0
         while True:
@@ -51,6 +52,15 @@ class Cells:
             balls = _descend(balls, *level)
         return balls
 
+    def with_residents(self, guests: DataFrame) -> PandasCogroupedOps:
+        """The ``guests`` of each ``cell``, cogrouped with all points that are placed in it.
+
+        Any number of guests can reach one cell, so they come in parts the size of a full cell.
+        """
+        counts = Dimension.measured(guests.groupBy("cell").count(), "cell")
+        marked, copies = _in_parts(guests, self.placed, counts, 2 * self._size)
+        return marked.groupBy("cell", "part").cogroup(copies.groupBy("cell", "part"))
+
 
 def _grow(sample: DataFrame, least: int) -> DataFrame:
     axes = list(AXES)
@@ -71,10 +81,20 @@ def _descend(balls: DataFrame, full: Dimension, trees: DataFrame) -> DataFrame:
         row, node = tree.cells_near(rows[axes].to_numpy(), rows["distance"].to_numpy())
         return rows.iloc[row].assign(cell=[f"{stored['cell'][0]}/{one}" for one in node.tolist()])
 
-    parts = F.ceil(F.col("count") / _POINTS_PER_TASK)
-    marked = full.add_to(balls).withColumn("part", F.pmod(F.xxhash64(*axes), parts)).drop("count")
-    every_part = F.explode(F.sequence(F.lit(0), parts - 1))
-    copies = trees.join(full.table, "cell").withColumn("part", every_part)
+    marked, copies = _in_parts(balls, trees, full, _POINTS_PER_PART)
     groups = marked.dropna(subset="part").groupBy("cell", "part")
     moved = groups.cogroup(copies.groupBy("cell", "part")).applyInPandas(descend, marked.schema)
     return checkpoint(marked.filter(F.col("part").isNull()).union(moved).drop("part"))
+
+
+def _in_parts(
+    points: DataFrame, shared: DataFrame, counts: Dimension, size: int
+) -> tuple[DataFrame, DataFrame]:
+    """Split each cell's ``points`` into parts of about ``size``; copy its ``shared`` rows to each.
+
+    In a cell without a row in ``counts``, the points' ``part`` is null and nothing is copied.
+    """
+    parts = F.ceil(F.col("count") / size)
+    marked = counts.add_to(points).withColumn("part", F.pmod(F.xxhash64(*AXES), parts))
+    copies = counts.add_to(shared).withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return marked.drop("count"), copies.drop("count")

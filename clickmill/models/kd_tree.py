@@ -3,7 +3,7 @@
 import numpy as np
 
 _LEAF_SIZE = 48
-_QUERIES_AT_ONCE = 4096
+_PAIRS_AT_ONCE = 250_000
 
 
 class KdTree:
@@ -69,9 +69,12 @@ def nearest(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray
         best = order[np.searchsorted(query[order], np.arange(len(chunk)))[:, None] + np.arange(k)]
         return point[best], distance[best]
 
+    # A query that lies far from the points may have to be compared with all of them.
+    at_once = max(_PAIRS_AT_ONCE // len(points), 1)
+
     # A query's own cell holds k points, so the k-th of them bounds the search in all others.
     found = []
-    for chunk in np.split(queries, range(_QUERIES_AT_ONCE, len(queries), _QUERIES_AT_ONCE)):
+    for chunk in np.split(queries, range(at_once, len(queries), at_once)):
         bound = search(chunk, np.zeros(len(chunk)), np.full(len(chunk), np.inf))[1][:, -1]
         found.append(search(chunk, bound, bound))
     indexes, distances = zip(*found, strict=True)
@@ -79,11 +82,17 @@ def nearest(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray
 
 
 def _best_cut(points: np.ndarray, least: int) -> tuple[int, float]:
-    """The most even cut of the widest axis that leaves ``least`` points on both sides, if any."""
+    """The most even cut of the widest axis that leaves ``least`` points on both sides, if any.
+
+    It lies midway between two values. On a value, all points that share it would reach across.
+    """
     for axis in np.argsort(-np.ptp(points, axis=0)):
         values = np.sort(points[:, axis])
         steps = np.flatnonzero(values[1:] > values[:-1]) + 1
         steps = steps[(steps >= least) & (steps <= len(values) - least)]
         if steps.size:
-            return int(axis), values[steps[np.abs(steps - len(values) / 2).argmin()]]
+            step = steps[np.abs(steps - len(values) / 2).argmin()]
+            below, above = values[step - 1], values[step]
+            middle = (below + above) / 2
+            return int(axis), middle if below < middle < above else above
     return -1, 0.0

@@ -46,11 +46,10 @@ def nearest_products(
     def search_own_cell(residents: pd.DataFrame) -> pd.DataFrame:
         return search(residents[residents["rank"] == 1], residents)
 
-    homes = cells.placed.groupBy("cell")
-    near = checkpoint(homes.applyInPandas(search_own_cell, _MATCHES))
+    near = checkpoint(cells.placed.groupBy("cell").applyInPandas(search_own_cell, _MATCHES))
     balls = near.filter("is_farthest").selectExpr(*axes, "distance", "cell AS home")
     guests = cells.near(balls).filter("cell <> home")
-    across = guests.groupBy("cell").cogroup(homes).applyInPandas(search, _MATCHES)
+    across = cells.with_residents(guests).applyInPandas(search, _MATCHES)
 
     order, spot = ["distance", "neighbor_id"], F.struct(*axes).alias("spot")
     best = top_per_group(near.union(across), axes, order, wanted)

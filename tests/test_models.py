@@ -1,6 +1,7 @@
 """The models, against brute force and against held-out data."""
 
 import random
+import tracemalloc
 from collections import Counter
 from itertools import permutations
 
@@ -132,6 +133,47 @@ def test_the_tree_search_is_exact_on_a_grid_full_of_ties():
     np.testing.assert_allclose(distances, np.take_along_axis(gaps, indexes, axis=1))
 
 
+def price_line(size: int, brand: float) -> np.ndarray:
+    return np.c_[np.linspace(0, 0.01, size), np.zeros(size), np.full(size, brand)]
+
+
+def test_the_tree_search_takes_little_memory_for_queries_far_from_all_points():
+    points, queries = price_line(2000, brand=0.1), price_line(2000, brand=0.2)
+    tracemalloc.start()
+    try:
+        indexes, distances = kd_tree.nearest(queries, points, 6)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 40 * 2**20
+    gaps = np.linalg.norm(queries[:, None] - points, axis=2)
+    np.testing.assert_array_equal(indexes, np.argsort(gaps, kind="stable")[:, :6])
+    np.testing.assert_array_equal(distances, np.sort(gaps)[:, :6])
+
+
+@pytest.mark.parametrize("other_brand, radius", [(0.75, 0.01), (np.nextafter(0.5, 1), 0.0)])
+def test_the_products_of_one_brand_stay_out_of_the_next_brands_cell(other_brand, radius):
+    points = np.repeat([[0.0, 0.0, 0.5], [0.0, 0.0, other_brand]], 100, axis=0)
+    index, cell = kd_tree.KdTree(points, 6, 100).cells_near(points, np.full(200, radius))
+    assert sorted(index) == list(range(200))
+    assert sorted(Counter(cell).values()) == [100, 100]
+
+
+def test_the_guests_of_one_cell_meet_all_its_residents_in_small_groups(spark):
+    def products(coordinates):
+        return table(spark, POINTS, *[(str(n), *point) for n, point in enumerate(coordinates)])
+
+    def sizes(guests, residents):
+        return pd.DataFrame({"guests": [len(guests)], "residents": [len(residents)]})
+
+    cells = Cells(products(price_line(40, brand=0.1)), 6, size=50)
+    guests = cells.near(products(price_line(3000, brand=0.2)).withColumn("distance", F.lit(1.0)))
+    groups = cells.with_residents(guests).applyInPandas(sizes, "guests int, residents int")
+    groups = groups.toPandas()
+    assert groups.guests.sum() == 3000 and groups.guests.max() <= 150
+    assert set(groups.residents) == {40}
+
+
 def test_segments_are_settled(spark, tables):
     points = true_points(tables)
     found = behaviour.cluster_products(spark, tables).toPandas()
