point_in_time_events: shuffle hourly totals only for hot products

Symptom: The job shuffled about eleven times the bytes that it read.
Evidence: 520 MB written and read for 48 MB of input. 169 MB built hourly totals of every product and joined them back, and the last join (159 MB) sent its key columns twice in each row.
Fix: Only keys that would fill over half a partition are split into hours; all rows then meet their window in one shuffle, in tasks sized by rows. Lookups send their key once, and hot users are counted without repeating the product join. The one new broadcast is the hot keys, at most two per partition.
Effect: at 1 GB of input CPU 1144 -> 1204 s, shuffle 7.85 -> 5.29 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 621 -> 369 MB; at 6 GB of input CPU 5338 -> 4424 s, shuffle 48.72 -> 33.52 GB, spill 0.00 -> 0.00 GB, read 5.39 -> 5.39 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1330 -> 1000 s, shuffle 7.62 -> 5.33 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 654 -> 369 MB.

@@ -149,6 +149,13 @@ class Dimension:
         return lookup(dealt, copies, self.key, "_salt").drop("_salt")
 
 
+def mark_hot_keys(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Add the column ``name``: whether the row's ``key`` would fill over half a partition."""
+    hot = F.broadcast(_hot_keys(rows, key, None).select("_digest"))
+    marked = rows.join(hot, F.xxhash64(key) == F.col("_digest"), "left")
+    return marked.withColumn(name, F.col("_digest").isNotNull()).drop("_digest")
+
+
 def _hot_keys(rows: DataFrame, key: str, weight: str | None) -> DataFrame:
     """The hash of each key that would fill over half a partition, and the parts to split it into.
 

@@ -38,8 +38,8 @@ def run_point_in_time(
     lake = Lake.at(lake)
     stored, snapshots = _stored_events(spark, lake, output), read_snapshots(spark, lake.users)
     valid = checkpoint(validate_events(stored, as_of, allowed).drop("category_id"))
-    joined = timelines.with_users_as_of(timelines.with_products_as_of(valid, stored), snapshots)
-    return write_parquet(joined, output)
+    priced = timelines.with_products_as_of(valid, stored)
+    return write_parquet(timelines.with_users_as_of(priced, snapshots, keys=valid), output)
 
 
 def run_sessions(
