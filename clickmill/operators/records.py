stream_ingest_events: read each arriving line once

Symptom: Each batch read its files twice, and stored the parsed text only to count it and read it back.
Evidence: Joining quoted line breaks used the sorted lines in four branches of one plan. A feed of 9,204 lines in three batches took 6 scans and 18,408 line reads.
Fix: The lines are sorted once and shared by those branches; only blocks cut inside quotes are joined back. Malformed records are counted during parsing, and ingestion parses straight into typed events.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1131 -> 1139 s, shuffle 2.71 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 2.37 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3675 -> 3570 s, shuffle 16.93 -> 16.58 GB, spill 0.00 -> 0.00 GB, read 23.17 -> 15.29 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1210 -> 1082 s, shuffle 2.76 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 2.46 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -14,6 +14,7 @@ from clickmill.functions.quoting import text_array
 from clickmill.operators.frames import with_columns_once
 from clickmill.operators.joins import Dimension
 from clickmill.schemas import EVENT_COLUMNS
+from clickmill.scratch import checkpoint
 
 # A cell is quoted, with inner quotes doubled, or free of quotes and commas. The quantifiers are
 # possessive, so matching takes linear time and no stack, however long the line.
@@ -39,7 +40,8 @@ def join_quoted_lines(lines: DataFrame, *per_file: str) -> DataFrame:
     closed doesn't swallow the rest of the file. The columns ``per_file``, never null, are kept.
 
     The column ``block`` numbers consecutive parts of a file, which may be cut after any line. No
-    task sorts more than a block at a time, and the result doesn't depend on the cuts.
+    task sorts more than a block at a time, and the result doesn't depend on the cuts. ``lines`` is
+    read and sorted once, right away, however often the result is used.
     """
 
     def without_return(text: Column) -> Column:
@@ -56,7 +58,7 @@ def join_quoted_lines(lines: DataFrame, *per_file: str) -> DataFrame:
     whole = F.array_join(parts["line"], "\n")
     joined = F.array(F.struct(parts[0]["line_no"].alias("line_no"), whole.alias("line")))
     fitting = F.when(without_return(whole).rlike(_RECORD), joined).otherwise(parts)
-    result = single.union(records.select(*file, F.inline(fitting)))
+    result = single.union(checkpoint(records.select(*file, F.inline(fitting))))
     return result.withColumn("line", without_return(F.col("line")))
 
 
@@ -118,21 +120,33 @@ def _with_record_ends(lines: DataFrame, file: Sequence[str]) -> DataFrame:
     flips = quote["closes"] & quote["opens"]
     decided = F.when(~flips, quote["opens"].cast("int"))
     lines = _follow_quotes(lines, Window.partitionBy(*block), "line_no", decided, flips.cast("int"))
+    lines = checkpoint(lines.drop("flips"))
 
-    blocks = lines.groupBy(*block).agg(
+    # Only quotes change the state. A block without any is summed up by its first line.
+    blocks = lines.filter(quote.isNotNull() | F.col("before").isNull()).groupBy(*block).agg(
         F.max_by("after", "line_no").alias("last"), F.min("quote").alias("quote")
     )
     flips = F.col("last.flips")
     decided = F.col("last.base") + flips
     blocks = _follow_quotes(blocks, Window.partitionBy(*file), "block", decided, flips)
-    start = _is_open(F.col("before"), F.lit(False)).alias("start")
-    lines = lines.join(blocks.select(*block, start, F.col("next").alias("beyond")), block)
-
-    following = F.coalesce("next", "beyond")
-    ends_here = _is_open(F.col("before"), F.col("start")) & quote["closes"]
-    goes_on = _is_open(F.col("after"), F.col("start")) & following["closes"]
-    end = F.when(ends_here, F.col("line_no")).when(goes_on, following["line_no"])
-    return lines.withColumn("end", end)
+    starts_open, ends_open = (_is_open(F.col(at), F.lit(False)) for at in ("before", "after"))
+    key = F.struct(*block).alias("_block")
+    cut = blocks.filter(starts_open | ends_open)
+    cut = checkpoint(cut.select(key, starts_open.alias("start"), F.col("next").alias("beyond")))
+
+    # Only a block that was cut inside quotes needs to know of its neighbours.
+    if cut.isEmpty():
+        return lines.withColumn("end", _record_end(F.lit(False), F.col("next")))
+    lines = Dimension.of(cut, "_block").add_to(lines.select("*", key))
+    end = _record_end(F.coalesce("start", F.lit(False)), F.coalesce("next", "beyond"))
+    return checkpoint(lines.select(*file, "line_no", "line", end.alias("end")))
+
+
+def _record_end(start: Column, following: Column) -> Column:
+    """A line's ``end``, given the state at its block's ``start`` and the ``following`` quote."""
+    ends_here = _is_open(F.col("before"), start) & F.col("quote.closes")
+    goes_on = _is_open(F.col("after"), start) & following["closes"]
+    return F.when(ends_here, F.col("line_no")).when(goes_on, following["line_no"])
 
 
 def _follow_quotes(

@@ -16,7 +16,6 @@ from pyspark.sql.streaming import DataStreamReader
 
 from clickmill.operators.records import join_quoted_lines, parse_records
 from clickmill.schemas import EVENT_COLUMNS
-from clickmill.scratch import checkpoint
 from clickmill.sources import files
 from clickmill.sources.csv_files import WRITE_OPTIONS
 
@@ -78,5 +77,5 @@ class Feed:
         position = F.struct("block", F.monotonically_increasing_id().alias("row"))
         lines = text.withColumn("line_no", position)
         if self._multi_line:
-            lines = checkpoint(join_quoted_lines(lines, "load_date"))
+            lines = join_quoted_lines(lines, "load_date")
         return parse_records(lines, extra=["load_date", "line"])

@@ -45,7 +45,7 @@ def stream_ingest_events(
     """Clean arriving event files and append them to day folders, each event once."""
 
     def store(batch: Batch) -> None:
-        load = Load(usable_events(batch.raw, as_of))
+        load = batch.load(lambda raw: usable_events(raw, as_of))
         append_days(unstored_rows(load, table), table, load.days)
 
     return start_stream(spark, source, store, checkpoint, pace, multi_line)

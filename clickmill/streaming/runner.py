@@ -8,14 +8,18 @@ A stream that is given no cut-off time ``as_of`` takes the present, anew for eac
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickmill import scratch
+from clickmill.operators.metering import Meter
+from clickmill.sources.days import Load
 from clickmill.sources.feed import Feed
 
 log = logging.getLogger(__name__)
@@ -32,20 +36,48 @@ class Pace:
 ONCE = Pace()
 
 
-@dataclass(frozen=True)
 class Batch:
-    """The ``records`` of some whole files. A replay has the same ``number`` and ``name``."""
+    """The records of some whole files of ``source``. A replay has the same ``number`` and ``name``.
+
+    A stream takes them either as ``records`` or as one ``load``. Both parse them in one pass, which
+    also counts the malformed ones.
+    """
+
+    def __init__(self, parsed: DataFrame, source: str, number: int, name: str):
+        self._parsed, self._source, self.number, self.name = parsed, source, number, name
+        self._malformed: int | None = None
 
-    records: DataFrame
-    number: int
-    name: str
-    malformed: int
+    @cached_property
+    def records(self) -> DataFrame:
+        """All records, kept for any number of reads."""
+        with self._counted() as records:
+            return scratch.checkpoint(records)
 
     @property
     def raw(self) -> DataFrame:
-        """The records that aren't malformed."""
+        """The ``records`` that aren't malformed."""
         return self.records.filter(~F.col("malformed"))
 
+    @property
+    def malformed(self) -> int:
+        """The number of malformed records."""
+        if self._malformed is None:
+            return self.records.filter("malformed").count()
+        return self._malformed
+
+    def load(self, clean: Callable[[DataFrame], DataFrame]) -> Load:
+        """``Load(clean(raw))``, without keeping the text of the records in between."""
+        with self._counted() as records:
+            return Load(clean(records.filter(~F.col("malformed"))))
+
+    @contextmanager
+    def _counted(self) -> Iterator[DataFrame]:
+        meter = Meter(self._parsed, {"malformed": F.count_if("malformed")})
+        yield meter.rows
+        self._malformed = count = meter.read()["malformed"]
+        if count:
+            log.warning("Batch %d of %s has %d malformed records", self.number, self._source, count)
+
 
 def start_stream(
     spark: SparkSession,
@@ -64,11 +96,9 @@ def start_stream(
 
     def parse_and_store(text: DataFrame, number: int) -> None:
         line = F.when(F.col("malformed"), F.col("line"))
-        records = scratch.checkpoint(feed.records(text).withColumn("line", line).drop("line_no"))
-        if malformed := records.filter("malformed").count():
-            log.warning("Batch %d of %s has %d malformed records", number, source, malformed)
+        records = feed.records(text).withColumn("line", line).drop("line_no")
         stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        store(Batch(records, number, f"{stream}-{number:010d}", malformed))
+        store(Batch(records, source, number, f"{stream}-{number:010d}"))
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = feed.text(reader).writeStream.foreachBatch(parse_and_store)

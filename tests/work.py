@@ -13,6 +13,7 @@ class Work(NamedTuple):
     written_rows: int
     skewed_rows: int
     read_bytes: int
+    read_rows: int
 
 
 def measure(spark: SparkSession, call: Callable[[], object]) -> Work:
@@ -27,16 +28,16 @@ def measure(spark: SparkSession, call: Callable[[], object]) -> Work:
     context.listenerBus().waitUntilEmpty()
     tracker = spark.sparkContext.statusTracker()
     jobs = filter(None, map(tracker.getJobInfo, range(first, next_job())))
-    shuffled = written = most = read = 0
+    shuffled = written = most = read = read_rows = 0
     for number in {stage for job in jobs for stage in job.stageIds}:
         if tracker.getStageInfo(number) is None:
             continue
         stage = store.lastStageAttempt(number)
         shuffled, written = shuffled + stage.shuffleWriteRecords(), written + stage.outputRecords()
-        read += stage.inputBytes()
+        read, read_rows = read + stage.inputBytes(), read_rows + stage.inputRecords()
         if stage.shuffleReadRecords() > most:
             tasks = store.taskList(number, stage.attemptId(), stage.numTasks())
             metrics = (tasks.apply(n).taskMetrics().get() for n in range(tasks.size()))
             reads = [one.shuffleReadMetrics().recordsRead() for one in metrics]
             most = max(most, max(reads) - sum(reads) // len(reads))
-    return Work(shuffled, written, most, read)
+    return Work(shuffled, written, most, read, read_rows)
