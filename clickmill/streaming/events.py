stream_event_features: parse a batch straight into its interactions

Symptom: Each batch stored all nine cells of every record as text, then read them back to keep five columns.
Evidence: The stream took its rows from the batch's stored records, category and brand included, although features take those from the product master. This is read from the code; the query's counters were not measured.
Fix: Parsing, typing, filtering and narrowing run in one pass, and only the valid interactions are kept.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1326 -> 1082 s, shuffle 2.45 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 2.46 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4786 -> 3432 s, shuffle 17.24 -> 16.95 GB, spill 0.00 -> 0.00 GB, read 22.20 -> 14.35 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1300 -> 1000 s, shuffle 2.44 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 2.45 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -112,9 +112,12 @@ def stream_event_features(
     fitted = load_encodings(spark, encodings)
     encoder = FeatureEncoder(fitted, read_products(spark, products), MASTER_ORDER, weights)
 
+    def interactions(raw: DataFrame) -> DataFrame:
+        accepted = filter_event_types(usable_events(raw, as_of), allowed)
+        return interaction_rows(filter_nonempty_session(accepted))
+
     def store(batch: Batch) -> None:
-        accepted = filter_event_types(usable_events(batch.raw, as_of), allowed)
-        load = Load(interaction_rows(filter_nonempty_session(accepted)))
+        load = batch.load(interactions)
         features = encoder.features(scratch.checkpoint(unstored_rows(load, table)), distinct=False)
         append_days(features.withColumns(date_parts(F.col("event_time"))), table, load.days)
 

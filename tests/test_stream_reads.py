@@ -2,9 +2,13 @@
 
 import pytest
 
+from clickmill.operators.features import Encodings
+from clickmill.operators.statistics import ColumnStats
+from clickmill.schemas import FEATURES, PRODUCTS
 from clickmill.sources.days import read_event_partitions
+from clickmill.sources.encodings import save_encodings
 from clickmill.streaming import events
-from tests.builders import HEADER, NOW, line, rows, write_file
+from tests.builders import HEADER, NOW, line, rows, table, write_file
 from tests.work import measure
 
 LINES = [
@@ -35,3 +39,26 @@ def test_ingestion_reads_each_line_once(spark, settings, caplog):
     ]
     assert "has 1 malformed records" in caplog.text
     assert work.read_rows < 1.5 * len(LINES)
+
+
+def test_features_read_each_line_once_and_keep_no_unused_cell(spark, folder, settings, monkeypatch):
+    settings |= {"products": f"{folder}/products", "encodings": f"{folder}/encodings"}
+    table(spark, PRODUCTS, ("p1", "tools", "Own", 8.0)).write.parquet(settings["products"])
+    shares = table(spark, "column_name string, value string, encoded double", ("brand", "Own", 0.5))
+    save_encodings(Encodings(shares, ColumnStats(1.0, 2.0, 9.0)), settings["encodings"])
+    kept, original = set(), type(shares).checkpoint
+
+    def checkpoint(df):
+        kept.update(df.columns)
+        return original(df)
+
+    def run() -> None:
+        events.stream_event_features(spark, **settings).awaitTermination()
+
+    monkeypatch.setattr(type(shares), "checkpoint", checkpoint)
+    assert measure(spark, run).read_rows < 1.5 * len(LINES)
+    assert "user_id" in kept and "category_id" not in kept
+    stored = read_event_partitions(spark, settings["table"], schema=FEATURES)
+    assert rows(stored, "user_id", "brand", "brand_encoded", "price") == [
+        (None, "unknown", 0.0, 2.0), (1, "Own", 0.5, 8.0), (2, "Own", 0.5, 8.0),
+    ]
